@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions import money, times
+from tillhouse.entities import ITEMS
+from tillhouse.functions import epoch, money, times
 from tillhouse.operators import windows
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.skew import materialize_if_large
 from tillhouse.operators.windows import with_window
 from tillhouse.plans.gold import type_label
-from tillhouse.plans.silver import HIGH_VALUE_THRESHOLD, customer_segment
-from tillhouse.storage.scratch import materialize
+from tillhouse.plans.silver import HIGH_VALUE_THRESHOLD, customer_segment, with_order
 
 
 def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -38,23 +39,27 @@ def reorder_gaps(orders: DataFrame) -> DataFrame:
 
     The median is picked by position among the sorted gaps, so no customer's gaps are held in memory.
     """
-    moments = orders.select("customer_id", "order_id", times.epoch_micros("ordered_at").alias("micros")).dropna()
+    moments = orders.selectExpr("customer_id", "order_id", f"{epoch.micros('ordered_at')} AS micros").dropna()
     in_sequence = with_window(
-        materialize(moments),
-        ["customer_id"],
-        ["micros", "order_id"],
-        order_no=windows.position(),
-        before=windows.previous("micros"),
+        materialize_if_large(moments),
+        {"order_no": windows.position(), "before": windows.previous("micros")},
+        group=["customer_id"],
+        order=["micros"],
+        key=["order_id"],
     )
-    gaps = in_sequence.select("customer_id", "order_no", (F.col("micros") - F.col("before")).alias("gap")).dropna()
+    gaps = in_sequence.selectExpr("customer_id", "order_no", "micros - before AS gap").dropna()
     by_length = with_window(
-        materialize(gaps), ["customer_id"], ["gap", "order_no"], place=windows.position(), gaps=windows.group_count()
+        materialize_if_large(gaps),
+        {"place": windows.position(), "gaps": windows.group_count()},
+        group=["customer_id"],
+        order=["gap"],
+        key=["customer_id", "order_no"],
     )
-    seconds = F.col("gap") / times.MICROS_PER_SECOND
+    seconds = F.col("gap") / epoch.MICROS_PER_SECOND
     in_the_middle = F.abs(2 * F.col("place") - F.col("gaps") - 1) <= 1
     return by_length.groupBy("customer_id").agg(
         F.count("*").alias("gap_count"),
-        (F.sum("gap") / F.count("*") / times.MICROS_PER_SECOND).alias("mean_gap_seconds"),
+        (F.sum("gap") / F.count("*") / epoch.MICROS_PER_SECOND).alias("mean_gap_seconds"),
         F.avg(F.when(in_the_middle, seconds)).alias("median_gap_seconds"),
         F.max(seconds).alias("max_gap_seconds"),
     )
@@ -85,8 +90,7 @@ def segment_product_mix(customers: DataFrame, orders: DataFrame, items: DataFram
         .agg(customer_segment(F.sum("order_total")).alias("customer_segment"))
         .join(customers, "customer_id", "left_semi")
     )
-    owners = orders.select("order_id", "customer_id")
-    owned = lookup(items.select("order_id", "product_sku"), owners, "order_id", "inner")
+    owned = with_order(items.select(*ITEMS.columns), orders.select("order_id", "customer_id"))
     mix = (
         lookup(owned, products, "product_sku", "inner")
         .groupBy("customer_id", type_label().alias("product_type"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import money, times
+from tillhouse.storage.scratch import materialize
 
 # 2**14 registers give a relative standard error of about 0.8%.
 _DISTINCT_SKETCH_BITS = 14
@@ -60,23 +61,22 @@ def order_total_quantiles(orders: DataFrame) -> DataFrame:
 def best_sellers(items: DataFrame, min_share: float = 0.002) -> DataFrame:
     """Every product with at least ``min_share`` of all items sold, and none with less than half of that.
 
-    Counts are off by less than a fifth of ``min_share`` times the number of items. The tasks' sketches are
-    merged in two steps, so that no task has to merge them all.
+    Counts are off by less than a quarter of ``min_share`` times the number of items. The tasks' sketches are
+    merged in groups, so that no task has to merge them all, and the groups' leaders are then added up.
     """
-    capacity = F.lit(math.ceil(_FREQUENCY_ERROR_FACTOR * 5 / min_share))
-    partial = (
+    allowed_error = min_share / 4
+    # Half of the error is spent on the products that a group leaves out, and half inside its sketch.
+    leaders = math.ceil(2 / allowed_error)
+    capacity = math.ceil(_FREQUENCY_ERROR_FACTOR * leaders)
+    groups = materialize(
         items.dropna(subset="product_sku")
         .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
-        .agg(
-            F.count("*").alias("items"),
-            F.call_function("approx_top_k_accumulate", "product_sku", capacity).alias("sketch"),
-        )
-    )
-    merged = partial.agg(
-        F.sum("items").alias("total_items"),
-        F.call_function("approx_top_k_combine", "sketch", capacity).alias("sketch"),
+        .agg(F.count("*").alias("items"), F.expr(f"approx_top_k(product_sku, {leaders}, {capacity}) AS leaders"))
     )
-    leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(math.ceil(2 / min_share)))
-    return merged.select(F.inline(leaders).alias("product_sku", "items_estimate"), "total_items").where(
-        F.col("items_estimate") >= 0.75 * min_share * F.col("total_items")
+    return (
+        groups.select(F.inline("leaders").alias("product_sku", "items"))
+        .groupBy("product_sku")
+        .agg(F.sum("items").alias("items_estimate"))
+        .withColumn("total_items", groups.agg(F.sum("items")).scalar())
+        .where(F.col("items_estimate") >= (min_share - allowed_error) * F.col("total_items"))
     )

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.entities import ITEMS, PRODUCTS
 from tillhouse.functions import money, times
 from tillhouse.operators import itemsets, windows
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.skew import materialize_if_large
 from tillhouse.operators.windows import with_window
 from tillhouse.plans.gold import type_label
+from tillhouse.plans.silver import with_order
 from tillhouse.storage.scratch import materialize
 
 
@@ -66,9 +69,13 @@ def product_margin(products: DataFrame, items: DataFrame, supplies: DataFrame) -
         )
         .withColumn("is_priced", F.col("price").isNotNull())
     )
-    highest_first = -F.col("total_margin")
+    highest_first = "-zeroifnull(total_margin)"
     ranked = with_window(
-        materialize(margins), ["is_priced"], [highest_first, "product_sku"], rank=windows.dense_rank(highest_first)
+        materialize_if_large(margins),
+        {"rank": windows.dense_rank(highest_first)},
+        group=["is_priced"],
+        order=[highest_first],
+        key=PRODUCTS.key,
     )
     return ranked.withColumn("margin_rank", F.when(F.col("is_priced"), F.col("rank"))).drop("is_priced", "rank")
 
@@ -122,5 +129,5 @@ def _memberships(items: DataFrame) -> DataFrame:
 def _monthly_units(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Items counted per product and month, so that later joins see a best seller only once a month."""
     months = orders.select("order_id", times.month_start("ordered_at").alias("month_start")).dropna()
-    sold = lookup(items.select("order_id", "product_sku"), months, "order_id", "inner")
+    sold = with_order(items.select(*ITEMS.columns), months)
     return sold.groupBy("product_sku", "month_start").agg(F.count("*").alias("units"))

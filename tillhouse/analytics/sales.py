@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.entities import ITEMS
 from tillhouse.functions import money
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.gold import calendar_columns
+from tillhouse.plans.silver import with_order
 
 
 def dated(orders: DataFrame) -> DataFrame:
     """The orders that have a time, with its ``order_date``."""
-    return orders.where(F.col("ordered_at").isNotNull()).withColumn("order_date", F.to_date("ordered_at"))
+    return orders.where("ordered_at IS NOT NULL").withColumn("order_date", F.to_date("ordered_at"))
 
 
 def daily_store_sales(orders: DataFrame, stores: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ def weekday_sales(orders: DataFrame) -> DataFrame:
     """Orders and average daily sales per quarter and weekday, over the days that had orders."""
     days = dated(orders).groupBy("order_date").agg(F.count("*").alias("orders"), F.sum("order_total").alias("sales"))
     return (
-        days.withColumns(calendar_columns(F.col("order_date")))
+        days.withColumns(calendar_columns("order_date"))
         .groupBy("year_number", "quarter_number", "day_of_week", "day_name")
         .agg(
             F.count("*").alias("trading_days"),
@@ -54,7 +56,7 @@ def top_products_per_store(
 ) -> DataFrame:
     """The products on each store's highest revenue ``levels``. Ties stay, so a store may list more."""
     sold = (
-        lookup(items.select("order_id", "product_sku"), orders.select("order_id", "store_id"), "order_id", "inner")
+        with_order(items.select(*ITEMS.columns), orders.select("order_id", "store_id"))
         .groupBy("store_id", "product_sku")
         .agg(F.count("*").alias("items_sold"))
     )
@@ -106,7 +108,7 @@ def store_report(
     visits = fact_orders.select("store_id", "customer_id").distinct()
     customers = lookup(visits, dim_customers, "customer_id", "left_semi").groupBy("store_id").count()
     items = (
-        lookup(fact_order_items, fact_orders.select("order_id", "store_id"), "order_id", "inner")
+        with_order(fact_order_items, fact_orders.select("order_id", "store_id"))
         .groupBy("store_id")
         .agg(F.count("*").alias("items"), F.sum("item_revenue").alias("revenue"))
     )

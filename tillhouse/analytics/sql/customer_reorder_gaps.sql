@@ -1,6 +1,7 @@
 WITH gaps AS (
     SELECT customer_id,
-        (epoch_us(ordered_at) - epoch_us(lag(ordered_at) OVER (PARTITION BY customer_id ORDER BY ordered_at))) / 1e6 AS gap
+        (epoch_us(ordered_at) - epoch_us(lag(ordered_at) OVER (PARTITION BY customer_id ORDER BY ordered_at)))
+            / 1e6 AS gap
     FROM bronze_orders
     WHERE customer_id IS NOT NULL AND ordered_at IS NOT NULL
 )

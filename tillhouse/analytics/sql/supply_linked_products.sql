@@ -1,5 +1,7 @@
 WITH RECURSIVE
-uses AS (SELECT supply_id, product_sku FROM bronze_supplies JOIN bronze_products USING (product_sku) WHERE is_perishable),
+uses AS (
+    SELECT supply_id, product_sku FROM bronze_supplies JOIN bronze_products USING (product_sku) WHERE is_perishable
+),
 reached AS (
     SELECT product_sku, product_sku AS other FROM bronze_products
     UNION

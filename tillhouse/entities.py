@@ -71,6 +71,10 @@ class Entity:
         """Everything the sender delivers, in file order."""
         return (*self.fields, self.watermark) if self.watermark else self.fields
 
+    @property
+    def raw_columns(self) -> list[str]:
+        return [field.raw_name for field in self.raw_fields]
+
     @property
     def raw_key(self) -> list[str]:
         raw_names = {field.name: field.raw_name for field in self.fields}

@@ -1 +1 @@
-"""Column expressions shared by the jobs. All are built-in Spark expressions; none runs Python."""
+"""Expressions shared by the jobs. All are built into Spark; none runs Python on the executors."""

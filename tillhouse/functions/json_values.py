@@ -1,72 +1,58 @@
-"""Strict JSON: documents are parsed into variants, which remember whether a value was text or a number."""
+"""Strict reading of JSON, as SQL text.
 
-from __future__ import annotations
-
-import re
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+Spark's parsers stop after the first complete value and overlook what follows it. A document is therefore
+parsed inside a wrapper that ends with a known mark. Single values are read as variants, which remember
+whether they were text, a number or a flag.
+"""
 
-from tillhouse.functions.rows import with_column_once
-
-_END_MARK = "end of document"
+from __future__ import annotations
 
+from tillhouse.functions.sql import Sql, literal
 
-class Document:
-    """JSON text in a column, parsed once per row.
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 
-    The parser stops after the first complete value and would overlook trailing text. The document is
-    therefore parsed as the first element of an array whose second and last element is a known mark.
-    """
 
-    def __init__(self, text_column: str):
-        self._text_column = text_column
-        self._parsed = f"_parsed_{text_column}"
+def parse(text: Sql, fields: str) -> Sql:
+    """Parse the ``fields`` of a JSON object; the others are only checked. Read the result with ``document``."""
+    wrapped = f"""concat('{{"found":[', {text}, '],"ended":true}}')"""
+    return f"from_json({wrapped}, 'found array<struct<{fields}>>, ended boolean, fault string', {_STRICT})"
 
-    def parse(self, rows: DataFrame) -> DataFrame:
-        """Add the parsed document, on which the other methods work."""
-        wrapped = F.concat(F.lit("["), self._text_column, F.lit(f',"{_END_MARK}"]'))
-        return with_column_once(rows, self._parsed, F.try_parse_json(wrapped))
 
-    def is_well_formed(self) -> Column:
-        return F.try_variant_get(self._parsed, "$[1]", "string").eqNullSafe(_END_MARK)
+def document(parsed: str) -> Sql:
+    """The fields in a column made by ``parse``; null unless the text was one JSON value of their shape."""
+    return f"IF({parsed}.ended AND {parsed}.fault IS NULL AND size({parsed}.found) = 1, get({parsed}.found, 0), NULL)"
 
-    def value(self, path: str) -> Column:
-        """The value at a dotted path as a variant, null if it is missing."""
-        return F.try_variant_get(self._parsed, f"$[0].{path}", "variant")
 
-    def text(self, path: str) -> Column:
-        """The value at a dotted path as text, whatever its JSON type; null if it is null or missing."""
-        return F.try_variant_get(self._parsed, f"$[0].{path}", "string")
+def is_well_formed(text: Sql) -> Sql:
+    """Whether the text is exactly one JSON value, of any shape. Slower than ``parse``."""
+    return f"""try_variant_get(try_parse_json(concat('[', {text}, ',"ended"]')), '$[1]', 'string') <=> 'ended'"""
 
 
-def member(json_object: Column, name: str) -> Column:
-    """The object's value under exactly ``name``, which may contain any character."""
-    if re.fullmatch(r"\w+", name, re.ASCII):
-        return F.try_variant_get(json_object, f"$.{name}", "variant")
-    return F.try_element_at(json_object.try_cast("map<string,variant>"), F.lit(name))
+def members(text: Sql) -> Sql:
+    """A JSON object as a map from names to values; null for any other JSON value."""
+    return f"from_json({text}, 'map<string,variant>')"
 
 
-def members(json_object: Column) -> Column:
-    """The object as a map from names to text, null if the value is no object."""
-    return json_object.try_cast("map<string,string>")
+def member(values: Sql, name: str) -> Sql:
+    """The value under exactly ``name``, which may contain any character."""
+    return f"try_element_at({values}, {literal(name)})"
 
 
-def string(value: Column) -> Column:
+def string(value: Sql) -> Sql:
     """The value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return f"IF(schema_of_variant({value}) = 'STRING', try_cast({value} AS string), NULL)"
 
 
-def integer(value: Column) -> Column:
-    """The value if it is a JSON number without fraction or exponent that fits 64 bits, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+def integer(value: Sql, width: str = "bigint") -> Sql:
+    """The value if it is a JSON number without fraction or exponent that fits the width, else null."""
+    return f"IF(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS {width}), NULL)"
 
 
-def number(value: Column) -> Column:
-    """The value as a double if it is a JSON number, else null."""
-    return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))
+def number(value: Sql, width: str = "double") -> Sql:
+    """The value if it is a JSON number, else null."""
+    return f"IF(schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)', try_cast({value} AS {width}), NULL)"
 
 
-def boolean(value: Column) -> Column:
+def boolean(value: Sql) -> Sql:
     """The value if it is a JSON boolean, else null."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+    return f"IF(schema_of_variant({value}) = 'BOOLEAN', try_cast({value} AS boolean), NULL)"

@@ -24,7 +24,7 @@ def sum_or_zero(amount: Column | str) -> Column:
 def mean(total: Column, count: Column) -> Column:
     """``total / count`` as a double, null for a count of 0.
 
-    Dividing whole cents rounds only once, so groups with the same true mean get the same double.
+    Whole cents are exact as doubles, so groups with the same true mean get the same double.
     """
     return F.try_divide((total * 100).cast("double"), count * 100)
 

@@ -2,40 +2,35 @@
 
 from __future__ import annotations
 
-import operator
+import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-
-def all_filled(columns: Iterable[Column | str]) -> Column:
-    """True if none of the columns is null."""
-    return reduce(operator.and_, map(F.isnotnull, columns))
+from tillhouse.functions.sql import Sql, listed, named
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right), frames)
+    """The rows of all frames, matched by column name. Columns that a frame lacks are null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that is costly to compute, such as a parsed document.
+def with_columns_once(rows: DataFrame, **values: Sql) -> DataFrame:
+    """Add columns that are costly to compute, such as parsed documents.
 
     Spark copies a projected expression into every filter that uses it. It does not push filters below a
-    generator, so exploding a one-element array computes the value exactly once per row.
+    generator, so expanding a one-element array computes each value exactly once per row.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.selectExpr("*", f"inline(array(struct({listed(named(values))})))")
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows of constants, such as the counts of a finished run, built without Python workers."""
-    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
-    if not rows:
-        return literal_rows(spark, [[None] * len(fields)], schema).limit(0)
-    structs = [
-        F.struct(*(F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(row, fields)))
-        for row in rows
-    ]
-    return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    objects = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    parsed = F.from_json(F.lit(json.dumps(objects, default=str)), ArrayType(fields))
+    constants = spark.sql("VALUES 1").select(F.inline(parsed))
+    return constants if objects else constants.limit(0)

@@ -1,38 +1,39 @@
-"""Strict conversion of text to typed values.
+"""Strict conversion of text to typed values, as SQL text.
 
-A plain cast accepts too much: it trims blanks, rounds surplus decimals and reads ``1e3`` or ``yes``.
+A plain cast accepts too much: it trims blanks, drops surplus decimals and reads ``1e3`` or ``yes``.
 Here the whole text must be in its type's form before it is cast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DecimalType, StringType, TimestampNTZType
 
+from tillhouse.functions.sql import Sql, literal
+
 _TIME_FORM = r"(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _FLAG_FORM = r"(?i:true|false|t|f)"
 
 
-def from_text(text: Column, data_type: DataType) -> Column:
+def from_text(text: Sql, data_type: DataType) -> Sql:
     """The value that ``text`` spells, or null if it is not in the form of ``data_type``."""
     if isinstance(data_type, StringType):
         return text
     return _cast_if(text, _form(data_type), data_type)
 
 
-def from_utc_text(text: Column) -> Column:
+def from_utc_text(text: Sql) -> Sql:
     """The time in text such as ``2025-01-31T23:59:59.5Z``, or null."""
     return _cast_if(text, f"{_TIME_FORM}Z", TimestampNTZType())
 
 
-def to_utc_text(time: Column) -> Column:
+def to_utc_text(time: Sql) -> Sql:
     """The inverse of ``from_utc_text``."""
-    return F.concat(F.translate(time.cast("string"), " ", "T"), F.lit("Z"))
+    return f"concat(replace(string({time}), ' ', 'T'), 'Z')"
 
 
-def _cast_if(text: Column, form: str, data_type: DataType) -> Column:
-    return F.when(text.rlike(rf"\A{form}\z"), text.try_cast(data_type))
+def _cast_if(text: Sql, form: str, data_type: DataType) -> Sql:
+    whole_text = literal(rf"\A{form}\z")
+    return f"IF({text} RLIKE {whole_text}, try_cast({text} AS {data_type.simpleString()}), NULL)"
 
 
 def _form(data_type: DataType) -> str:

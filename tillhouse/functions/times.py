@@ -1,66 +1,24 @@
-"""Clock times and calendar keys.
-
-Times are ``timestamp_ntz`` values on the UTC clock. Conversions count from the epoch instead of casting
-through zoned timestamps, so no result depends on the session's time zone.
-"""
+"""Clock times and calendar keys. None depends on the session's time zone."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_MILLI = 1_000
-MICROS_PER_SECOND = 1_000_000
-MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
-
-# The first and the last microsecond of the years 1 to 9999.
-_FIRST_MICRO = -62_135_596_800_000_000
-_LAST_MICRO = 253_402_300_799_999_999
-
 
 def clock_time(text: str) -> Column:
     """A literal time, such as ``clock_time("2025-01-08")``."""
     return F.lit(text).cast("timestamp_ntz")
 
 
-def from_epoch_micros(micros: Column) -> Column:
-    """The time at ``micros`` after the epoch, null outside the years 1 to 9999."""
-    in_range = micros.between(_FIRST_MICRO, _LAST_MICRO)
-    return F.when(in_range, F.timestamp_add("MICROSECOND", micros, clock_time("1970-01-01")))
-
-
-def from_epoch_millis(millis: Column) -> Column:
-    return from_epoch_micros(F.try_multiply(millis, F.lit(MICROS_PER_MILLI)))
-
-
-def epoch_micros(time: Column | str) -> Column:
-    return F.timestamp_diff("MICROSECOND", clock_time("1970-01-01"), time)
-
+def hour_start(time: str) -> Column:
+    return F.expr(f"timestampadd(HOUR, hour({time}), CAST(date({time}) AS timestamp_ntz))")
 
-def epoch_millis(time: Column | str) -> Column:
-    """Whole milliseconds since the epoch, rounded down."""
-    return F.call_function("div", _floor_micros(time, MICROS_PER_MILLI), F.lit(MICROS_PER_MILLI))
 
+def month_start(time: str) -> Column:
+    return F.expr(f"trunc(date({time}), 'month')")
 
-def now() -> Column:
-    """The time at which the running query started; the same in all of its rows."""
-    return from_epoch_micros(F.unix_micros(F.current_timestamp()))
 
-
-def hour_start(time: Column | str) -> Column:
-    return from_epoch_micros(_floor_micros(time, MICROS_PER_HOUR))
-
-
-def month_start(time: Column | str) -> Column:
-    return F.trunc(F.to_date(time), "month")
-
-
-def date_id(time: Column | str) -> Column:
+def date_id(time: str) -> Column:
     """The key of the date dimension: 20240131 for 31 January 2024."""
-    day = F.to_date(time)
-    return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
-
-
-def _floor_micros(time: Column | str, unit: int) -> Column:
-    micros = epoch_micros(time)
-    return micros - F.pmod(micros, F.lit(unit))
+    return F.expr(f"year({time}) * 10000 + month({time}) * 100 + day({time})")

@@ -37,21 +37,19 @@ def customer_clusters(customers: DataFrame, orders: DataFrame, clusters: int = 5
         F.log1p(F.greatest("total_purchase_amount", F.lit(0))),
         -F.unix_date("last_date"),
     ]
-    latest_date, means, deviations = totals.agg(
-        F.max("last_date"), F.array(*map(F.avg, features)), F.array(*map(F.stddev_pop, features))
-    ).first()
-    if latest_date is None:
-        cluster = F.lit(0)
-    else:
+    # The last digits of a distributed sum depend on the order of its terms, so they are cut off.
+    moments = (F.array(*(F.round(moment(feature), 8) for feature in features)) for moment in (F.avg, F.stddev_pop))
+    latest_date, means, deviations = totals.agg(F.max("last_date"), *moments).first()
+    if any(deviations):
         point = [_standardised(*feature) for feature in zip(features, means, deviations)]
         cluster = _nearest(point, _fit_centres(totals, point, clusters, seed))
+    else:
+        cluster = F.lit(0)
     recency = F.date_diff(F.lit(latest_date), "last_date")
     return totals.withColumns({"recency_days": recency, "cluster": cluster}).drop("last_date")
 
 
 def _standardised(feature: Column, mean: float, deviation: float) -> Column:
-    # The last digits of a distributed sum depend on the order of its terms.
-    mean, deviation = round(mean, 8), round(deviation, 8)
     return (feature - mean) / deviation if deviation else F.lit(0.0)
 
 

@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.sales import dated
+from tillhouse.entities import ITEMS
 from tillhouse.operators import windows
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.newest import PLACE, greatest_per_key
+from tillhouse.operators.skew import materialize_if_large
 from tillhouse.operators.windows import with_window
 from tillhouse.plans.gold import type_label
+from tillhouse.plans.silver import with_order
 from tillhouse.storage.scratch import materialize
 
 # The taste of the whole clientele counts as much as this many of a customer's own products.
@@ -54,7 +57,7 @@ def _ownership(
     """Which known customer had bought which known product, with its type."""
     earlier = dated(orders).where(F.col("order_date") < before).select("order_id", "customer_id")
     buyers = lookup(earlier, customers, "customer_id", "left_semi")
-    bought = lookup(items.select("order_id", "product_sku"), buyers, "order_id", "inner")
+    bought = with_order(items.select(*ITEMS.columns), buyers)
     types = products.select("product_sku", type_label().alias("product_type"))
     return lookup(bought.select("customer_id", "product_sku").distinct(), types, "product_sku", "inner")
 
@@ -63,11 +66,11 @@ def _charts(owned: DataFrame) -> DataFrame:
     """Products placed by their number of buyers, once within their type and once overall."""
     buyers = owned.groupBy("product_sku", "product_type").agg(F.count("*").alias("buyers"))
     placed = with_window(
-        materialize(_on_both_charts(buyers)),
-        ["chart"],
-        [-F.col("buyers"), "product_sku"],
-        place=windows.position(),
-        chart_buyers=windows.group_sum("buyers"),
+        materialize_if_large(_on_both_charts(buyers)),
+        {"place": windows.position(), "chart_buyers": windows.group_sum("buyers")},
+        group=["chart"],
+        order=["-buyers"],
+        key=["chart", "product_sku"],
     )
     return placed.select(
         "chart",

@@ -13,10 +13,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Label every ``node`` that has a link ``(a, b)`` to another with a ``component``, one of its members.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
-    2020). In each pass every node merges into the node of lowest hash among itself and its neighbours. The
-    graph loses a constant share of its nodes per pass whatever its shape, so long chains take a logarithmic
-    number of passes and each pass is cheaper than the one before. A node's neighbours are reduced by partial
-    aggregation and never collected.
+    2020). In each pass every node picks the node of lowest hash among itself and its neighbours, and merges
+    into that node's pick. The graph loses a constant share of its nodes per pass whatever its shape, so long
+    chains take a logarithmic number of passes and each pass is cheaper than the one before. A node's
+    neighbours are reduced by partial aggregation and never collected.
     """
     merges: list[DataFrame] = []
     links = materialize(_undirected(links))
@@ -31,17 +31,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _undirected(links: DataFrame) -> DataFrame:
-    proper = links.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    a, b = (F.struct(F.xxhash64(end, F.lit(str(seed))).alias("hash"), F.col(end).alias("node")) for end in "ab")
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("lower"))
-    return offers.groupBy("node").agg(F.min("lower")["node"].alias("leader"))
+    a, b = (f"struct(xxhash64({end}, {seed}) AS hash, {end} AS node)" for end in "ab")
+    offers = links.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS lower")
+    picks = offers.groupBy("node").agg(F.expr("min(lower).node AS leader"))
+    return _relabel(picks, "leader", picks)
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders; a node without one stays."""
-    led = lookup(rows, leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader")), column)
+    led = lookup(rows, leaders.selectExpr(f"node AS {column}", "leader AS _leader"), column)
     return led.withColumn(column, F.coalesce("_leader", column)).drop("_leader")

@@ -32,8 +32,12 @@ def frequent_items(memberships: DataFrame, min_count: int) -> DataFrame:
 
 def frequent_pairs(memberships: DataFrame, items: DataFrame, min_count: int, block: int = BLOCK_ITEMS) -> DataFrame:
     """The pairs ``a < b`` of the frequent ``items`` that share at least ``min_count`` baskets."""
-    members = materialize(lookup(memberships, items, "item", "left_semi"))
-    return _count_at_least(_pair_occurrences(members, [], min_count, block), ["a", "b"], min_count)
+    members = lookup(memberships, items, "item", "left_semi")
+    if _oversized(members, ["basket"], block).isEmpty():
+        occurrences = _pairs_inside(_item_lists(members, ["basket"]), ["basket"])
+    else:
+        occurrences = _pairs_despite_large_baskets(members, [], min_count, block)
+    return _count_at_least(occurrences, ["a", "b"], min_count)
 
 
 def frequent_sets(memberships: DataFrame, min_count: int, block: int = BLOCK_ITEMS) -> DataFrame:
@@ -43,31 +47,32 @@ def frequent_sets(memberships: DataFrame, min_count: int, block: int = BLOCK_ITE
     item, those last items form a smaller basket of their own, and its frequent pairs are the next level.
     """
     items = materialize(frequent_items(memberships, min_count))
-    levels = [items.select(F.array("item").alias("items"), "baskets")]
-    members = lookup(memberships, items, "item", "left_semi").withColumn("prefix", F.slice(F.array("item"), 1, 0))
+    levels = [items.selectExpr("array(item) AS items", "baskets")]
+    members = lookup(memberships, items, "item", "left_semi").selectExpr("*", "slice(array(item), 1, 0) AS prefix")
+    group, has_large_baskets = ["prefix", "basket"], True
     while True:
-        occurrences = _pair_occurrences(materialize(members), ["prefix"], min_count, block)
+        # Baskets only shrink from level to level.
+        has_large_baskets = has_large_baskets and not _oversized(members, group, block).isEmpty()
+        if has_large_baskets:
+            occurrences = _pairs_despite_large_baskets(members, ["prefix"], min_count, block)
+        else:
+            occurrences = _pairs_inside(materialize(_item_lists(members, group).where("size(items) > 1")), group)
         sets = materialize(_count_at_least(occurrences, ["prefix", "a", "b"], min_count))
         if sets.isEmpty():
             return union_all(levels)
-        levels.append(sets.select(F.concat("prefix", F.array("a", "b")).alias("items"), "baskets"))
-        members = lookup(occurrences, sets, ["prefix", "a", "b"], "left_semi").select(
-            "basket", F.col("b").alias("item"), F.concat("prefix", F.array("a")).alias("prefix")
-        )
+        levels.append(sets.selectExpr("prefix || array(a, b) AS items", "baskets"))
+        frequent = lookup(occurrences, sets, ["prefix", "a", "b"], "left_semi")
+        members = frequent.selectExpr("basket", "b AS item", "prefix || array(a) AS prefix")
 
 
 def _count_at_least(rows: DataFrame, key: Sequence[str], min_count: int) -> DataFrame:
-    return rows.groupBy(*key).agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_count)
+    return rows.groupBy(*key).agg(F.count("*").alias("baskets")).where(f"baskets >= {min_count}")
 
 
-def _pair_occurrences(members: DataFrame, scope: Sequence[str], min_count: int, block: int) -> DataFrame:
+def _pairs_despite_large_baskets(members: DataFrame, scope: Sequence[str], min_count: int, block: int) -> DataFrame:
     """Rows of ``scope``, ``basket``, ``a`` and ``b``: all occurrences of frequent pairs, and some of others."""
-    group = [*scope, "basket"]
-    large = materialize(_oversized(members, group, block))
-    if large.isEmpty():
-        return _pairs_inside(_item_lists(members, group), group)
-
-    in_large = lookup(members, large, group, "inner")
+    members, group = materialize(members), [*scope, "basket"]
+    in_large = lookup(members, materialize(_oversized(members, group, block)), group, "inner")
     largest = greatest_per_key(in_large, [*scope, "item"], ["size", "basket"], min_count - 1)
     set_aside = materialize(largest.select(*group, "item"))
     found = _pairs_by_block(materialize(members.join(set_aside, [*group, "item"], "left_anti")), group, block)

@@ -1,30 +1,68 @@
-"""Joins on a key whose most common value may hold a large share of the rows."""
+"""Joins on a column whose most common value may hold a large share of the rows.
+
+In both joins ``rows`` may be skewed and ``other`` has few rows per value. Neither forces a broadcast:
+Spark broadcasts ``other`` when its measured size allows.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.sql import listed
+from tillhouse.operators.skew import find_skew
+
+
+def salted_join(rows: DataFrame, other: DataFrame, on: str, how: str = "left", *, key: Sequence[str]) -> DataFrame:
+    """Join a table, whose rows ``key`` identifies, after finding its hot values in a sample.
+
+    The rows of a hot value are dealt out to as many tasks as they need, and each task gets a copy of the
+    matching rows of ``other``. Without hot values this is a plain join, which reuses the partitioning of
+    its inputs. ``how`` is ``left``, ``right``, ``inner``, ``left_semi`` or ``left_anti``.
+    """
+    hot = {group.values[0]: group.tasks for group in find_skew(rows, key, [on]).hot_groups}
+    if not hot:
+        return rows.join(other, on, how)
+    tasks = _tasks_per_value(F.col(on), hot)
+    dealt = rows.withColumns({"_salt": F.pmod(F.hash(*key), tasks), "_matched": F.lit(True)})
+    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+    joined = dealt.join(copies, [on, "_salt"], how)
+    if how == "right":
+        # A hot value is known to have rows, so a copy that happened to get none is no childless parent.
+        childless = (tasks == 1) | (F.col(on).isNull() & (F.col("_salt") == 0))
+        joined = joined.where(F.col("_matched") | childless)
+    return joined.drop("_salt", "_matched")
+
 
 def lookup(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "left", *, nulls_match: bool = False
 ) -> DataFrame:
-    """Join ``rows``, which may be skewed on the key, to ``other``, which has few rows per key.
-
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Nothing is broadcast by hint: Spark
-    broadcasts ``other`` when its measured size allows. Otherwise adaptive execution splits the partition
-    of a hot key over many tasks and hands each of them the matching rows of ``other``.
+    """Join an intermediate result, which would be costly to sample, and let adaptive execution split it.
 
-    Spark makes that split only if both inputs come straight from a shuffle and no later step relies on the
-    join's partitioning, which fails whenever a neighbouring step groups by the same key. Joining on the
-    key's hash as well gives the join a partitioning of its own, so the split is always possible.
+    Spark splits the partition of a hot value only if both inputs come straight from a shuffle and no later
+    step relies on the join's partitioning. That fails whenever a neighbouring step groups by the same
+    columns. Joining on their hash as well gives the join a partitioning of its own, so the split is always
+    possible. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
-    key = [on] if isinstance(on, str) else list(on)
-    ours = ["_key_hash", *key]
-    theirs = [f"_other_{name}" for name in ours]
-    left = rows.withColumn("_key_hash", F.xxhash64(*key))
-    right = other.withColumn("_key_hash", F.xxhash64(*key)).withColumnsRenamed(dict(zip(ours, theirs)))
-    matches = [F.equal_null(a, b) if nulls_match else F.col(a) == F.col(b) for a, b in zip(ours, theirs)]
-    return left.join(right, matches, how).drop("_key_hash", *theirs)
+    columns = [on] if isinstance(on, str) else list(on)
+    theirs = {name: f"_other_{name}" for name in ["_hash", *columns]}
+    hashed = f"xxhash64({listed(columns)})"
+    left = rows.selectExpr("*", f"{hashed} AS _hash")
+    right = other.selectExpr(
+        f"* EXCEPT ({listed(columns)})", f"{hashed} AS {theirs['_hash']}", *(f"{c} AS {theirs[c]}" for c in columns)
+    )
+    equals = "<=>" if nulls_match else "="
+    matches = " AND ".join(f"{name} {equals} {their_name}" for name, their_name in theirs.items())
+    return left.join(right, F.expr(matches), how).drop("_hash", *theirs.values())
+
+
+def _tasks_per_value(value: Column, hot: Mapping[object, int]) -> Column:
+    filled = {hot_value: tasks for hot_value, tasks in hot.items() if hot_value is not None}
+    tasks = F.when(value.isNull(), hot.get(None, 1))
+    if filled:
+        # The set lookup spares all other rows the linear search of the map.
+        by_value = F.map_from_arrays(F.lit(list(filled)), F.lit(list(filled.values())))
+        tasks = tasks.when(value.isin(*filled), by_value[value])
+    return tasks.otherwise(1)

@@ -4,22 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from tillhouse.functions.sql import Sql, listed
 
 PLACE = "_place"
 
 
-def newest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def newest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Sql]) -> DataFrame:
     """Keep, for each key, the row that is greatest by ``order``."""
     return greatest_per_key(rows, key, order, 1).drop(PLACE)
 
 
-def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Sql], count: int) -> DataFrame:
     """Keep each key's ``count`` greatest rows, numbered from 1 in the column ``PLACE``.
 
     Spark plans a limit on a row number as a partial top-n before the shuffle. Every map task sends at most
     ``count`` rows per key, so a key that holds most of the input does not gather in one task.
     """
-    greatest_first = Window.partitionBy(*key).orderBy(*(F.desc(column) for column in order))
-    return rows.withColumn(PLACE, F.row_number().over(greatest_first)).where(F.col(PLACE) <= count)
+    greatest_first = f"PARTITION BY {listed(key)} ORDER BY {listed(f'{value} DESC' for value in order)}"
+    return rows.selectExpr("*", f"row_number() OVER ({greatest_first}) AS {PLACE}").where(f"{PLACE} <= {count}")

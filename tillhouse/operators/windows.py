@@ -8,224 +8,236 @@ one summary row per slice. The sample decides only where the cuts fall; results
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-MIN_SLICE_ROWS_SETTING = "spark.tillhouse.window.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 100_000
+from tillhouse.functions.sql import Sql, listed, named
+from tillhouse.operators.skew import as_tuple, find_skew, sample
+from tillhouse.storage.scratch import materialize
 
-_SLICES_PER_PARTITION = 2
-_SAMPLES_PER_SLICE = 32
+_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
+_SORT_KEY = "_sort_key"
+_UNCUT = 0
 _CUT_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+class _Window(NamedTuple):
+    partition: Sequence[Sql]
+    order: Sequence[Sql]
+
+    def apply(self, function: Sql, frame: str = "") -> Sql:
+        partition = f"PARTITION BY {listed(self.partition)}" if self.partition else ""
+        return f"{function} OVER ({partition} ORDER BY {listed(self.order)} {frame})"
+
+
+_SLICES = _Window(["_group"], ["_slice"])
+
+
 @dataclass(frozen=True)
 class Measure:
     """A window function in four steps.
 
-    ``local`` computes it inside one slice. ``summary`` aggregates a slice, given the rows' sort key.
-    ``carry`` turns the summaries of a group's ordered slices into what each slice lacks, and ``combine``
-    adds that to the local value. The carry is null in groups that were not cut.
+    ``local`` computes it inside one slice and ``summary`` aggregates the slice. ``carry`` turns the
+    summaries of a group's ordered slices into what each slice lacks, and ``combine`` adds that to the local
+    value. The carry is null in groups that were not cut.
     """
 
-    local: Callable[[WindowSpec], Column]
-    summary: Callable[[Column], Column]
-    carry: Callable[[Column, WindowSpec], Column]
-    combine: Callable[[Column, Column], Column]
+    local: Callable[[_Window], Sql]
+    summary: Sql
+    carry: Callable[[Sql], Sql]
+    combine: Callable[[Sql, Sql], Sql]
 
 
 def position() -> Measure:
     """The row's number in its group, from 1."""
     return Measure(
-        local=lambda rows: F.row_number().over(rows).cast("bigint"),
-        summary=lambda _: F.count("*"),
-        carry=lambda count, slices: F.sum(count).over(_before(slices)),
+        local=lambda rows: f"bigint({rows.apply('row_number()')})",
+        summary="count(*)",
+        carry=lambda count: _SLICES.apply(f"sum({count})", _BEFORE),
         combine=_add,
     )
 
 
-def dense_rank(value: Column) -> Measure:
-    """The rank by ``value`` from 1, equal for ties and without gaps. The order must start with ``value``.
+def dense_rank(value: Sql) -> Measure:
+    """The rank by a non-null ``value`` from 1, equal for ties and without gaps. The order must start with it.
 
     Cuts may fall inside a run of ties, so a value that ends one slice and starts the next counts once.
     """
-    level = F.struct(value.alias("value"))
 
-    def levels_before(summary: Column, slices: WindowSpec) -> Column:
-        continues = F.lead(summary["first"]).over(slices).eqNullSafe(summary["last"])
-        return F.sum(summary["levels"] - continues.cast("int")).over(_before(slices))
+    def levels_before(summary: Sql) -> Sql:
+        continues = f"{_SLICES.apply(f'lead({summary}.lowest)')} <=> {summary}.highest"
+        return _SLICES.apply(f"sum({summary}.levels - int({continues}))", _BEFORE)
 
     return Measure(
-        local=lambda rows: F.dense_rank().over(rows.orderBy(value)).cast("bigint"),
-        summary=lambda _: F.struct(
-            F.count_distinct(level).alias("levels"), F.min(level).alias("first"), F.max(level).alias("last")
-        ),
+        local=lambda rows: f"bigint({_Window(rows.partition, [value]).apply('dense_rank()')})",
+        summary=f"struct(count(DISTINCT {value}) AS levels, min({value}) AS lowest, max({value}) AS highest)",
         carry=levels_before,
         combine=_add,
     )
 
 
-def running_sum(value: Column | str) -> Measure:
+def running_sum(value: Sql) -> Measure:
     """The sum of the non-null values up to and including the row, null while there is none."""
-    return _running(F.sum, value, _add)
+    return _running("sum", value, _add)
 
 
-def running_max(value: Column | str) -> Measure:
+def running_max(value: Sql) -> Measure:
     """The greatest non-null value up to and including the row."""
-    return _running(F.max, value, F.greatest)
+    return _running("max", value, lambda local, carry: f"greatest({local}, {carry})")
 
 
-def group_sum(value: Column | str) -> Measure:
+def group_sum(value: Sql) -> Measure:
     """The sum of the group's non-null values."""
-    return _of_group(F.sum, value)
+    return _of_group("sum", value)
 
 
-def group_count(value: Column | str = "*") -> Measure:
+def group_count(value: Sql = "*") -> Measure:
     """The number of the group's rows, or of its non-null values."""
-    return _of_group(F.count, value)
+    return _of_group("count", value)
 
 
-def previous(value: Column | str) -> Measure:
+def previous(value: Sql) -> Measure:
     """The value in the row before, null in the group's first row."""
-    return _neighbour(F.lag, F.max_by, value)
+    return _neighbour("lag", "max_by", value)
 
 
-def following(value: Column | str) -> Measure:
+def following(value: Sql) -> Measure:
     """The value in the row after, null in the group's last row."""
-    return _neighbour(F.lead, F.min_by, value)
+    return _neighbour("lead", "min_by", value)
 
 
 def with_window(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **measures: Measure
+    rows: DataFrame,
+    measures: Mapping[str, Measure],
+    *,
+    group: Sequence[str] = (),
+    order: Sequence[Sql] = (),
+    key: Sequence[str],
+    parents: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per measure, computed over each ``group`` in ``order``.
 
-    ``order`` is ascending with nulls first and must tell the rows of a group apart. Negate a number to
-    sort it descending, and put ``isNull()`` before a column to sort its nulls last. ``rows`` is read
-    several times, so it should be a stored or materialized table.
+    ``key`` identifies a row and breaks ties. Sorting is ascending with nulls first: negate a number to sort
+    it descending, and put ``x IS NULL`` before ``x`` to sort its nulls last. If a group has to be cut,
+    ``rows`` is computed twice; see ``materialize_if_large``.
+
+    ``parents`` has at most one row per group, whose columns are attached to the group's rows. That left
+    join reuses the window's partitioning, so the rows are shuffled only once for both.
     """
-    group_key = _tuple([F.lit(True), *group])
-    sort_key = F.struct(group_key.alias("group"), _tuple(order).alias("order"))
-    cuts = _choose_cuts(rows, sort_key)
-    if cuts is None:
-        window = Window.partitionBy(*group).orderBy(*order)
-        return rows.withColumns({name: m.combine(m.local(window), F.lit(None)) for name, m in measures.items()})
-
-    sliced = rows.withColumn("_slice", _slice_number(sort_key, cuts))
-    summaries = (
-        sliced.where(F.col("_slice").isNotNull())
-        .groupBy(group_key.alias("_group"), "_slice")
-        .agg(*(m.summary(sort_key).alias(name) for name, m in measures.items()))
-    )
-    slices = Window.partitionBy("_group").orderBy("_slice")
-    carries = summaries.select(
-        "_group",
-        "_slice",
-        F.struct(*(m.carry(F.col(name), slices).alias(name) for name, m in measures.items())).alias("_carry"),
-    )
-    window = Window.partitionBy(*group, "_slice").orderBy(*order)
-    return (
-        sliced.withColumns({name: m.local(window) for name, m in measures.items()})
-        .withColumn("_group", group_key)
-        # At most two rows per cut, and the cuts are bounded by the number of shuffle partitions.
-        .join(F.broadcast(carries), ["_group", "_slice"], "left")
-        .withColumns({name: m.combine(F.col(name), F.col("_carry")[name]) for name, m in measures.items()})
-        .drop("_group", "_slice", "_carry")
-    )
+    order = [*order, *(name for name in key if name not in group)]
+    slice_number = _slice_number(rows, key, group, order)
+    if slice_number is None:
+        measured = _with_local_values(rows, measures, _Window(group, order), parents)
+        return measured.withColumns({name: F.expr(measure.combine(name, "NULL")) for name, measure in measures.items()})
+
+    sliced = rows.selectExpr("*", _sort_key(group, order)).withColumn("_slice", slice_number)
+    # One row per slice, of which there are at most a few times ``skew.MAX_SHARES``.
+    carries = _carries(sliced, measures)
+    carries = F.broadcast(carries if parents is None else materialize(carries))
+    if parents is not None:
+        per_slice = parents.join(carries, F.expr(f"{as_tuple(group)} = _group"), "left")
+        parents = per_slice.fillna(_UNCUT, ["_slice"]).drop("_group", "_carry")
+    measured = _with_local_values(sliced, measures, _Window([*group, "_slice"], order), parents)
+    combined = {name: F.expr(measure.combine(name, f"_carry.{name}")) for name, measure in measures.items()}
+    return measured.join(carries, "_slice", "left").withColumns(combined).drop(_SORT_KEY, "_group", "_slice", "_carry")
+
+
+def _with_local_values(
+    rows: DataFrame, measures: Mapping[str, Measure], window: _Window, parents: DataFrame | None
+) -> DataFrame:
+    measured = rows.selectExpr("*", *named({name: measure.local(window) for name, measure in measures.items()}))
+    return measured if parents is None else measured.join(parents, list(window.partition), "left")
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """Sort keys at which a new slice starts, as a constant sorted array."""
+def _slice_number(rows: DataFrame, key: Sequence[str], group: Sequence[str], order: Sequence[Sql]) -> Column | None:
+    """The number of the last cut at or before a row in its group; ``None`` if no group needs cutting."""
+    task_rows, hot_groups = find_skew(rows, key, group)
+    if not hot_groups:
+        return None
+    sampled, samples = sample(rows, key, task_rows)
+    in_order = _Window(group, order)
+    chosen = (
+        sampled.selectExpr(
+            _sort_key(group, order),
+            f"{in_order.apply('row_number()')} - 1 AS before",
+            f"{in_order.apply('count(*)', _WHOLE)} AS sampled",
+        )
+        .where(f"sampled > {samples} AND before % {samples} = 0")
+        # A group's first cut has no order, which puts it before all of the group's rows.
+        .selectExpr(f"struct({_SORT_KEY}.group, IF(before > 0, {_SORT_KEY}.order, NULL) AS order) AS cut")
+    )
+    found = chosen.select(F.to_json("cut", _CUT_FORMAT), F.xxhash64("cut.group")).collect()
+    if not found:
+        return None
+    texts, group_hashes = zip(*found)
+    cuts = F.sort_array(F.from_json(F.lit(f"[{listed(texts)}]"), ArrayType(chosen.schema[0].dataType), _CUT_FORMAT))
+    # The set lookup spares the rows of all other groups the search.
+    may_be_cut = F.expr(f"xxhash64({_SORT_KEY}.group) IN ({listed(f'{value}L' for value in set(group_hashes))})")
+    return F.when(may_be_cut, _binary_search(cuts, len(texts))).otherwise(_UNCUT)
 
-    keys: Column
-    count: int
 
+def _binary_search(cuts: Column, count: int) -> Column:
+    sort_key = F.col(_SORT_KEY)
 
-def _choose_cuts(rows: DataFrame, sort_key: Column) -> _Cuts | None:
-    """Cut every group that exceeds its share of a shuffle partition; ``None`` if no group does.
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= sort_key, passed + step).otherwise(passed)
 
-    Slices grow with the table, so there are about two cuts per shuffle partition at most, and the sample
-    that they are drawn from has a fixed number of rows per cut.
-    """
-    settings = rows.sparkSession.conf
-    row_count = rows.count()
-    slice_rows = max(
-        int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))),
-        row_count // (_SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))),
-    )
-    if row_count <= slice_rows:
-        return None
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.sample(stride / slice_rows, seed=0).select(sort_key.alias("key"))
-    number = F.row_number().over(Window.partitionBy("key.group").orderBy("key.order"))
-    chosen = sample.withColumn("number", number).where(F.col("number") % stride == 0)
-    texts = [text for (text,) in chosen.select(F.to_json("key", _CUT_FORMAT)).collect()]
-    if not texts:
-        return None
-    keys = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(sample.schema["key"].dataType), _CUT_FORMAT)
-    return _Cuts(F.sort_array(keys), len(texts))
+    def if_in_own_group(passed: Column) -> Column:
+        return F.when(F.get(cuts, passed - 1)["group"] == sort_key["group"], passed).otherwise(_UNCUT)
 
+    steps = [1 << power for power in reversed(range(count.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance, if_in_own_group)
 
-def _slice_number(sort_key: Column, cuts: _Cuts) -> Column:
-    """How many cuts are at or before the row, by binary search; null if its group has no cut."""
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts.keys, passed + step - 1) <= sort_key, passed + step).otherwise(passed)
+def _carries(sliced: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+    summaries = (
+        sliced.where(f"_slice <> {_UNCUT}")
+        .groupBy(F.expr(f"{_SORT_KEY}.group AS _group"), "_slice")
+        .agg(*map(F.expr, named({name: measure.summary for name, measure in measures.items()})))
+    )
+    carry = listed(named({name: measure.carry(name) for name, measure in measures.items()}))
+    return summaries.selectExpr("_group", "_slice", f"struct({carry}) AS _carry")
 
-    def if_group_is_cut(passed: Column) -> Column:
-        before, after = F.get(cuts.keys, passed - 1), F.get(cuts.keys, passed)
-        return F.when((before["group"] == sort_key["group"]) | (after["group"] == sort_key["group"]), passed)
 
-    steps = [1 << power for power in reversed(range(cuts.count.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance, if_group_is_cut)
+def _sort_key(group: Sequence[str], order: Sequence[Sql]) -> Sql:
+    return f"struct({as_tuple(group)} AS group, {as_tuple(order)} AS order) AS {_SORT_KEY}"
 
 
-def _running(aggregate: Callable, value: Column | str, combine: Callable) -> Measure:
+def _running(aggregate: str, value: Sql, combine: Callable[[Sql, Sql], Sql]) -> Measure:
     return Measure(
-        local=lambda rows: aggregate(value).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        summary=lambda _: aggregate(value),
-        carry=lambda summary, slices: aggregate(summary).over(_before(slices)),
+        local=lambda rows: rows.apply(f"{aggregate}({value})", _SO_FAR),
+        summary=f"{aggregate}({value})",
+        carry=lambda summary: _SLICES.apply(f"{aggregate}({summary})", _BEFORE),
         combine=combine,
     )
 
 
-def _of_group(aggregate: Callable, value: Column | str) -> Measure:
+def _of_group(aggregate: str, value: Sql) -> Measure:
     return Measure(
-        local=lambda rows: aggregate(value).over(_whole(rows)),
-        summary=lambda _: aggregate(value),
-        carry=lambda summary, slices: F.sum(summary).over(_whole(slices)),
-        combine=lambda local, carry: F.coalesce(carry, local),
+        local=lambda rows: rows.apply(f"{aggregate}({value})", _WHOLE),
+        summary=f"{aggregate}({value})",
+        carry=lambda summary: _SLICES.apply(f"sum({summary})", _WHOLE),
+        combine=lambda local, carry: f"coalesce({carry}, {local})",
     )
 
 
-def _neighbour(shift: Callable, at_edge: Callable, value: Column | str) -> Measure:
-    # The box tells a neighbour whose value is null from a missing neighbour.
-    boxed = F.array(value)
+def _neighbour(shift: str, at_edge: str, value: Sql) -> Measure:
+    # The array tells a neighbour whose value is null from a missing neighbour.
     return Measure(
-        local=lambda rows: shift(boxed).over(rows),
-        summary=lambda sort_key: at_edge(boxed, sort_key),
-        carry=lambda summary, slices: shift(summary).over(slices),
-        combine=lambda local, carry: F.coalesce(local, carry)[0],
+        local=lambda rows: rows.apply(f"{shift}(array({value}))"),
+        summary=f"{at_edge}(array({value}), {_SORT_KEY}.order)",
+        carry=lambda summary: _SLICES.apply(f"{shift}({summary})"),
+        combine=lambda local, carry: f"get(coalesce({local}, {carry}), 0)",
     )
 
 
-def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)
-
-
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _whole(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def _tuple(values: Sequence[Column | str]) -> Column:
-    columns = (F.col(value) if isinstance(value, str) else value for value in values)
-    return F.struct(*(column.alias(f"_{index}") for index, column in enumerate(columns)))
+def _add(local: Sql, carry: Sql) -> Sql:
+    return f"coalesce({local} + {carry}, {local}, {carry})"

@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from enum import Enum
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tillhouse.entities import LOADED_AT, TIME, Entity
-from tillhouse.functions import times
+from tillhouse.functions import epoch, times
 from tillhouse.operators.newest import newest_per_key
 from tillhouse.sources.deliveries import LINE_FIELDS, LINE_ORDER, keyed_lines, load_numbers
-from tillhouse.storage.table import KeyedTable
+from tillhouse.storage.keyed import KeyedTable
 
 DEFAULT_WATERMARK = "1900-01-01"
 
+_MERGE_NO = "_merge_no"
+
 
 class MergeMode(Enum):
     """Which lines of a later load a merge takes. The first load is always taken whole."""
@@ -31,61 +32,53 @@ class MergeMode(Enum):
     """Lines whose time of last change is after the newest one stored."""
 
 
-class MergeCounts(NamedTuple):
-    inserted: int
-    updated: int
-    stored_rows: int
-
-
 class BronzeTable(KeyedTable):
     """An entity's rows, each with the line it came from and the time at which it was merged.
 
     A line replaces the stored row of its key in every column, or adds one. Lines without a key are refused
-    and nothing is ever deleted. The table remembers its last load, so a stopped run can be repeated.
+    and a merge never deletes. The table remembers its last load, so a stopped run can be repeated; a load
+    must therefore be complete when it is first merged.
     """
 
     def __init__(self, spark: SparkSession, path: str, entity: Entity):
         delivered = (StructField(field.name, field.type) for field in entity.raw_fields)
-        schema = StructType([*delivered, *LINE_FIELDS, StructField(LOADED_AT, TIME)])
-        super().__init__(spark, path, entity.key, LINE_ORDER, schema)
+        stamps = (StructField(LOADED_AT, TIME), StructField(_MERGE_NO, LongType()))
+        schema = StructType([*delivered, *LINE_FIELDS, *stamps])
+        super().__init__(spark, path, entity.key, [_MERGE_NO, *LINE_ORDER], schema)
         self.entity = entity
 
     def rows(self) -> DataFrame:
         """The entity's own columns, without the bookkeeping."""
-        return self.read().select(*self.entity.columns)
-
-    def merged_after(self, load_no: int | None) -> DataFrame:
-        """The rows that come from a load after ``load_no``; files of earlier loads are skipped."""
-        if load_no is None:
-            return self.read()
-        return newest_per_key(self.stored_rows().where(F.col("load_no") > load_no), self.key, LINE_ORDER)
+        return self.read().selectExpr(*self.entity.columns)
 
-    def merge_load(self, lines: DataFrame, load_no: int, mode: MergeMode = MergeMode.ALL) -> None:
-        """Merge the raw lines of one load, unless the table already holds it."""
+    def merge(self, lines: DataFrame, mode: MergeMode = MergeMode.ALL, last_load: int | None = None) -> None:
+        """Merge raw lines, which outrank everything stored. Among them, the last line of a key counts."""
         if mode is MergeMode.WATERMARK:
             self._require_watermark(lines)
-        if self.has_reached(load_no):
-            return
         self.compact()
-        incoming = self._stamped(lines.where(F.col("load_no") == load_no))
+        incoming = self._stamped(lines)
         if mode is MergeMode.WATERMARK and self.exists():
             incoming = self._after_watermark(incoming)
         elif mode is MergeMode.CHANGED and self.exists():
             incoming = self._new_or_changed(incoming)
-        self.upsert(incoming, load_no)
+        self.upsert(incoming, last_load)
+
+    def merge_load(self, lines: DataFrame, load_no: int, mode: MergeMode = MergeMode.ALL) -> None:
+        """Merge one of the loads in ``lines``, unless the table already holds it."""
+        if not self.has_reached(load_no):
+            self.merge(lines.where(f"load_no = {load_no}"), mode, load_no)
 
     def merge_each_load(self, lines: DataFrame, mode: MergeMode = MergeMode.ALL) -> None:
         """Merge the loads that the table does not hold yet one by one, oldest first."""
         for load_no in load_numbers(self._pending(lines)):
             self.merge_load(lines, load_no, mode)
 
-    def catch_up(self, lines: DataFrame) -> None:
-        """Reach the result of ``merge_each_load`` in one pass, however many loads are pending."""
-        pending = self._pending(lines)
-        last_load = _last_load(pending)
-        if last_load is not None or not self.exists():
-            self.compact()
-            self.upsert(self._stamped(pending), last_load)
+    def catch_up(self, lines: DataFrame, mode: MergeMode = MergeMode.ALL) -> None:
+        """Reach the result of ``merge_each_load``; in one pass over all pending loads if the mode allows."""
+        if mode is not MergeMode.ALL:
+            self.merge_each_load(lines, mode)
+        elif (last_load := _last_load(self._pending(lines))) is not None:
+            self.merge(self._pending(lines), last_load=last_load)
 
     def full_refresh(self, lines: DataFrame) -> None:
         """Forget what is stored and rebuild the table, so that rows removed at the source disappear.
@@ -93,21 +86,16 @@ class BronzeTable(KeyedTable):
         An entity that comes as a whole list is rebuilt from the newest list alone, any other from all loads.
         """
         last_load = _last_load(lines)
-        source = lines.where(F.col("load_no") == last_load) if self.entity.whole_list else lines
+        source = lines.where(F.col("load_no").eqNullSafe(last_load)) if self.entity.whole_list else lines
         self.replace(self._stamped(source), last_load)
 
-    def last_merge_counts(self) -> MergeCounts:
-        """How many rows the last ``merge_load`` added and rewrote, and how many the table holds."""
-        merged = F.col("load_no") == self.version.position
-        keys = self.stored_rows().groupBy(*self.key).agg(F.every(merged).alias("new"), F.some(merged).alias("hit"))
-        return MergeCounts(*keys.agg(F.count_if("new"), F.count_if(keys.hit & ~keys.new), F.count("*")).first())
-
     def _pending(self, lines: DataFrame) -> DataFrame:
-        last_load = self.version.position
-        return lines if last_load is None else lines.where(F.col("load_no") > last_load)
+        last_load = self.position
+        return lines if last_load is None else lines.where(f"load_no > {last_load}")
 
     def _stamped(self, lines: DataFrame) -> DataFrame:
-        return keyed_lines(lines, self.entity).withColumn(LOADED_AT, times.now())
+        stamps = f"{epoch.now()} AS {LOADED_AT}", f"{self.last_write + 1}L AS {_MERGE_NO}"
+        return keyed_lines(lines, self.entity).selectExpr("*", *stamps)
 
     def _require_watermark(self, lines: DataFrame) -> None:
         watermark = self.entity.watermark
@@ -117,15 +105,15 @@ class BronzeTable(KeyedTable):
     def _after_watermark(self, incoming: DataFrame) -> DataFrame:
         """The mark is fetched first: as a constant it reaches the scan and skips old files."""
         column = self.entity.watermark.name
-        (mark,) = self.read().agg(F.max(column).cast("string")).first()
+        (mark,) = self.read().selectExpr(f"string(max({column}))").first()
         return incoming.where(F.col(column) > times.clock_time(mark or DEFAULT_WATERMARK))
 
     def _new_or_changed(self, incoming: DataFrame) -> DataFrame:
         values = F.struct(*self.entity.values)
         stored = self.read().select(*self.key, values.alias("_stored"))
         compared = newest_per_key(incoming, self.key, LINE_ORDER).join(stored, self.key, "left")
-        return compared.where(~values.eqNullSafe(F.col("_stored"))).select(*incoming.columns)
+        return compared.where(~values.eqNullSafe(F.col("_stored"))).selectExpr(*incoming.columns)
 
 
 def _last_load(lines: DataFrame) -> int | None:
-    return lines.agg(F.max("load_no")).first()[0]
+    return lines.selectExpr("max(load_no)").first()[0]

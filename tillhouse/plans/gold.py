@@ -18,11 +18,11 @@ def type_label() -> Column:
     return F.coalesce("product_type", F.lit(UNKNOWN_TYPE))
 
 
-def calendar_columns(day: Column) -> dict[str, Column]:
+def calendar_columns(day: str) -> dict[str, Column]:
     """The attributes of the date dimension. Weeks run from Monday (1) to Sunday (7)."""
     return {
         "date_id": date_id(day),
-        "date_day": day,
+        "date_day": F.col(day),
         "year_number": F.year(day),
         "quarter_number": F.quarter(day),
         "month_number": F.month(day),
@@ -42,7 +42,7 @@ def dim_dates(orders: DataFrame, stores: DataFrame) -> DataFrame:
     """Every day on which an order was placed or a store opened."""
     moments = orders.select("ordered_at").union(stores.select("opened_at")).toDF("moment").dropna()
     days = moments.select(F.to_date("moment").alias("day")).distinct()
-    return days.withColumns(calendar_columns(F.col("day"))).drop("day")
+    return days.withColumns(calendar_columns("day")).drop("day")
 
 
 def dim_product_types(products: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.entities import Entity
 from tillhouse.operators.newest import newest_per_key
 from tillhouse.sources.deliveries import LINE_ORDER, keyed_lines, load_numbers
-from tillhouse.storage.table import KeyedTable
+from tillhouse.storage.keyed import KeyedTable
 
 
 class History:

@@ -14,15 +14,17 @@ from tillhouse.entities import CUSTOMERS, ENTITIES, ITEMS, ORDERS, PRODUCTS, STO
 from tillhouse.functions.rows import literal_rows
 from tillhouse.operators.compare import compare
 from tillhouse.operators.newest import newest_per_key
+from tillhouse.operators.skew import materialize_if_large
 from tillhouse.plans import gold, silver
 from tillhouse.plans.bronze import MergeMode
 from tillhouse.plans.history import History
+from tillhouse.plans.models import BRONZE
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.delivery_keys import primary_keys
 from tillhouse.session import in_parallel
 from tillhouse.sources.csv_files import read_line_table
 from tillhouse.sources.deliveries import current_rows, current_tables, load_numbers, read_raw
-from tillhouse.storage.scratch import materialize, new_workspace
+from tillhouse.storage.scratch import new_workspace
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,7 @@ def warehouse_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_build_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take a CSV delivery through a warehouse that holds the earlier loads, and report the stores."""
     warehouse = _new_warehouse(spark)
-    warehouse.build(data_dir, [entity.bronze_table for entity in ENTITIES])
+    warehouse.build(data_dir, BRONZE)
     warehouse.load_csv(read_line_table(spark, data_dir))
     warehouse.build_from_raw_layer()
     warehouse.test()
@@ -73,7 +75,7 @@ def csv_reload_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     table, lines = warehouse.raw(CUSTOMERS), read_raw(spark, data_dir, CUSTOMERS)
     newest_load = lines.agg(F.max("load_no")).scalar()
     before = table.replace(lines.where(F.col("load_no") == newest_load).select("line_no", "id", "name"))
-    warehouse.load_csv(read_line_table(spark, data_dir), [CUSTOMERS])
+    warehouse.load_csv(read_line_table(spark, data_dir, [CUSTOMERS]))
     old, new = (newest_per_key(rows.dropna(subset="id"), ["id"], ["line_no"]) for rows in (before, table.read()))
     return compare(old, new, ["id"], ["name"]).select(
         "id", "status", F.col("old.name").alias("old_name"), F.col("new.name").alias("new_name")
@@ -120,7 +122,7 @@ def bronze_supplies_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the merged customer table from the newest list, so that removed customers disappear."""
     table, lines = _new_warehouse(spark).bronze(CUSTOMERS), read_raw(spark, data_dir, CUSTOMERS)
-    table.catch_up(lines)
+    table.merge(lines.where(F.col("load_no") < lines.agg(F.max("load_no")).scalar()))
     table.full_refresh(lines)
     return table.rows()
 
@@ -131,10 +133,13 @@ def merge_changed_only(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = {entity: read_raw(spark, data_dir, entity) for entity in ENTITIES}
 
     def merge(entity: Entity) -> list[tuple]:
-        table, counts = warehouse.bronze(entity), []
+        table, stored_rows, counts = warehouse.bronze(entity), 0, []
         for load_no in load_numbers(raw[entity]):
+            before = table.last_write
             table.merge_load(raw[entity], load_no, MergeMode.CHANGED)
-            counts.append((entity.raw_table, load_no, *table.last_merge_counts()))
+            written, changed = table.changes_since(before).selectExpr("count(*)", "count(before.line_no)").first()
+            stored_rows += written - changed
+            counts.append((entity.raw_table, load_no, written - changed, changed, stored_rows))
         return counts
 
     merged = literal_rows(
@@ -182,19 +187,18 @@ def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with names, their number in the customer's history, a running total and the previous time."""
     orders, customers, stores = current_tables(spark, data_dir, ORDERS, CUSTOMERS, STORES)
-    return _publish("silver_orders", silver.silver_orders(materialize(orders), customers, stores))
+    return _publish("silver_orders", silver.silver_orders(materialize_if_large(orders), customers, stores))
 
 
 def silver_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sold items with their order, customer and product, numbered within the order."""
-    items, *parents = current_tables(spark, data_dir, ITEMS, ORDERS, CUSTOMERS, PRODUCTS)
-    return _publish("silver_items", silver.silver_items(materialize(items), *parents))
+    sales = current_tables(spark, data_dir, ITEMS, ORDERS, CUSTOMERS, PRODUCTS)
+    return _publish("silver_items", silver.silver_items(*sales))
 
 
 def silver_supplies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supplies with their product, its total supply cost and their rank by cost."""
-    supplies, products = current_tables(spark, data_dir, SUPPLIES, PRODUCTS)
-    return _publish("silver_supplies", silver.silver_supplies(materialize(supplies), products))
+    return _publish("silver_supplies", silver.silver_supplies(*current_tables(spark, data_dir, SUPPLIES, PRODUCTS)))
 
 
 def silver_customers_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,9 +209,9 @@ def silver_customers_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_customer_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer with all orders and items in detail."""
-    *read_twice, products = current_tables(spark, data_dir, ITEMS, ORDERS, CUSTOMERS, PRODUCTS)
-    rows = silver.silver_customer_order_items(*in_parallel(spark, materialize, read_twice), products)
-    return _publish("silver_customer_order_items", rows)
+    items, orders, *parents = current_tables(spark, data_dir, ITEMS, ORDERS, CUSTOMERS, PRODUCTS)
+    read_twice = materialize_if_large(orders.select("order_id", "customer_id", "ordered_at"))
+    return _publish("silver_customer_order_items", silver.silver_customer_order_items(items, read_twice, *parents))
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,20 +245,19 @@ def dim_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_supplies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supply dimension, with a hashed key over supply and product."""
-    supplies, products = current_tables(spark, data_dir, SUPPLIES, PRODUCTS)
-    return _publish("dim_supplies", gold.dim_supplies(silver.silver_supplies(materialize(supplies), products)))
+    supplies = silver.silver_supplies(*current_tables(spark, data_dir, SUPPLIES, PRODUCTS))
+    return _publish("dim_supplies", gold.dim_supplies(supplies))
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order facts, with date key, amounts and each customer's order sequence."""
-    orders = materialize(current_rows(spark, data_dir, ORDERS))
+    orders = materialize_if_large(current_rows(spark, data_dir, ORDERS))
     return _publish("fact_orders", gold.fact_orders(silver.order_sequence(orders)))
 
 
 def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item facts, with customer, date key, position in the order and revenue."""
-    items, orders, products = current_tables(spark, data_dir, ITEMS, ORDERS, PRODUCTS)
-    details = silver.item_details(materialize(items), orders, products)
+    details = silver.item_details(*current_tables(spark, data_dir, ITEMS, ORDERS, PRODUCTS))
     return _publish("fact_order_items", gold.fact_order_items(details))
 
 
@@ -280,5 +283,5 @@ def _merge(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
 
 def _load_csv(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     warehouse = _new_warehouse(spark)
-    warehouse.load_csv(read_line_table(spark, data_dir), [entity])
+    warehouse.load_csv(read_line_table(spark, data_dir, [entity]))
     return warehouse.raw(entity).read()

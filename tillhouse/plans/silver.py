@@ -1,8 +1,8 @@
 """The silver layer: bronze rows enriched with their neighbours, totals, sequences and ranks.
 
-Every function takes bronze tables, which hold each key once. Totals are aggregated before they are joined;
-joins on a repeating key use ``lookup`` and windows use ``with_window``, so a dominant customer, order or
-product is spread over many tasks.
+Every function takes bronze tables, which hold each key once. Totals are aggregated before they are joined.
+Joins on a repeating column and all windows go through ``tillhouse.operators``, so a dominant customer,
+order or product is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.entities import ITEMS, ORDERS, PRODUCTS, SUPPLIES
 from tillhouse.functions import money
 from tillhouse.operators import windows
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, salted_join
+from tillhouse.operators.skew import materialize_if_large
 from tillhouse.operators.windows import with_window
-from tillhouse.storage.scratch import materialize
 
 HIGH_VALUE_THRESHOLD = 5000
 
@@ -24,6 +25,11 @@ def customer_segment(amount: Column, threshold: int = HIGH_VALUE_THRESHOLD) -> C
     return F.when(amount >= threshold, "high_value").when(amount > 0, "active").otherwise("no_orders")
 
 
+def with_order(items: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
+    """Join the two largest tables: each item gets the columns of its order."""
+    return salted_join(items, orders, "order_id", how, key=ITEMS.key)
+
+
 def silver_customers(customers: DataFrame, orders: DataFrame, threshold: int = HIGH_VALUE_THRESHOLD) -> DataFrame:
     """Every customer with order totals, a rank by purchases among all customers and a segment."""
     totals = _with_order_totals(customers, orders, "customer_id", "total_purchase_amount")
@@ -52,14 +58,13 @@ def silver_products(products: DataFrame, items: DataFrame, supplies: DataFrame)
             money.or_zero("cost").alias("total_supply_cost"),
         )
     )
-    highest_first = -F.col("total_item_revenue")
+    measures = {
+        "type_prices": windows.group_sum("price"),
+        "type_priced": windows.group_count("price"),
+        "revenue_rank_in_product_type": windows.dense_rank("-total_item_revenue"),
+    }
     ranked = with_window(
-        materialize(totals),
-        ["product_type"],
-        [highest_first, "product_sku"],
-        type_prices=windows.group_sum("price"),
-        type_priced=windows.group_count("price"),
-        revenue_rank_in_product_type=windows.dense_rank(highest_first),
+        materialize_if_large(totals), measures, group=["product_type"], order=["-total_item_revenue"], key=PRODUCTS.key
     )
     mean_price = money.mean(F.col("type_prices"), F.col("type_priced")).alias("avg_price_in_product_type")
     return ranked.select(*totals.columns, mean_price, "revenue_rank_in_product_type")
@@ -71,30 +76,28 @@ def type_prices(products: DataFrame) -> DataFrame:
     return products.groupBy("product_type").agg(mean_price.alias("avg_price_in_product_type"))
 
 
-def order_sequence(orders: DataFrame) -> DataFrame:
+def order_sequence(orders: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Place each order in its customer's history. Orders without a time come last; ids break ties."""
-    sequenced = with_window(
-        orders,
-        ["customer_id"],
-        [F.col("ordered_at").isNull(), "ordered_at", "order_id"],
-        customer_order_number=windows.position(),
-        customer_running_purchase_amount=windows.running_sum("order_total"),
-        previous_order_at=windows.previous("ordered_at"),
-    )
+    measures = {
+        "customer_order_number": windows.position(),
+        "customer_running_purchase_amount": windows.running_sum("order_total"),
+        "previous_order_at": windows.previous("ordered_at"),
+    }
+    by_time = ["ordered_at IS NULL", "ordered_at"]
+    sequenced = with_window(orders, measures, group=["customer_id"], order=by_time, key=ORDERS.key, parents=customers)
     return _as_total(sequenced, "customer_running_purchase_amount")
 
 
 def silver_orders(orders: DataFrame, customers: DataFrame, stores: DataFrame) -> DataFrame:
     """Every order with its customer's and store's names and its place in the customer's history."""
-    named = lookup(order_sequence(orders), customers, "customer_id")
-    return lookup(named, stores, "store_id").select(
+    return lookup(order_sequence(orders, customers), stores, "store_id").selectExpr(
         "order_id",
         "customer_id",
         "customer_name",
         "store_id",
         "store_name",
         "ordered_at",
-        F.to_date("ordered_at").alias("order_date"),
+        "date(ordered_at) AS order_date",
         "subtotal",
         "tax_paid",
         "order_total",
@@ -106,20 +109,14 @@ def silver_orders(orders: DataFrame, customers: DataFrame, stores: DataFrame) ->
 
 def item_details(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Number each item within its order and attach the columns of its order and its product."""
-    numbered = with_window(
-        items,
-        ["order_id"],
-        ["item_id"],
-        item_number_in_order=windows.position(),
-        items_in_order=windows.group_count(),
-    )
-    priced = products.withColumnRenamed("price", "item_price")
-    return lookup(lookup(numbered, orders, "order_id"), priced, "product_sku")
+    measures = {"item_number_in_order": windows.position(), "items_in_order": windows.group_count()}
+    numbered = with_window(items, measures, group=["order_id"], key=ITEMS.key, parents=orders)
+    return lookup(numbered, products.withColumnRenamed("price", "item_price"), "product_sku")
 
 
 def silver_items(items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every sold item with its order, customer and product; unknown ones leave nulls."""
-    return item_details(items, lookup(orders, customers, "customer_id"), products).select(
+    return item_details(items, lookup(orders, customers, "customer_id"), products).selectExpr(
         "item_id",
         "order_id",
         "customer_id",
@@ -144,9 +141,9 @@ def silver_supplies(supplies: DataFrame, products: DataFrame) -> DataFrame:
         "supply_count_for_product": windows.group_count(),
         "supply_cost_rank_for_product": windows.position(),
     }
-    ranked = with_window(supplies, ["product_sku"], [-F.col("cost"), "supply_id"], **measures)
-    named = lookup(_as_total(ranked, "total_supply_cost_for_product"), products, "product_sku")
-    return named.select(*supplies.columns, "product_name", "product_type", *measures)
+    ranked = with_window(supplies, measures, group=["product_sku"], order=["-cost"], key=SUPPLIES.key, parents=products)
+    described = ranked.selectExpr(*supplies.columns, "product_name", "product_type", *measures)
+    return _as_total(described, "total_supply_cost_for_product")
 
 
 def silver_customers_products(
@@ -154,21 +151,23 @@ def silver_customers_products(
 ) -> DataFrame:
     """What each customer bought of each product. Unknown customers and products are totalled under null.
 
-    The average is taken per item, so it is the product's price and not the size of an order.
+    The average is taken per item, so it is the product's price and not the size of an order. Orders are
+    joined last: the rows are then partitioned by order, and counting distinct orders needs no extra shuffle.
     """
-    buyers = lookup(orders, customers.withColumn("known_customer", F.col("customer_id")), "customer_id")
-    bought = lookup(items, buyers.withColumn("known_order", F.col("order_id")), "order_id")
-    priced = lookup(bought, products.withColumn("known_product", F.col("product_sku")), "product_sku")
-    return priced.groupBy(
-        F.col("known_customer").alias("customer_id"),
-        "customer_name",
-        F.col("known_product").alias("product_sku"),
-        "product_name",
-    ).agg(
-        F.count_distinct("known_order").alias("total_orders_for_product"),
-        F.sum("price").cast(money.TOTAL).alias("total_purchase_amount_for_product"),
-        money.mean(F.sum("price"), F.count("price")).alias("avg_order_amount_for_product"),
+    buyers = lookup(orders, customers.selectExpr("*", "customer_id AS known_customer"), "customer_id")
+    priced = lookup(items, products.selectExpr("*", "product_sku AS known_product"), "product_sku")
+    pair = ["known_customer", "customer_name", "known_product", "product_name"]
+    per_order = (
+        with_order(priced, buyers.selectExpr("*", "true AS is_known_order"), "left")
+        .groupBy("order_id", "is_known_order", *pair)
+        .agg(F.sum("price").alias("amount"), F.count("price").alias("priced_items"))
+    )
+    totals = per_order.groupBy(*pair).agg(
+        F.count("is_known_order").alias("total_orders_for_product"),
+        F.sum("amount").alias("total_purchase_amount_for_product"),
+        money.mean(F.sum("amount"), F.sum("priced_items")).alias("avg_order_amount_for_product"),
     )
+    return totals.withColumnsRenamed({"known_customer": "customer_id", "known_product": "product_sku"})
 
 
 def silver_customer_order_items(
@@ -176,29 +175,22 @@ def silver_customer_order_items(
 ) -> DataFrame:
     """Every customer with all orders and items; one without orders, or an order without items, gets one row.
 
-    Spark cannot split a hot key on the optional side of an outer join. The items therefore look up their
-    parents, and the childless orders and customers are added separately.
+    ``order_id`` is the item's, so it is null for an order without items.
     """
-    owned_orders = lookup(orders, customers, "customer_id", "inner")
-    sold = lookup(lookup(items, owned_orders, "order_id", "inner"), products, "product_sku").select(
-        F.col("item_id").alias("order_item_id"),
-        "order_id",
+    sold = with_order(items, lookup(orders, customers, "customer_id", "inner"), "right")
+    details = lookup(sold, products, "product_sku").selectExpr(
+        "item_id AS order_item_id",
+        "IF(item_id IS NULL, NULL, order_id) AS order_id",
         "customer_id",
         "product_sku",
         "customer_name",
         "ordered_at",
         "product_name",
-        F.col("price").alias("product_price"),
+        "price AS product_price",
         "product_description",
     )
-    empty_orders = lookup(_childless(orders, items, "order_id"), customers, "customer_id", "inner")
-    return sold.unionByName(
-        empty_orders.select("customer_id", "customer_name", "ordered_at"), allowMissingColumns=True
-    ).unionByName(_childless(customers, orders, "customer_id"), allowMissingColumns=True)
-
-
-def _childless(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
-    return parents.join(children.select(key).distinct(), key, "left_anti")
+    without_orders = customers.join(orders.select("customer_id").distinct(), "customer_id", "left_anti")
+    return details.unionByName(without_orders, allowMissingColumns=True)
 
 
 def _with_order_totals(owners: DataFrame, orders: DataFrame, key: str, amount_name: str) -> DataFrame:
@@ -221,8 +213,9 @@ def _with_order_totals(owners: DataFrame, orders: DataFrame, key: str, amount_na
 
 
 def _with_rank(rows: DataFrame, key: str, amount: str, rank_name: str) -> DataFrame:
-    highest_first = -F.col(amount)
-    return with_window(materialize(rows), [], [highest_first, key], **{rank_name: windows.dense_rank(highest_first)})
+    highest_first = f"-{amount}"
+    rank = {rank_name: windows.dense_rank(highest_first)}
+    return with_window(materialize_if_large(rows), rank, order=[highest_first], key=[key])
 
 
 def _as_total(rows: DataFrame, name: str) -> DataFrame:

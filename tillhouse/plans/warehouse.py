@@ -7,82 +7,37 @@ Each layer has its own subfolder: ``raw`` holds the last CSV delivery, ``bronze`
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.entities import ENTITIES, Entity
-from tillhouse.functions import money
 from tillhouse.functions.rows import literal_rows, union_all
-from tillhouse.plans import gold, silver
 from tillhouse.plans.bronze import BronzeTable, MergeMode
-from tillhouse.quality.star_schema import run_tests
+from tillhouse.plans.models import BRONZE, LAYER_OF, MODELS, Model, entities_behind, with_inputs
+from tillhouse.quality.star_schema import GOLD_KEYS, among, run_tests
 from tillhouse.session import in_parallel
 from tillhouse.sources import csv_files
+from tillhouse.sources.csv_files import CsvFile
 from tillhouse.sources.deliveries import load_numbers, read_raw
 from tillhouse.storage.scratch import cached
 from tillhouse.storage.table import Table
 
 log = logging.getLogger(__name__)
 
-
-@dataclass(frozen=True)
-class Model:
-    """A table that is computed whole from tables of the layer below, and named after its function."""
-
-    layer: str
-    compute: Callable[..., DataFrame]
-    inputs: tuple[str, ...]
-
-    @property
-    def name(self) -> str:
-        return self.compute.__name__
-
-
-_SALES = ("bronze_items", "bronze_orders", "bronze_customers", "bronze_products")
-
-MODELS = (
-    Model("silver", silver.silver_customers, ("bronze_customers", "bronze_orders")),
-    Model("silver", silver.silver_orders, ("bronze_orders", "bronze_customers", "bronze_stores")),
-    Model("silver", silver.silver_items, _SALES),
-    Model("silver", silver.silver_products, ("bronze_products", "bronze_items", "bronze_supplies")),
-    Model("silver", silver.silver_stores, ("bronze_stores", "bronze_orders")),
-    Model("silver", silver.silver_supplies, ("bronze_supplies", "bronze_products")),
-    Model("silver", silver.silver_customers_products, _SALES),
-    Model("silver", silver.silver_customer_order_items, _SALES),
-    Model("gold", gold.dim_customers, ("silver_customers",)),
-    Model("gold", gold.dim_dates, ("silver_orders", "silver_stores")),
-    Model("gold", gold.dim_product_types, ("silver_products",)),
-    Model("gold", gold.dim_products, ("silver_products",)),
-    Model("gold", gold.dim_stores, ("silver_stores",)),
-    Model("gold", gold.dim_supplies, ("silver_supplies",)),
-    Model("gold", gold.fact_orders, ("silver_orders",)),
-    Model("gold", gold.fact_order_items, ("silver_items",)),
-    Model("gold", gold.fact_customer_products, ("silver_customers_products",)),
-)
-
-_BRONZE = {entity.bronze_table: entity for entity in ENTITIES}
-LAYER_OF = {**dict.fromkeys(_BRONZE, "bronze"), **{model.name: model.layer for model in MODELS}}
-
 _RUN_SCHEMA = (
     "load_no int, customer_count bigint, order_count bigint, item_count bigint, supply_count bigint, "
     "high_value_customers bigint, order_amount decimal(38,2), item_revenue decimal(38,2), supply_cost decimal(38,2)"
 )
-
-
-def with_inputs(names: Collection[str]) -> set[str]:
-    """The named tables and all tables that they are computed from."""
-    unknown = set(names) - set(LAYER_OF)
-    if unknown:
-        raise ValueError(f"unknown models: {', '.join(sorted(unknown))}")
-    needed = set(names)
-    for model in reversed(MODELS):
-        if model.name in needed:
-            needed.update(model.inputs)
-    return needed
+# What each row of a gold table adds to the figures of a run.
+_RUN_FIGURES = {
+    "dim_customers": ["1 AS customer_count", "int(customer_segment = 'high_value') AS high_value_customers"],
+    "fact_orders": ["1 AS order_count", "order_total AS order_amount"],
+    "fact_order_items": ["1 AS item_count", "item_revenue"],
+    "dim_supplies": ["1 AS supply_count", "cost AS supply_cost"],
+}
 
 
 class Warehouse:
@@ -92,43 +47,84 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self._tables: dict[str, Table] = {}
+        self._bronze: dict[Entity, BronzeTable] = {}
 
     def table(self, name: str) -> Table:
         """One of the 23 bronze, silver and gold tables."""
-        return self._open(LAYER_OF[name], name)
+        return self.bronze(BRONZE[name]) if name in BRONZE else self._open(f"{LAYER_OF[name]}/{name}")
 
     def bronze(self, entity: Entity) -> BronzeTable:
-        return self._open("bronze", entity.bronze_table)
+        if entity not in self._bronze:
+            self._bronze[entity] = BronzeTable(self.spark, f"{self.root}/bronze/{entity.bronze_table}", entity)
+        return self._bronze[entity]
 
     def raw(self, entity: Entity) -> Table:
         """The good rows of the entity's last CSV file."""
-        return self._open("raw", entity.raw_table)
+        return self._open(f"raw/{entity.raw_table}")
 
     def rejected_lines(self, entity: Entity) -> Table:
         """The malformed lines of the entity's last CSV file."""
-        return self._open("audit", f"rejected_{entity.name}")
+        return self._open(f"audit/rejected_{entity.name}")
 
     def test_results(self) -> Table:
-        return self._open("audit", "test_results")
+        return self._open("audit/test_results")
 
     def runs(self) -> Table:
         """One row per finished run of ``run_each_load``, describing gold as that run left it."""
-        return self._open("audit", "runs", StructType.fromDDL(_RUN_SCHEMA))
+        return self._open("audit/runs", StructType.fromDDL(_RUN_SCHEMA))
 
     def read(self, name: str) -> DataFrame:
-        return self.bronze(_BRONZE[name]).rows() if name in _BRONZE else self.table(name).read()
-
-    def build(self, data_dir: str, names: Collection[str] = LAYER_OF, *, full_refresh: bool = False) -> None:
+        return self.bronze(BRONZE[name]).rows() if name in BRONZE else self.table(name).read()
+
+    def stored_tables(self) -> dict[str, Table]:
+        """Every table that has been written, by name."""
+        csv_tables = [*map(self.raw, ENTITIES), *map(self.rejected_lines, ENTITIES)]
+        tables = [*csv_tables, *map(self.table, LAYER_OF), self.test_results(), self.runs()]
+        return {table.path.rpartition("/")[2]: table for table in tables if table.exists()}
+
+    def load_csv(self, files: Iterable[CsvFile]) -> None:
+        """Replace each file's raw table with its good rows, and set the bad lines aside."""
+
+        def load(file: CsvFile) -> None:
+            with cached(csv_files.check_lines(file)) as checked:
+                self.rejected_lines(file.entity).replace(csv_files.bad_lines(checked))
+                self.raw(file.entity).replace(csv_files.good_rows(checked))
+
+        in_parallel(self.spark, load, files)
+
+    def build(
+        self,
+        data_dir: str,
+        names: Collection[str] = LAYER_OF,
+        *,
+        mode: MergeMode = MergeMode.ALL,
+        full_refresh: bool = False,
+    ) -> None:
         """Bring the named tables and their inputs up to date with the raw deliveries in ``data_dir``."""
 
         def merge(entity: Entity) -> None:
-            table, lines = self.bronze(entity), read_raw(self.spark, data_dir, entity)
+            lines = read_raw(self.spark, data_dir, entity)
             if full_refresh:
-                table.full_refresh(lines)
+                self.bronze(entity).full_refresh(lines)
             else:
-                table.catch_up(lines)
+                self.bronze(entity).catch_up(lines, _mode_for(entity, mode))
 
-        in_parallel(self.spark, merge, _entities_behind(names))
+        in_parallel(self.spark, merge, entities_behind(names))
+        self.rebuild(names)
+
+    def build_from_raw_layer(
+        self, names: Collection[str] = LAYER_OF, *, mode: MergeMode = MergeMode.ALL, full_refresh: bool = False
+    ) -> None:
+        """Like ``build``, with the tables that ``load_csv`` filled as the delivery. It has no load number."""
+
+        def merge(entity: Entity) -> None:
+            lines = self.raw(entity).read().selectExpr("*", "int(NULL) AS load_no")
+            if full_refresh:
+                self.bronze(entity).full_refresh(lines)
+            else:
+                self.bronze(entity).merge(lines, _mode_for(entity, mode))
+
+        in_parallel(self.spark, merge, [entity for entity in entities_behind(names) if self.raw(entity).exists()])
         self.rebuild(names)
 
     def run_each_load(self, data_dir: str) -> None:
@@ -141,87 +137,72 @@ class Warehouse:
             if not self.runs().has_reached(load_no):
                 self._run_load(raw, load_no)
 
-    def load_csv(self, lines: DataFrame, entities: Sequence[Entity] = ENTITIES) -> None:
-        """Replace each entity's raw table with the good rows of its file, and set the bad lines aside."""
-
-        def load(entity: Entity) -> None:
-            with cached(csv_files.check_lines(lines, entity)) as checked:
-                self.rejected_lines(entity).replace(csv_files.bad_lines(checked))
-                self.raw(entity).replace(csv_files.good_rows(checked))
-
-        in_parallel(self.spark, load, entities)
-
-    def build_from_raw_layer(self, names: Collection[str] = LAYER_OF, *, full_refresh: bool = False) -> None:
-        """Like ``build``, with the tables that ``load_csv`` filled as the next delivery."""
-
-        def merge(entity: Entity) -> None:
-            table = self.bronze(entity)
-            load_no = (table.version.position or 0) + 1
-            lines = self.raw(entity).read().withColumn("load_no", F.lit(load_no))
-            if full_refresh:
-                table.full_refresh(lines)
-            else:
-                table.merge_load(lines, load_no)
-
-        in_parallel(self.spark, merge, [entity for entity in _entities_behind(names) if self.raw(entity).exists()])
-        self.rebuild(names)
-
     def rebuild(self, names: Collection[str] = LAYER_OF) -> None:
         """Replace the named silver and gold tables, and those they read, from the stored bronze tables."""
         # Several models read each bronze table; compacting first turns all those reads into plain scans.
-        in_parallel(self.spark, lambda entity: self.bronze(entity).compact(fully=True), _entities_behind(names))
+        sources = entities_behind([name for name in names if name not in BRONZE])
+        in_parallel(self.spark, lambda entity: self.bronze(entity).compact(fully=True), sources)
         self.rebuild_from(self.read, names)
 
     def rebuild_from(self, read_bronze: Callable[[str], DataFrame], names: Collection[str] = LAYER_OF) -> None:
         """Like ``rebuild``, from bronze tables that are kept elsewhere, such as replicas."""
         needed = with_inputs(names)
-        self._replace_layer("silver", needed, lambda name: read_bronze(name).select(*_BRONZE[name].columns))
+        self._replace_layer("silver", needed, lambda name: read_bronze(name).selectExpr(*BRONZE[name].columns))
         self._replace_layer("gold", needed, self.read)
 
-    def test(self) -> list[Row]:
-        """Run the gold tests, store all outcomes and return the failed ones. Failures remove no rows."""
-        failed = self.test_results().replace(run_tests(self.read)).where(~F.col("passed")).collect()
+    def test(self, names: Collection[str] = LAYER_OF) -> list[Row]:
+        """Run the tests among the named tables, store all outcomes and return the failed ones.
+
+        Failures remove no rows.
+        """
+        keys = among(GOLD_KEYS, names)
+        if not keys:
+            return []
+        failed = self.test_results().replace(run_tests(self.read, keys)).where("NOT passed").collect()
         for row in failed:
             log.warning("%s test of %s.%s has %d failures", row.test, row.model, row.column_name, row.failures)
         return failed
 
-    def row_counts(self) -> DataFrame:
-        """The layer and size of each of the 23 tables."""
-        models = literal_rows(self.spark, list(LAYER_OF.items()), "model string, layer string")
-        rows = union_all(self.read(name).select(F.lit(name).alias("model")) for name in LAYER_OF)
-        counted = models.join(rows.groupBy("model").count(), "model", "left")
-        return counted.select("model", "layer", F.zeroifnull("count").alias("row_count"))
-
-    def csv_report(self, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    def row_counts(self, names: Collection[str] = LAYER_OF) -> DataFrame:
+        """The layer and size of each named table."""
+        listed = [(name, LAYER_OF[name], 0) for name in names]
+        empty = literal_rows(self.spark, listed, "model string, layer string, row_count bigint")
+        rows = (
+            self.read(name).selectExpr(f"'{name}' AS model", f"'{LAYER_OF[name]}' AS layer", "1L AS row_count")
+            for name in names
+        )
+        return union_all([empty, *rows]).groupBy("model", "layer").agg(F.sum("row_count").alias("row_count"))
+
+    def csv_report(self, entities: Iterable[Entity] = ENTITIES) -> DataFrame:
         """Account for every data line of the last ``load_csv``, from the tables that it wrote."""
 
         def tally(entity: Entity) -> tuple:
-            nulls = sum(F.count_if(F.col(field.raw_name).isNull()) for field in entity.raw_fields)
-            loaded, null_fields = self.raw(entity).read().agg(F.count("*"), nulls).first()
+            nulls = " + ".join(f"count_if({name} IS NULL)" for name in entity.raw_columns)
+            loaded, null_fields = self.raw(entity).read().selectExpr("count(*)", nulls).first()
             rejected = self.rejected_lines(entity).read().count()
             return entity.file_name, loaded + rejected, loaded, rejected, null_fields
 
         schema = "file_name string, data_lines bigint, loaded_rows bigint, rejected_lines bigint, null_fields bigint"
         return literal_rows(self.spark, in_parallel(self.spark, tally, entities), schema)
 
-    def _open(self, layer: str, name: str, schema: StructType | None = None):
-        if name not in self._tables:
-            path = f"{self.root}/{layer}/{name}"
-            is_bronze = name in _BRONZE
-            table = BronzeTable(self.spark, path, _BRONZE[name]) if is_bronze else Table(self.spark, path, schema)
-            self._tables.setdefault(name, table)
-        return self._tables[name]
+    def _open(self, path: str, schema: StructType | None = None) -> Table:
+        if path not in self._tables:
+            self._tables[path] = Table(self.spark, f"{self.root}/{path}", schema)
+        return self._tables[path]
 
     def _replace_layer(self, layer: str, needed: set[str], read: Callable[[str], DataFrame]) -> None:
+        models = [model for model in MODELS if model.layer == layer and model.name in needed]
+        inputs = {name: read(name) for name in {name for model in models for name in model.inputs}}
+
         def replace(model: Model) -> None:
-            self.table(model.name).replace(model.compute(*map(read, model.inputs)))
+            self.table(model.name).replace(model.compute(*(inputs[name] for name in model.inputs)))
+            log.info("replaced %s", model.name)
 
-        in_parallel(self.spark, replace, [model for model in MODELS if model.layer == layer and model.name in needed])
+        in_parallel(self.spark, replace, models)
 
-    def _run_load(self, raw: dict[Entity, DataFrame], load_no: int) -> None:
+    def _run_load(self, raw: Mapping[Entity, DataFrame], load_no: int) -> None:
         def merge(entity: Entity) -> None:
-            mode = MergeMode.WATERMARK if entity.watermark else MergeMode.ALL
-            self.bronze(entity).merge_load(raw[entity], load_no, mode)
+            self.bronze(entity).merge_load(raw[entity], load_no, _mode_for(entity, MergeMode.WATERMARK))
 
         in_parallel(self.spark, merge, ENTITIES)
         self.rebuild()
@@ -229,20 +210,12 @@ class Warehouse:
         self.runs().append(self._describe_gold(load_no), position=load_no)
 
     def _describe_gold(self, load_no: int) -> DataFrame:
-        rows, high_value = F.count("*"), F.count_if(F.col("customer_segment") == "high_value")
-        figures = {
-            "dim_customers": [rows.alias("customer_count"), high_value.alias("high_value_customers")],
-            "fact_orders": [rows.alias("order_count"), money.sum_or_zero("order_total").alias("order_amount")],
-            "fact_order_items": [rows.alias("item_count"), money.sum_or_zero("item_revenue").alias("item_revenue")],
-            "dim_supplies": [rows.alias("supply_count"), money.sum_or_zero("cost").alias("supply_cost")],
-        }
-        values = {"load_no": load_no}
-        for row in in_parallel(self.spark, lambda name: self.read(name).agg(*figures[name]).first(), figures):
-            values.update(row.asDict())
-        schema = StructType.fromDDL(_RUN_SCHEMA)
-        return literal_rows(self.spark, [[values[name] for name in schema.names]], schema)
-
-
-def _entities_behind(names: Collection[str]) -> list[Entity]:
-    needed = with_inputs(names)
-    return [entity for entity in ENTITIES if entity.bronze_table in needed]
+        figures = StructType.fromDDL(_RUN_SCHEMA)[1:]
+        sums = (f"CAST(zeroifnull(sum({f.name})) AS {f.dataType.simpleString()}) AS {f.name}" for f in figures)
+        rows = union_all(self.read(name).selectExpr(*shares) for name, shares in _RUN_FIGURES.items())
+        return rows.selectExpr(f"{load_no} AS load_no", *sums)
+
+
+def _mode_for(entity: Entity, mode: MergeMode) -> MergeMode:
+    """Entities without a watermark take every line when the others go by theirs."""
+    return MergeMode.ALL if mode is MergeMode.WATERMARK and entity.watermark is None else mode

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.entities import Entity
-from tillhouse.functions.rows import all_filled, union_all
+from tillhouse.functions.rows import union_all
+from tillhouse.functions.sql import all_filled, listed, named
 from tillhouse.operators.joins import lookup
 
 RawTables = Mapping[Entity, DataFrame]
@@ -25,8 +26,8 @@ _LOAD = ["table_name", "load_no"]
 def null_keys(tables: RawTables) -> DataFrame:
     """One row per line and key column that is null in it."""
     return union_all(
-        lines.where(F.col(column).isNull()).select(
-            F.lit(entity.raw_table).alias("table_name"), "load_no", "line_no", F.lit(column).alias("column_name")
+        lines.where(f"{column} IS NULL").selectExpr(
+            f"'{entity.raw_table}' AS table_name", "load_no", "line_no", f"'{column}' AS column_name"
         )
         for entity, lines in tables.items()
         for column in entity.raw_key
@@ -36,36 +37,41 @@ def null_keys(tables: RawTables) -> DataFrame:
 def duplicate_keys(tables: RawTables) -> DataFrame:
     """The keys that stand on several lines of one load, and whether those lines disagree.
 
-    A first pass over the keys alone finds the few repeated ones; only their lines are compared in full.
+    A first pass shuffles only a hash of each key to find the few suspects. Their lines are then compared in
+    full, which also clears keys that merely share a hash.
     """
-    lines = _all_lines(tables).where("has_key")
-    repeated = (
-        lines.groupBy(*_LOAD, *_KEY)
-        .agg((F.min("line_no") < F.max("line_no")).alias("is_repeated"))
-        .where("is_repeated")
-    )
+    lines = _all_lines(tables).where("has_key").withColumn("key_hash", F.xxhash64(*_LOAD, *_KEY))
+    suspects = lines.groupBy("key_hash").agg(_on_several_lines()).where("is_repeated")
     return (
-        lookup(lines, repeated, [*_LOAD, *_KEY], "left_semi", nulls_match=True)
+        lookup(lines, suspects, "key_hash", "left_semi")
         .groupBy(*_LOAD, *_KEY)
         .agg(
             F.count_distinct("line_no").alias("line_count"),
             F.max("line_no").alias("last_line_no"),
             (F.min("content") != F.max("content")).alias("conflicting"),
         )
+        .where("line_count > 1")
     )
 
 
 def primary_keys(tables: RawTables) -> DataFrame:
     """Per table and load, whether its key is filled and unique, as a primary key must be."""
-    lines = _all_lines(tables).drop("content").distinct()
-    keys = lines.groupBy(*_LOAD, *_KEY, "has_key").agg(F.count("*").alias("lines"))
-    loads = keys.groupBy(*_LOAD).agg(
-        F.sum("lines").alias("line_count"),
-        F.sum(F.when(keys.has_key, 0).otherwise(keys.lines)).alias("null_key_lines"),
-        F.count_if(keys.has_key).alias("distinct_keys"),
-        F.count_if(keys.has_key & (keys.lines > 1)).alias("duplicated_keys"),
+    lines = _all_lines(tables)
+    line_counts = (
+        lines.select(*_LOAD, "line_no", "has_key")
+        .distinct()
+        .groupBy(*_LOAD)
+        .agg(F.count("*").alias("line_count"), F.count_if(~F.col("has_key")).alias("null_key_lines"))
     )
-    return loads.withColumn("key_is_valid", (loads.null_key_lines == 0) & (loads.duplicated_keys == 0))
+    key_counts = (
+        lines.where("has_key")
+        .groupBy(*_LOAD, *_KEY)
+        .agg(_on_several_lines())
+        .groupBy(*_LOAD)
+        .agg(F.count("*").alias("distinct_keys"), F.count_if("is_repeated").alias("duplicated_keys"))
+    )
+    loads = line_counts.join(key_counts, _LOAD, "left").fillna(0, ["distinct_keys", "duplicated_keys"])
+    return loads.selectExpr("*", "null_key_lines = 0 AND duplicated_keys = 0 AS key_is_valid")
 
 
 def retained_keys(tables: RawTables) -> DataFrame:
@@ -78,21 +84,24 @@ def retained_keys(tables: RawTables) -> DataFrame:
         .agg(F.min("load_no").alias("first_load_no"), F.max("load_no").alias("last_load_no"))
         # One row per table.
         .join(F.broadcast(newest), "table_name")
-        .where(F.col("last_load_no") < F.col("newest_load_no"))
+        .where("last_load_no < newest_load_no")
         .drop("newest_load_no")
     )
 
 
+def _on_several_lines() -> Column:
+    return F.expr("min(line_no) < max(line_no) AS is_repeated")
+
+
 def _all_lines(tables: RawTables) -> DataFrame:
     def in_common_shape(entity: Entity, lines: DataFrame) -> DataFrame:
-        key = F.array(*entity.raw_key)
-        return lines.select(
-            F.lit(entity.raw_table).alias("table_name"),
+        return lines.selectExpr(
+            f"'{entity.raw_table}' AS table_name",
             "load_no",
             "line_no",
-            *(F.get(key, index).alias(name) for index, name in enumerate(_KEY)),
-            all_filled(entity.raw_key).alias("has_key"),
-            F.array(*(F.col(field.raw_name).cast("string") for field in entity.raw_fields)).alias("content"),
+            *named(dict(zip(_KEY, [*entity.raw_key, "string(NULL)"]))),
+            f"{all_filled(entity.raw_key)} AS has_key",
+            f"array({listed(f'string({name})' for name in entity.raw_columns)}) AS content",
         )
 
     return union_all(in_common_shape(entity, lines) for entity, lines in tables.items())

@@ -10,16 +10,15 @@ from tillhouse.entities import ENTITIES, Entity
 from tillhouse.functions.rows import union_all
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality import delivery_keys, star_schema
-from tillhouse.session import in_parallel
 from tillhouse.sources import csv_files
 from tillhouse.sources.deliveries import current_tables, read_raw
-from tillhouse.storage.scratch import materialize, new_workspace
+from tillhouse.storage.scratch import new_workspace
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate a CSV delivery without loading it: every malformed line with its reason."""
-    lines = csv_files.read_line_table(spark, data_dir)
-    return csv_files.bad_lines(union_all(csv_files.check_lines(lines, entity).drop("row") for entity in ENTITIES))
+    files = csv_files.read_line_table(spark, data_dir)
+    return csv_files.bad_lines(union_all(csv_files.check_lines(file).drop("row") for file in files))
 
 
 def check_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +44,7 @@ def bronze_retained_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold rows whose customer, store, order or product does not exist."""
-    customers, orders, items, *others = current_tables(spark, data_dir, *ENTITIES)
-    orders, items = in_parallel(spark, materialize, [orders.select("order_id", "customer_id", "store_id"), items])
-    return star_schema.orphan_rows(customers, orders, items, *others)
+    return star_schema.orphan_rows(*current_tables(spark, data_dir, *ENTITIES))
 
 
 def gold_test_report(spark: SparkSession, data_dir: str) -> DataFrame:

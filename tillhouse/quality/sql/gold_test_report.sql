@@ -10,7 +10,8 @@ SELECT *, failures = 0 AS passed FROM (VALUES
     ('dim_product_types', 'product_type_id', 'not_null',
         (SELECT count(*) FROM dim_product_types WHERE product_type_id IS NULL)),
     ('dim_product_types', 'product_type_id', 'unique',
-        (SELECT count(*) FROM (SELECT 1 FROM dim_product_types GROUP BY product_type_id HAVING count(product_type_id) > 1))),
+        (SELECT count(*) FROM (SELECT 1 FROM dim_product_types
+            GROUP BY product_type_id HAVING count(product_type_id) > 1))),
     ('dim_products', 'product_sku', 'not_null',
         (SELECT count(*) FROM dim_products WHERE product_sku IS NULL)),
     ('dim_products', 'product_sku', 'unique',

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.rows import union_all
+from tillhouse.functions.sql import Sql, listed
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.skew import materialize_if_large
+from tillhouse.plans.silver import with_order
 
 
 class ModelColumn(NamedTuple):
@@ -43,6 +46,15 @@ GOLD_KEYS: Keys = {
 }
 
 
+def among(keys: Keys, models: Collection[str]) -> Keys:
+    """The keys and pointers that lie in the named tables."""
+    return {
+        key: [pointer for pointer in pointers if pointer.model in models]
+        for key, pointers in keys.items()
+        if key.model in models
+    }
+
+
 def run_tests(read: Callable[[str], DataFrame], keys: Keys = GOLD_KEYS) -> DataFrame:
     """Run every test on the tables that ``read`` returns by name; one row per test, failed or not.
 
@@ -51,27 +63,21 @@ def run_tests(read: Callable[[str], DataFrame], keys: Keys = GOLD_KEYS) -> DataF
     occurs as a key and as each of its pointers. Equal values are combined before the shuffle.
     """
     roles = range(1 + max(len(pointers) for pointers in keys.values()))
-    uses = (
+    suspects = (
         _tagged_values(read, keys)
         .groupBy("key_no", "value")
-        .agg(*(F.count_if(F.col("role") == role).alias(f"uses_{role}") for role in roles))
+        .agg(*(F.expr(f"count_if(role = {role}) AS uses_{role}") for role in roles))
+        .where("value IS NULL OR uses_0 <> 1")
     )
-    as_key, filled = F.col("uses_0"), F.col("value").isNotNull()
     outcomes = []
     for key_no, (key, pointers) in enumerate(keys.items()):
-        ours = F.col("key_no") == key_no
-        outcomes.append(_outcome(key, "not_null", F.when(ours & ~filled, as_key)))
-        outcomes.append(_outcome(key, "unique", F.when(ours & filled & (as_key > 1), 1)))
+        filled = f"key_no = {key_no} AND value IS NOT NULL"
+        outcomes.append(_outcome(key, "not_null", "uses_0", f"key_no = {key_no} AND value IS NULL"))
+        outcomes.append(_outcome(key, "unique", "1", f"{filled} AND uses_0 > 1"))
         for role, pointer in enumerate(pointers, start=1):
-            dangling = F.when(ours & filled & (as_key == 0), F.col(f"uses_{role}"))
-            outcomes.append(_outcome(pointer, "relationships", dangling))
-    report = uses.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
-    return report.withColumn("passed", F.col("failures") == 0)
-
-
-def orphans(rows: DataFrame, parents: DataFrame, column: str) -> DataFrame:
-    """The rows whose non-null ``column`` matches no parent."""
-    return lookup(rows.where(F.col(column).isNotNull()), parents.select(column), column, "left_anti")
+            outcomes.append(_outcome(pointer, "relationships", f"uses_{role}", f"{filled} AND uses_0 = 0"))
+    report = suspects.selectExpr(f"array({listed(outcomes)}) AS outcomes").selectExpr("inline(outcomes)")
+    return report.selectExpr("*", "failures = 0 AS passed")
 
 
 def orphan_rows(
@@ -82,44 +88,47 @@ def orphan_rows(
     stores: DataFrame,
     supplies: DataFrame,
 ) -> DataFrame:
-    """The rows behind failed relationship tests, one per broken pointer, found from the bronze tables."""
-
-    def listed(model: str, key: str, column: str, rows: DataFrame) -> DataFrame:
-        return rows.select(
-            F.lit(model).alias("model"),
-            F.lit(column).alias("column_name"),
-            F.col(key).alias("row_key"),
-            F.col(column).alias("missing_value"),
-        )
+    """The rows behind failed relationship tests, one per broken pointer, found from the bronze tables.
 
-    ownerless = orphans(orders, customers, "customer_id")
+    The items, which are the largest table, are read once for all three of their pointers.
+    """
+    orders = orders.select("order_id", "customer_id", "store_id")
+    orders = lookup(orders, _found(customers, "customer_id"), "customer_id")
+    orders = materialize_if_large(lookup(orders, _found(stores, "store_id"), "store_id"))
+    items = with_order(items, orders.selectExpr("*", "true AS found_order_id"), "left")
+    items, supplies = (lookup(rows, _found(products, "product_sku"), "product_sku") for rows in (items, supplies))
     return union_all(
         [
-            listed("fact_orders", "order_id", "customer_id", ownerless),
-            listed("fact_orders", "order_id", "store_id", orphans(orders, stores, "store_id")),
-            listed("fact_order_items", "item_id", "order_id", orphans(items, orders, "order_id")),
-            listed("fact_order_items", "item_id", "product_sku", orphans(items, products, "product_sku")),
-            listed("fact_order_items", "item_id", "customer_id", lookup(items, ownerless, "order_id", "inner")),
-            listed("dim_supplies", "supply_id", "product_sku", orphans(supplies, products, "product_sku")),
+            _broken_pointers(orders, "fact_orders", "order_id", ["customer_id", "store_id"]),
+            _broken_pointers(items, "fact_order_items", "item_id", ["order_id", "product_sku", "customer_id"]),
+            _broken_pointers(supplies, "dim_supplies", "supply_id", ["product_sku"]),
         ]
     )
 
 
+def _found(parents: DataFrame, column: str) -> DataFrame:
+    return parents.selectExpr(column, f"true AS found_{column}")
+
+
+def _broken_pointers(rows: DataFrame, model: str, key: str, columns: Sequence[str]) -> DataFrame:
+    pointers = listed(f"'{column}', IF(found_{column}, NULL, {column})" for column in columns)
+    return (
+        rows.selectExpr(key, f"stack({len(columns)}, {pointers}) AS (column_name, missing_value)")
+        .where("missing_value IS NOT NULL")
+        .selectExpr(f"'{model}' AS model", "column_name", f"{key} AS row_key", "missing_value")
+    )
+
+
 def _tagged_values(read: Callable[[str], DataFrame], keys: Keys) -> DataFrame:
     """Every tested value with the number of its key and its role: 0 for the key, from 1 for its pointers."""
-    tags_by_model: dict[str, list[Column]] = {}
+    tags_by_model: dict[str, list[Sql]] = {}
     for key_no, (key, pointers) in enumerate(keys.items()):
         for role, column in enumerate([key, *pointers]):
-            value = F.col(column.name).cast("string").alias("value")
-            tag = F.struct(F.lit(key_no).alias("key_no"), F.lit(role).alias("role"), value)
+            tag = f"struct({key_no} AS key_no, {role} AS role, string({column.name}) AS value)"
             tags_by_model.setdefault(column.model, []).append(tag)
-    return union_all(read(model).select(F.inline(F.array(*tags))) for model, tags in tags_by_model.items())
+    return union_all(read(model).selectExpr(f"inline(array({listed(tags)}))") for model, tags in tags_by_model.items())
 
 
-def _outcome(column: ModelColumn, test: str, failures: Column) -> Column:
-    return F.struct(
-        F.lit(column.model).alias("model"),
-        F.lit(column.name).alias("column_name"),
-        F.lit(test).alias("test"),
-        F.coalesce(F.sum(failures), F.lit(0)).alias("failures"),
-    )
+def _outcome(column: ModelColumn, test: str, failures: Sql, condition: Sql) -> Sql:
+    labels = f"'{column.model}' AS model, '{column.name}' AS column_name, '{test}' AS test"
+    return f"struct({labels}, zeroifnull(sum({failures}) FILTER (WHERE {condition})) AS failures)"

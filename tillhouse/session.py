@@ -41,6 +41,7 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
             "spark.driver.host": "127.0.0.1",
             "spark.driver.bindAddress": "127.0.0.1",
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.ui.showConsoleProgress": "false",
             **(settings or {}),
@@ -48,6 +49,11 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     )
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` for every item at once, so that small tables do not wait behind large ones.
 

@@ -6,100 +6,119 @@ A warehouse that must account for every line needs the opposite, so lines are ch
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.entities import Entity
-from tillhouse.functions.rows import with_column_once
+from tillhouse.entities import ENTITIES, TEXT, Entity
+from tillhouse.functions.rows import with_columns_once
+from tillhouse.functions.sql import Sql, listed, literal, named
 from tillhouse.functions.text_forms import from_text
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
+# A line's fields, still quoted, or null if it is not one record. Most lines need only a plain split.
+_SPLIT = rf"""CASE
+    WHEN NOT (contains(line, '"') OR contains(line, '\r') OR contains(line, '\n')) THEN split(line, ',')
+    WHEN line RLIKE {literal(_RECORD)} THEN regexp_extract_all(line || ',', {literal(f"({_FIELD}),")}, 1)
+END"""
 
-def read_line_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A delivery whose lines are already numbered and stored in ``csv_lines.parquet``."""
-    schema = "file_name string, line_no bigint, line string"
-    return spark.read.schema(schema).parquet(f"{data_dir}/csv_lines.parquet")
 
+class CsvFile(NamedTuple):
+    """An entity's file: its ``lines`` (``line_no`` and ``line``) and the column names in its ``header``."""
 
-def read_text_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of text files as ``file_name``, ``line_no`` (from 1) and ``line``.
+    entity: Entity
+    header: Sequence[str]
+    lines: DataFrame
+
+
+def read_line_table(spark: SparkSession, data_dir: str, entities: Iterable[Entity] = ENTITIES) -> list[CsvFile]:
+    """A delivery whose lines are already numbered and stored in ``csv_lines.parquet``."""
+    table = spark.read.schema("file_name string, line_no bigint, line string").parquet(f"{data_dir}/csv_lines.parquet")
+    return [
+        CsvFile(entity, entity.raw_columns, table.where(f"file_name = {literal(entity.file_name)}"))
+        for entity in entities
+    ]
 
-    A large file is read in many splits. A first pass counts each split's lines, so that the splits can
-    number their own lines without a sort of the whole file.
-    """
-    lines = spark.read.text(list(paths)).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
-    )
-    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = (
-        lines.groupBy("file_name", "split")
-        .agg(F.min("serial").alias("first_serial"), F.count("*").alias("line_count"))
-        .withColumn("first_line_no", F.coalesce(F.sum("line_count").over(earlier), F.lit(0)) + 1)
-    )
-    line_no = F.col("first_line_no") + F.col("serial") - F.col("first_serial")
-    return lines.join(splits, ["file_name", "split"]).select("file_name", line_no.alias("line_no"), "line")
 
+def read_text_file(spark: SparkSession, folder: str, entity: Entity) -> CsvFile:
+    """The entity's file in ``folder``. Its header may order the columns freely and omit the watermark."""
+    path = f"{folder}/{entity.file_name}"
+    text = spark.read.text(path)
+    first = text.where("_metadata.file_block_start = 0").first()
+    header = first.value.split(",") if first else []
+    if sorted(header) not in (sorted(entity.raw_columns), sorted(field.raw_name for field in entity.fields)):
+        raise ValueError(f"{path} must start with the header {','.join(entity.raw_columns)}")
+    return CsvFile(entity, header, _numbered(text))
 
-def check_lines(lines: DataFrame, entity: Entity) -> DataFrame:
-    """Parse the data lines of the entity's file; empty lines and headers are skipped.
+
+def check_lines(file: CsvFile) -> DataFrame:
+    """Parse the data lines of a file; empty lines and headers are skipped.
 
     A good line has its typed fields in ``row`` and a null ``reason``. A bad line keeps its text in ``line``
     and has the first ``reason`` that applies: ``quoting``, ``field_count`` or ``bad_value``, the last with
     the leftmost offending ``column_name``. An empty field, quoted or not, is null; blanks are kept.
     """
-    fields = entity.raw_fields
-    header = ",".join(field.raw_name for field in fields)
-    data = lines.where((F.col("file_name") == entity.file_name) & ~F.col("line").isin("", header))
-
-    texts = {field: F.nullif(F.get("texts", index), F.lit("")) for index, field in enumerate(fields)}
-    row = F.struct(*(from_text(text, field.type).alias(field.raw_name) for field, text in texts.items()))
-    parsed = with_column_once(with_column_once(data, "texts", _split(F.col("line"))), "row", row)
-
+    types = {field.raw_name: field.type for field in file.entity.raw_fields}
+    texts = dict.fromkeys(types, "string(NULL)")
+    texts.update({name: _unquoted(f"get(fields, {index})") for index, name in enumerate(file.header)})
+    values = {name: from_text(f"texts.{name}", data_type) for name, data_type in types.items()}
     unreadable = (
-        F.when(text.isNotNull() & F.col("row")[field.raw_name].isNull(), field.raw_name)
-        for field, text in texts.items()
+        f"IF(texts.{name} IS NOT NULL AND row.{name} IS NULL, '{name}', NULL)"
+        for name in file.header
+        if types[name] != TEXT
     )
-    complete = F.size("texts") == len(fields)
-    column_name = F.when(complete, F.coalesce(*unreadable))
-    reason = (
-        F.when(F.col("texts").isNull(), "quoting")
-        .when(~complete, "field_count")
-        .when(column_name.isNotNull(), "bad_value")
-    )
-    return parsed.select(
-        "file_name",
+    complete = f"size(fields) = {len(file.header)}"
+
+    parsed = with_columns_once(file.lines.where(f"line NOT IN ('', '{','.join(file.header)}')"), fields=_SPLIT)
+    parsed = with_columns_once(parsed, texts=f"struct({listed(named(texts))})")
+    parsed = with_columns_once(parsed, row=f"struct({listed(named(values))})")
+    return parsed.selectExpr(
+        "*",
+        f"IF({complete}, coalesce({listed([*unreadable, 'string(NULL)'])}), NULL) AS column_name",
+        f"""CASE WHEN fields IS NULL THEN 'quoting' WHEN NOT {complete} THEN 'field_count'
+            WHEN column_name IS NOT NULL THEN 'bad_value' END AS reason""",
+    ).selectExpr(
+        f"{literal(file.entity.file_name)} AS file_name",
         "line_no",
         "row",
-        reason.alias("reason"),
-        column_name.alias("column_name"),
-        F.when(reason.isNotNull(), F.col("line")).alias("line"),
+        "reason",
+        "column_name",
+        "IF(reason IS NULL, NULL, line) AS line",
     )
 
 
 def good_rows(checked: DataFrame) -> DataFrame:
     """The typed rows of the good lines, each line once."""
-    return checked.where(F.col("reason").isNull()).select("line_no", "row.*").distinct()
+    return checked.where("reason IS NULL").selectExpr("line_no", "row.*").distinct()
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:
     """The malformed lines with their reasons, each line once."""
-    return checked.where(F.col("reason").isNotNull()).drop("row").distinct()
+    return checked.where("reason IS NOT NULL").drop("row").distinct()
+
 
+def _unquoted(field: Sql) -> Sql:
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
 
-def _split(line: Column) -> Column:
-    """The line's unquoted fields, or null if it is not one record. Most lines need only a plain split."""
-    is_plain = ~(line.contains('"') | line.contains("\r") | line.contains("\n"))
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(is_plain, F.split(line, ",")).when(line.rlike(_RECORD), F.transform(quoted_fields, _unquote))
 
+def _numbered(text: DataFrame) -> DataFrame:
+    """Number the lines of a file from 1.
 
-def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    A large file is read in many splits. A first pass counts each split's lines, so that the splits can
+    number their own lines without a sort of the whole file.
+    """
+    lines = text.selectExpr("_metadata.file_block_start AS split", "monotonically_increasing_id() AS serial", "value")
+    earlier = Window.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        lines.groupBy("split")
+        .agg(F.min("serial").alias("first_serial"), F.count("*").alias("line_count"))
+        .withColumn("lines_before", F.zeroifnull(F.sum("line_count").over(earlier)))
+    )
+    # One row per split, which is about 8,000 rows per terabyte.
+    numbered = lines.join(F.broadcast(splits), "split")
+    return numbered.selectExpr("lines_before + serial - first_serial + 1 AS line_no", "value AS line")

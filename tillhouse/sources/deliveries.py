@@ -7,11 +7,11 @@ greater is later) and ``line_no`` (the position in it). A key may recur, and a l
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tillhouse.entities import Entity
-from tillhouse.functions.rows import all_filled, union_all
+from tillhouse.functions.rows import union_all
+from tillhouse.functions.sql import all_filled, named
 from tillhouse.operators.newest import newest_per_key
 
 LINE_FIELDS = (StructField("load_no", IntegerType()), StructField("line_no", LongType()))
@@ -26,14 +26,14 @@ def read_raw(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
 
 def keyed_lines(lines: DataFrame, entity: Entity) -> DataFrame:
     """The lines under the warehouse's column names and types, without those that lack a key."""
-    typed = (F.col(field.raw_name).cast(field.type).alias(field.name) for field in entity.raw_fields)
-    return lines.select(*typed, *LINE_ORDER).where(all_filled(entity.key))
+    typed = {field.name: f"CAST({field.raw_name} AS {field.type.simpleString()})" for field in entity.raw_fields}
+    return lines.selectExpr(*named(typed), *LINE_ORDER).where(all_filled(entity.key))
 
 
 def current_rows(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """Each key's last delivered line: what a bronze table holds once all loads are merged."""
     lines = keyed_lines(read_raw(spark, data_dir, entity), entity)
-    return newest_per_key(lines, entity.key, LINE_ORDER).select(*entity.columns)
+    return newest_per_key(lines, entity.key, LINE_ORDER).selectExpr(*entity.columns)
 
 
 def current_tables(spark: SparkSession, data_dir: str, *entities: Entity) -> list[DataFrame]:
@@ -43,5 +43,5 @@ def current_tables(spark: SparkSession, data_dir: str, *entities: Entity) -> lis
 
 def load_numbers(*tables: DataFrame) -> list[int]:
     """The deliveries that occur in any of the tables, oldest first."""
-    loads = union_all(lines.select("load_no") for lines in tables).distinct()
+    loads = union_all(lines.selectExpr("load_no") for lines in tables).distinct()
     return sorted(load_no for (load_no,) in loads.collect())

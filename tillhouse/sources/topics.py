@@ -6,9 +6,8 @@ import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.functions.times import from_epoch_micros
+from tillhouse.functions import epoch
 
 RECORD_SCHEMA = "topic string, record_offset bigint, appended_at timestamp_ntz, record_key string, record_value string"
 
@@ -44,10 +43,10 @@ def from_kafka(messages: DataFrame) -> DataFrame:
     Kafka counts offsets per partition. Folding the partition in makes ``record_offset`` unique in the topic
     and keeps the order of each key, whose records share a partition.
     """
-    return messages.select(
+    return messages.selectExpr(
         "topic",
-        (F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")).alias("record_offset"),
-        from_epoch_micros(F.unix_micros("timestamp")).alias("appended_at"),
-        F.col("key").cast("string").alias("record_key"),
-        F.col("value").cast("string").alias("record_value"),
+        f"offset * {_MAX_KAFKA_PARTITIONS} + partition AS record_offset",
+        f"{epoch.from_micros('unix_micros(timestamp)')} AS appended_at",
+        "string(key) AS record_key",
+        "string(value) AS record_value",
     )

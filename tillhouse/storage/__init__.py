@@ -1 +1 @@
-"""Parquet tables that change atomically, and scratch space on the shared file system."""
+"""Where results go: Parquet tables that change atomically, scratch space, and JDBC databases."""

@@ -1,4 +1,4 @@
-"""Mirror replicated tables into a relational database over JDBC."""
+"""A relational database over JDBC. Rows travel through the executors; only statements are sent from here."""
 
 from __future__ import annotations
 
@@ -9,20 +9,12 @@ from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillhouse.session import in_parallel
-from tillhouse.storage.table import DELETED
-from tillhouse.streaming.replicator import Replicator
+from tillhouse.session import is_single_process
 
 URL_SETTING = "spark.tillhouse.jdbc.url"
 
-# A mirrored table's primary key is a digest of the row's key, because many databases ignore case or
-# trailing blanks when they compare text.
-_KEY_DIGEST = "_key_digest"
-_COPY_ID = "_copy_id"
-
 # Standard SQL names of the Spark types whose own name is not one, and the deviations per JDBC protocol.
 _SQL_TYPES = {
     "string": "CLOB",
@@ -47,22 +39,22 @@ class Database:
     def read(self, table: str, predicates: list[str] | None = None) -> DataFrame:
         """A table, read by one task per predicate."""
         properties = {**self.properties, "preferTimestampNTZ": "true"}
-        return self.spark.read.jdbc(self.url, _quoted(table), predicates=predicates, properties=properties)
+        return self.spark.read.jdbc(self.url, quoted(table), predicates=predicates, properties=properties)
 
     def insert(self, rows: DataFrame, table: str) -> None:
         properties = {**self.properties, "numPartitions": str(self.max_connections)}
-        rows.write.jdbc(self.url, _quoted(table), "append", properties)
+        rows.write.jdbc(self.url, quoted(table), "append", properties)
 
     def ensure_table(self, table: str, digests: Sequence[str], schema: StructType) -> None:
         """Create the table with the ``digests`` as its primary key, or add the columns that it lacks."""
         stored = self.column_names(table)
         missing = [self._define(column) for column in schema if column.name not in {*stored, *digests}]
         if stored:
-            self.execute([f"ALTER TABLE {_quoted(table)} ADD COLUMN {column}" for column in missing])
+            self.execute([f"ALTER TABLE {quoted(table)} ADD COLUMN {column}" for column in missing])
         else:
-            key = [f"{_quoted(name)} CHAR(64) NOT NULL" for name in digests]
-            body = ", ".join([*key, *missing, f"PRIMARY KEY ({_quoted(*digests)})"])
-            self.execute([f"CREATE TABLE {_quoted(table)} ({body})"])
+            key = [f"{quoted(name)} CHAR(64) NOT NULL" for name in digests]
+            body = ", ".join([*key, *missing, f"PRIMARY KEY ({quoted(*digests)})"])
+            self.execute([f"CREATE TABLE {quoted(table)} ({body})"])
 
     def column_names(self, table: str) -> list[str]:
         """The table's columns; none if it does not exist."""
@@ -81,10 +73,16 @@ class Database:
                 runner.execute(statement)
             connection.commit()
 
+    def fetch_number(self, query: str) -> int | None:
+        """The first value that the query returns, if it returns a row."""
+        with self._connection() as connection, closing(connection.createStatement()) as runner:
+            found = runner.executeQuery(query)
+            return found.getLong(1) if found.next() else None
+
     def _define(self, column: StructField) -> str:
         types = {**_SQL_TYPES, **_DEVIATIONS.get(self.url.split(":")[1], {})}
         spark_type = column.dataType.simpleString()
-        return f"{_quoted(column.name)} {types.get(spark_type, spark_type.upper())}"
+        return f"{quoted(column.name)} {types.get(spark_type, spark_type.upper())}"
 
     @contextmanager
     def _connection(self) -> Iterator:
@@ -110,7 +108,7 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
     if url := spark.conf.get(URL_SETTING, None):
         yield Database(spark, url)
         return
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_single_process(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     java, url = spark._jvm.java, f"jdbc:derby:memory:{uuid.uuid4().hex}"
     java.lang.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
@@ -123,62 +121,6 @@ def configured_database(spark: SparkSession) -> Iterator[Database]:
             java.sql.DriverManager.getConnection(f"{url};drop=true")
 
 
-class DatabaseMirror:
-    """A follower that upserts and deletes each batch's keys in database tables named like the replicas.
-
-    The executors load the replica's current state of the touched keys into a staging table, and one
-    transaction swaps those keys in the target. The replica has already settled which change wins, so late
-    and repeated changes do no harm, and readers of a table never see half a batch.
-    """
-
-    def __init__(self, replicator: Replicator, database: Database):
-        self._replicas = replicator.replicas
-        self._database = database
-
-    def __call__(self, touched: Mapping[str, DataFrame]) -> None:
-        # Tables are altered one after the other: databases may deadlock on concurrent schema changes.
-        for name in touched:
-            schema = self._replicas[name].rows().schema
-            self._database.ensure_table(name, [_KEY_DIGEST], schema)
-            staged = StructType([*schema]).add(DELETED, "boolean")
-            self._database.ensure_table(_staging(name), [_KEY_DIGEST, _COPY_ID], staged)
-        in_parallel(self._database.spark, lambda name: self._send(name, touched[name]), touched)
-
-    def read(self, name: str) -> DataFrame:
-        """A mirrored table as the database holds it, read in sixteen ranges of its primary key."""
-        if not self._database.column_names(name):
-            return self._replicas[name].rows().limit(0)
-        ranges = [f"{_quoted(_KEY_DIGEST)} LIKE '{digit:x}%'" for digit in range(16)]
-        return self._database.read(name, ranges).drop(_KEY_DIGEST)
-
-    def _send(self, name: str, keys: DataFrame) -> None:
-        """An empty target gets all keys, so a mirror can be added to a replica that is already running."""
-        database, replica = self._database, self._replicas[name]
-        columns = replica.rows().columns
-        states = replica.winners(None if database.read(name).isEmpty() else keys).select(
-            F.sha2(F.to_json(F.array(*replica.key)), 256).alias(_KEY_DIGEST),
-            # A task that is retried after its commit stages its rows twice; this tells the copies apart.
-            F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID")).alias(_COPY_ID),
-            *columns,
-            DELETED,
-        )
-        target, staging = _quoted(name), _quoted(_staging(name))
-        digest, copy, values = _quoted(_KEY_DIGEST), _quoted(_COPY_ID), _quoted(_KEY_DIGEST, *columns)
-        database.execute([f"DELETE FROM {staging}"])
-        database.insert(states, _staging(name))
-        database.execute(
-            [
-                f"DELETE FROM {target} WHERE {digest} IN (SELECT {digest} FROM {staging})",
-                f"INSERT INTO {target} ({values}) SELECT {values} FROM {staging} s WHERE NOT {_quoted(DELETED)} "
-                f"AND NOT EXISTS (SELECT 1 FROM {staging} t WHERE t.{digest} = s.{digest} AND t.{copy} > s.{copy})",
-                f"DELETE FROM {staging}",
-            ]
-        )
-
-
-def _staging(table: str) -> str:
-    return f"{table}_tillhouse_staging"
-
-
-def _quoted(*names: str) -> str:
+def quoted(*names: str) -> str:
+    """Identifiers as a list in standard SQL."""
     return ", ".join('"' + name.replace('"', '""') + '"' for name in names)

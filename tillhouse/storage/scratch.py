@@ -7,33 +7,41 @@ size when Spark chooses how to join them.
 from __future__ import annotations
 
 import atexit
+import logging
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import is_single_process
 from tillhouse.storage.files import Folder
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Materialize = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may do without one."""
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_single_process(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return _single_machine_folder()
 
 
 def new_workspace(spark: SparkSession) -> str:
     """A fresh location for the tables of one run."""
-    return f"{shared_folder(spark).rstrip('/')}/tillhouse-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark).rstrip('/')}/tillhouse-{uuid.uuid4().hex}"
+    log.info("writing tables under %s", path)
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -44,13 +52,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the files go when the block ends, as a long-running stream needs."""
-    folder, name, stored = _write(rows)
-    try:
-        yield stored
-    finally:
-        folder.remove(name)
+def scratch_space() -> Iterator[Materialize]:
+    """A ``materialize`` whose files go when the block ends, as a long-running stream needs."""
+    with ExitStack() as cleanup:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            folder, name, stored = _write(rows)
+            cleanup.callback(folder.remove, name)
+            return stored
+
+        yield keep
 
 
 @contextmanager

@@ -13,42 +13,40 @@ writer at a time and any number of readers.
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.rows import literal_rows
-from tillhouse.operators.newest import newest_per_key
 from tillhouse.storage.files import Folder
 
-DELETED = "_deleted"
-
 # A part is rewritten once the parts after it are this many times its size. Each row is then rewritten
 # a logarithmic number of times, and the number of parts stays logarithmic too.
 _COMPACTION_FACTOR = 3
 
-_VERSION_FILE = re.compile(r"version-(\d+)\.json")
+Position = int | list[int] | None
+"""The writer's bookmark, such as a load number. It is stored together with the rows that it describes."""
 
 
 class Part(NamedTuple):
+    """A folder with the rows that the versions ``first_write`` to ``last_write`` added."""
+
     name: str
     bytes: int
+    first_write: int
+    last_write: int
 
 
 @dataclass(frozen=True)
 class Version:
-    """What a table held after one write. ``position`` is the writer's bookmark, such as a load number."""
-
     number: int = 0
     parts: tuple[Part, ...] = ()
     schema: StructType = field(default_factory=StructType)
-    position: int | None = None
+    position: Position = None
 
 
 class Table:
@@ -58,46 +56,62 @@ class Table:
         self.spark = spark
         self.path = path
         self._folder = Folder(spark, path)
-        self._declared_schema = schema
+        self._version = Version(schema=schema or StructType())
         self._own_parts: set[Part] = set()
-        matches = map(_VERSION_FILE.fullmatch, self._folder.names_in("."))
-        newest = max((int(match[1]) for match in matches if match), default=0)
-        self._version = self._read_version(newest) if newest else Version()
 
     @property
     def version(self) -> Version:
         """The newest version, also if another process wrote it."""
-        while self._folder.exists(_version_file(self._version.number + 1)):
-            self._version = self._read_version(self._version.number + 1)
+        number, step = self._version.number, 1
+        while step:
+            if self._folder.exists(_version_file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number > self._version.number:
+            listing = json.loads(self._folder.read_text(_version_file(number)))
+            parts = tuple(Part(*part) for part in listing["parts"])
+            self._version = Version(number, parts, StructType.fromJson(listing["schema"]), listing["position"])
         return self._version
 
+    @property
+    def position(self) -> Position:
+        return self.version.position
+
+    @property
+    def last_write(self) -> int:
+        """The last version that added or replaced rows; 0 if there is none. Compaction leaves it as it is."""
+        return max((part.last_write for part in self.version.parts), default=0)
+
     def exists(self) -> bool:
         return self.version.number > 0
 
     def has_reached(self, position: int) -> bool:
         """Whether a write with this bookmark or a later one has taken effect."""
-        stored = self.version.position
+        stored = self.position
         return stored is not None and stored >= position
 
     def read(self) -> DataFrame:
         return self._scan(self.version.parts)
 
-    def replace(self, rows: DataFrame, position: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, position: Position = None) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""
-        return self._commit(self.version, (), rows, rows.schema, position)
+        base = self.version
+        return self._commit(base, (), self._write(rows, 0, base.number + 1), rows.schema, position)
 
-    def append(self, rows: DataFrame, position: int | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, position: Position = None) -> DataFrame:
         """Add ``rows`` and return them as stored. New columns are added; older rows hold null there."""
         base = self.version
-        return self._commit(base, base.parts, rows, _widen(base.schema, rows.schema), position)
+        schema = _widen(base.schema, rows.schema)
+        return self._commit(base, base.parts, self._write(rows, base.number + 1, base.number + 1), schema, position)
 
     def compact(self, fully: bool = False) -> None:
         """Fold the newest parts into one if they have piled up, or all parts if ``fully``."""
         base = self.version
-        sizes = [part.bytes for part in base.parts]
-        for first in range(len(sizes) - 1):
-            if fully or sum(sizes[first + 1 :]) >= _COMPACTION_FACTOR * sizes[first]:
-                folded = self._fold(self._scan(base.parts[first:]))
+        for first, part in enumerate(base.parts[:-1]):
+            later = base.parts[first + 1 :]
+            if fully or sum(other.bytes for other in later) >= _COMPACTION_FACTOR * part.bytes:
+                folded = self._write(self._fold(self._scan([part, *later])), part.first_write, later[-1].last_write)
                 self._commit(base, base.parts[:first], folded, base.schema, None)
                 return
 
@@ -111,86 +125,32 @@ class Table:
         return rows.hint("rebalance")
 
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
-        if parts:
-            paths = [self._folder.path_of(part.name) for part in parts]
-            return self.spark.read.schema(self._version.schema).parquet(*paths)
-        if self._declared_schema is None:
+        schema = self._version.schema
+        if not schema:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        return literal_rows(self.spark, [], self._declared_schema)
+        if not parts:
+            return literal_rows(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*(self._folder.path_of(part.name) for part in parts))
 
-    def _commit(
-        self, base: Version, kept: Sequence[Part], rows: DataFrame, schema: StructType, position: int | None
-    ) -> DataFrame:
+    def _write(self, rows: DataFrame, first_write: int, last_write: int) -> Part:
         name = f"parts/{uuid.uuid4().hex}"
         rows.write.parquet(self._folder.path_of(name))
-        part = Part(name, self._folder.bytes_in(name))
-        version = Version(base.number + 1, (*kept, part), schema, base.position if position is None else position)
+        return Part(name, self._folder.bytes_in(name), first_write, last_write)
+
+    def _commit(
+        self, base: Version, kept: Sequence[Part], new: Part, schema: StructType, position: Position
+    ) -> DataFrame:
+        version = Version(base.number + 1, (*kept, new), schema, base.position if position is None else position)
         listing = {"parts": version.parts, "schema": schema.jsonValue(), "position": version.position}
         self._folder.create_text(_version_file(version.number), json.dumps(listing))
         self._version = version
         if len(kept) < len(base.parts):
-            self._remove_own_parts_outside(base)
-        self._own_parts.add(part)
-        return self._scan([part])
-
-    def _remove_own_parts_outside(self, previous: Version) -> None:
-        """Free what this object wrote and has since rewritten, sparing readers of the previous version."""
-        for part in self._own_parts.difference(previous.parts):
-            self._folder.remove(part.name)
-            self._own_parts.remove(part)
-
-    def _read_version(self, number: int) -> Version:
-        listing = json.loads(self._folder.read_text(_version_file(number)))
-        parts = tuple(Part(*part) for part in listing["parts"])
-        return Version(number, parts, StructType.fromJson(listing["schema"]), listing["position"])
-
-
-class KeyedTable(Table):
-    """A table with one row per key: the one that is greatest by ``order``.
-
-    An upsert writes only the incoming rows, so its cost follows the batch and not the table. Readers pick
-    each key's winner, and compaction drops the losers. A winner whose ``_deleted`` column is true hides
-    its key; it stays stored so that an older row arriving late cannot bring the key back.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        order: Sequence[Column | str],
-        schema: StructType | None = None,
-    ):
-        super().__init__(spark, path, schema)
-        self.key = list(key)
-        self._order = list(order)
-
-    def upsert(self, rows: DataFrame, position: int | None = None) -> DataFrame:
-        """Store the greatest of ``rows`` per key and return those. Repeating an upsert changes nothing."""
-        return super().append(self._fold(rows), position)
-
-    append = upsert
-
-    def replace(self, rows: DataFrame, position: int | None = None) -> DataFrame:
-        return super().replace(self._fold(rows), position)
-
-    def stored_rows(self, keys: DataFrame | None = None) -> DataFrame:
-        """Winners and the losers not yet compacted away, of all keys or of those in ``keys``."""
-        rows = super().read()
-        return rows if keys is None else rows.join(keys.select(*self.key), self.key, "left_semi")
-
-    def winners(self, keys: DataFrame | None = None) -> DataFrame:
-        """One row per key, deletion markers included. A single part needs no shuffle."""
-        rows = self.stored_rows(keys)
-        return self._fold(rows) if len(self._version.parts) > 1 else rows
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The live rows, of all keys or of those in ``keys``."""
-        rows = self.winners(keys)
-        return rows.where(~F.col(DELETED)).drop(DELETED) if DELETED in rows.columns else rows
-
-    def _fold(self, rows: DataFrame) -> DataFrame:
-        return newest_per_key(rows, self.key, self._order)
+            # Free what this object wrote and has since rewritten, sparing readers of the previous version.
+            for part in self._own_parts.difference(base.parts):
+                self._folder.remove(part.name)
+                self._own_parts.remove(part)
+        self._own_parts.add(new)
+        return self._scan([new])
 
 
 def _version_file(number: int) -> str:

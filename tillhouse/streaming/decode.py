@@ -4,98 +4,104 @@ Key and value are each ``{"schema": ..., "payload": ...}``, and the key's payloa
 On a change topic the value's payload is an envelope: ``op`` (``r`` snapshot, ``c`` insert, ``u`` update,
 ``d`` delete), the row ``after`` the change, and a ``source`` with the log position ``lsn`` and the commit
 time ``ts_ms``. A null value is a tombstone. On a plain topic the value's payload is the row itself.
+
+The schema is most of a record's text. It is checked for syntax but never built up in memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import json_values
-from tillhouse.functions.json_values import Document
-from tillhouse.functions.rows import all_filled, with_column_once
-from tillhouse.streaming.wire import TopicTable, on_topics, per_table, table_name
+from tillhouse.functions.rows import with_columns_once
+from tillhouse.functions.sql import Sql, all_filled, listed, literal
+from tillhouse.streaming.wire import TopicTable, WireColumn, on_topics, per_table, table_name
 
-CHANGE = "change"
-TOMBSTONE = "tombstone"
 OPERATIONS = {"r": "snapshot", "c": "insert", "u": "update", "d": "delete"}
 
-KEY = Document("record_key")
-VALUE = Document("record_value")
+IS_CHANGE = "outcome = 'change'"
+IS_TOMBSTONE = "outcome = 'tombstone'"
+IS_REJECTED = "outcome NOT IN ('change', 'tombstone')"
+
+_OUTCOME = f"""CASE
+    WHEN record_value IS NULL THEN 'tombstone'
+    WHEN key IS NULL THEN 'bad_key'
+    WHEN op IN ({listed(map(literal, OPERATIONS))}) THEN IF(lsn IS NULL, 'bad_lsn', 'change')
+    WHEN {json_values.is_well_formed("record_value")} THEN 'bad_op'
+    ELSE 'bad_json'
+END"""
+
+_KEY_PAYLOAD = f"{json_values.document('parsed_key')}.payload"
+_PAYLOAD = f"{json_values.document('parsed_value')}.payload"
 
 
 def open_envelopes(records: DataFrame, tables: Sequence[TopicTable]) -> DataFrame:
     """The records of the tables' topics with their envelopes taken apart; other topics are not parsed.
 
     ``outcome`` is ``change``, ``tombstone`` or the first fault among ``bad_key``, ``bad_json``, ``bad_op``
-    and ``bad_lsn``. ``key`` lists the key's values, and ``after`` is the still untyped row.
+    and ``bad_lsn``. ``key`` lists the key's values, and ``after`` is the row, still as JSON.
     """
-    key, op = per_table(tables, _complete_key), VALUE.text("payload.op")
-    head = F.struct(key.alias("key"), op.alias("op"), _source_number("lsn").alias("lsn"))
-    outcome = (
-        F.when(F.col("record_value").isNull(), TOMBSTONE)
-        .when(~KEY.is_well_formed() | F.col("head.key").isNull(), "bad_key")
-        .when(~VALUE.is_well_formed(), "bad_json")
-        .when(F.col("head.op").isNull() | ~F.col("head.op").isin(*OPERATIONS), "bad_op")
-        .when(F.col("head.lsn").isNull(), "bad_lsn")
-        .otherwise(CHANGE)
+    heads = with_columns_once(
+        _parsed(records.where(on_topics(tables)), "struct<op: string, after: string, source: variant>"),
+        key=per_table(tables, _complete_key),
+        op=f"{_PAYLOAD}.op",
+        lsn=_source_number("lsn"),
     )
-    parsed = VALUE.parse(KEY.parse(records.where(on_topics(tables))))
-    return with_column_once(parsed, "head", head).select(
+    return with_columns_once(heads, outcome=_OUTCOME).selectExpr(
         *records.columns,
-        table_name(tables).alias("table_name"),
-        outcome.alias("outcome"),
-        "head.*",
-        _source_number("ts_ms").alias("committed_ms"),
-        F.when(F.col("head.op") != "d", VALUE.value("payload.after")).alias("after"),
+        f"{table_name(tables)} AS table_name",
+        "outcome",
+        "key",
+        "op",
+        "lsn",
+        f"{_source_number('ts_ms')} AS committed_ms",
+        f"IF(op = 'd', NULL, {_PAYLOAD}.after) AS after",
     )
 
 
-def is_change() -> Column:
-    return F.col("outcome") == CHANGE
-
-
-def is_rejected() -> Column:
-    return ~F.col("outcome").isin(CHANGE, TOMBSTONE)
+def with_operation(records: DataFrame) -> DataFrame:
+    """Add the envelope's ``op`` to the records of any topic; null where there is none."""
+    parsed = with_columns_once(records, parsed_value=json_values.parse("record_value", "payload: struct<op: string>"))
+    return parsed.selectExpr(*records.columns, f"{_PAYLOAD}.op AS op")
 
 
-def key_columns(table: TopicTable) -> list[Column]:
-    """The ``key`` of an opened envelope as the table's key columns."""
-    return [F.col("key")[index].alias(name) for index, name in enumerate(table.key)]
+def typed_rows(changes: DataFrame, table: TopicTable, columns: Sequence[WireColumn], *others: Sql) -> DataFrame:
+    """Turn opened envelopes into the table's key columns, the typed ``columns`` and then the ``others``."""
+    return _typed(with_columns_once(changes, members=json_values.members("after")), table, columns, others)
 
 
 def change_log(records: DataFrame, table: TopicTable) -> DataFrame:
     """A table's changes with typed columns, which are null for deletes. Repeated records stay repeated."""
-    return (
-        open_envelopes(records, [table])
-        .where(is_change())
-        .select(
-            "record_offset",
-            "op",
-            "lsn",
-            "committed_ms",
-            *key_columns(table),
-            *(column.read(F.col("after")) for column in table.columns),
-        )
-    )
+    changes = open_envelopes(records, [table]).where(IS_CHANGE)
+    return typed_rows(changes, table, table.columns, "record_offset", "op", "lsn", "committed_ms")
 
 
 def plain_rows(messages: DataFrame, table: TopicTable) -> DataFrame:
     """The typed rows of a plain topic. ``usable`` is false if the key or the value cannot be read."""
-    row = VALUE.value("payload")
-    usable = F.col("key").isNotNull() & VALUE.is_well_formed() & json_values.members(row).isNotNull()
-    parsed = VALUE.parse(KEY.parse(messages)).withColumn("key", F.when(KEY.is_well_formed(), _complete_key(table)))
-    return parsed.select(
-        *key_columns(table), *(column.read(row) for column in table.columns), "record_offset", usable.alias("usable")
+    opened = with_columns_once(_parsed(messages, "map<string,variant>"), key=_complete_key(table), members=_PAYLOAD)
+    return _typed(opened, table, table.columns, ["record_offset", f"{all_filled(['key', 'members'])} AS usable"])
+
+
+def _parsed(records: DataFrame, payload_type: str) -> DataFrame:
+    return with_columns_once(
+        records,
+        parsed_key=json_values.parse("record_key", "payload: map<string,string>"),
+        parsed_value=json_values.parse("record_value", f"payload: {payload_type}"),
     )
 
 
-def _complete_key(table: TopicTable) -> Column:
-    values = [KEY.text(f"payload.{name}") for name in table.key]
-    return F.when(all_filled(values), F.array(*values))
+def _typed(opened: DataFrame, table: TopicTable, columns: Sequence[WireColumn], others: Sequence[Sql]) -> DataFrame:
+    key = (f"key[{index}] AS `{name}`" for index, name in enumerate(table.key))
+    return opened.select(*map(F.expr, key), *(column.read("members") for column in columns), *map(F.expr, others))
+
+
+def _complete_key(table: TopicTable) -> Sql:
+    values = [json_values.member(_KEY_PAYLOAD, name) for name in table.key]
+    return f"IF({all_filled(values)}, array({listed(values)}), NULL)"
 
 
-def _source_number(name: str) -> Column:
-    return json_values.integer(VALUE.value(f"payload.source.{name}"))
+def _source_number(name: str) -> Sql:
+    return json_values.integer(f"try_variant_get({_PAYLOAD}.source, '$.{name}')")

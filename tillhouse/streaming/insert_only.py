@@ -2,52 +2,47 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.entities import LOADED_AT, ORDERS
-from tillhouse.functions.rows import literal_rows
+from tillhouse.functions.rows import union_all
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.newest import newest_per_key
-from tillhouse.sources.topics import RECORD_SCHEMA
-from tillhouse.storage.scratch import materialized
+from tillhouse.storage.scratch import scratch_space
 from tillhouse.storage.table import Table
 from tillhouse.streaming.consume import consume
 from tillhouse.streaming.decode import plain_rows
 from tillhouse.streaming.wire import TopicTable
 
-_BRONZE_ORDERS = TopicTable.of(ORDERS)
-NEW_ORDERS = replace(
-    _BRONZE_ORDERS,
+NEW_ORDERS = TopicTable(
     name="orders",
     topic="orders",
-    columns=tuple(column for column in _BRONZE_ORDERS.columns if column.field != LOADED_AT),
+    key=ORDERS.key,
+    columns=tuple(column for column in TopicTable.of(ORDERS).columns if column.field != LOADED_AT),
 )
 
-
-def earliness() -> Column:
-    """Greatest for the message that came first."""
-    return F.bitwise_not("record_offset")
+EARLINESS = "~record_offset"
+"""Greatest for the message that came first."""
 
 
-def row_schema(spark: SparkSession, table: TopicTable) -> StructType:
+def message_schema(table: TopicTable) -> StructType:
     """The columns of a usable message of a plain topic."""
-    return plain_rows(literal_rows(spark, [], RECORD_SCHEMA), table).drop("usable").schema
+    return StructType(table.fields).add("record_offset", "long")
 
 
 class InsertOnlySink:
     """Stores the first usable message of each key under ``root``, and reports all others.
 
-    Only keys that the table lacks are appended, so a repeated batch doubles nothing.
+    Only keys that the table lacks are appended, so a repeated batch doubles nothing. As a stored row never
+    changes, a key's messages must not go back in offset from one batch to the next, which a topic ensures.
     """
 
     def __init__(self, spark: SparkSession, root: str, table: TopicTable = NEW_ORDERS):
         self._root = root
         self._topic_table = table
         self._key = list(table.key)
-        schema = row_schema(spark, table)
+        schema = message_schema(table)
         refusal = StructType([schema[name] for name in ["record_offset", *self._key]]).add("reason", "string")
         self._table = Table(spark, f"{root}/{table.name}", schema)
         self._refused = Table(spark, f"{root}/refused_{table.name}", refusal)
@@ -57,17 +52,15 @@ class InsertOnlySink:
 
     def apply(self, messages: DataFrame) -> None:
         key = self._key
-        with (
-            materialized(plain_rows(messages, self._topic_table).distinct()) as arrived,
-            materialized(self._stored_among(arrived)) as stored,
-        ):
-            firsts = newest_per_key(arrived.where("usable").drop("usable"), key, [earliness()])
+        with scratch_space() as keep:
+            arrived = keep(plain_rows(messages, self._topic_table))
+            stored = keep(self._stored_among(arrived)) if self._table.exists() else self._table.read()
+            firsts = newest_per_key(arrived.where("usable").drop("usable"), key, [EARLINESS])
             inserted = self._table.append(firsts.join(stored, key, "left_anti"))
-            accepted = stored.select("record_offset").union(inserted.select("record_offset"))
-            reason = F.when(F.col("usable"), "duplicate_key").otherwise("unreadable").alias("reason")
-            self._refused.append(
-                arrived.join(accepted, "record_offset", "left_anti").select("record_offset", *key, reason)
-            )
+            accepted = union_all([stored, inserted]).select("record_offset")
+            refused = lookup(arrived, accepted, "record_offset", "left_anti")
+            reason = "IF(usable, 'duplicate_key', 'unreadable') AS reason"
+            self._refused.append(refused.selectExpr("record_offset", *key, reason))
         self._table.compact()
         self._refused.compact()
 

@@ -7,34 +7,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import times
+from tillhouse.functions import epoch, times
 from tillhouse.operators import windows
+from tillhouse.operators.skew import materialize_if_large
 from tillhouse.operators.windows import with_window
-from tillhouse.storage.scratch import materialize
-from tillhouse.streaming.decode import OPERATIONS, TOMBSTONE, VALUE, is_change, is_rejected, open_envelopes
+from tillhouse.streaming.decode import IS_CHANGE, IS_REJECTED, OPERATIONS, open_envelopes, with_operation
 from tillhouse.streaming.wire import SHOP_TABLES, TopicTable, on_topics, routed_topic, table_name
 
 
 def route_records(records: DataFrame, path: str, tables: Sequence[TopicTable] = SHOP_TABLES) -> None:
     """Copy each listed table's records to its own subfolder of the new folder ``path``, in one pass."""
-    listed = records.where(on_topics(tables)).withColumn("table_name", table_name(tables))
+    listed = records.where(on_topics(tables)).withColumn("table_name", F.expr(table_name(tables)))
     listed.write.partitionBy("table_name").parquet(path)
 
 
 def routing_report(records: DataFrame, tables: Sequence[TopicTable] = SHOP_TABLES) -> DataFrame:
     """Every topic with its logical name, the table that it feeds, if any, and its number of records."""
-    topics = records.groupBy("topic").agg(F.count_distinct("record_offset").alias("record_count"))
-    logical_name = routed_topic(F.col("topic")).alias("routed_topic")
-    return topics.select("topic", logical_name, table_name(tables).alias("table_name"), "record_count")
+    return records.groupBy("topic").agg(
+        routed_topic("topic").alias("routed_topic"),
+        F.expr(table_name(tables)).alias("table_name"),
+        F.count_distinct("record_offset").alias("record_count"),
+    )
 
 
 def topic_summary(records: DataFrame) -> DataFrame:
     """Per topic, its snapshot rows, inserts, updates, deletes, tombstones and other records."""
-    names = F.map_from_arrays(F.lit(list(OPERATIONS)), F.lit(list(OPERATIONS.values())))
-    operation = F.when(VALUE.is_well_formed(), F.try_element_at(names, VALUE.text("payload.op")))
-    kind = F.coalesce(F.when(F.col("record_value").isNull(), TOMBSTONE), operation, F.lit("other"))
+    operations = " ".join(f"WHEN op = '{op}' THEN '{name}'" for op, name in OPERATIONS.items())
+    kind = F.expr(f"CASE WHEN record_value IS NULL THEN 'tombstone' {operations} ELSE 'other' END")
     return (
-        VALUE.parse(records)
+        with_operation(records)
         .groupBy("topic", kind.alias("kind"))
         .agg(
             F.count_distinct("record_offset").alias("record_count"),
@@ -47,31 +48,24 @@ def topic_summary(records: DataFrame) -> DataFrame:
 
 def rejected_records(records: DataFrame, tables: Sequence[TopicTable] = SHOP_TABLES) -> DataFrame:
     """The records of the tables' topics that replication cannot apply, with the reason."""
-    rejected = open_envelopes(records, tables).where(is_rejected()).withColumnRenamed("outcome", "reason")
-    return rejected.select("topic", "record_offset", "reason", "appended_at", "record_key").distinct()
+    rejected = open_envelopes(records, tables).where(IS_REJECTED)
+    return rejected.selectExpr("topic", "record_offset", "outcome AS reason", "appended_at", "record_key").distinct()
 
 
 def replication_lag(records: DataFrame, tables: Sequence[TopicTable] = SHOP_TABLES) -> DataFrame:
     """Per table and hour of arrival: the delay since commit, and the changes that a newer one overtook."""
-    changes = (
-        open_envelopes(records, tables)
-        .where(is_change())
-        .select(
-            "table_name",
-            "key",
-            "record_offset",
-            "lsn",
-            times.hour_start("appended_at").alias("hour_start"),
-            F.try_subtract(times.epoch_millis("appended_at"), "committed_ms").alias("lag_ms"),
-        )
-        .distinct()
-    )
+    lag = f"try_subtract({epoch.millis('appended_at')}, committed_ms) AS lag_ms"
+    changes = open_envelopes(records, tables).where(IS_CHANGE)
+    arrivals = changes.selectExpr("table_name", "key", "record_offset", "lsn", "appended_at", lag).distinct()
     in_arrival_order = with_window(
-        materialize(changes), ["table_name", "key"], ["record_offset"], newest_lsn=windows.running_max("lsn")
+        materialize_if_large(arrivals),
+        {"newest_lsn": windows.running_max("lsn")},
+        group=["table_name", "key"],
+        key=["table_name", "record_offset"],
     )
-    return in_arrival_order.groupBy("table_name", "hour_start").agg(
+    return in_arrival_order.groupBy("table_name", times.hour_start("appended_at").alias("hour_start")).agg(
         F.count("*").alias("changes"),
         F.avg("lag_ms").alias("mean_lag_ms"),
         F.max("lag_ms").alias("max_lag_ms"),
-        F.count_if(F.col("newest_lsn") > F.col("lsn")).alias("stale_changes"),
+        F.expr("count_if(newest_lsn > lsn) AS stale_changes"),
     )

@@ -7,38 +7,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import times
+from tillhouse.functions import epoch
+from tillhouse.functions.rows import union_all
+from tillhouse.functions.sql import literal
 from tillhouse.operators import windows
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.newest import newest_per_key
-from tillhouse.operators.windows import with_window
+from tillhouse.operators.skew import materialize_if_large
+from tillhouse.operators.windows import Measure, with_window
 from tillhouse.storage.scratch import materialize
 
 
 def live_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's newest change, unless that is a delete."""
-    return newest_per_key(changes, key, ["lsn", "record_offset"]).where(F.col("op") != "d")
+    return newest_per_key(changes, key, ["lsn", "record_offset"]).where("op <> 'd'")
 
 
 def rows_as_of(changes: DataFrame, key: Sequence[str], instant: str) -> DataFrame:
     """The rows that were live at a UTC time, going by when changes were committed and not when they arrived."""
-    return live_rows(changes.where(F.col("committed_ms") <= times.epoch_millis(times.clock_time(instant))), key)
+    return live_rows(changes.where(f"committed_ms <= {epoch.millis(f'TIMESTAMP_NTZ {literal(instant)}')}"), key)
 
 
 def price_history(product_changes: DataFrame) -> DataFrame:
     """One row per stretch in which a product existed at one price. An open stretch has a null end."""
-    state = F.struct((F.col("op") == "d").alias("deleted"), "price")
-    settled = newest_per_key(product_changes, ["product_sku", "lsn"], ["record_offset"])
-    states = materialize(settled.select("product_sku", "lsn", "committed_ms", state.alias("state")))
-    compared = with_window(states, ["product_sku"], ["lsn"], before=windows.previous("state"))
-    turns = materialize(compared.where(~F.col("state").eqNullSafe(F.col("before"))).drop("before"))
-    stretches = with_window(turns, ["product_sku"], ["lsn"], end=windows.following(F.struct("lsn", "committed_ms")))
-    return stretches.where(~F.col("state.deleted")).select(
+
+    def along_the_log(rows: DataFrame, name: str, measure: Measure) -> DataFrame:
+        return with_window(materialize_if_large(rows), {name: measure}, group=["product_sku"], key=position)
+
+    position = ["product_sku", "lsn"]
+    settled = newest_per_key(product_changes, position, ["record_offset"])
+    states = settled.selectExpr(*position, "committed_ms", "struct(op = 'd' AS deleted, price) AS state")
+    turns = along_the_log(states, "before", windows.previous("state")).where("NOT state <=> before").drop("before")
+    stretches = along_the_log(turns, "ending", windows.following("struct(lsn, committed_ms)"))
+    return stretches.where("NOT state.deleted").selectExpr(
         "product_sku",
-        F.col("lsn").alias("from_lsn"),
-        F.col("end.lsn").alias("to_lsn"),
-        times.from_epoch_millis(F.col("committed_ms")).alias("valid_from"),
-        times.from_epoch_millis(F.col("end.committed_ms")).alias("valid_to"),
+        "lsn AS from_lsn",
+        "ending.lsn AS to_lsn",
+        f"{epoch.from_millis('committed_ms')} AS valid_from",
+        f"{epoch.from_millis('ending.committed_ms')} AS valid_to",
         "state.price",
     )
 
@@ -51,18 +57,20 @@ def items_at_sale_price(items: DataFrame, orders: DataFrame, product_changes: Da
     """
     prices = materialize(product_changes.select("product_sku", "lsn", "record_offset", "op", "committed_ms", "price"))
     repricings = (
-        prices.where(F.col("committed_ms").isNotNull())
+        prices.where("committed_ms IS NOT NULL")
         .groupBy("product_sku", F.col("committed_ms").alias("at_ms"))
-        .agg(F.max(F.struct("lsn", "record_offset", "price")).alias("change"))
+        .agg(F.expr("max(struct(lsn, record_offset, price)) AS change"))
     )
-    sales = lookup(items, orders.select("order_id", "ordered_at"), "order_id").select(
-        "item_id", "product_sku", "ordered_at", times.epoch_millis("ordered_at").alias("at_ms")
+    sales = lookup(items, orders.select("order_id", "ordered_at"), "order_id").selectExpr(
+        "item_id", "product_sku", "ordered_at", f"{epoch.millis('ordered_at')} AS at_ms"
     )
-    timeline = materialize(sales.unionByName(repricings, allowMissingColumns=True))
     # Nulls sort first: a change precedes the sales of its millisecond, and an undated sale all changes.
-    carried = with_window(timeline, ["product_sku"], ["at_ms", "item_id"], newest=windows.running_max("change"))
-    priced = carried.where(F.col("item_id").isNotNull()).select(
-        "item_id", "product_sku", "ordered_at", F.col("newest.price").alias("sale_price")
+    carried = with_window(
+        materialize_if_large(union_all([sales, repricings])),
+        {"newest": windows.running_max("change")},
+        group=["product_sku"],
+        key=["product_sku", "at_ms", "item_id"],
     )
-    current = live_rows(prices, ["product_sku"]).select("product_sku", F.col("price").alias("current_price"))
+    priced = carried.where("item_id IS NOT NULL").selectExpr(*sales.columns[:3], "newest.price AS sale_price")
+    current = live_rows(prices, ["product_sku"]).selectExpr("product_sku", "price AS current_price")
     return lookup(priced, current, "product_sku")

@@ -1,129 +1,72 @@
-"""Publish what merges did to a bronze table as change records that a ``Replicator`` can apply."""
+"""Publish what happens to a bronze table as change records that a ``Replicator`` can apply."""
 
 from __future__ import annotations
 
-import json
-from collections import Counter
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tillhouse.entities import LOADED_AT
-from tillhouse.functions import times
-from tillhouse.functions.rows import all_filled
-from tillhouse.functions.text_forms import to_utc_text
+from tillhouse.functions.rows import union_all
+from tillhouse.functions.sql import all_filled
 from tillhouse.plans.bronze import BronzeTable
 from tillhouse.sources.topics import RECORD_SCHEMA
-from tillhouse.storage.scratch import materialized
 from tillhouse.storage.table import Table
-from tillhouse.streaming.wire import TopicTable, WireColumn
+from tillhouse.streaming.decode import change_log
+from tillhouse.streaming.encode import change_records
+from tillhouse.streaming.past_states import live_rows
+from tillhouse.streaming.wire import TopicTable
 
 
 class Publisher:
     """Appends a bronze table's changes to its topic, a table of records under ``root``.
 
     The first call publishes every row as a snapshot. Later calls publish an insert for each new key and an
-    update for each row that was merged again. A change's log position is the last load merged by then.
+    update for each row that was merged again. After a full refresh, or after merges that were compacted
+    before they were published, it sends a new snapshot and a delete for each row that is gone.
+
+    A change's log position is the bronze table's ``last_write`` when it is published.
     """
 
     def __init__(self, source: BronzeTable, root: str):
         self._source = source
-        self._table = TopicTable.of(source.entity)
-        self.topic = Table(source.spark, f"{root}/{self._table.topic}", StructType.fromDDL(RECORD_SCHEMA))
-
-    def publish(self) -> tuple[DataFrame, Counter[str]]:
-        """Publish what was merged since the last call. Returns the new records and their number per ``op``."""
-        load_no = self._source.version.position
-        if load_no is None or self.topic.has_reached(load_no):
-            return self.topic.read().limit(0), Counter()
-        with materialized(self._with_op(self._source.merged_after(self.topic.version.position))) as changes:
-            operations = count_keyed_changes(changes, self._table)
-            return self.topic.append(self._encode(changes, load_no), load_no), operations
-
-    def _with_op(self, rows: DataFrame) -> DataFrame:
-        published, key = self.topic.version.position, self._source.key
-        if published is None:
-            return rows.withColumn("op", F.lit("r"))
-        earlier = self._source.stored_rows().where(F.col("load_no") <= published).select(*key).distinct()
-        return rows.join(earlier.withColumn("op", F.lit("u")), key, "left").fillna("c", ["op"])
-
-    def _encode(self, changes: DataFrame, lsn: int) -> DataFrame:
-        table = self._table
-        key = [WireColumn(name, "string") for name in table.key]
-        sent_ms = times.epoch_millis(times.now())
-        source = F.struct(
-            F.lit(table.name).alias("table"), F.lit(lsn).alias("lsn"), times.epoch_millis(LOADED_AT).alias("ts_ms")
-        )
-        envelope = F.struct(
-            F.lit(None).cast("string").alias("before"),
-            F.struct(*map(_wire_value, [*key, *table.columns])).alias("after"),
-            source.alias("source"),
-            "op",
-            sent_ms.alias("ts_ms"),
-        )
-        return changes.select(
-            F.lit(table.topic).alias("topic"),
-            # Offsets need only be unique and follow the stored ones; with gaps they take no global sort.
-            (F.monotonically_increasing_id() + self._next_offset()).alias("record_offset"),
-            times.now().alias("appended_at"),
-            _wrap(_struct_schema(key), F.struct(*table.key)).alias("record_key"),
-            _wrap(_envelope_schema(table, key), envelope).alias("record_value"),
-        )
+        self.table = TopicTable.of(source.entity)
+        self.topic = Table(source.spark, f"{root}/{self.table.topic}", StructType.fromDDL(RECORD_SCHEMA))
+
+    def publish(self) -> DataFrame:
+        """Publish what changed since the last call, and return the new records."""
+        source, published = self._source, self.topic.position
+        lsn = source.last_write
+        if lsn == (published or 0):
+            return self.topic.read().limit(0)
+        if published and source.remembers(published):
+            require_primary_key(source.written_since(published), source.key)
+            changes = source.changes_since(published).selectExpr("after.*", "nvl2(before.line_no, 'u', 'c') AS op")
+        else:
+            require_primary_key(source.read(), source.key)
+            changes = self._snapshot()
+        return self.topic.append(change_records(changes, self.table, lsn, self._next_offset()), lsn)
+
+    def _snapshot(self) -> DataFrame:
+        rows, key = self._source.read().selectExpr("*", "'r' AS op"), self._source.key
+        if not self.topic.exists():
+            return rows
+        gone = live_rows(change_log(self.topic.read(), self.table), key).join(rows, key, "left_anti")
+        return union_all([rows, gone.selectExpr(*key, "'d' AS op")])
 
     def _next_offset(self) -> int:
         if not self.topic.exists():
             return 0
-        return self.topic.read().agg(F.coalesce(F.max("record_offset") + 1, F.lit(0))).first()[0]
-
-
-def count_keyed_changes(changes: DataFrame, table: TopicTable) -> Counter[str]:
-    """Count the changes per ``op``. Fails unless each has a key of its own, by which a copy finds its row."""
-    is_primary = (F.count("*") == 1) & all_filled(table.key)
-    keys = changes.groupBy("op", *table.key).agg(is_primary.alias("is_primary"))
-    operations = keys.groupBy("op").agg(F.count("*").alias("changes"), F.every("is_primary").alias("valid")).collect()
-    if not all(row.valid for row in operations):
-        raise ValueError(f"{table.name} has null or repeated keys and cannot be published")
-    return Counter({row.op: row.changes for row in operations})
-
-
-def _wrap(schema: dict, payload: Column) -> Column:
-    opening = f'{{"schema":{json.dumps(schema, separators=(",", ":"))},"payload":'
-    return F.concat(F.lit(opening), F.to_json(payload, {"ignoreNullFields": "false"}), F.lit("}"))
-
-
-def _wire_value(column: WireColumn) -> Column:
-    value = F.col(column.name)
-    if column.kind == "MicroTimestamp":
-        value = times.epoch_micros(value)
-    elif column.kind == "ZonedTimestamp":
-        value = to_utc_text(value)
-    elif column.kind.startswith("decimal"):
-        value = value.cast("string")
-    return value.alias(column.field)
-
-
-def _field_schema(column: WireColumn) -> dict:
-    if column.kind == "MicroTimestamp":
-        declared = {"type": "int64", "name": column.kind}
-    elif column.kind == "ZonedTimestamp":
-        declared = {"type": "string", "name": column.kind}
-    else:
-        declared = {"type": "string" if column.kind.startswith("decimal") else column.kind}
-    return {**declared, "optional": True, "field": column.field}
-
-
-def _struct_schema(columns: list[WireColumn], **attributes) -> dict:
-    return {"type": "struct", "fields": [_field_schema(column) for column in columns], **attributes}
-
-
-def _envelope_schema(table: TopicTable, key: list[WireColumn]) -> dict:
-    row, sent = [*key, *table.columns], WireColumn("ts_ms", "int64")
-    fields = [
-        _struct_schema(row, optional=True, field="before"),
-        _struct_schema(row, optional=True, field="after"),
-        _struct_schema([WireColumn("table", "string"), WireColumn("lsn", "int64"), sent], field="source"),
-        _field_schema(WireColumn("op", "string")),
-        _field_schema(sent),
-    ]
-    return {"type": "struct", "name": f"{table.name}.Envelope", "fields": fields}
+        return self.topic.read().selectExpr("zeroifnull(max(record_offset) + 1)").first()[0]
+
+
+def topic_files(root: str) -> str:
+    """A pattern for ``stream_records`` that matches the records of all topics published under ``root``."""
+    return f"{root}/*/parts/*"
+
+
+def require_primary_key(rows: DataFrame, key: Sequence[str]) -> None:
+    """Fail unless each row has a key of its own, by which a copy can find it."""
+    offender = rows.groupBy(*key).count().where(f"count > 1 OR NOT ({all_filled(key)})").first()
+    if offender:
+        raise ValueError(f"cannot publish rows whose key is null or repeated, such as {offender.asDict()}")

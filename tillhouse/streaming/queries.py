@@ -12,18 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.entities import CUSTOMERS, ENTITIES, ITEMS, LOADED_AT, ORDERS, PRODUCTS, STORES, SUPPLIES, Entity
-from tillhouse.functions import times
-from tillhouse.functions.rows import literal_rows
+from tillhouse.functions import epoch, times
+from tillhouse.functions.rows import literal_rows, union_all
+from tillhouse.functions.sql import named
 from tillhouse.operators.compare import compare, count_differences
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import in_parallel
 from tillhouse.sources.deliveries import current_rows, load_numbers, read_raw
 from tillhouse.sources.topics import CHANGE_RECORDS, ORDER_MESSAGES, read_records, stream_records
+from tillhouse.storage.database import configured_database
 from tillhouse.storage.scratch import new_workspace
 from tillhouse.streaming import monitoring, past_states, views
-from tillhouse.streaming.database import DatabaseMirror, configured_database
-from tillhouse.streaming.decode import change_log
+from tillhouse.streaming.decode import OPERATIONS, change_log
 from tillhouse.streaming.insert_only import InsertOnlySink
+from tillhouse.streaming.mirror import DatabaseMirror
 from tillhouse.streaming.publisher import Publisher
 from tillhouse.streaming.replicator import Replicator
 from tillhouse.streaming.wire import TopicTable
@@ -90,6 +92,7 @@ def cdc_replica_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the warehouse from the topics: replicate bronze, rebuild silver and gold, report the products."""
     replicator = _replicate(spark, data_dir, *ENTITIES)
     warehouse = Warehouse(spark, replicator.root)
+    replicator.compact()
     warehouse.rebuild_from(replicator.read)
     return warehouse.read("silver_products").drop("product_name", "product_description", "avg_price_in_product_type")
 
@@ -99,7 +102,7 @@ def cdc_sink_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     replicator = Replicator(spark, new_workspace(spark))
     with configured_database(spark) as database:
         mirror = DatabaseMirror(replicator, database)
-        replicator.add_follower(mirror)
+        replicator.after_each_batch(mirror.refresh)
         replicator.run(_record_stream(spark, data_dir))
 
         def check(table: TopicTable) -> tuple:
@@ -114,38 +117,54 @@ def cdc_capture_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each merge of the product table as change records, and return those records decoded."""
     root, lines = new_workspace(spark), read_raw(spark, data_dir, PRODUCTS)
     bronze = Warehouse(spark, root).bronze(PRODUCTS)
-    publisher = Publisher(bronze, f"{root}/topics")
+    publisher, positions = Publisher(bronze, f"{root}/topics"), []
     for load_no in load_numbers(lines):
         bronze.merge_load(lines, load_no)
         publisher.publish()
-    events = change_log(publisher.topic.read(), TopicTable.of(PRODUCTS))
-    return events.select(F.col("lsn").cast("int").alias("load_no"), "product_sku", "op", *PRODUCTS.values)
+        positions.append((load_no, bronze.last_write))
+    # One row per load.
+    loads = F.broadcast(literal_rows(spark, positions, "load_no int, lsn bigint"))
+    events = change_log(publisher.topic.read(), publisher.table).join(loads, "lsn")
+    return events.select("load_no", "product_sku", "op", *PRODUCTS.values)
+
+
+def cdc_capture_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that a full refresh of the published customer table sends: a new snapshot, and deletes."""
+    root, lines = new_workspace(spark), read_raw(spark, data_dir, CUSTOMERS)
+    bronze = Warehouse(spark, root).bronze(CUSTOMERS)
+    publisher = Publisher(bronze, f"{root}/topics")
+    bronze.catch_up(lines)
+    publisher.publish()
+    bronze.full_refresh(lines)
+    return change_log(publisher.publish(), publisher.table).select("customer_id", "op", "customer_name")
 
 
 def merge_and_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each load, publish its changes, apply them to a second copy of every table and compare the two."""
     root = new_workspace(spark)
     warehouse = Warehouse(spark, f"{root}/source")
+    targets = {entity: Replicator(spark, f"{root}/copy/{entity.name}", [TopicTable.of(entity)]) for entity in ENTITIES}
 
     def follow(entity: Entity) -> list[tuple]:
         name, lines, bronze = entity.bronze_table, read_raw(spark, data_dir, entity), warehouse.bronze(entity)
-        publisher = Publisher(bronze, f"{root}/topics")
-        replicator = Replicator(spark, f"{root}/target/{name}", [TopicTable.of(entity)])
-        report = []
+        publisher, report = Publisher(bronze, f"{root}/topics"), []
         for load_no in load_numbers(lines):
             bronze.merge_load(lines, load_no)
-            records, operations = publisher.publish()
-            replicator.apply(records)
-            _, replica_rows, differing_rows = count_differences(bronze.read(), replicator.read(name), entity.key)
-            report.append((name, load_no, *(operations[op] for op in "rcu"), replica_rows, differing_rows))
+            targets[entity].apply(publisher.publish())
+            _, *compared = count_differences(bronze.read(), targets[entity].read(name), entity.key)
+            report.append((name, load_no, bronze.last_write, *compared))
         return report
 
-    return literal_rows(
+    loads = literal_rows(
         spark,
         [row for rows in in_parallel(spark, follow, ENTITIES) for row in rows],
-        "table_name string, load_no int, snapshot_events bigint, insert_events bigint, update_events bigint, "
-        "replica_rows bigint, differing_rows bigint",
+        "table_name string, load_no int, lsn bigint, replica_rows bigint, differing_rows bigint",
     )
+    counts = {f"{OPERATIONS[op]}_events": f"count_if(op = '{op}')" for op in "rcu"}
+    received = union_all(target.journal.read() for target in targets.values())
+    events = received.groupBy("table_name", "lsn").agg(*map(F.expr, named(counts)))
+    counted = loads.join(events, ["table_name", "lsn"], "left").fillna(0, list(counts))
+    return counted.select("table_name", "load_no", *counts, "replica_rows", "differing_rows")
 
 
 def orders_insert_only_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,8 +197,8 @@ def stream_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_decode_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order topic as a typed log of changes."""
     changes = _changes(spark, data_dir, ORDERS).distinct()
-    committed_at = times.from_epoch_millis(F.col("committed_ms")).alias("committed_at")
-    return changes.select("record_offset", "op", "lsn", committed_at, *ORDERS.columns, LOADED_AT)
+    committed_at = f"{epoch.from_millis('committed_ms')} AS committed_at"
+    return changes.selectExpr("record_offset", "op", "lsn", committed_at, *ORDERS.columns, LOADED_AT)
 
 
 def cdc_route_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,7 +282,7 @@ def _replica(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
 def _follow(spark: SparkSession, data_dir: str, view_class: type, *entities: Entity) -> DataFrame:
     replicator = _new_replicator(spark, *entities)
     view = view_class(replicator)
-    replicator.add_follower(view)
+    replicator.after_each_batch(view.refresh)
     replicator.run(_record_stream(spark, data_dir))
     return view.read()
 

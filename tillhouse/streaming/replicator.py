@@ -2,33 +2,26 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions import json_values
 from tillhouse.functions.rows import literal_rows, union_all
+from tillhouse.functions.sql import named
 from tillhouse.session import in_parallel
-from tillhouse.storage.scratch import cached
-from tillhouse.storage.table import DELETED, KeyedTable, Table
+from tillhouse.storage.keyed import DELETED, KeyedTable
+from tillhouse.storage.table import Table
+from tillhouse.streaming import evolution
 from tillhouse.streaming.consume import consume
-from tillhouse.streaming.decode import TOMBSTONE, VALUE, is_change, is_rejected, key_columns, open_envelopes
+from tillhouse.streaming.decode import IS_CHANGE, IS_REJECTED, IS_TOMBSTONE, open_envelopes, typed_rows
 from tillhouse.streaming.wire import SHOP_TABLES, TopicTable, WireColumn
 
-# Replication stops rather than let a faulty sender widen a table without end.
-MAX_COLUMNS = 1600
-
-Follower = Callable[[Mapping[str, DataFrame]], None]
-"""Called after each batch with, per changed table, one row for every key that the batch touched."""
-
 _JOURNAL_SCHEMA = (
-    "table_name string, record_offset bigint, outcome string, lsn bigint, fields array<string>, "
-    "rejected struct<appended_at: timestamp_ntz, record_key: string, record_value: string>"
+    "table_name string, record_offset bigint, appended_at timestamp_ntz, outcome string, key array<string>, "
+    "op string, lsn bigint, after string, rejected struct<record_key: string, record_value: string>"
 )
-_CHANGE_SCHEMA = "key array<string>, op string, lsn bigint, record_offset bigint, filled array<string>, after variant"
 
 
 class Replica(KeyedTable):
@@ -39,174 +32,115 @@ class Replica(KeyedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, table: TopicTable):
-        self.table = table
-        schema = self._typed(literal_rows(spark, [], _CHANGE_SCHEMA), table.columns).schema
+        schema = StructType(table.fields).add("_lsn", "long").add("_offset", "long").add(DELETED, "boolean")
         super().__init__(spark, path, table.key, ["_lsn", "_offset"], schema)
+        self.table = table
 
     def columns(self) -> list[WireColumn]:
         """The columns besides the key: the stored ones, then listed ones that are not stored yet."""
         stored = {column.field: column for column in map(WireColumn.stored_in, self.version.schema) if column}
         return [*stored.values(), *(column for column in self.table.columns if column.field not in stored)]
 
-    def rows(self, keys: DataFrame | None = None) -> DataFrame:
-        """The live rows without the bookkeeping, of all keys or of those in ``keys``."""
-        return self.read(keys).select(*self.key, *(column.name for column in self.columns()))
-
-    def apply(self, changes: DataFrame, new_columns: Sequence[WireColumn] = ()) -> DataFrame:
-        """Store the newest of ``changes`` per key and return those."""
-        return self.upsert(self._typed(changes, [*self.columns(), *new_columns]))
-
-    def _typed(self, changes: DataFrame, columns: Sequence[WireColumn]) -> DataFrame:
-        return changes.select(
-            *key_columns(self.table),
-            *(column.read(F.col("after")) for column in columns),
-            F.col("lsn").alias("_lsn"),
-            F.col("record_offset").alias("_offset"),
-            F.col("filled").alias("_filled_fields"),
-            (F.col("op") == "d").alias(DELETED),
-        )
+    def rows(self) -> DataFrame:
+        """The live rows without the bookkeeping."""
+        return self.read().drop("_lsn", "_offset")
+
+    def apply(self, changes: DataFrame, new_columns: Sequence[WireColumn] = ()) -> None:
+        """Store the newest of the opened ``changes`` per key."""
+        order = "lsn AS _lsn", "record_offset AS _offset", f"op = 'd' AS {DELETED}"
+        self.upsert(typed_rows(changes, self.table, [*self.columns(), *new_columns], *order))
 
 
 class Replicator:
     """Replicates the listed tables into ``root`` from one stream that carries all their topics.
 
-    Besides the replicas it keeps a journal with one narrow row per record, and the whole text of those
-    that could not be applied. Every step is safe to repeat, so a stopped run resumes from its position.
+    Each batch is parsed once, into a journal that keeps every record without its bulky schema, and the
+    whole text of those that cannot be applied. The replicas are fed from there. Every step is safe to
+    repeat, so a stopped run resumes from its position.
     """
 
     def __init__(self, spark: SparkSession, root: str, tables: Sequence[TopicTable] = SHOP_TABLES):
+        if not len(tables) == len({table.name for table in tables}) == len({table.topic for table in tables}) > 0:
+            raise ValueError("list at least one table, each with a name and a topic of its own")
         self.spark = spark
         self.root = root
         self.tables = list(tables)
         self.replicas = {table.name: Replica(spark, f"{root}/replicas/{table.name}", table) for table in tables}
         self.journal = Table(spark, f"{root}/journal", StructType.fromDDL(_JOURNAL_SCHEMA))
-        self._followers: list[Follower] = []
+        self._after_batch: list[Callable[[], None]] = []
 
-    def add_follower(self, follower: Follower) -> None:
-        self._followers.append(follower)
+    def after_each_batch(self, refresh: Callable[[], None]) -> None:
+        """Call ``refresh`` whenever the replicas have changed, to keep a view or a mirror in step."""
+        self._after_batch.append(refresh)
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:
         """Apply the stream from the stored position: what is there now, or on and on if ``every`` is given."""
+        self._refresh_followers()
         consume(stream, self.apply, self.root, every)
 
     def apply(self, records: DataFrame) -> None:
-        """Apply one batch of records. Each is parsed once, however many tables there are."""
-        with cached(self._decode(records)) as decoded:
-            changes = decoded.where(is_change())
-            first_offsets = self._first_offsets(changes)
-
-            def apply_to(name: str) -> DataFrame:
-                replica = self.replicas[name]
-                new_columns = _new_columns(replica, first_offsets[name], records)
-                return replica.apply(changes.where(F.col("table_name") == name), new_columns)
-
-            touched = dict(zip(first_offsets, in_parallel(self.spark, apply_to, first_offsets)))
-            self.journal.append(decoded.select(*self.journal.read().columns))
-        for follower in self._followers:
-            follower(touched)
-        # Followers may need the rows that this batch outdated, also when it is repeated, so compact last.
-        in_parallel(self.spark, Table.compact, [self.journal, *(self.replicas[name] for name in touched)])
+        """Apply one batch of records."""
+        opened = open_envelopes(records, self.tables).withColumn(
+            "rejected", F.expr(f"IF({IS_REJECTED}, struct(record_key, record_value), NULL)")
+        )
+        changes = self.journal.append(opened.selectExpr(*self.journal.version.schema.names)).where(IS_CHANGE)
+        offsets = evolution.first_offsets(changes, len(self.tables))
+        changed = [self.replicas[name] for name in offsets]
+
+        def apply_to(replica: Replica) -> None:
+            table, known = replica.table, {*replica.key, *(column.field for column in replica.columns())}
+            new_columns = evolution.new_columns(records, table, known, offsets[table.name])
+            replica.apply(changes.where(f"table_name = '{table.name}'"), new_columns)
+
+        in_parallel(self.spark, apply_to, changed)
+        # Followers need the rows that this batch outdated, so compaction comes last.
+        self._refresh_followers()
+        in_parallel(self.spark, Table.compact, [self.journal, *changed])
 
     def read(self, name: str) -> DataFrame:
         """The live rows of a replicated table."""
         return self.replicas[name].rows()
 
+    def compact(self) -> None:
+        """Rewrite every replica as one part, so that repeated reads are plain scans."""
+        in_parallel(self.spark, lambda replica: replica.compact(fully=True), self.replicas.values())
+
     def status(self) -> DataFrame:
         """Per table, what has been consumed so far and what the copy holds. Repeated records count once."""
-        consumed = (
-            self.journal.read()
-            .select("table_name", "record_offset", "outcome", "lsn")
-            .distinct()
-            .groupBy("table_name")
-            .agg(
-                F.count_if(is_change()).alias("changes"),
-                F.count_if(F.col("outcome") == TOMBSTONE).alias("tombstones"),
-                F.count_if(is_rejected()).alias("rejected"),
-                F.max(F.when(is_change(), F.col("lsn"))).alias("max_lsn"),
-            )
-        )
-        stored = self._winners().groupBy("table_name").agg(
-            F.count_if(~F.col(DELETED)).alias("live_rows"), F.count_if(DELETED).alias("deleted_keys")
-        )
+        counted = {
+            "changes": IS_CHANGE,
+            "tombstones": IS_TOMBSTONE,
+            "rejected": IS_REJECTED,
+            "live_rows": f"NOT {DELETED}",
+            "deleted_keys": DELETED,
+        }
+        figures = {name: f"count_if({condition})" for name, condition in counted.items()}
+        figures["max_lsn"] = f"max(lsn) FILTER (WHERE {IS_CHANGE})"
         names = literal_rows(self.spark, [[name] for name in self.replicas], "table_name string")
-        counts = ["changes", "tombstones", "rejected", "live_rows", "deleted_keys"]
-        status = names.join(consumed, "table_name", "left").join(stored, "table_name", "left")
-        return status.fillna(0, counts).select("table_name", *counts, "max_lsn")
+        consumed = self.journal.read().selectExpr("table_name", "record_offset", "outcome", "lsn").distinct()
+        return union_all([names, consumed, self._winners()]).groupBy("table_name").agg(*map(F.expr, named(figures)))
 
     def column_report(self) -> DataFrame:
         """Every field that changes have carried: where in the log it began, and how many live rows fill it."""
-        seen = (
+        fields = "map_entries(transform_values(from_json(after, 'map<string,string>'), (_, text) -> text IS NOT NULL))"
+        return (
             self.journal.read()
-            .where(is_change())
-            .groupBy("table_name", "fields")
-            .agg(F.min("lsn").alias("lsn"))
-            .select("table_name", F.explode("fields").alias("column_name"), "lsn")
-            .groupBy("table_name", "column_name")
-            .agg(F.min("lsn").alias("first_lsn"))
-        )
-        filled = (
-            self._winners()
-            .select("table_name", F.explode("_filled_fields").alias("column_name"))
+            .where(IS_CHANGE)
+            .selectExpr("table_name", "record_offset AS _offset", "lsn", f"{fields} AS fields")
+            .distinct()
+            .join(self._winners(), ["table_name", "_offset"], "left")
+            .selectExpr("table_name", "lsn", DELETED, "inline_outer(fields) AS (column_name, is_filled)")
+            .where("column_name IS NOT NULL")
             .groupBy("table_name", "column_name")
-            .agg(F.count("*").alias("filled_rows"))
+            .agg(F.min("lsn").alias("first_lsn"), F.expr(f"count_if(is_filled AND NOT {DELETED}) AS filled_rows"))
         )
-        return seen.join(filled, ["table_name", "column_name"], "left").fillna(0, ["filled_rows"])
+
+    def _refresh_followers(self) -> None:
+        for refresh in self._after_batch:
+            refresh()
 
     def _winners(self) -> DataFrame:
         return union_all(
-            replica.winners().select(F.lit(name).alias("table_name"), "_filled_fields", DELETED)
+            replica.winners().selectExpr(f"'{name}' AS table_name", "_offset", DELETED)
             for name, replica in self.replicas.items()
         )
-
-    def _decode(self, records: DataFrame) -> DataFrame:
-        """Opened envelopes without their bulky text, which only rejected records keep."""
-        text = ["appended_at", "record_key", "record_value"]
-        opened = open_envelopes(records, self.tables).withColumn("members", json_values.members(F.col("after")))
-        return opened.withColumns(
-            {
-                "fields": F.map_keys("members"),
-                "filled": F.map_keys(F.map_filter("members", lambda _, value: value.isNotNull())),
-                "rejected": F.when(is_rejected(), F.struct(*text)),
-            }
-        ).drop("members", "topic", "committed_ms", *text)
-
-    def _first_offsets(self, changes: DataFrame) -> dict[str, dict[str, int]]:
-        """Per table that has changes, the first record in which each field of its rows occurs."""
-        limit = MAX_COLUMNS * len(self.tables)
-        found = (
-            changes.groupBy("table_name", "fields")
-            .agg(F.min("record_offset").alias("record_offset"))
-            .select("table_name", F.explode_outer("fields").alias("field"), "record_offset")
-            .groupBy("table_name", "field")
-            .agg(F.min("record_offset"))
-            .take(limit + 1)
-        )
-        if len(found) > limit:
-            raise ValueError(f"the batch has more than {MAX_COLUMNS} different fields per table")
-        offsets: dict[str, dict[str, int]] = {name: {} for name, _, _ in found}
-        for name, field, offset in found:
-            if field is not None:
-                offsets[name][field] = offset
-        return offsets
-
-
-def _new_columns(replica: Replica, first_offsets: Mapping[str, int], records: DataFrame) -> list[WireColumn]:
-    """The fields that the replica lacks, typed as the first record that carries each of them declares."""
-    known = {*replica.key, *(column.field for column in replica.columns())}
-    new = {field: offset for field, offset in sorted(first_offsets.items()) if field not in known}
-    if not new:
-        return []
-    if len(known) + len(new) > MAX_COLUMNS:
-        raise ValueError(f"{replica.table.name} would have more than {MAX_COLUMNS} columns")
-    first = records.where((F.col("topic") == replica.table.topic) & F.col("record_offset").isin(*new.values()))
-    schemas = dict(VALUE.parse(first).select("record_offset", VALUE.text("schema")).distinct().collect())
-    return [WireColumn.declared(field, _declaration(schemas[offset], field)) for field, offset in new.items()]
-
-
-def _declaration(envelope_schema: str | None, field: str) -> Mapping:
-    """What an envelope's schema says about a field of ``after``; nothing if it does not describe it."""
-    try:
-        after = next(entry for entry in json.loads(envelope_schema)["fields"] if entry["field"] == "after")
-        return next(entry for entry in after["fields"] if entry["field"] == field)
-    except (KeyError, StopIteration, TypeError, ValueError):
-        return {}

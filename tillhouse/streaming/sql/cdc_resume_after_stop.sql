@@ -1,4 +1,6 @@
-WITH runs AS (SELECT run_no::INT AS run_no, table_name FROM range(1, 3) numbers (run_no), (SELECT * FROM listed_tables)),
+WITH runs AS (
+    SELECT run_no::INT AS run_no, table_name FROM range(1, 3) numbers (run_no), (SELECT * FROM listed_tables)
+),
 arrived AS (SELECT *, if(appended_at < TIMESTAMP '2025-01-08', 1, 2) AS first_run FROM opened_records),
 seen AS (
     SELECT runs.*, first_run, outcome, op, lsn, row_number() OVER (

@@ -9,11 +9,13 @@ SELECT *,
     if(json_type(after, 'product_sku') = 'VARCHAR', after ->> 'product_sku', NULL) AS product_sku,
     if(json_type(after, 'product_name') = 'VARCHAR', after ->> 'product_name', NULL) AS product_name,
     if(json_type(after, 'product_type') = 'VARCHAR', after ->> 'product_type', NULL) AS product_type,
-    if(json_type(after, 'product_description') = 'VARCHAR', after ->> 'product_description', NULL) AS product_description,
+    if(json_type(after, 'product_description') = 'VARCHAR', after ->> 'product_description', NULL)
+        AS product_description,
     if(json_type(after, 'supply_name') = 'VARCHAR', after ->> 'supply_name', NULL) AS supply_name,
     try_cast(regexp_extract(after -> 'subtotal', '^"(-?\d{1,16}(\.\d{1,2})?)"$', 1) AS DECIMAL(18, 2)) AS subtotal,
     try_cast(regexp_extract(after -> 'tax_paid', '^"(-?\d{1,16}(\.\d{1,2})?)"$', 1) AS DECIMAL(18, 2)) AS tax_paid,
-    try_cast(regexp_extract(after -> 'order_total', '^"(-?\d{1,16}(\.\d{1,2})?)"$', 1) AS DECIMAL(18, 2)) AS order_total,
+    try_cast(regexp_extract(after -> 'order_total', '^"(-?\d{1,16}(\.\d{1,2})?)"$', 1) AS DECIMAL(18, 2))
+        AS order_total,
     try_cast(regexp_extract(after -> 'price', '^"(-?\d{1,16}(\.\d{1,2})?)"$', 1) AS DECIMAL(18, 2)) AS price,
     try_cast(regexp_extract(after -> 'cost', '^"(-?\d{1,16}(\.\d{1,2})?)"$', 1) AS DECIMAL(18, 2)) AS cost,
     try_cast(regexp_extract(after -> 'tax_rate', '^"(-?\d{1,5}(\.\d{1,4})?)"$', 1) AS DECIMAL(9, 4)) AS tax_rate,

@@ -1,14 +1,15 @@
 """Stored results that follow a stream.
 
 Spark's own streaming aggregates and joins cannot take back what an update or a delete undoes, and they
-drop whatever arrives after their watermark. These views instead work out which of their rows a batch can
-affect and recompute just those from the stored inputs. For a small batch the large tables are only scanned
-against a broadcast of its keys, not shuffled or rewritten.
+drop whatever arrives after their watermark. These views instead ask their source tables for the rows
+before and after each change, and rewrite only the result rows that this affects. For a small batch the
+large tables are scanned against its keys, but neither shuffled nor rewritten.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,105 +19,53 @@ from tillhouse.functions import money, times
 from tillhouse.functions.rows import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.silver import customer_segment
-from tillhouse.storage.scratch import materialized
-from tillhouse.storage.table import DELETED, KeyedTable
+from tillhouse.storage.keyed import DELETED, KeyedTable
+from tillhouse.storage.scratch import Materialize, scratch_space
 from tillhouse.streaming.consume import consume
 from tillhouse.streaming.decode import plain_rows
-from tillhouse.streaming.insert_only import NEW_ORDERS, earliness, row_schema
+from tillhouse.streaming.insert_only import EARLINESS, NEW_ORDERS, message_schema
 from tillhouse.streaming.replicator import Replicator
 
 
-class StoredView:
-    """The stored result of ``compute``, in which the latest refresh of a key wins.
+class StoredView(ABC):
+    """A keyed result that is stored together with how far it has followed each of its sources.
 
-    ``compute(None)`` gives the whole result. ``compute(scope)`` must be right for the keys being refreshed;
-    what it returns for other keys is ignored.
+    A change therefore counts exactly once, however often a refresh is interrupted or repeated. A view that
+    is new, or has fallen behind what its sources remember, is computed afresh.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], compute: Callable[[DataFrame | None], DataFrame]
-    ):
-        self._table = KeyedTable(spark, path, key, ["_refresh_no"])
-        self._compute = compute
+    def __init__(self, path: str, key: str, sources: Sequence[KeyedTable]):
+        self._sources = sources
+        self._table = KeyedTable(sources[0].spark, path, [key], ["_refresh_no"])
 
-    def exists(self) -> bool:
-        return self._table.exists()
+    @abstractmethod
+    def _compute(self) -> DataFrame:
+        """The whole result."""
 
-    def read(self) -> DataFrame:
-        return self._table.read().drop("_refresh_no") if self.exists() else self._compute(None).limit(0)
-
-    def fill(self) -> None:
-        self._store(self._compute(None).withColumn(DELETED, F.lit(False)))
-
-    def refresh(self, keys: DataFrame, scope: DataFrame) -> None:
-        """Recompute the rows of ``keys``; a key that no longer has a row is deleted."""
-        rows = self._compute(scope).withColumn(DELETED, F.lit(False))
-        self._store(lookup(keys, rows, self._table.key, nulls_match=True).fillna(True, [DELETED]))
-
-    def _store(self, rows: DataFrame) -> None:
-        self._table.upsert(rows.withColumn("_refresh_no", F.lit(self._table.version.number)))
-        self._table.compact()
+    @abstractmethod
+    def _update(self, keep: Materialize, *changes: DataFrame) -> DataFrame:
+        """The rows that the sources' ``changes`` alter; one that disappears has ``_deleted`` true."""
 
-
-class GroupTotals:
-    """Aggregates over the live rows of a keyed table.
-
-    ``prepare`` filters the rows and adds the ``group`` columns; ``aggregate`` reduces the prepared rows.
-    """
-
-    def __init__(
-        self,
-        source: KeyedTable,
-        path: str,
-        group: Sequence[str],
-        prepare: Callable[[DataFrame], DataFrame],
-        aggregate: Callable[[DataFrame], DataFrame],
-    ):
-        self._source, self._group, self._prepare = source, list(group), prepare
-        self.view = StoredView(source.spark, path, group, lambda keys: aggregate(prepare(source.read(keys))))
-
-    def refresh(self, touched: DataFrame) -> None:
-        """Recompute the groups that the touched keys are in now or were in before."""
-        if not self.view.exists():
-            self.view.fill()
+    def refresh(self) -> None:
+        followed, position = self._table.position, [source.last_write for source in self._sources]
+        if position == followed or not any(position):
             return
-        source = self._source
-        with materialized(self._prepare(source.stored_rows(touched)).select(*self._group).distinct()) as groups:
-            in_groups = lookup(self._prepare(source.stored_rows()), groups, self._group, "left_semi", nulls_match=True)
-            with materialized(in_groups.select(*source.key).distinct()) as members:
-                self.view.refresh(groups, members)
-
-
-class CustomerTotals:
-    """Order count, purchases, last order and segment per customer, following the replicated orders."""
-
-    def __init__(self, replicator: Replicator):
-        orders, path = replicator.replicas[ORDERS.bronze_table], f"{replicator.root}/views/customer_totals"
-        self._totals = GroupTotals(orders, path, ["customer_id"], self._prepare, self._aggregate)
-
-    def __call__(self, touched: Mapping[str, DataFrame]) -> None:
-        if ORDERS.bronze_table in touched:
-            self._totals.refresh(touched[ORDERS.bronze_table])
+        if followed and all(source.remembers(write) for source, write in zip(self._sources, followed)):
+            with scratch_space() as keep:
+                changes = [keep(source.changes_since(write)) for source, write in zip(self._sources, followed)]
+                self._table.upsert(self._numbered(self._update(keep, *changes)), position)
+            self._table.compact()
+        else:
+            self._table.replace(self._numbered(self._compute().withColumn(DELETED, F.lit(False))), position)
 
     def read(self) -> DataFrame:
-        return self._totals.view.read()
-
-    @staticmethod
-    def _prepare(orders: DataFrame) -> DataFrame:
-        return orders.where(F.col("customer_id").isNotNull())
+        return self._table.read().drop("_refresh_no") if self._table.exists() else self._compute().limit(0)
 
-    @staticmethod
-    def _aggregate(orders: DataFrame) -> DataFrame:
-        purchases = money.sum_or_zero("order_total")
-        return orders.groupBy("customer_id").agg(
-            F.count("*").alias("total_orders"),
-            purchases.alias("total_purchase_amount"),
-            F.max("ordered_at").alias("last_order_at"),
-            customer_segment(purchases).alias("customer_segment"),
-        )
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_refresh_no", F.lit(self._table.last_write + 1).cast("bigint"))
 
 
-class HourlyStoreSales:
+class HourlyStoreSales(StoredView):
     """Orders and sales per store and hour, following the topic of new orders.
 
     An order counts once, by its first usable message, and in its own hour however late it arrives.
@@ -124,82 +73,144 @@ class HourlyStoreSales:
 
     def __init__(self, spark: SparkSession, root: str):
         self._root = root
-        self._orders = KeyedTable(spark, f"{root}/orders", NEW_ORDERS.key, [earliness()], row_schema(spark, NEW_ORDERS))
-        path = f"{root}/views/hourly_store_sales"
-        self._totals = GroupTotals(self._orders, path, ["store_id", "hour_start"], self._prepare, self._aggregate)
+        self._orders = KeyedTable(spark, f"{root}/orders", NEW_ORDERS.key, [EARLINESS], message_schema(NEW_ORDERS))
+        super().__init__(f"{root}/views/hourly_store_sales", "store_hour", [self._orders])
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:
         consume(stream, self.apply, self._root, every)
 
     def apply(self, messages: DataFrame) -> None:
-        self._totals.refresh(self._orders.upsert(plain_rows(messages, NEW_ORDERS).where("usable").drop("usable")))
+        self._orders.upsert(plain_rows(messages, NEW_ORDERS).where("usable").drop("usable"))
+        self.refresh()
         self._orders.compact()
 
     def read(self) -> DataFrame:
-        return self._totals.view.read()
+        return super().read().selectExpr("store_hour.*", "order_count", "sales_amount", "tax_amount")
+
+    def _compute(self) -> DataFrame:
+        return self._totals(self._shares(_added(self._orders.read())))
+
+    def _update(self, keep: Materialize, orders: DataFrame) -> DataFrame:
+        differences = keep(self._totals(self._shares(_signed(orders))))
+        totals = self._totals(union_all([self._table.read(differences), differences]))
+        return totals.withColumn(DELETED, F.col("order_count") == 0)
 
     @staticmethod
-    def _prepare(orders: DataFrame) -> DataFrame:
-        return orders.where(F.col("ordered_at").isNotNull()).withColumn("hour_start", times.hour_start("ordered_at"))
+    def _shares(orders: DataFrame) -> DataFrame:
+        dated = orders.where("ordered_at IS NOT NULL").withColumn("hour_start", times.hour_start("ordered_at"))
+        return dated.selectExpr(
+            "struct(store_id, hour_start) AS store_hour",
+            "_sign AS order_count",
+            "_sign * order_total AS sales_amount",
+            "_sign * tax_paid AS tax_amount",
+        )
 
     @staticmethod
-    def _aggregate(orders: DataFrame) -> DataFrame:
-        return orders.groupBy("store_id", "hour_start").agg(
-            F.count("*").alias("order_count"),
-            money.sum_or_zero("order_total").alias("sales_amount"),
-            money.sum_or_zero("tax_paid").alias("tax_amount"),
+    def _totals(shares: DataFrame) -> DataFrame:
+        amounts = (money.sum_or_zero(name).alias(name) for name in ("sales_amount", "tax_amount"))
+        return shares.groupBy("store_hour").agg(F.sum("order_count").alias("order_count"), *amounts)
+
+
+class CustomerTotals(StoredView):
+    """Order count, purchases, last order and segment per customer, following the replicated orders.
+
+    Counts and sums move by the difference that a batch makes, so a customer with very many orders costs no
+    more than any other. Only a customer whose latest order is taken back has to be recounted.
+    """
+
+    def __init__(self, replicator: Replicator):
+        self._orders = replicator.replicas[ORDERS.bronze_table]
+        super().__init__(f"{replicator.root}/views/customer_totals", "customer_id", [self._orders])
+
+    def _compute(self) -> DataFrame:
+        return self._counted(self._orders.read())
+
+    def _update(self, keep: Materialize, orders: DataFrame) -> DataFrame:
+        differences = keep(self._totals(self._shares(_signed(orders))))
+        # A time that the batch takes back does not matter if the batch also brings one at least as late.
+        differences = differences.withColumn("undone_at", F.expr("IF(last_order_at >= undone_at, NULL, undone_at)"))
+        totals = keep(self._totals(union_all([self._table.read(differences), differences])))
+        lost_latest = "total_orders > 0 AND (undone_at >= last_order_at) IS TRUE"
+        updated, recount = totals.where(f"NOT ({lost_latest})"), totals.where(lost_latest).select("customer_id")
+        if not recount.isEmpty():
+            updated = union_all([updated, self._counted(self._orders.matching(recount))])
+        return updated.drop("undone_at").withColumn(DELETED, F.col("total_orders") == 0)
+
+    def _counted(self, orders: DataFrame) -> DataFrame:
+        return self._totals(self._shares(_added(orders))).drop("undone_at")
+
+    @staticmethod
+    def _shares(orders: DataFrame) -> DataFrame:
+        return orders.where("customer_id IS NOT NULL").selectExpr(
+            "customer_id",
+            "_sign AS total_orders",
+            "_sign * order_total AS total_purchase_amount",
+            "IF(_sign > 0, ordered_at, NULL) AS last_order_at",
+            "IF(_sign < 0, ordered_at, NULL) AS undone_at",
+        )
+
+    @staticmethod
+    def _totals(shares: DataFrame) -> DataFrame:
+        purchases = money.sum_or_zero("total_purchase_amount")
+        return shares.groupBy("customer_id").agg(
+            F.sum("total_orders").alias("total_orders"),
+            purchases.alias("total_purchase_amount"),
+            F.max("last_order_at").alias("last_order_at"),
+            customer_segment(purchases).alias("customer_segment"),
+            F.max("undone_at").alias("undone_at"),
         )
 
 
-class OrderItems:
+class OrderItems(StoredView):
     """Live items with their order's customer, time and size and their product's price.
 
     Follows the replicated items, orders and products, whichever of them arrives or changes first.
     """
 
     def __init__(self, replicator: Replicator):
-        self._items, self._orders, self._products = (
-            replicator.replicas[entity.bronze_table] for entity in (ITEMS, ORDERS, PRODUCTS)
-        )
-        self._view = StoredView(replicator.spark, f"{replicator.root}/views/order_items", ["item_id"], self._compute)
+        sources = [replicator.replicas[entity.bronze_table] for entity in (ITEMS, ORDERS, PRODUCTS)]
+        self._items, self._orders, self._products = sources
+        super().__init__(f"{replicator.root}/views/order_items", "item_id", sources)
 
-    def __call__(self, touched: Mapping[str, DataFrame]) -> None:
-        if not self._view.exists():
-            self._view.fill()
-        elif affected := self._affected_items(touched):
-            with materialized(union_all(rows.select("item_id") for rows in affected).distinct()) as item_ids:
-                self._view.refresh(item_ids, item_ids)
+    def _compute(self) -> DataFrame:
+        return self._enriched(self._items.read(), self._orders.read(), self._products.read())
 
-    def read(self) -> DataFrame:
-        return self._view.read()
-
-    def _affected_items(self, touched: Mapping[str, DataFrame]) -> list[DataFrame]:
-        """The items of touched orders and products, and of the orders that a touched item joined or left."""
-        items = self._items.stored_rows()
-        affected = [
-            lookup(items, touched[parent.bronze_table], parent.key, "left_semi")
-            for parent in (ORDERS, PRODUCTS)
-            if parent.bronze_table in touched
-        ]
-        if ITEMS.bronze_table in touched:
-            affected.append(self._sharing_an_order(touched[ITEMS.bronze_table]))
-        return affected
-
-    def _sharing_an_order(self, item_ids: DataFrame) -> DataFrame:
-        order_ids = self._items.stored_rows(item_ids).select("order_id").distinct()
-        return lookup(self._items.stored_rows(), order_ids, "order_id", "left_semi", nulls_match=True)
-
-    def _compute(self, item_ids: DataFrame | None) -> DataFrame:
-        items = self._items.read(item_ids).select("item_id", "order_id", "product_sku")
-        if item_ids is None:
-            siblings, orders, products = items, self._orders.read(), self._products.read()
-        else:
-            siblings = self._items.read(self._sharing_an_order(item_ids))
-            orders = self._orders.read(items.select("order_id").distinct())
-            products = self._products.read(items.select("product_sku").distinct())
-        sizes = siblings.groupBy("order_id").agg(F.count("*").alias("items_in_order"))
+    def _update(self, keep: Materialize, items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+        """Rebuild the orders that changed or that an item joined or left; elsewhere only swap new prices in."""
+        moved = _differing(orders, "customer_id", "ordered_at")
+        order_ids = keep(union_all(rows.select("order_id") for rows in (_signed(items), moved)).distinct())
+        members = keep(self._items.matching(order_ids).select(*ITEMS.columns))
+        their_products = self._products.read(members.select("product_sku").distinct())
+        rebuilt = self._enriched(members, self._orders.read(order_ids), their_products)
+
+        prices = _differing(products, "price").selectExpr("product_sku", "after.price AS item_price")
+        outdated = self._table.matching(prices.select("product_sku")).drop("item_price")
+        repriced = lookup(lookup(outdated, order_ids, "order_id", "left_anti", nulls_match=True), prices, "product_sku")
+
+        removed = items.where("after IS NULL").selectExpr("item_id", f"true AS {DELETED}")
+        return union_all([rebuilt, repriced, removed]).fillna(False, [DELETED])
+
+    @staticmethod
+    def _enriched(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+        """``items`` must hold all live items of their orders."""
+        items = items.select(*ITEMS.columns)
+        sizes = items.groupBy("order_id").agg(F.count("*").alias("items_in_order"))
         per_order = sizes.join(orders.select("order_id", "customer_id", "ordered_at"), "order_id", "left")
-        prices = products.select("product_sku", F.col("price").alias("item_price"))
-        return lookup(lookup(items, per_order, "order_id", nulls_match=True), prices, "product_sku").select(
-            "item_id", "order_id", "product_sku", "customer_id", "ordered_at", "item_price", "items_in_order"
+        prices = products.selectExpr("product_sku", "price AS item_price")
+        return lookup(lookup(items, per_order, "order_id", nulls_match=True), prices, "product_sku").selectExpr(
+            *ITEMS.columns, "customer_id", "ordered_at", "item_price", "items_in_order"
         )
+
+
+def _signed(changes: DataFrame) -> DataFrame:
+    """The rows that changes bring, with a ``_sign`` of 1, and those that they take back, with -1."""
+    sides = changes.selectExpr("stack(2, 1, after, -1, before) AS (_sign, row)")
+    return sides.where("row IS NOT NULL").selectExpr("row.*", "_sign")
+
+
+def _differing(changes: DataFrame, *columns: str) -> DataFrame:
+    return changes.where(" OR ".join(f"before.{column} IS DISTINCT FROM after.{column}" for column in columns))
+
+
+def _added(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "1 AS _sign")

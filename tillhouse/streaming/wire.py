@@ -6,36 +6,55 @@ import hashlib
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, types
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StructField, TimestampNTZType
+from pyspark.sql.types import DataType, StructField
 
-from tillhouse.entities import ENTITIES, LOADED_AT, Entity
-from tillhouse.functions import json_values, text_forms, times
+from tillhouse.entities import ENTITIES, FLAG, LOADED_AT, TEXT, TIME, Entity
+from tillhouse.functions import epoch, text_forms
+from tillhouse.functions.json_values import boolean, integer, member, number, string
+from tillhouse.functions.sql import Sql, listed, literal
 
 TOPIC_PREFIX = "shop"
 SOURCE_SCHEMA = "shop_bronze"
 
-# The types that a message's schema may declare, each with the reading of its JSON values.
-_READERS: dict[str, Callable[[Column], Column]] = {
-    "string": json_values.string,
-    "boolean": json_values.boolean,
-    "int8": lambda value: json_values.integer(value).try_cast("tinyint"),
-    "int16": lambda value: json_values.integer(value).try_cast("smallint"),
-    "int32": lambda value: json_values.integer(value).try_cast("int"),
-    "int64": json_values.integer,
-    "float": lambda value: json_values.number(value).cast("float"),
-    "double": json_values.number,
-    "bytes": lambda value: F.try_to_binary(json_values.string(value), F.lit("base64")),
-    "Date": lambda value: F.date_from_unix_date(json_values.integer(value).try_cast("int")),
-    "Timestamp": lambda value: times.from_epoch_millis(json_values.integer(value)),
-    "MicroTimestamp": lambda value: times.from_epoch_micros(json_values.integer(value)),
-    "ZonedTimestamp": lambda value: text_forms.from_utc_text(json_values.string(value)),
-    "any": lambda value: value.try_cast("string"),
+_PLAIN_NAME = re.compile(r"[a-z][a-z0-9_]*")
+_DECIMAL = re.compile(r"decimal\((\d+),(\d+)\)")
+
+
+class Encoding(NamedTuple):
+    """A column type, the JSON type that carries it, and the conversions from and to JSON."""
+
+    type: DataType
+    carrier: str
+    read: Callable[[Sql], Sql]
+    write: Callable[[Sql], Sql] = str
+
+
+# The types that a message's schema may declare, by their logical name if they have one.
+_ENCODINGS = {
+    "string": Encoding(TEXT, "string", string),
+    "boolean": Encoding(FLAG, "boolean", boolean),
+    "int8": Encoding(types.ByteType(), "int8", lambda value: integer(value, "tinyint")),
+    "int16": Encoding(types.ShortType(), "int16", lambda value: integer(value, "smallint")),
+    "int32": Encoding(types.IntegerType(), "int32", lambda value: integer(value, "int")),
+    "int64": Encoding(types.LongType(), "int64", integer),
+    "float": Encoding(types.FloatType(), "float", lambda value: number(value, "float")),
+    "double": Encoding(types.DoubleType(), "double", number),
+    "bytes": Encoding(types.BinaryType(), "bytes", lambda value: f"try_to_binary({string(value)}, 'base64')"),
+    "Date": Encoding(
+        types.DateType(), "int32", lambda days: f"date_from_unix_date({integer(days, 'int')})", "unix_date({})".format
+    ),
+    "Timestamp": Encoding(TIME, "int64", lambda value: epoch.from_millis(integer(value)), epoch.millis),
+    "MicroTimestamp": Encoding(TIME, "int64", lambda value: epoch.from_micros(integer(value)), epoch.micros),
+    "ZonedTimestamp": Encoding(
+        TIME, "string", lambda value: text_forms.from_utc_text(string(value)), text_forms.to_utc_text
+    ),
+    "any": Encoding(TEXT, "string", "try_cast({} AS string)".format),
 }
 _SYNONYMS = {"float32": "float", "float64": "double"}
-_DECIMAL = re.compile(r"decimal\((\d+),(\d+)\)")
 
 
 @dataclass(frozen=True)
@@ -46,7 +65,7 @@ class WireColumn:
     kind: str
 
     def __post_init__(self) -> None:
-        if self.kind not in _READERS and not _DECIMAL.fullmatch(self.kind):
+        if self.kind not in _ENCODINGS and not _DECIMAL.fullmatch(self.kind):
             raise ValueError(f"field {self.field} has the unknown kind {self.kind}")
 
     @classmethod
@@ -54,11 +73,11 @@ class WireColumn:
         """The column for an entry of a message's schema. Nested and undeclared fields are kept as text."""
         logical, physical = str(declaration.get("name")).rpartition(".")[2], str(declaration.get("type"))
         kinds = (logical, _SYNONYMS.get(physical, physical), "any")
-        return cls(field, next(kind for kind in kinds if kind in _READERS))
+        return cls(field, next(kind for kind in kinds if kind in _ENCODINGS))
 
     @classmethod
     def stored_in(cls, column: StructField) -> WireColumn | None:
-        """The inverse of ``read``; ``None`` for a column that does not come from a message's row."""
+        """The inverse of ``column``; ``None`` for a column that does not come from a message's row."""
         return cls(**column.metadata) if "kind" in column.metadata else None
 
     @property
@@ -68,19 +87,33 @@ class WireColumn:
         Table columns ignore case and reserve the leading underscore, so a field that is not a plain
         lower-case word gets a suffix that keeps it apart from every other field.
         """
-        if re.fullmatch(r"[a-z][a-z0-9_]*", self.field):
+        if _PLAIN_NAME.fullmatch(self.field):
             return self.field
         digest = hashlib.sha256(self.field.encode()).hexdigest()[:8]
         return f"{re.sub(r'[^a-z0-9]+', '_', self.field.lower())}_{digest}"
 
-    def read(self, row: Column) -> Column:
-        """The typed value in a JSON row, null if it is missing or cannot be converted."""
-        value = json_values.member(row, self.field)
-        if decimal := _DECIMAL.fullmatch(self.kind):
-            typed = text_forms.from_text(json_values.string(value), DecimalType(int(decimal[1]), int(decimal[2])))
-        else:
-            typed = _READERS[self.kind](value)
-        return typed.alias(self.name, metadata={"field": self.field, "kind": self.kind})
+    @property
+    def encoding(self) -> Encoding:
+        if match := _DECIMAL.fullmatch(self.kind):
+            decimal = types.DecimalType(int(match[1]), int(match[2]))
+            return Encoding(decimal, "string", lambda v: text_forms.from_text(string(v), decimal), "string({})".format)
+        return _ENCODINGS[self.kind]
+
+    @property
+    def column(self) -> StructField:
+        """The table column, which remembers the field and its kind."""
+        return StructField(self.name, self.encoding.type, metadata={"field": self.field, "kind": self.kind})
+
+    @property
+    def declaration(self) -> dict:
+        """The entry in a message's schema."""
+        carrier = self.encoding.carrier
+        logical = {"name": self.kind} if self.kind in _ENCODINGS and self.kind != carrier else {}
+        return {"type": carrier, **logical, "optional": True, "field": self.field}
+
+    def read(self, members: Sql) -> Column:
+        """The typed value among the members of a JSON row, null if it is missing or cannot be converted."""
+        return F.expr(self.encoding.read(member(members, self.field))).alias(self.name, metadata=self.column.metadata)
 
 
 @dataclass(frozen=True)
@@ -92,6 +125,10 @@ class TopicTable:
     key: tuple[str, ...]
     columns: tuple[WireColumn, ...] = ()
 
+    def __post_init__(self) -> None:
+        if not self.key or not all(map(_PLAIN_NAME.fullmatch, [self.name, *self.key])):
+            raise ValueError(f"table {self.name} needs a key, and lower-case words as its name and key columns")
+
     @classmethod
     def of(cls, entity: Entity) -> TopicTable:
         """The entity's bronze table on its usual topic."""
@@ -102,30 +139,37 @@ class TopicTable:
     @classmethod
     def from_config(cls, entry: Mapping) -> TopicTable:
         """From ``{"name": ..., "topic": ..., "key": [...], "columns": {field: kind}}``."""
-        columns = tuple(WireColumn(field, kind) for field, kind in entry.get("columns", {}).items())
+        kinds = entry.get("columns", {})
+        columns = tuple(WireColumn(field, kind) for field, kind in kinds.items() if field not in entry["key"])
         return cls(entry["name"], entry["topic"], tuple(entry["key"]), columns)
 
+    @property
+    def fields(self) -> list[StructField]:
+        """The key and the listed columns."""
+        return [*(StructField(name, TEXT) for name in self.key), *(column.column for column in self.columns)]
+
 
 def _kind(data_type: DataType) -> str:
-    return "MicroTimestamp" if isinstance(data_type, TimestampNTZType) else data_type.simpleString()
+    return "MicroTimestamp" if data_type == TIME else data_type.simpleString()
 
 
 SHOP_TABLES = tuple(TopicTable.of(entity) for entity in ENTITIES)
 
 
-def routed_topic(topic: Column, prefix: str = TOPIC_PREFIX) -> Column:
+def routed_topic(topic: str, prefix: str = TOPIC_PREFIX) -> Column:
     """``schema.table`` for a topic named ``prefix.schema.table``; any other topic is left as it is."""
     return F.regexp_replace(topic, rf"\A{re.escape(prefix)}\.([^.]+\.[^.]+)\z", "$1")
 
 
-def per_table(tables: Sequence[TopicTable], value: Callable[[TopicTable], Column]) -> Column:
+def per_table(tables: Sequence[TopicTable], value: Callable[[TopicTable], Sql]) -> Sql:
     """``value`` of the table whose topic a record is on, null for the records of other topics."""
-    return F.coalesce(*(F.when(F.col("topic") == table.topic, value(table)) for table in tables))
+    cases = " ".join(f"WHEN {literal(table.topic)} THEN {value(table)}" for table in tables)
+    return f"CASE topic {cases} END"
 
 
-def table_name(tables: Sequence[TopicTable]) -> Column:
-    return per_table(tables, lambda table: F.lit(table.name))
+def table_name(tables: Sequence[TopicTable]) -> Sql:
+    return per_table(tables, lambda table: literal(table.name))
 
 
-def on_topics(tables: Sequence[TopicTable]) -> Column:
-    return F.col("topic").isin([table.topic for table in tables])
+def on_topics(tables: Sequence[TopicTable]) -> Sql:
+    return f"topic IN ({listed(literal(table.topic) for table in tables)})"

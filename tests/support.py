@@ -1,35 +1,38 @@
-"""Helpers for comparing results with each other and with their SQL statements."""
+"""Helpers for building small frames and for comparing results with each other and with their SQL."""
 
 from __future__ import annotations
 
-import inspect
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import expected_sql
-from tillhouse.analytics import queries as analytics
-from tillhouse.learning import queries as learning
-from tillhouse.plans import queries as plans
-from tillhouse.quality import queries as quality
-from tillhouse.streaming import queries as streaming
-
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in (plans, quality, streaming, analytics, learning)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-QUERIES_WITH_SQL = [name for name in QUERIES if name in expected_sql.names()]
+from tillhouse.operators.skew import MIN_TASK_ROWS_SETTING
+
+AS_IF_LARGE = {MIN_TASK_ROWS_SETTING: 4, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 # DuckDB's names of the types that Spark names differently.
 SPARK_TYPE_NAMES = {"varchar": "string", "varchar[]": "array<string>", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+class Stopped(Exception):
+    """Raised by a test to stop a job at a chosen point."""
+
+
+def stop(*_args: object, **_options: object) -> None:
+    raise Stopped
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, str(value))
+    return session
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()
@@ -39,9 +42,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def sql_rows(data_dir: str, name: str) -> list[tuple]:
+def sql_rows(data_dir: str, name: str, query: str = "SELECT * FROM result") -> list[tuple]:
+    """The rows of ``query``, in which ``result`` is the named statement."""
     with connect(data_dir) as connection:
-        return connection.execute(expected_sql.statement(name)).fetchall()
+        connection.execute(f"CREATE VIEW result AS {expected_sql.statement(name)}")
+        return connection.execute(query).fetchall()
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
@@ -49,8 +54,9 @@ def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
     with connect(data_dir) as connection:
         expected = connection.sql(expected_sql.statement(name))
         types = [SPARK_TYPE_NAMES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(result, expected.fetchall())
+        columns, rows = list(zip(expected.columns, types)), expected.fetchall()
+    assert result.dtypes == columns, f"{name}: {result.dtypes} != {columns}"
+    assert_same_rows(result, rows)
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
@@ -63,26 +69,21 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 
 def sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
     def order(row: tuple) -> tuple:
-        exact = [(value is not None, value) for value in row if not isinstance(value, float)]
-        return repr(exact), [value for value in row if isinstance(value, float)]
+        return _comparable([None if isinstance(value, float) else value for value in row]), _comparable(row)
 
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=order)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of the block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def final_plan(rows: DataFrame) -> str:
+    """Run the query and return the physical plan that adaptive execution ended with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def _comparable(value: object) -> tuple:
+    if value is None:
+        return (0,)
+    return (1, [_comparable(element) for element in value]) if isinstance(value, list | tuple) else (1, value)
 
 
 def _same_value(ours: object, theirs: object) -> bool:

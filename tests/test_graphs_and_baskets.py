@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_with
 from tillhouse.functions.rows import literal_rows
 from tillhouse.operators import itemsets
 from tillhouse.operators.components import connected_components
@@ -54,7 +54,9 @@ def test_giant_baskets_count_without_being_expanded_into_pairs(spark):
     assert pairs.selectExpr("count(*)", "every(b = a + 1 AND baskets = 3)").first() == (50_000, True)
 
 
-def test_components_of_chains_stars_and_cycles(spark):
+@pytest.mark.parametrize("batches_per_chunk", [1, 100])
+def test_components_of_chains_stars_and_cycles(spark, batches_per_chunk):
+    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 40})
     random = Random(4)
     links = [(n, n + 1) for n in range(300)] + [(1000, 1000 + n) for n in range(100)] + [(5000, 5000)]
     links += [(random.randrange(2000, 2200), random.randrange(2000, 2200)) for _ in range(130)]
@@ -63,7 +65,8 @@ def test_components_of_chains_stars_and_cycles(spark):
         groups.update(dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b]))
 
     found = defaultdict(list)
-    for node, component in connected_components(literal_rows(spark, links, "a int, b int")).collect():
+    labels = connected_components(literal_rows(session, links, "a int, b int"), batches_per_chunk)
+    for node, component in labels.collect():
         found[component].append(node)
     expected = {group for group in groups.values() if len(group) > 1}
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))

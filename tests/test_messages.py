@@ -104,7 +104,8 @@ def test_encoding_and_decoding_are_inverses(spark):
 def test_a_record_is_parsed_once_and_other_topics_are_skipped_in_the_scan(spark):
     records = materialize(samples.records(spark, [samples.change(CUSTOMERS, 0, "c", 1, customer_id="a")]))
     plan = final_plan(change_log(records, TopicTable.of(CUSTOMERS)).where("lsn > 0 AND customer_name IS NULL"))
-    assert plan.count("from_json(") == len(["key", "value", "after"])
+    assert plan.count("from_json(") == len(["value", "after"])
+    assert plan.count("parseJson(concat([, record_key") == 1
     assert "EqualTo(topic," in plan
 
 

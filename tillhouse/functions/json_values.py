@@ -7,25 +7,39 @@ whether they were text, a number or a flag.
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
+from tillhouse.functions.rows import with_columns_once
 from tillhouse.functions.sql import Sql, literal
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
 
 
-def parse(text: Sql, fields: str) -> Sql:
-    """Parse the ``fields`` of a JSON object; the others are only checked. Read the result with ``document``."""
+def with_field(rows: DataFrame, text: Sql, name: str, data_type: str) -> DataFrame:
+    """Add the field ``name`` of a JSON object, null unless the text is one object in which it has that shape.
+
+    The other fields are checked for syntax but not built up in memory, which suits long documents.
+    """
     wrapped = f"""concat('{{"found":[', {text}, '],"ended":true}}')"""
-    return f"from_json({wrapped}, 'found array<struct<{fields}>>, ended boolean, fault string', {_STRICT})"
+    schema = f"found array<struct<{name}: {data_type}>>, ended boolean, fault string"
+    parsed = with_columns_once(rows, _json=f"from_json({wrapped}, '{schema}', {_STRICT})")
+    field = f"IF(_json.ended AND _json.fault IS NULL AND size(_json.found) = 1, get(_json.found, 0).{name}, NULL)"
+    return with_columns_once(parsed, **{name: field}).drop("_json")
+
+
+def parse(text: Sql) -> Sql:
+    """A whole document of any shape, for ``is_well_formed`` and ``text_at``. Suits short documents."""
+    return f"""try_parse_json(concat('[', {text}, ',"ended"]'))"""
 
 
-def document(parsed: str) -> Sql:
-    """The fields in a column made by ``parse``; null unless the text was one JSON value of their shape."""
-    return f"IF({parsed}.ended AND {parsed}.fault IS NULL AND size({parsed}.found) = 1, get({parsed}.found, 0), NULL)"
+def is_well_formed(parsed: Sql) -> Sql:
+    """Whether the parsed text was exactly one JSON value."""
+    return f"try_variant_get({parsed}, '$[1]', 'string') <=> 'ended'"
 
 
-def is_well_formed(text: Sql) -> Sql:
-    """Whether the text is exactly one JSON value, of any shape. Slower than ``parse``."""
-    return f"""try_variant_get(try_parse_json(concat('[', {text}, ',"ended"]')), '$[1]', 'string') <=> 'ended'"""
+def text_at(parsed: Sql, path: str) -> Sql:
+    """The value at a dotted path as text, whatever its JSON type; null if it is null or missing."""
+    return f"try_variant_get({parsed}, '$[0].{path}', 'string')"
 
 
 def members(text: Sql) -> Sql:

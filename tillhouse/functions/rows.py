@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tillhouse.functions.sql import Sql, listed, named
+from tillhouse.functions.sql import Sql, named
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -21,10 +21,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def with_columns_once(rows: DataFrame, **values: Sql) -> DataFrame:
     """Add columns that are costly to compute, such as parsed documents.
 
-    Spark copies a projected expression into every filter that uses it. It does not push filters below a
-    generator, so expanding a one-element array computes each value exactly once per row.
+    Spark copies a projected expression into every filter that uses it, unless the expression depends on the
+    task. A condition on the partition that always holds thus computes each value exactly once per row.
+    Filters that should reach the scan must be applied first.
     """
-    return rows.selectExpr("*", f"inline(array(struct({listed(named(values))})))")
+    guarded = {name: f"IF(spark_partition_id() >= 0, {value}, NULL)" for name, value in values.items()}
+    return rows.selectExpr("*", *named(guarded))
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize
 
+# Bounds a task's memory: about a million links at Spark's default batch size.
+BATCHES_PER_CHUNK = 100
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, batches_per_chunk: int = BATCHES_PER_CHUNK) -> DataFrame:
     """Label every ``node`` that has a link ``(a, b)`` to another with a ``component``, one of its members.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
-    2020). In each pass every node picks the node of lowest hash among itself and its neighbours, and merges
-    into that node's pick. The graph loses a constant share of its nodes per pass whatever its shape, so long
-    chains take a logarithmic number of passes and each pass is cheaper than the one before. A node's
-    neighbours are reduced by partial aggregation and never collected.
+    Follows Bögeholz, Brand and Todor, "In-database connected component analysis" (2020): in each pass every
+    node merges into the node of lowest hash among its neighbours. The graph loses a constant share of its
+    nodes per pass whatever its shape, so long chains take a logarithmic number of ever cheaper passes.
+
+    Here a node also sees everything that it reaches within one chunk of links, which saves the many passes
+    at the end. A node's links may lie in any number of chunks and are never gathered.
     """
     merges: list[DataFrame] = []
     links = materialize(_undirected(links))
     while not links.isEmpty():
-        merges.append(materialize(_choose_leaders(links, seed=len(merges))))
+        merges.append(materialize(_choose_leaders(links, len(merges), batches_per_chunk)))
         links = materialize(_undirected(_relabel(_relabel(links, "a", merges[-1]), "b", merges[-1])))
 
-    labels = links.select(F.col("a").alias("node"), F.col("b").alias("leader"))
+    labels = merges.pop() if merges else links.toDF("node", "leader")
     for merge in reversed(merges):
         labels = _relabel(merge, "leader", labels)
     return labels.withColumnRenamed("leader", "component")
@@ -34,11 +43,37 @@ def _undirected(links: DataFrame) -> DataFrame:
     return links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    a, b = (f"struct(xxhash64({end}, {seed}) AS hash, {end} AS node)" for end in "ab")
-    offers = links.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS lower")
-    picks = offers.groupBy("node").agg(F.expr("min(lower).node AS leader"))
-    return _relabel(picks, "leader", picks)
+def _choose_leaders(links: DataFrame, seed: int, batches_per_chunk: int) -> DataFrame:
+    node_type = links.schema["a"].dataType.simpleString()
+    hashed = links.selectExpr("a", "b", *(f"xxhash64({end}, {seed}) AS hash_{end}" for end in "ab"))
+    offers = hashed.mapInArrow(_chunk_leaders(batches_per_chunk), f"node {node_type}, leader {node_type}, hash bigint")
+    return offers.groupBy("node").agg(F.min_by("leader", "hash").alias("leader"))
+
+
+def _chunk_leaders(batches_per_chunk: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task function that gives each node of a chunk the lowest-hashed node that it reaches in that chunk.
+
+    As a closure it travels to the executors by value, so they need not have this package installed.
+    """
+
+    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in map(pa.concat_batches, batched(batches, batches_per_chunk)):
+            ends = pa.concat_arrays([chunk["a"], chunk["b"]]).dictionary_encode()
+            nodes, indexes = ends.dictionary, ends.indices.to_numpy()
+            hashes = np.empty(len(nodes), np.int64)
+            hashes[indexes] = np.concatenate([chunk["hash_a"], chunk["hash_b"]])
+            # Nodes are numbered by rising hash, and each joins the lowest number that it is linked to.
+            by_hash = np.argsort(hashes)
+            a, b = np.split(np.argsort(by_hash)[indexes], 2)
+            lowest = np.arange(len(nodes))
+            while (lowest[a] != lowest[b]).any():
+                np.minimum.at(lowest, np.maximum(lowest[a], lowest[b]), np.minimum(lowest[a], lowest[b]))
+                while (lowest != lowest[lowest]).any():
+                    lowest = lowest[lowest]
+            leaders = by_hash[lowest]
+            yield pa.record_batch({"node": nodes.take(by_hash), "leader": nodes.take(leaders), "hash": hashes[leaders]})
+
+    return offers
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillhouse.functions.rows import with_columns_once
 from tillhouse.functions.sql import Sql, listed, named
 from tillhouse.operators.skew import as_tuple, find_skew, sample
 from tillhouse.storage.scratch import materialize
@@ -133,21 +134,21 @@ def with_window(
     join reuses the window's partitioning, so the rows are shuffled only once for both.
     """
     order = [*order, *(name for name in key if name not in group)]
-    slice_number = _slice_number(rows, key, group, order)
-    if slice_number is None:
+    cuts = _choose_cuts(rows, key, group, order)
+    if not cuts:
         measured = _with_local_values(rows, measures, _Window(group, order), parents)
         return measured.withColumns({name: F.expr(measure.combine(name, "NULL")) for name, measure in measures.items()})
 
-    sliced = rows.selectExpr("*", _sort_key(group, order)).withColumn("_slice", slice_number)
-    # One row per slice, of which there are at most a few times ``skew.MAX_SHARES``.
+    sliced = _with_slice(rows.selectExpr("*", _sort_key(group, order)), cuts)
     carries = _carries(sliced, measures)
+    # One row per slice, of which there are at most a few times ``skew.MAX_SHARES``.
     carries = F.broadcast(carries if parents is None else materialize(carries))
     if parents is not None:
-        per_slice = parents.join(carries, F.expr(f"{as_tuple(group)} = _group"), "left")
-        parents = per_slice.fillna(_UNCUT, ["_slice"]).drop("_group", "_carry")
+        per_slice = parents.join(carries.select("_group", "_slice"), F.expr(f"{as_tuple(group)} = _group"), "left")
+        parents = per_slice.fillna(_UNCUT, ["_slice"]).drop("_group")
     measured = _with_local_values(sliced, measures, _Window([*group, "_slice"], order), parents)
-    combined = {name: F.expr(measure.combine(name, f"_carry.{name}")) for name, measure in measures.items()}
-    return measured.join(carries, "_slice", "left").withColumns(combined).drop(_SORT_KEY, "_group", "_slice", "_carry")
+    combined = {name: F.expr(measure.combine(name, f"_carry_{name}")) for name, measure in measures.items()}
+    return measured.join(carries, "_slice", "left").withColumns(combined).drop(_SORT_KEY, *carries.columns)
 
 
 def _with_local_values(
@@ -157,11 +158,11 @@ def _with_local_values(
     return measured if parents is None else measured.join(parents, list(window.partition), "left")
 
 
-def _slice_number(rows: DataFrame, key: Sequence[str], group: Sequence[str], order: Sequence[Sql]) -> Column | None:
-    """The number of the last cut at or before a row in its group; ``None`` if no group needs cutting."""
+def _choose_cuts(rows: DataFrame, key: Sequence[str], group: Sequence[str], order: Sequence[Sql]) -> list[str]:
+    """The sort keys at which slices start, in order and as JSON; none if no group needs cutting."""
     task_rows, hot_groups = find_skew(rows, key, group)
     if not hot_groups:
-        return None
+        return []
     sampled, samples = sample(rows, key, task_rows)
     in_order = _Window(group, order)
     chosen = (
@@ -174,37 +175,36 @@ def _slice_number(rows: DataFrame, key: Sequence[str], group: Sequence[str], ord
         # A group's first cut has no order, which puts it before all of the group's rows.
         .selectExpr(f"struct({_SORT_KEY}.group, IF(before > 0, {_SORT_KEY}.order, NULL) AS order) AS cut")
     )
-    found = chosen.select(F.to_json("cut", _CUT_FORMAT), F.xxhash64("cut.group")).collect()
-    if not found:
-        return None
-    texts, group_hashes = zip(*found)
-    cuts = F.sort_array(F.from_json(F.lit(f"[{listed(texts)}]"), ArrayType(chosen.schema[0].dataType), _CUT_FORMAT))
-    # The set lookup spares the rows of all other groups the search.
-    may_be_cut = F.expr(f"xxhash64({_SORT_KEY}.group) IN ({listed(f'{value}L' for value in set(group_hashes))})")
-    return F.when(may_be_cut, _binary_search(cuts, len(texts))).otherwise(_UNCUT)
+    return chosen.agg(F.transform(F.sort_array(F.collect_list("cut")), lambda c: F.to_json(c, _CUT_FORMAT))).first()[0]
 
 
-def _binary_search(cuts: Column, count: int) -> Column:
-    sort_key = F.col(_SORT_KEY)
+def _with_slice(rows: DataFrame, cuts: Sequence[str]) -> DataFrame:
+    """Add the number of the last cut at or before each row, if that cut is in the row's own group.
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= sort_key, passed + step).otherwise(passed)
+    The binary search is unrolled into one step per level of its tree, so it stays in generated code.
+    """
+    cut_type = ArrayType(rows.schema[_SORT_KEY].dataType)
 
-    def if_in_own_group(passed: Column) -> Column:
-        return F.when(F.get(cuts, passed - 1)["group"] == sort_key["group"], passed).otherwise(_UNCUT)
+    def constant(some_cuts: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{listed(some_cuts)}]"), cut_type, _CUT_FORMAT)
 
-    steps = [1 << power for power in reversed(range(count.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance, if_in_own_group)
+    sort_key, passed = F.col(_SORT_KEY), F.col("_passed")
+    rows = rows.withColumn("_passed", F.lit(0))
+    for step in (1 << power for power in reversed(range(len(cuts).bit_length()))):
+        is_passed = F.get(constant(cuts[step - 1 :: 2 * step]), passed) <= sort_key
+        rows = rows.withColumn("_passed", passed * 2 + F.when(is_passed, 1).otherwise(0))
+    rows = rows.withColumn("_is_cut", F.get(constant(cuts)["group"], passed - 1) == sort_key["group"])
+    return with_columns_once(rows, _slice=f"IF(_is_cut, _passed, {_UNCUT})").drop("_passed", "_is_cut")
 
 
 def _carries(sliced: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
     summaries = (
         sliced.where(f"_slice <> {_UNCUT}")
-        .groupBy(F.expr(f"{_SORT_KEY}.group AS _group"), "_slice")
+        .groupBy("_slice", F.expr(f"{_SORT_KEY}.group AS _group"))
         .agg(*map(F.expr, named({name: measure.summary for name, measure in measures.items()})))
     )
-    carry = listed(named({name: measure.carry(name) for name, measure in measures.items()}))
-    return summaries.selectExpr("_group", "_slice", f"struct({carry}) AS _carry")
+    carries = {f"_carry_{name}": measure.carry(name) for name, measure in measures.items()}
+    return summaries.selectExpr("_group", "_slice", *named(carries))
 
 
 def _sort_key(group: Sequence[str], order: Sequence[Sql]) -> Sql:

@@ -17,6 +17,7 @@ from tillhouse.storage.keyed import KeyedTable
 DEFAULT_WATERMARK = "1900-01-01"
 
 _MERGE_NO = "_merge_no"
+_IS_REWRITE = "_is_rewrite"
 
 
 class MergeMode(Enum):
@@ -89,6 +90,12 @@ class BronzeTable(KeyedTable):
         source = lines.where(F.col("load_no").eqNullSafe(last_load)) if self.entity.whole_list else lines
         self.replace(self._stamped(source), last_load)
 
+    def inserted_and_changed(self) -> tuple[int, int]:
+        """How many rows the last merge added and rewrote, if its mode was ``CHANGED``."""
+        written = self.written_since(self.last_write - 1)
+        is_rewrite = _IS_REWRITE if _IS_REWRITE in written.columns else "false"
+        return tuple(written.selectExpr(f"count_if(NOT {is_rewrite})", f"count_if({is_rewrite})").first())
+
     def _pending(self, lines: DataFrame) -> DataFrame:
         last_load = self.position
         return lines if last_load is None else lines.where(f"load_no > {last_load}")
@@ -112,7 +119,8 @@ class BronzeTable(KeyedTable):
         values = F.struct(*self.entity.values)
         stored = self.read().select(*self.key, values.alias("_stored"))
         compared = newest_per_key(incoming, self.key, LINE_ORDER).join(stored, self.key, "left")
-        return compared.where(~values.eqNullSafe(F.col("_stored"))).selectExpr(*incoming.columns)
+        differing = compared.where(~values.eqNullSafe(F.col("_stored")))
+        return differing.selectExpr(*incoming.columns, f"_stored IS NOT NULL AS {_IS_REWRITE}")
 
 
 def _last_load(lines: DataFrame) -> int | None:

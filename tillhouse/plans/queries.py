@@ -135,11 +135,10 @@ def merge_changed_only(spark: SparkSession, data_dir: str) -> DataFrame:
     def merge(entity: Entity) -> list[tuple]:
         table, stored_rows, counts = warehouse.bronze(entity), 0, []
         for load_no in load_numbers(raw[entity]):
-            before = table.last_write
             table.merge_load(raw[entity], load_no, MergeMode.CHANGED)
-            written, changed = table.changes_since(before).selectExpr("count(*)", "count(before.line_no)").first()
-            stored_rows += written - changed
-            counts.append((entity.raw_table, load_no, written - changed, changed, stored_rows))
+            inserted, changed = table.inserted_and_changed()
+            stored_rows += inserted
+            counts.append((entity.raw_table, load_no, inserted, changed, stored_rows))
         return counts
 
     merged = literal_rows(

@@ -16,6 +16,7 @@ from tillhouse.entities import Entity
 from tillhouse.functions.rows import union_all
 from tillhouse.functions.sql import all_filled, listed, named
 from tillhouse.operators.joins import lookup
+from tillhouse.storage.scratch import materialize
 
 RawTables = Mapping[Entity, DataFrame]
 
@@ -41,7 +42,8 @@ def duplicate_keys(tables: RawTables) -> DataFrame:
     full, which also clears keys that merely share a hash.
     """
     lines = _all_lines(tables).where("has_key").withColumn("key_hash", F.xxhash64(*_LOAD, *_KEY))
-    suspects = lines.groupBy("key_hash").agg(_on_several_lines()).where("is_repeated")
+    # Stored, so that Spark knows their size before it decides whether the lines have to be shuffled.
+    suspects = materialize(lines.groupBy("key_hash").agg(_on_several_lines()).where("is_repeated"))
     return (
         lookup(lines, suspects, "key_hash", "left_semi")
         .groupBy(*_LOAD, *_KEY)

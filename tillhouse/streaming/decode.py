@@ -30,13 +30,10 @@ _OUTCOME = f"""CASE
     WHEN record_value IS NULL THEN 'tombstone'
     WHEN key IS NULL THEN 'bad_key'
     WHEN op IN ({listed(map(literal, OPERATIONS))}) THEN IF(lsn IS NULL, 'bad_lsn', 'change')
-    WHEN {json_values.is_well_formed("record_value")} THEN 'bad_op'
+    WHEN {json_values.is_well_formed(json_values.parse("record_value"))} THEN 'bad_op'
     ELSE 'bad_json'
 END"""
 
-_KEY_PAYLOAD = f"{json_values.document('parsed_key')}.payload"
-_PAYLOAD = f"{json_values.document('parsed_value')}.payload"
-
 
 def open_envelopes(records: DataFrame, tables: Sequence[TopicTable]) -> DataFrame:
     """The records of the tables' topics with their envelopes taken apart; other topics are not parsed.
@@ -44,12 +41,9 @@ def open_envelopes(records: DataFrame, tables: Sequence[TopicTable]) -> DataFram
     ``outcome`` is ``change``, ``tombstone`` or the first fault among ``bad_key``, ``bad_json``, ``bad_op``
     and ``bad_lsn``. ``key`` lists the key's values, and ``after`` is the row, still as JSON.
     """
-    heads = with_columns_once(
-        _parsed(records.where(on_topics(tables)), "struct<op: string, after: string, source: variant>"),
-        key=per_table(tables, _complete_key),
-        op=f"{_PAYLOAD}.op",
-        lsn=_source_number("lsn"),
-    )
+    envelope = "struct<op: string, after: string, source: variant>"
+    parsed = _parsed(records.where(on_topics(tables)), per_table(tables, _key_values), envelope)
+    heads = with_columns_once(parsed, op="payload.op", lsn=_source_number("lsn"))
     return with_columns_once(heads, outcome=_OUTCOME).selectExpr(
         *records.columns,
         f"{table_name(tables)} AS table_name",
@@ -58,14 +52,14 @@ def open_envelopes(records: DataFrame, tables: Sequence[TopicTable]) -> DataFram
         "op",
         "lsn",
         f"{_source_number('ts_ms')} AS committed_ms",
-        f"IF(op = 'd', NULL, {_PAYLOAD}.after) AS after",
+        "IF(op = 'd', NULL, payload.after) AS after",
     )
 
 
 def with_operation(records: DataFrame) -> DataFrame:
     """Add the envelope's ``op`` to the records of any topic; null where there is none."""
-    parsed = with_columns_once(records, parsed_value=json_values.parse("record_value", "payload: struct<op: string>"))
-    return parsed.selectExpr(*records.columns, f"{_PAYLOAD}.op AS op")
+    parsed = json_values.with_field(records, "record_value", "payload", "struct<op: string>")
+    return parsed.selectExpr(*records.columns, "payload.op")
 
 
 def typed_rows(changes: DataFrame, table: TopicTable, columns: Sequence[WireColumn], *others: Sql) -> DataFrame:
@@ -81,16 +75,18 @@ def change_log(records: DataFrame, table: TopicTable) -> DataFrame:
 
 def plain_rows(messages: DataFrame, table: TopicTable) -> DataFrame:
     """The typed rows of a plain topic. ``usable`` is false if the key or the value cannot be read."""
-    opened = with_columns_once(_parsed(messages, "map<string,variant>"), key=_complete_key(table), members=_PAYLOAD)
+    opened = _parsed(messages, _key_values(table), "map<string,variant>").withColumnRenamed("payload", "members")
     return _typed(opened, table, table.columns, ["record_offset", f"{all_filled(['key', 'members'])} AS usable"])
 
 
-def _parsed(records: DataFrame, payload_type: str) -> DataFrame:
-    return with_columns_once(
-        records,
-        parsed_key=json_values.parse("record_key", "payload: map<string,string>"),
-        parsed_value=json_values.parse("record_value", f"payload: {payload_type}"),
-    )
+def _parsed(records: DataFrame, key_values: Sql, payload_type: str) -> DataFrame:
+    """Add the value's ``payload``, and the ``key`` unless it is malformed or lacks a value."""
+    rows = json_values.with_field(records, "record_value", "payload", payload_type)
+    rows = with_columns_once(rows, parsed_key=json_values.parse("record_key"))
+    rows = with_columns_once(rows, key_values=key_values)
+    # Nulls sort first.
+    is_complete = f"{json_values.is_well_formed('parsed_key')} AND sort_array(key_values)[0] IS NOT NULL"
+    return with_columns_once(rows, key=f"IF({is_complete}, key_values, NULL)")
 
 
 def _typed(opened: DataFrame, table: TopicTable, columns: Sequence[WireColumn], others: Sequence[Sql]) -> DataFrame:
@@ -98,10 +94,9 @@ def _typed(opened: DataFrame, table: TopicTable, columns: Sequence[WireColumn],
     return opened.select(*map(F.expr, key), *(column.read("members") for column in columns), *map(F.expr, others))
 
 
-def _complete_key(table: TopicTable) -> Sql:
-    values = [json_values.member(_KEY_PAYLOAD, name) for name in table.key]
-    return f"IF({all_filled(values)}, array({listed(values)}), NULL)"
+def _key_values(table: TopicTable) -> Sql:
+    return f"array({listed(json_values.text_at('parsed_key', f'payload.{name}') for name in table.key)})"
 
 
 def _source_number(name: str) -> Sql:
-    return json_values.integer(f"try_variant_get({_PAYLOAD}.source, '$.{name}')")
+    return json_values.integer(f"try_variant_get(payload.source, '$.{name}')")

@@ -111,13 +111,21 @@ def test_the_forecast_beats_repeating_the_last_week(spark, data_dir):
     assert abs(predicted.sum() - actual.sum()) <= 0.35 * actual.sum()
 
 
-def test_suggestions_are_personal_and_hit_about_as_often_as_best_sellers(spark, data_dir):
+def test_a_busy_growing_store_is_forecast_from_its_last_weeks(spark):
+    # From 1,000 orders a day, one more each day; the last week before the forecast has 1,196 on average.
+    days = spark.range(200).selectExpr("date_add(DATE '2024-01-01', int(id)) AS ordered_at", "'busy' AS store_id", "id")
+    orders = days.selectExpr("*", "explode(sequence(1, 1000 + id))")
+    rows = forecast.store_order_forecast(orders, days.select("store_id"), date(2024, 1, 1) + timedelta(200)).collect()
+    assert all(abs(row.predicted_orders - 1196) < 10 for row in rows)
+
+
+def test_suggestions_are_personal_and_hit_more_often_than_best_sellers(spark, data_dir):
     (earlier, later), listed = purchases(data_dir), suggestions(spark, data_dir)
     buyers = Counter(sku for owned in earlier.values() for sku in owned)
     chart = sorted(buyers, key=lambda sku: (-buyers[sku], sku))
     popular = {key: set(islice((sku for sku in chart if sku not in owned), 5)) for key, owned in earlier.items()}
     hits, popular_hits = (sum(len(later[key].intersection(skus[key])) for key in earlier) for skus in (listed, popular))
-    assert hits >= 0.75 * popular_hits
+    assert hits > popular_hits
     assert sum(set(listed[key]) != popular[key] for key in earlier) >= len(earlier) / 2
 
 

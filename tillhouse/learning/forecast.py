@@ -4,49 +4,67 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.sales import dated
+from tillhouse.functions.sql import Sql, listed
 from tillhouse.storage.scratch import materialize
 
 _WEEKDAYS = range(7)
 # A store's own weekly pattern outweighs the chain's once it has this many orders.
-_PATTERN_PRIOR_ORDERS = 300
+_PATTERN_PRIOR_ORDERS = 1000
+# How much of its weight a past week may keep for each further week of age, from short memory to long.
+_DECAYS = (0.0, 0.3, 0.5, 0.7, 0.8, 0.9)
+# By about this share a store's true level moves in a week.
+_WEEKLY_DRIFT = 0.015
 
 
-def store_order_forecast(
-    orders: DataFrame, stores: DataFrame, start: date, days: int = 28, half_life_days: float = 28
-) -> DataFrame:
+def store_order_forecast(orders: DataFrame, stores: DataFrame, start: date, days: int = 28) -> DataFrame:
     """Predict each known store's orders for ``days`` days from ``start``, next to the orders it really had.
 
-    The prediction is the store's level times its share for the weekday. The level is the exponentially
-    weighted mean of its daily orders, counting days without orders as 0. Only orders before ``start`` count.
+    The prediction is the store's weekly level times its share for the weekday. Only orders before ``start``
+    count.
     """
     counts = dated(orders).groupBy("store_id", "order_date").agg(F.count("*").alias("orders"))
     daily = materialize(counts.join(stores, "store_id", "left_semi"))
-    past = daily.where(F.col("order_date") < start).withColumn("age", F.date_diff(F.lit(start), "order_date"))
-
-    decay = 0.5 ** (1 / half_life_days)
-    weight_of_all_days = (1 - F.pow(decay, F.greatest(F.max("age"), F.lit(len(_WEEKDAYS))))) / (1 - decay)
-    level = F.sum(F.col("orders") * F.pow(decay, F.col("age") - 1)) / weight_of_all_days
-    chain = [orders + 1 for orders in past.agg(*map(_orders_on, _WEEKDAYS)).first()]
-    prior = [_PATTERN_PRIOR_ORDERS * orders / sum(chain) for orders in chain]
-    shares = ((_orders_on(day) + prior[day]) / (F.sum("orders") + _PATTERN_PRIOR_ORDERS) for day in _WEEKDAYS)
-    models = past.groupBy("store_id").agg(level.alias("level"), F.array(*shares).alias("shares"))
+    past = daily.where(F.col("order_date") < start).withColumn(
+        "weeks_ago", F.expr(f"(datediff(DATE '{start}', order_date) - 1) div 7")
+    )
 
-    predicted = F.col("level") * len(_WEEKDAYS) * F.get("shares", F.weekday("order_date"))
+    chain = [count + 1 for count in past.selectExpr(*map(_orders_on, _WEEKDAYS)).first()]
+    prior = [_PATTERN_PRIOR_ORDERS * count / sum(chain) for count in chain]
+    shares = (f"({_orders_on(day)} + {prior[day]}D) / (sum(orders) + {_PATTERN_PRIOR_ORDERS})" for day in _WEEKDAYS)
+    models = past.groupBy("store_id").agg(
+        F.expr(_weekly_level()).alias("level"), F.expr(f"array({listed(shares)})").alias("shares")
+    )
     return (
         models.withColumn("order_date", F.explode(F.sequence(F.lit(start), F.date_add(F.lit(start), days - 1))))
         .join(daily.where(F.col("order_date") >= start), ["store_id", "order_date"], "left")
-        .select(
+        .selectExpr(
             "store_id",
             "order_date",
-            F.zeroifnull("orders").alias("actual_orders"),
-            F.round(predicted, 6).alias("predicted_orders"),
+            "zeroifnull(orders) AS actual_orders",
+            "round(level * shares[weekday(order_date)], 6) AS predicted_orders",
         )
     )
 
 
-def _orders_on(weekday: int) -> Column:
-    return F.coalesce(F.sum(F.when(F.weekday("order_date") == weekday, F.col("orders"))), F.lit(0))
+def _weekly_level() -> Sql:
+    """Aggregate: the exponentially weighted mean of a store's weekly orders, counting empty weeks as 0.
+
+    A long memory averages out chance but lags behind the season. Each store gets the shortest memory whose
+    chance error is no larger than its lag, so busy stores follow the last weeks and quiet ones the year.
+    """
+    choices = []
+    for decay in _DECAYS:
+        weighted = f"sum(orders * pow({decay}, weeks_ago))"
+        level = f"{weighted} * (1 - {decay}) / (1 - pow({decay}, max(weeks_ago) + 1))"
+        lag = _WEEKLY_DRIFT * (0.5 + decay / (1 - decay))
+        enough = 0 if decay == _DECAYS[-1] else 1 / (lag**2 * (1 + decay))
+        choices.append(f"WHEN {weighted} >= {enough} THEN {level}")
+    return f"CASE {' '.join(choices)} END"
+
+
+def _orders_on(weekday: int) -> Sql:
+    return f"zeroifnull(sum(orders) FILTER (WHERE weekday(order_date) = {weekday}))"

@@ -1,25 +1,28 @@
-"""Products to suggest to each customer."""
+"""Products to suggest to each customer: what people with the same favourites buy."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.sales import dated
 from tillhouse.entities import ITEMS
+from tillhouse.functions.rows import union_all
 from tillhouse.operators import windows
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.newest import PLACE, greatest_per_key
 from tillhouse.operators.skew import materialize_if_large
 from tillhouse.operators.windows import with_window
-from tillhouse.plans.gold import type_label
 from tillhouse.plans.silver import with_order
 from tillhouse.storage.scratch import materialize
 
-# The taste of the whole clientele counts as much as this many of a customer's own products.
-_PRIOR_PRODUCTS = 3.0
+_FAVOURITES = 3
+# Shares among few fans are shrunk as if this many more fans had bought nothing.
+_PRIOR_FANS = 5
+# A product's share of all customers counts this much against its share of a favourite's fans.
+_OVERALL_WEIGHT = 0.5
 _PLACES_PER_CHUNK = 1000
 
 
@@ -28,69 +31,69 @@ def recommend(
 ) -> DataFrame:
     """Suggest ``count`` products, best first, that others bought before a date and the customer did not.
 
-    The model is a two-step choice: a customer picks a product type by their own taste, smoothed towards
-    everyone's, and then a product by its popularity within the type.
+    A customer's taste is summed up by a few favourite products. Each favourite has a chart of what its fans
+    buy, and a null favourite stands for the overall chart. A product scores its best share on any of the
+    customer's charts.
 
-    Customers are never paired with the whole catalogue. Someone who owns n products of a type finds the
-    best unowned ones among its n + ``count`` most popular, and likewise in the overall chart for the types
-    they have not tried. So the result is exact, and the work grows only with the purchases.
+    Customers are never paired with the whole catalogue, nor products with each other. Someone who owns n
+    products finds a chart's best unowned ones in its first n + ``count`` places. So the model is applied
+    exactly, and the work grows only with the purchases.
     """
     owned = materialize(_ownership(items, orders, customers, products, before))
-    charts = materialize(_charts(owned))
+    sizes = owned.groupBy("customer_id").agg((F.count("*") + count).alias("depth"))
+    buyers = owned.groupBy("product_sku").agg(F.count("*").alias("buyers"))
+    popularity = buyers.withColumn("share", F.try_divide("buyers", F.lit(sizes.count())))
+    favourites = materialize(_favourites(owned, popularity))
 
-    depths = _on_both_charts(owned).groupBy("customer_id", "chart").agg(F.count("*").alias("owned"))
-    candidates = lookup(_places_down_to(depths, F.col("owned") + count), charts, ["chart", "place"], "inner")
-    taste = F.when(F.col("chart") == _overall_chart(), 0).otherwise(F.col("owned"))
+    subscriptions = union_all([favourites.join(sizes, "customer_id"), sizes])
+    charts = _charts(owned, favourites, popularity)
     scored = (
-        candidates.withColumn("score", taste * F.col("share_of_chart") + _PRIOR_PRODUCTS * F.col("share_of_all"))
+        lookup(_places_down_to_depth(subscriptions), charts, ["favourite", "place"], "inner", nulls_match=True)
         .groupBy("customer_id", "product_sku")
         .agg(F.max("score").alias("score"))
         .join(owned, ["customer_id", "product_sku"], "left_anti")
     )
     best = greatest_per_key(scored, ["customer_id"], ["score", "product_sku"], count)
-    return best.select("customer_id", F.col(PLACE).alias("position"), "product_sku")
+    return best.selectExpr("customer_id", f"{PLACE} AS position", "product_sku")
 
 
 def _ownership(
     items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame, before: date
 ) -> DataFrame:
-    """Which known customer had bought which known product, with its type."""
+    """How many units each known customer had bought of each known product."""
     earlier = dated(orders).where(F.col("order_date") < before).select("order_id", "customer_id")
-    buyers = lookup(earlier, customers, "customer_id", "left_semi")
-    bought = with_order(items.select(*ITEMS.columns), buyers)
-    types = products.select("product_sku", type_label().alias("product_type"))
-    return lookup(bought.select("customer_id", "product_sku").distinct(), types, "product_sku", "inner")
-
-
-def _charts(owned: DataFrame) -> DataFrame:
-    """Products placed by their number of buyers, once within their type and once overall."""
-    buyers = owned.groupBy("product_sku", "product_type").agg(F.count("*").alias("buyers"))
-    placed = with_window(
-        materialize_if_large(_on_both_charts(buyers)),
-        {"place": windows.position(), "chart_buyers": windows.group_sum("buyers")},
-        group=["chart"],
-        order=["-buyers"],
-        key=["chart", "product_sku"],
-    )
-    return placed.select(
-        "chart",
-        "place",
-        "product_sku",
-        (F.col("buyers") / F.col("chart_buyers")).alias("share_of_chart"),
-        F.try_divide("buyers", F.lit(owned.count())).alias("share_of_all"),
-    )
+    bought = with_order(items.select(*ITEMS.columns), lookup(earlier, customers, "customer_id", "left_semi"))
+    units = bought.groupBy("customer_id", "product_sku").agg(F.count("*").alias("units"))
+    return lookup(units, products, "product_sku", "left_semi")
 
 
-def _overall_chart() -> Column:
-    return F.lit("overall")
+def _favourites(owned: DataFrame, popularity: DataFrame) -> DataFrame:
+    """The products that a customer buys most, preferring those that neither everybody nor nobody else buys."""
+    telling = "units * -ln(share) * log1p(buyers)"
+    described = lookup(owned, popularity, "product_sku", "inner")
+    chosen = greatest_per_key(described, ["customer_id"], [telling, "product_sku"], _FAVOURITES)
+    return chosen.selectExpr("customer_id", "product_sku AS favourite")
 
 
-def _on_both_charts(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("chart", F.explode(F.array(_overall_chart(), F.concat(F.lit("type "), "product_type"))))
+def _charts(owned: DataFrame, favourites: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Products placed by their share of a favourite's fans, less a standard error, and by their overall share."""
+    fans = favourites.groupBy("favourite").agg(F.count("*").alias("fans"))
+    bought = lookup(owned, favourites, "customer_id", "inner").groupBy("favourite", "product_sku").count()
+    among_fans = lookup(bought.where("count > 1"), fans, "favourite", "inner").selectExpr(
+        "favourite", "product_sku", f"(count - sqrt(count)) / (fans + {_PRIOR_FANS}) AS score"
+    )
+    overall = popularity.selectExpr("product_sku", f"share * {_OVERALL_WEIGHT} AS score")
+    return with_window(
+        materialize_if_large(union_all([among_fans, overall])),
+        {"place": windows.position()},
+        group=["favourite"],
+        order=["-score"],
+        key=["favourite", "product_sku"],
+    )
 
 
-def _places_down_to(rows: DataFrame, depth: Column) -> DataFrame:
-    """Repeat each row with ``place`` from 1 to ``depth``; a deep one is expanded in chunks by many tasks."""
-    chunks = rows.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_CHUNK))))
-    last = F.least(F.col("first") + _PLACES_PER_CHUNK - 1, depth)
-    return chunks.repartition(*chunks.columns).withColumn("place", F.explode(F.sequence("first", last))).drop("first")
+def _places_down_to_depth(rows: DataFrame) -> DataFrame:
+    """Repeat each row with ``place`` from 1 to its ``depth``; a deep one is expanded in chunks by many tasks."""
+    chunks = rows.selectExpr("*", f"explode(sequence(1, depth, {_PLACES_PER_CHUNK})) AS start")
+    places = f"explode(sequence(start, least(start + {_PLACES_PER_CHUNK - 1}, depth))) AS place"
+    return chunks.repartition(*chunks.columns).selectExpr("* EXCEPT (start, depth)", places)

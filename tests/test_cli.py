@@ -41,8 +41,7 @@ def test_files_become_a_warehouse_and_then_a_replicated_one(run, output_of, tmp_
     for name, text in FILES.items():
         (tmp_path / f"raw_{name}.csv").write_text(text)
     assert run("load-csv", warehouse, tmp_path, "--strict") == 0
-    assert run("build", warehouse, "--strict") == 0
-    assert run("publish", warehouse, topics) == 0
+    assert run("build", warehouse, "--strict", "--publish", topics) == 0
     assert_same_rows(output_of("sql", warehouse, "SELECT * FROM fact_customer_products"), [("ada", "tea", 1, 20, 10.0)])
 
     # The last line is deliberately malformed.

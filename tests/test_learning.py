@@ -78,7 +78,7 @@ def test_clusters_are_tighter_than_spend_bands(spark, data_dir):
 
 
 def test_clusters_do_not_depend_on_the_partitioning(spark, data_root):
-    other = session_with(spark, {"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.enabled": "false"})
+    other = session_with(spark, {"spark.sql.shuffle.partitions": 7, "spark.sql.adaptive.enabled": "false"})
     assert_same_rows(*(queries.customer_clusters(session, f"{data_root}/sf0.01") for session in (spark, other)))
 
 
@@ -150,6 +150,40 @@ def test_later_orders_change_no_prediction(spark, data_root, model):
     assert_same_rows(*(predict(known).drop("ordered_again", "actual_orders") for known in (orders, earlier)))
 
 
+def test_planted_customer_groups_are_recovered(spark):
+    # Group g has 3**g orders per customer, the last one 100 * g days ago. Undated orders and strangers are noise.
+    orders = spark.range(100).selectExpr(
+        "id AS customer_id",
+        "explode(sequence(0, int(pow(3, id % 5)))) AS number",
+        "IF(number = 0, NULL, date_sub(DATE '2024-12-31', int(id % 5 * 100 + id % 7))) AS ordered_at",
+        "IF(number = 2, NULL, 10 + id % 3) AS order_total",
+    )
+    found = clusters.customer_clusters(spark.range(95).toDF("customer_id"), orders).collect()
+    assert sorted((row.customer_id, row.cluster) for row in found) == [(n, n % 5) for n in range(95)]
+
+
+def test_regulars_score_high_and_lapsed_customers_low(spark):
+    orders = spark.range(60).selectExpr(
+        "id AS customer_id",
+        "explode(sequence(DATE '2023-06-01' + int(id), date(IF(id % 2 = 0, '2024-12-31', '2024-03-01')), "
+        "INTERVAL 20 DAYS)) AS ordered_at",
+    )
+    scores = repeat_purchase.repeat_purchase_scores(spark.range(60).toDF("customer_id"), orders, LAST_QUARTER).collect()
+    assert len(scores) == 60 and all(abs(row.score - row.ordered_again) < 0.1 for row in scores)
+
+
+def test_a_planted_taste_is_completed_first(spark):
+    # Each customer buys all but one of the six products of their taste; the third taste has few customers.
+    sold = spark.range(70).selectExpr(
+        "id AS customer_id", "explode(array_remove(sequence(0L, 5L), id % 6)) AS choice", "id div 30 * 6 AS taste"
+    )
+    items = sold.selectExpr("customer_id * 6 + choice", "customer_id", "taste + choice").toDF(*ITEMS.columns)
+    orders = spark.range(70).selectExpr("id AS order_id", "id AS customer_id", "DATE '2024-01-01' AS ordered_at")
+    known = spark.range(70).toDF("customer_id"), spark.range(18).toDF("product_sku")
+    best = recommend.recommend(items, orders, *known, LAST_QUARTER).where("position = 1")
+    assert_same_rows(best, [(n, 1, n // 30 * 6 + n % 6) for n in range(70)])
+
+
 def test_a_single_customer_gets_a_cluster_and_a_score(spark):
     orders = spark.sql("SELECT 'a' AS customer_id, TIMESTAMP_NTZ '2024-01-01' AS ordered_at, 1.0 AS order_total")
     customers = orders.select("customer_id")

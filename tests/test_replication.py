@@ -24,6 +24,8 @@ from tillhouse.streaming.publisher import Publisher, require_primary_key
 from tillhouse.streaming.replicator import Replicator
 from tillhouse.streaming.wire import TopicTable
 
+CUSTOMER_LINE = "id string, name string, load_no int, line_no bigint"
+
 
 def replicator_of(spark, root, *entities):
     return Replicator(spark, str(root / "copy"), [TopicTable.of(entity) for entity in entities])
@@ -142,7 +144,7 @@ def test_a_sender_cannot_widen_a_table_without_end(spark, tmp_path, monkeypatch)
 
 def test_published_changes_keep_a_copy_equal_through_merges_and_a_refresh(spark, tmp_path):
     lines = [("kept", "Ada", 1, 1), ("dropped", "Bo", 1, 2), ("kept", "Ada", 2, 1), ("new", None, 2, 2)]
-    lines = literal_rows(spark, lines, "id string, name string, load_no int, line_no bigint")
+    lines = literal_rows(spark, lines, CUSTOMER_LINE)
     bronze = BronzeTable(spark, str(tmp_path / "bronze"), CUSTOMERS)
     replicator = replicator_of(spark, tmp_path, CUSTOMERS)
     steps = [
@@ -161,6 +163,16 @@ def test_published_changes_keep_a_copy_equal_through_merges_and_a_refresh(spark,
     assert publisher.topic.read().select("record_offset").distinct().count() == 8
 
 
+def test_a_merge_that_was_compacted_first_publishes_only_its_own_rows(spark, tmp_path):
+    lines = literal_rows(spark, [("old", "Ada", 1, 1), ("new", "Bo", 2, 1)], CUSTOMER_LINE)
+    bronze = BronzeTable(spark, str(tmp_path / "bronze"), CUSTOMERS)
+    publisher = Publisher(bronze, str(tmp_path / "topics"))
+    for load_no, customer_id in [(1, "old"), (2, "new")]:
+        bronze.merge_load(lines, load_no)
+        bronze.compact(fully=True)
+        assert_same_rows(open_envelopes(publisher.publish(), [publisher.table]).select("key"), [[[customer_id]]])
+
+
 @pytest.mark.parametrize("rows", [[("a", "x"), ("a", "x")], [("a", None)]])
 def test_rows_without_a_primary_key_are_not_published(spark, rows):
     with pytest.raises(ValueError, match="null or repeated"):

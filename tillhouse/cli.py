@@ -7,14 +7,16 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import QUERIES
 from tillhouse.entities import ENTITIES
+from tillhouse.operators.skew import materialize_if_large
 from tillhouse.plans.bronze import MergeMode
-from tillhouse.plans.models import BRONZE, LAYER_OF
+from tillhouse.plans.models import BRONZE, LAYER_OF, entities_behind
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import cluster_session, in_parallel, local_session
 from tillhouse.sources.csv_files import read_text_file
@@ -57,14 +59,16 @@ def load_csv(spark: SparkSession, args: Namespace) -> int:
 def build(spark: SparkSession, args: Namespace) -> int:
     """Merge new rows into bronze, rebuild silver and gold, and run the tests."""
     warehouse, names = Warehouse(spark, args.warehouse), args.select
-    options = {"mode": MergeMode(args.merge), "full_refresh": args.full_refresh}
     if args.replicas:
         replicator, names = _replicator(spark, args), [name for name in names if name not in BRONZE]
-        warehouse.rebuild_from(replicator.read, names)
-    elif args.deliveries:
-        warehouse.build(args.deliveries, names, **options)
+        # Several models read each replica, and only the replication job may compact it.
+        warehouse.rebuild_from(lambda name: materialize_if_large(replicator.read(name)), names)
     else:
-        warehouse.build_from_raw_layer(names, **options)
+        merge = partial(warehouse.merge_deliveries, args.deliveries) if args.deliveries else warehouse.merge_raw_layer
+        merge(entities_behind(names), mode=MergeMode(args.merge), full_refresh=args.full_refresh)
+        if args.topics:
+            publish(spark, args)
+        warehouse.rebuild(names)
     failed = warehouse.test(names)
     _show(warehouse.row_counts(names).orderBy("model"))
     return int(args.strict and bool(failed))
@@ -199,6 +203,7 @@ def _parser() -> ArgumentParser:
     )
     sub.add_argument("--merge", choices=[mode.value for mode in MergeMode], default="all", help="which lines to take")
     sub.add_argument("--full-refresh", action="store_true", help="rebuild bronze, so that removed rows disappear")
+    sub.add_argument("--publish", dest="topics", metavar="FOLDER", help="publish the merge's changes into this folder")
     sub.add_argument("--strict", action="store_true", help="exit with 1 if a test fails")
 
     command(run_loads, _warehouse_argument).add_argument("deliveries", help="the folder with raw_<entity>.parquet")

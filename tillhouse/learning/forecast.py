@@ -28,16 +28,15 @@ def store_order_forecast(orders: DataFrame, stores: DataFrame, start: date, days
     """
     counts = dated(orders).groupBy("store_id", "order_date").agg(F.count("*").alias("orders"))
     daily = materialize(counts.join(stores, "store_id", "left_semi"))
-    past = daily.where(F.col("order_date") < start).withColumn(
-        "weeks_ago", F.expr(f"(datediff(DATE '{start}', order_date) - 1) div 7")
-    )
+    past = daily.where(F.col("order_date") < start).withColumn("age", F.date_diff(F.lit(start), "order_date") - 1)
 
     chain = [count + 1 for count in past.selectExpr(*map(_orders_on, _WEEKDAYS)).first()]
     prior = [_PATTERN_PRIOR_ORDERS * count / sum(chain) for count in chain]
-    shares = (f"({_orders_on(day)} + {prior[day]}D) / (sum(orders) + {_PATTERN_PRIOR_ORDERS})" for day in _WEEKDAYS)
-    models = past.groupBy("store_id").agg(
-        F.expr(_weekly_level()).alias("level"), F.expr(f"array({listed(shares)})").alias("shares")
-    )
+    pattern = listed(f"{_orders_on(day)} + {prior[day]}D" for day in _WEEKDAYS)
+    models = past.groupBy("store_id").agg(F.expr(f"{_weekly_level()} AS level"), F.expr(f"array({pattern}) AS pattern"))
+
+    weekday = f"pmod(datediff(DATE '{start}', order_date) - 1, 7)"
+    share = f"pattern[{weekday}] / ({' + '.join(f'pattern[{day}]' for day in _WEEKDAYS)})"
     return (
         models.withColumn("order_date", F.explode(F.sequence(F.lit(start), F.date_add(F.lit(start), days - 1))))
         .join(daily.where(F.col("order_date") >= start), ["store_id", "order_date"], "left")
@@ -45,7 +44,7 @@ def store_order_forecast(orders: DataFrame, stores: DataFrame, start: date, days
             "store_id",
             "order_date",
             "zeroifnull(orders) AS actual_orders",
-            "round(level * shares[weekday(order_date)], 6) AS predicted_orders",
+            f"round(level * {share}, 6) AS predicted_orders",
         )
     )
 
@@ -58,8 +57,8 @@ def _weekly_level() -> Sql:
     """
     choices = []
     for decay in _DECAYS:
-        weighted = f"sum(orders * pow({decay}, weeks_ago))"
-        level = f"{weighted} * (1 - {decay}) / (1 - pow({decay}, max(weeks_ago) + 1))"
+        weighted = f"sum(orders * pow({decay}, age div 7))"
+        level = f"{weighted} * (1 - {decay}) / (1 - pow({decay}, max(age) div 7 + 1))"
         lag = _WEEKLY_DRIFT * (0.5 + decay / (1 - decay))
         enough = 0 if decay == _DECAYS[-1] else 1 / (lag**2 * (1 + decay))
         choices.append(f"WHEN {weighted} >= {enough} THEN {level}")
@@ -67,4 +66,6 @@ def _weekly_level() -> Sql:
 
 
 def _orders_on(weekday: int) -> Sql:
-    return f"zeroifnull(sum(orders) FILTER (WHERE weekday(order_date) = {weekday}))"
+    """Aggregate: the orders on a weekday, counted back from the last day, scaled to a history of whole weeks."""
+    weeks, occurrences = "(max(age) div 7 + 1)", f"((max(age) - {weekday}) div 7 + 1)"
+    return f"zeroifnull(sum(orders) FILTER (WHERE age % 7 = {weekday}) * {weeks} / {occurrences})"

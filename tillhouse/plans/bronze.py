@@ -16,7 +16,9 @@ from tillhouse.storage.keyed import KeyedTable
 
 DEFAULT_WATERMARK = "1900-01-01"
 
-_MERGE_NO = "_merge_no"
+MERGE_NO = "_merge_no"
+"""Greater than the table's ``last_write`` before the row was merged, and at most the one after."""
+
 _IS_REWRITE = "_is_rewrite"
 
 
@@ -43,9 +45,9 @@ class BronzeTable(KeyedTable):
 
     def __init__(self, spark: SparkSession, path: str, entity: Entity):
         delivered = (StructField(field.name, field.type) for field in entity.raw_fields)
-        stamps = (StructField(LOADED_AT, TIME), StructField(_MERGE_NO, LongType()))
+        stamps = (StructField(LOADED_AT, TIME), StructField(MERGE_NO, LongType()))
         schema = StructType([*delivered, *LINE_FIELDS, *stamps])
-        super().__init__(spark, path, entity.key, [_MERGE_NO, *LINE_ORDER], schema)
+        super().__init__(spark, path, entity.key, [MERGE_NO, *LINE_ORDER], schema)
         self.entity = entity
 
     def rows(self) -> DataFrame:
@@ -101,7 +103,7 @@ class BronzeTable(KeyedTable):
         return lines if last_load is None else lines.where(f"load_no > {last_load}")
 
     def _stamped(self, lines: DataFrame) -> DataFrame:
-        stamps = f"{epoch.now()} AS {LOADED_AT}", f"{self.last_write + 1}L AS {_MERGE_NO}"
+        stamps = f"{epoch.now()} AS {LOADED_AT}", f"{self.last_write + 1}L AS {MERGE_NO}"
         return keyed_lines(lines, self.entity).selectExpr("*", *stamps)
 
     def _require_watermark(self, lines: DataFrame) -> None:

@@ -18,7 +18,6 @@ from tillhouse.operators.skew import materialize_if_large
 from tillhouse.plans import gold, silver
 from tillhouse.plans.bronze import MergeMode
 from tillhouse.plans.history import History
-from tillhouse.plans.models import BRONZE
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.delivery_keys import primary_keys
 from tillhouse.session import in_parallel
@@ -45,9 +44,10 @@ def warehouse_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_build_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take a CSV delivery through a warehouse that holds the earlier loads, and report the stores."""
     warehouse = _new_warehouse(spark)
-    warehouse.build(data_dir, BRONZE)
+    warehouse.merge_deliveries(data_dir)
     warehouse.load_csv(read_line_table(spark, data_dir))
-    warehouse.build_from_raw_layer()
+    warehouse.merge_raw_layer()
+    warehouse.rebuild()
     warehouse.test()
     return store_report(*map(warehouse.read, ["dim_stores", "dim_customers", "fact_orders", "fact_order_items"]))
 

@@ -92,15 +92,20 @@ class Warehouse:
 
         in_parallel(self.spark, load, files)
 
-    def build(
+    def build(self, data_dir: str, names: Collection[str] = LAYER_OF) -> None:
+        """Bring the named tables and their inputs up to date with the raw deliveries in ``data_dir``."""
+        self.merge_deliveries(data_dir, entities_behind(names))
+        self.rebuild(names)
+
+    def merge_deliveries(
         self,
         data_dir: str,
-        names: Collection[str] = LAYER_OF,
+        entities: Iterable[Entity] = ENTITIES,
         *,
         mode: MergeMode = MergeMode.ALL,
         full_refresh: bool = False,
     ) -> None:
-        """Bring the named tables and their inputs up to date with the raw deliveries in ``data_dir``."""
+        """Merge the loads in ``data_dir`` that bronze does not hold yet."""
 
         def merge(entity: Entity) -> None:
             lines = read_raw(self.spark, data_dir, entity)
@@ -109,13 +114,12 @@ class Warehouse:
             else:
                 self.bronze(entity).catch_up(lines, _mode_for(entity, mode))
 
-        in_parallel(self.spark, merge, entities_behind(names))
-        self.rebuild(names)
+        in_parallel(self.spark, merge, entities)
 
-    def build_from_raw_layer(
-        self, names: Collection[str] = LAYER_OF, *, mode: MergeMode = MergeMode.ALL, full_refresh: bool = False
+    def merge_raw_layer(
+        self, entities: Iterable[Entity] = ENTITIES, *, mode: MergeMode = MergeMode.ALL, full_refresh: bool = False
     ) -> None:
-        """Like ``build``, with the tables that ``load_csv`` filled as the delivery. It has no load number."""
+        """Merge the tables that ``load_csv`` filled. They have no load number, so each call merges them again."""
 
         def merge(entity: Entity) -> None:
             lines = self.raw(entity).read().selectExpr("*", "int(NULL) AS load_no")
@@ -124,8 +128,7 @@ class Warehouse:
             else:
                 self.bronze(entity).merge(lines, _mode_for(entity, mode))
 
-        in_parallel(self.spark, merge, [entity for entity in entities_behind(names) if self.raw(entity).exists()])
-        self.rebuild(names)
+        in_parallel(self.spark, merge, [entity for entity in entities if self.raw(entity).exists()])
 
     def run_each_load(self, data_dir: str) -> None:
         """Run the warehouse once per delivery that it has not finished yet, oldest first.

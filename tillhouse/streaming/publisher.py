@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.rows import union_all
 from tillhouse.functions.sql import all_filled
-from tillhouse.plans.bronze import BronzeTable
+from tillhouse.plans.bronze import MERGE_NO, BronzeTable
 from tillhouse.sources.topics import RECORD_SCHEMA
 from tillhouse.storage.table import Table
 from tillhouse.streaming.decode import change_log
@@ -22,8 +22,8 @@ class Publisher:
     """Appends a bronze table's changes to its topic, a table of records under ``root``.
 
     The first call publishes every row as a snapshot. Later calls publish an insert for each new key and an
-    update for each row that was merged again. After a full refresh, or after merges that were compacted
-    before they were published, it sends a new snapshot and a delete for each row that is gone.
+    update for each row that was merged again. If the table was compacted first, the two cannot be told apart
+    and those rows go out as snapshot rows. After a full refresh, each row that is gone gets a delete.
 
     A change's log position is the bronze table's ``last_write`` when it is published.
     """
@@ -35,24 +35,25 @@ class Publisher:
 
     def publish(self) -> DataFrame:
         """Publish what changed since the last call, and return the new records."""
-        source, published = self._source, self.topic.position
-        lsn = source.last_write
-        if lsn == (published or 0):
+        source, lsn, published = self._source, self._source.last_write, self.topic.position or 0
+        if lsn == published:
             return self.topic.read().limit(0)
         if published and source.remembers(published):
             require_primary_key(source.written_since(published), source.key)
             changes = source.changes_since(published).selectExpr("after.*", "nvl2(before.line_no, 'u', 'c') AS op")
         else:
-            require_primary_key(source.read(), source.key)
-            changes = self._snapshot()
+            changes = self._snapshot_after(published)
         return self.topic.append(change_records(changes, self.table, lsn, self._next_offset()), lsn)
 
-    def _snapshot(self) -> DataFrame:
-        rows, key = self._source.read().selectExpr("*", "'r' AS op"), self._source.key
-        if not self.topic.exists():
-            return rows
+    def _snapshot_after(self, published: int) -> DataFrame:
+        rows, key = self._source.read(), self._source.key
+        merged = rows.where(f"{MERGE_NO} > {published}").selectExpr("*", "'r' AS op")
+        require_primary_key(merged, key)
+        # Only a full refresh removes rows, and it leaves none of the published ones untouched.
+        if not published or not rows.where(f"{MERGE_NO} <= {published}").isEmpty():
+            return merged
         gone = live_rows(change_log(self.topic.read(), self.table), key).join(rows, key, "left_anti")
-        return union_all([rows, gone.selectExpr(*key, "'d' AS op")])
+        return union_all([merged, gone.selectExpr(*key, "'d' AS op")])
 
     def _next_offset(self) -> int:
         if not self.topic.exists():

@@ -58,6 +58,12 @@ def test_files_become_a_warehouse_and_then_a_replicated_one(run, output_of, tmp_
     assert_same_rows(totals.select("customer_id", "total_purchase_amount"), [("ada", 21)])
 
 
+@pytest.mark.parametrize("source", [None, "--deliveries", "--replicas"])
+def test_a_missing_source_stops_the_build_before_anything_is_published(run, tmp_path, source):
+    assert run("build", tmp_path, *([source, tmp_path / "mistyped"] if source else [])) == 2
+    assert not list(tmp_path.iterdir())
+
+
 def test_any_listed_table_can_be_replicated(run, output_of, tmp_path):
     listed = [{"name": "tips", "topic": "cafe.tips", "key": ["tip_id"], "columns": {"amount": "decimal(6,2)"}}]
     (tmp_path / "tables.json").write_text(json.dumps(listed))

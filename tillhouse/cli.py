@@ -7,9 +7,9 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterable, Sequence
-from functools import partial
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import QUERIES
@@ -30,6 +30,8 @@ from tillhouse.streaming.publisher import Publisher, topic_files
 from tillhouse.streaming.replicator import Replicator
 from tillhouse.streaming.wire import SHOP_TABLES, TopicTable
 
+log = logging.getLogger(__name__)
+
 _ENTITIES = {entity.name: entity for entity in ENTITIES}
 _VIEWS = {"customer_totals": views.CustomerTotals, "order_items": views.OrderItems}
 _JDBC_VARIABLES = {"user": "TILLHOUSE_JDBC_USER", "password": "TILLHOUSE_JDBC_PASSWORD"}
@@ -37,14 +39,18 @@ _SHOWN_ROWS = 50
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit status."""
+    """Run one command. The exit status is 1 for bad data and 2 for a command that cannot be carried out."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     if args.command is list_queries:
         return list_queries()
     spark = spark or (local_session(args.local) if args.local else cluster_session())
-    return args.command(spark, args) or 0
+    try:
+        return args.command(spark, args) or 0
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        log.error("%s", error)
+        return 2
 
 
 def load_csv(spark: SparkSession, args: Namespace) -> int:
@@ -58,14 +64,19 @@ def load_csv(spark: SparkSession, args: Namespace) -> int:
 
 def build(spark: SparkSession, args: Namespace) -> int:
     """Merge new rows into bronze, rebuild silver and gold, and run the tests."""
-    warehouse, names = Warehouse(spark, args.warehouse), args.select
+    warehouse, names, entities = Warehouse(spark, args.warehouse), args.select, entities_behind(args.select)
     if args.replicas:
         replicator, names = _replicator(spark, args), [name for name in names if name not in BRONZE]
+        _require_any([replicator.journal], f"nothing has been replicated into {args.replicas}")
         # Several models read each replica, and only the replication job may compact it.
         warehouse.rebuild_from(lambda name: materialize_if_large(replicator.read(name)), names)
     else:
-        merge = partial(warehouse.merge_deliveries, args.deliveries) if args.deliveries else warehouse.merge_raw_layer
-        merge(entities_behind(names), mode=MergeMode(args.merge), full_refresh=args.full_refresh)
+        options = {"mode": MergeMode(args.merge), "full_refresh": args.full_refresh}
+        if args.deliveries:
+            warehouse.merge_deliveries(args.deliveries, entities, **options)
+        else:
+            _require_any(map(warehouse.raw, entities), f"no CSV file has been loaded into {args.warehouse}")
+            warehouse.merge_raw_layer(entities, **options)
         if args.topics:
             publish(spark, args)
         warehouse.rebuild(names)
@@ -157,6 +168,12 @@ def list_queries() -> int:
     return 0
 
 
+def _require_any(tables: Iterable[Table], complaint: str) -> None:
+    """Stop before a mistyped folder replaces the published tables with empty ones."""
+    if not any(table.exists() for table in tables):
+        raise FileNotFoundError(complaint)
+
+
 def _replicator(spark: SparkSession, args: Namespace) -> Replicator:
     entries = json.loads(args.tables.read_text(encoding="utf-8")) if args.tables else None
     return Replicator(spark, args.replicas, SHOP_TABLES if entries is None else [*map(TopicTable.from_config, entries)])

@@ -99,6 +99,8 @@ class Replicator:
 
     def read(self, name: str) -> DataFrame:
         """The live rows of a replicated table."""
+        if name not in self.replicas:
+            raise ValueError(f"{name} is not among the replicated tables {', '.join(self.replicas)}")
         return self.replicas[name].rows()
 
     def compact(self) -> None:

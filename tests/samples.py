@@ -202,7 +202,8 @@ class OddShop:
             unconvertible = ["NAN", "1.005", "true", "17", 1.5, True, {"a": 1}, [], "2025-02-30T00:00:00Z"]
             row[self.random.choice([*entity.values, "bronze_loaded_at"])] = self.random.choice(unconvertible)
         if self.random.random() < 0.2:
-            row[self.random.choice(["note", "Note", "it's a `b`.c ${x}", "_lsn"])] = self.random.choice([None, "x", 5])
+            new_field = self.random.choice(["note", "Note", "null", "op", "it's a `b`.c ${x}", "_lsn"])
+            row[new_field] = self.random.choice([None, "x", 5])
         return row
 
     def _damaged(self, key: str, value: str) -> tuple[str | None, str | None]:

@@ -10,9 +10,8 @@ import pytest
 
 from tests.support import assert_same_rows, session_with
 from tillhouse.functions.rows import literal_rows
-from tillhouse.operators import itemsets
 from tillhouse.operators.components import connected_components
-from tillhouse.storage.scratch import materialize
+from tillhouse.operators.itemsets import Baskets
 
 ITEMS = ["", "a", "A", "a ", "\uff5e", "\U0001f950", *"bcdefg"]
 
@@ -26,7 +25,7 @@ def baskets():
 @pytest.fixture(scope="module")
 def memberships(spark, baskets):
     rows = [(str(number), item) for number, basket in enumerate(baskets) for item in basket]
-    return materialize(literal_rows(spark, rows, "basket string, item string"))
+    return literal_rows(spark, rows, "basket string, item string")
 
 
 def count_by_hand(baskets, sizes, min_count):
@@ -36,7 +35,7 @@ def count_by_hand(baskets, sizes, min_count):
 
 @pytest.mark.parametrize(("block", "min_count"), [(512, 3), (3, 3), (2, 6), (3, 1)])
 def test_pairs_are_exact_however_baskets_are_cut(baskets, memberships, block, min_count):
-    pairs = itemsets.frequent_pairs(memberships, itemsets.frequent_items(memberships, min_count), min_count, block)
+    pairs = Baskets(memberships, min_count, block).frequent_pairs()
     assert_same_rows(pairs, [(*pair, count) for pair, count in count_by_hand(baskets, [2], min_count).items()])
 
 
@@ -44,13 +43,14 @@ def test_pairs_are_exact_however_baskets_are_cut(baskets, memberships, block, mi
 def test_sets_of_every_size_are_exact(baskets, memberships, block):
     expected = count_by_hand(baskets, range(1, len(ITEMS) + 1), 4)
     assert max(map(len, expected)) >= 3
-    assert_same_rows(itemsets.frequent_sets(memberships, 4, block), [(list(items), n) for items, n in expected.items()])
+    found = Baskets(memberships, 4, block).frequent_sets()
+    assert_same_rows(found, [(list(items), count) for items, count in expected.items()])
 
 
 def test_giant_baskets_count_without_being_expanded_into_pairs(spark):
     # Expanding the two baskets that hold everything would give ten billion pairs.
     members = spark.range(100_000).selectExpr("explode(array(-1, -2, id div 2)) AS basket", "id AS item")
-    pairs = itemsets.frequent_pairs(members, itemsets.frequent_items(members, 3), 3)
+    pairs = Baskets(members, 3).frequent_pairs()
     assert pairs.selectExpr("count(*)", "every(b = a + 1 AND baskets = 3)").first() == (50_000, True)
 
 

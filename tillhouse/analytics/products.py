@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.entities import ITEMS, PRODUCTS
 from tillhouse.functions import money, times
-from tillhouse.operators import itemsets, windows
+from tillhouse.operators import windows
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.itemsets import Baskets
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.skew import materialize_if_large
 from tillhouse.operators.windows import with_window
@@ -106,24 +107,21 @@ def basket_pairs(items: DataFrame, min_orders: int = 3) -> DataFrame:
 
     A lift above 1 means that the two are bought together more often than chance would have it.
     """
-    memberships = _memberships(items)
-    products = materialize(itemsets.frequent_items(memberships, min_orders))
-    pairs = itemsets.frequent_pairs(memberships, products, min_orders).toDF("sku_a", "sku_b", "pair_orders")
+    baskets = _baskets(items, min_orders)
+    pairs = baskets.frequent_pairs().toDF("sku_a", "sku_b", "pair_orders")
     for end in "ab":
-        pairs = lookup(pairs, products.toDF(f"sku_{end}", f"orders_{end}"), f"sku_{end}")
-    all_orders = memberships.agg(F.count_distinct("basket")).scalar()
-    expected = F.col("orders_a").cast("double") * F.col("orders_b")
-    return pairs.withColumn("lift", F.col("pair_orders").cast("double") * all_orders / expected)
+        pairs = lookup(pairs, baskets.frequent_items.toDF(f"sku_{end}", f"orders_{end}"), f"sku_{end}")
+    return pairs.selectExpr("*", f"double(pair_orders) * {baskets.count} / (double(orders_a) * orders_b) AS lift")
 
 
 def frequent_product_sets(items: DataFrame, min_orders: int = 20) -> DataFrame:
     """All sets of products, of any size, that at least ``min_orders`` orders hold."""
-    sets = itemsets.frequent_sets(_memberships(items), min_orders)
+    sets = _baskets(items, min_orders).frequent_sets()
     return sets.select("items", F.size("items"), "baskets").toDF("skus", "set_size", "order_count")
 
 
-def _memberships(items: DataFrame) -> DataFrame:
-    return materialize(items.select("order_id", "product_sku").toDF("basket", "item").dropna().distinct())
+def _baskets(items: DataFrame, min_orders: int) -> Baskets:
+    return Baskets(items.select("order_id", "product_sku").toDF("basket", "item").dropna().distinct(), min_orders)
 
 
 def _monthly_units(items: DataFrame, orders: DataFrame) -> DataFrame:

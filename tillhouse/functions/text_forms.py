@@ -18,12 +18,12 @@ def from_text(text: Sql, data_type: DataType) -> Sql:
     """The value that ``text`` spells, or null if it is not in the form of ``data_type``."""
     if isinstance(data_type, StringType):
         return text
-    return _cast_if(text, _form(data_type), data_type)
+    return _if_in_form(text, _form(data_type), f"try_cast({text} AS {data_type.simpleString()})")
 
 
 def from_utc_text(text: Sql) -> Sql:
     """The time in text such as ``2025-01-31T23:59:59.5Z``, or null."""
-    return _cast_if(text, f"{_TIME_FORM}Z", TimestampNTZType())
+    return _if_in_form(text, f"{_TIME_FORM}Z", f"try_cast(replace({text}, 'Z') AS timestamp_ntz)")
 
 
 def to_utc_text(time: Sql) -> Sql:
@@ -31,9 +31,9 @@ def to_utc_text(time: Sql) -> Sql:
     return f"concat(replace(string({time}), ' ', 'T'), 'Z')"
 
 
-def _cast_if(text: Sql, form: str, data_type: DataType) -> Sql:
+def _if_in_form(text: Sql, form: str, value: Sql) -> Sql:
     whole_text = literal(rf"\A{form}\z")
-    return f"IF({text} RLIKE {whole_text}, try_cast({text} AS {data_type.simpleString()}), NULL)"
+    return f"IF({text} RLIKE {whole_text}, {value}, NULL)"
 
 
 def _form(data_type: DataType) -> str:

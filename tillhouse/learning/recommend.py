@@ -47,11 +47,12 @@ def recommend(
 
     subscriptions = union_all([favourites.join(sizes, "customer_id"), sizes])
     charts = _charts(owned, favourites, popularity)
+    listed = lookup(_places_down_to_depth(subscriptions), charts, ["favourite", "place"], "inner", nulls_match=True)
     scored = (
-        lookup(_places_down_to_depth(subscriptions), charts, ["favourite", "place"], "inner", nulls_match=True)
+        union_all([listed, owned])
         .groupBy("customer_id", "product_sku")
-        .agg(F.max("score").alias("score"))
-        .join(owned, ["customer_id", "product_sku"], "left_anti")
+        .agg(F.max("score").alias("score"), F.max("units").alias("units"))
+        .where("units IS NULL")
     )
     best = greatest_per_key(scored, ["customer_id"], ["score", "product_sku"], count)
     return best.selectExpr("customer_id", f"{PLACE} AS position", "product_sku")

@@ -1,7 +1,6 @@
 """Exact counts of the items that often share a basket.
 
-Inputs are *memberships*: distinct rows of ``basket`` and ``item``. No basket is cut short or left out.
-Three things keep the work in bounds instead:
+No basket is cut short or left out. Three things keep the work in bounds instead:
 
 * Items that are too rare to be in a frequent set are dropped first.
 * A frequent pair shares ``min_count`` baskets, so it still meets in one of them after each item has set
@@ -25,44 +24,50 @@ from tillhouse.storage.scratch import materialize
 BLOCK_ITEMS = 512
 
 
-def frequent_items(memberships: DataFrame, min_count: int) -> DataFrame:
-    """The items that are in at least ``min_count`` baskets, with that number in ``baskets``."""
-    return _count_at_least(memberships, ["item"], min_count)
+class Baskets:
+    """Distinct rows of ``basket`` and ``item``, in which a set is frequent if ``min_count`` baskets hold it.
 
-
-def frequent_pairs(memberships: DataFrame, items: DataFrame, min_count: int, block: int = BLOCK_ITEMS) -> DataFrame:
-    """The pairs ``a < b`` of the frequent ``items`` that share at least ``min_count`` baskets."""
-    members = lookup(memberships, items, "item", "left_semi")
-    if _oversized(members, ["basket"], block).isEmpty():
-        occurrences = _pairs_inside(_item_lists(members, ["basket"]), ["basket"])
-    else:
-        occurrences = _pairs_despite_large_baskets(members, [], min_count, block)
-    return _count_at_least(occurrences, ["a", "b"], min_count)
-
-
-def frequent_sets(memberships: DataFrame, min_count: int, block: int = BLOCK_ITEMS) -> DataFrame:
-    """All sets, as sorted arrays ``items``, that are contained in at least ``min_count`` baskets.
-
-    Sets grow by one item per level. Among the frequent sets of a basket that agree in all but their last
-    item, those last items form a smaller basket of their own, and its frequent pairs are the next level.
+    ``count`` is the number of baskets, and ``frequent_items`` has each frequent item with its ``baskets``.
     """
-    items = materialize(frequent_items(memberships, min_count))
-    levels = [items.selectExpr("array(item) AS items", "baskets")]
-    members = lookup(memberships, items, "item", "left_semi").selectExpr("*", "slice(array(item), 1, 0) AS prefix")
-    group, has_large_baskets = ["prefix", "basket"], True
-    while True:
-        # Baskets only shrink from level to level.
-        has_large_baskets = has_large_baskets and not _oversized(members, group, block).isEmpty()
-        if has_large_baskets:
-            occurrences = _pairs_despite_large_baskets(members, ["prefix"], min_count, block)
+
+    def __init__(self, memberships: DataFrame, min_count: int, block: int = BLOCK_ITEMS):
+        self._min_count, self._block = min_count, block
+        memberships = materialize(memberships)
+        sizes = memberships.groupBy("basket").count()
+        self.count, self._any_is_large = sizes.selectExpr("count(*)", f"some(count > {block})").first()
+        self.frequent_items = materialize(_count_at_least(memberships, ["item"], min_count))
+        self._members = lookup(memberships, self.frequent_items, "item", "left_semi")
+
+    def frequent_pairs(self) -> DataFrame:
+        """The frequent pairs ``a < b`` with their number of ``baskets``."""
+        if self._any_is_large:
+            occurrences = _pairs_despite_large_baskets(self._members, [], self._min_count, self._block)
         else:
-            occurrences = _pairs_inside(materialize(_item_lists(members, group).where("size(items) > 1")), group)
-        sets = materialize(_count_at_least(occurrences, ["prefix", "a", "b"], min_count))
-        if sets.isEmpty():
-            return union_all(levels)
-        levels.append(sets.selectExpr("prefix || array(a, b) AS items", "baskets"))
-        frequent = lookup(occurrences, sets, ["prefix", "a", "b"], "left_semi")
-        members = frequent.selectExpr("basket", "b AS item", "prefix || array(a) AS prefix")
+            occurrences = _pairs_inside(_item_lists(self._members, ["basket"]), ["basket"])
+        return _count_at_least(occurrences, ["a", "b"], self._min_count)
+
+    def frequent_sets(self) -> DataFrame:
+        """All frequent sets, as sorted arrays ``items``, with their number of ``baskets``.
+
+        Sets grow by one item per level. Among the frequent sets of a basket that agree in all but their last
+        item, those last items form a smaller basket of their own, and its frequent pairs are the next level.
+        """
+        levels = [self.frequent_items.selectExpr("array(item) AS items", "baskets")]
+        members = self._members.selectExpr("*", "slice(array(item), 1, 0) AS prefix")
+        group, any_is_large = ["prefix", "basket"], self._any_is_large
+        while True:
+            if any_is_large:
+                occurrences = _pairs_despite_large_baskets(members, ["prefix"], self._min_count, self._block)
+            else:
+                occurrences = _pairs_inside(materialize(_item_lists(members, group).where("size(items) > 1")), group)
+            sets = materialize(_count_at_least(occurrences, ["prefix", "a", "b"], self._min_count))
+            if sets.isEmpty():
+                return union_all(levels)
+            levels.append(sets.selectExpr("prefix || array(a, b) AS items", "baskets"))
+            frequent = lookup(occurrences, sets, ["prefix", "a", "b"], "left_semi")
+            members = frequent.selectExpr("basket", "b AS item", "prefix || array(a) AS prefix")
+            # Baskets only shrink from level to level.
+            any_is_large = any_is_large and not _oversized(members, group, self._block).isEmpty()
 
 
 def _count_at_least(rows: DataFrame, key: Sequence[str], min_count: int) -> DataFrame:
@@ -85,7 +90,8 @@ def _oversized(members: DataFrame, group: Sequence[str], block: int) -> DataFram
 
 def _item_lists(members: DataFrame, key: Sequence[str]) -> DataFrame:
     """Callers have made sure that a key has no more than about one block of items."""
-    return members.groupBy(*key).agg(F.sort_array(F.collect_list("item")).alias("items"))
+    # Partial lists would be no smaller than their rows, so the rows are shuffled as they are.
+    return members.repartition(*key).groupBy(*key).agg(F.sort_array(F.collect_list("item")).alias("items"))
 
 
 def _pairs_inside(lists: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -159,7 +159,10 @@ def _with_local_values(
 
 
 def _choose_cuts(rows: DataFrame, key: Sequence[str], group: Sequence[str], order: Sequence[Sql]) -> list[str]:
-    """The sort keys at which slices start, in order and as JSON; none if no group needs cutting."""
+    """The sort keys at which slices start, in order and as JSON; none if no group needs cutting.
+
+    The sample has a fixed number of rows per task's share, so neither it nor the cuts grow with the table.
+    """
     task_rows, hot_groups = find_skew(rows, key, group)
     if not hot_groups:
         return []

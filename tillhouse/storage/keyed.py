@@ -88,7 +88,7 @@ class KeyedTable(Table):
     def _winners(self, parts: Sequence[Part], keys: DataFrame | None = None) -> DataFrame:
         rows = self._scan(parts)
         if keys is not None:
-            rows = rows.join(keys.selectExpr(*self.key), self.key, "left_semi").selectExpr(*rows.columns)
+            rows = rows.join(keys.selectExpr(*self.key), self.key, "left_semi").select(*rows.columns)
         return self._fold(rows) if len(parts) > 1 else rows
 
     def _fold(self, rows: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def wrapped(payload: object, schema: object = None) -> str:
 
 
 def change(
-    entity: Entity, offset: int, op: str, lsn: object, declared: Sequence = (), at: datetime = NEW_YEAR, **row: object
+    entity: Entity, offset: int, op: str, lsn: object, /, declared: Sequence = (), at: datetime = NEW_YEAR, **row
 ) -> tuple:
     """A record of the entity's change topic. ``declared`` describes fields of the row in its schema."""
     key = {name: row[name] for name in entity.key}
@@ -98,6 +98,8 @@ class OddShop:
     TEXTS = (None, "", " ", "Tea", "tea ", "caf\u00e9", "cafe\u0301", '\U0001f950, "warm"', "\\${x}", "ab" * 2500)
     TYPES = (None, "unknown", "drink", "drink", "Drink", "food", "food ")
     AMOUNTS = (None, "0.00", "0.01", "2.50", "2.50", "-700.25", "1200.00", "4999.99", "5000.00", "1234567890123.45")
+    # The ends of the calendar, a day that it skipped, and an hour that Santiago skipped for daylight saving.
+    RARE_TIMES = (None, None, None, datetime.min, datetime.max, datetime(1582, 10, 10), datetime(2024, 9, 8, 0, 30))
     RATES = (None, "0.0000", "0.0500", "0.0625")
     # The number of different ids, and the rows per load.
     SIZES = {
@@ -168,7 +170,7 @@ class OddShop:
         if column.endswith(("_id", "_sku")):
             return self._id(next(name for name in self.SIZES if name.startswith(column[:4])))
         if column.endswith("_at"):
-            return None if self.random.random() < 0.1 else self._time(since, days)
+            return self.random.choice(self.RARE_TIMES) if self.random.random() < 0.2 else self._time(since, days)
         if column in ("subtotal", "tax_paid", "order_total", "price", "cost", "tax_rate"):
             text = self.random.choice(self.RATES if column == "tax_rate" else self.AMOUNTS)
             return text and Decimal(text)

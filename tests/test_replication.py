@@ -179,6 +179,16 @@ def test_rows_without_a_primary_key_are_not_published(spark, rows):
         require_primary_key(literal_rows(spark, rows, "id string, sku string"), ["id", "sku"])
 
 
+def test_times_reach_a_database_unchanged(spark, tmp_path):
+    times = [time for time in samples.OddShop.RARE_TIMES if time]
+    replicator = replicator_of(spark, tmp_path, ORDERS)
+    apply(replicator, *(change(ORDERS, 0, "r", 1, order_id=str(t), ordered_at=samples.micros(t)) for t in times))
+    with configured_database(spark) as database:
+        mirror = DatabaseMirror(replicator, database)
+        mirror.refresh()
+        assert_same_rows(mirror.read("bronze_orders").select("ordered_at"), zip(times))
+
+
 def test_a_database_follows_upserts_deletes_and_new_columns(spark, tmp_path, monkeypatch):
     def supply(lsn, op, sku, **row):
         return change(SUPPLIES, lsn, op, lsn, supply_id="cup", product_sku=sku, **row)

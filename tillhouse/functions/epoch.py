@@ -26,7 +26,8 @@ def from_millis(count: Sql) -> Sql:
 
 
 def micros(time: Sql) -> Sql:
-    return f"timestampdiff(MICROSECOND, {_EPOCH}, {time})"
+    # Not ``timestampdiff``, which shifts the times that the session's zone skips for daylight saving.
+    return f"div({time} - {_EPOCH}, INTERVAL '0.000001' SECOND)"
 
 
 def millis(time: Sql) -> Sql:

@@ -51,10 +51,16 @@ def test_lookup_can_match_nulls(sides):
 
 
 def test_salting_spreads_a_hot_value(spark):
-    joined = salted_join(*skewed(session_with(spark, UNCOALESCED)), "owner", key=["id"])
+    joined = salted_join(*skewed(session_with(spark, UNCOALESCED)), "owner", "left", key=["id"])
     assert max(task[1] for task in joined.groupBy(F.spark_partition_id()).agg(F.count("tag")).collect()) < 60_000 / 3
 
 
+def test_a_join_that_will_be_broadcast_is_not_salted(spark):
+    sides = skewed(session_with(spark, {skew.MIN_TASK_ROWS_SETTING: 4}))
+    plan = final_plan(salted_join(*sides, "owner", "left", key=["id"]))
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+
+
 def test_lookup_stays_splittable_next_to_a_grouping_by_its_key(spark):
     sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
     rows, other = skewed(session_with(spark, UNCOALESCED | {f"spark.sql.adaptive.{name}": "64k" for name in sizes}))

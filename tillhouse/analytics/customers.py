@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tillhouse.entities import ITEMS
 from tillhouse.functions import epoch, money, times
 from tillhouse.operators import windows
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.skew import materialize_if_large
 from tillhouse.operators.windows import with_window
 from tillhouse.plans.gold import type_label
-from tillhouse.plans.silver import HIGH_VALUE_THRESHOLD, customer_segment, with_order
+from tillhouse.plans.parents import with_order, with_product
+from tillhouse.plans.silver import HIGH_VALUE_THRESHOLD, customer_segment
 
 
 def cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def segment_product_mix(customers: DataFrame, orders: DataFrame, items: DataFram
     )
     owned = with_order(items.select(*ITEMS.columns), orders.select("order_id", "customer_id"))
     mix = (
-        lookup(owned, products, "product_sku", "inner")
+        with_product(owned, products.select("product_sku", "product_type", "price"), source=items)
         .groupBy("customer_id", type_label().alias("product_type"))
         .agg(F.count("*").alias("items"), F.sum("price").alias("spent"))
         .join(segments, "customer_id")

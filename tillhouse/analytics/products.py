@@ -14,7 +14,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.skew import materialize_if_large
 from tillhouse.operators.windows import with_window
 from tillhouse.plans.gold import type_label
-from tillhouse.plans.silver import with_order
+from tillhouse.plans.parents import with_order
 from tillhouse.storage.scratch import materialize
 
 

@@ -9,7 +9,7 @@ from tillhouse.entities import ITEMS
 from tillhouse.functions import money
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.gold import calendar_columns
-from tillhouse.plans.silver import with_order
+from tillhouse.plans.parents import with_order, with_product, with_store
 
 
 def dated(orders: DataFrame) -> DataFrame:
@@ -84,13 +84,13 @@ def order_amount_audit(orders: DataFrame, items: DataFrame, products: DataFrame,
 
     A flag is null when a value that it needs is unknown; only orders with a true flag are listed.
     """
-    priced = lookup(items.select("order_id", "product_sku"), products, "product_sku")
+    priced = with_product(items.select(*ITEMS.columns), products.select("product_sku", "price"), "left")
     baskets = priced.groupBy("order_id").agg(
         F.sum("price").alias("priced_amount"), F.some(F.col("price").isNull()).alias("has_unpriced")
     )
     item_amount = F.when(~F.col("has_unpriced").eqNullSafe(True), money.or_zero("priced_amount"))
     expected_tax = F.round(F.col("subtotal") * F.col("tax_rate"), 2).cast(money.TOTAL)
-    audited = lookup(orders.join(baskets, "order_id", "left"), stores, "store_id").select(
+    audited = with_store(orders.join(baskets, "order_id", "left"), stores, "left", source=orders).select(
         "order_id",
         item_amount.alias("item_amount"),
         expected_tax.alias("expected_tax"),

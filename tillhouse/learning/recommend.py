@@ -15,7 +15,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.newest import PLACE, greatest_per_key
 from tillhouse.operators.skew import materialize_if_large
 from tillhouse.operators.windows import with_window
-from tillhouse.plans.silver import with_order
+from tillhouse.plans.parents import with_customer, with_order
 from tillhouse.storage.scratch import materialize
 
 _FAVOURITES = 3
@@ -63,7 +63,7 @@ def _ownership(
 ) -> DataFrame:
     """How many units each known customer had bought of each known product."""
     earlier = dated(orders).where(F.col("order_date") < before).select("order_id", "customer_id")
-    bought = with_order(items.select(*ITEMS.columns), lookup(earlier, customers, "customer_id", "left_semi"))
+    bought = with_order(items.select(*ITEMS.columns), with_customer(earlier, customers, "left_semi"))
     units = bought.groupBy("customer_id", "product_sku").agg(F.count("*").alias("units"))
     return lookup(units, products, "product_sku", "left_semi")
 

@@ -12,17 +12,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import listed
-from tillhouse.operators.skew import find_skew
+from tillhouse.operators.skew import find_skew, is_small, will_be_broadcast
 
 
-def salted_join(rows: DataFrame, other: DataFrame, on: str, how: str = "left", *, key: Sequence[str]) -> DataFrame:
+def salted_join(
+    rows: DataFrame, other: DataFrame, on: str, how: str, *, key: Sequence[str], source: DataFrame | None = None
+) -> DataFrame:
     """Join a table, whose rows ``key`` identifies, after finding its hot values in a sample.
 
     The rows of a hot value are dealt out to as many tasks as they need, and each task gets a copy of the
     matching rows of ``other``. Without hot values this is a plain join, which reuses the partitioning of
     its inputs. ``how`` is ``left``, ``right``, ``inner``, ``left_semi`` or ``left_anti``.
+
+    If ``rows`` has been through other steps, its ``source`` table is cheaper to sample. A right join
+    needs all of the source's rows to be there still.
     """
-    hot = {group.values[0]: group.tasks for group in find_skew(rows, key, [on]).hot_groups}
+    cannot_be_skewed = is_small(source or rows) or (how != "right" and will_be_broadcast(other))
+    hot_groups = [] if cannot_be_skewed else find_skew(source or rows, key, [on]).hot_groups
+    hot = {group.values[0]: group.tasks for group in hot_groups}
     if not hot:
         return rows.join(other, on, how)
     tasks = _tasks_per_value(F.col(on), hot)

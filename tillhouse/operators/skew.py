@@ -9,6 +9,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -69,10 +70,16 @@ def sample(rows: DataFrame, key: Sequence[str], task_rows: int) -> tuple[DataFra
 def is_small(rows: DataFrame) -> bool:
     """Whether all files behind ``rows`` together are too small for any group to hold up a job."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
+    size = sum(_estimated_bytes(scans.apply(index)) for index in range(scans.size()))
     return size <= _min_task_rows(rows) * _TYPICAL_ROW_BYTES
 
 
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate puts ``rows`` under its threshold for broadcast joins."""
+    size = _estimated_bytes(rows._jdf.queryExecution().optimizedPlan())
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """Store rows that are costly to compute, if they are large enough to be sampled and then read again."""
     return rows if is_small(rows) else materialize(rows)
@@ -83,5 +90,9 @@ def as_tuple(values: Sequence[Sql]) -> Sql:
     return f"struct({listed(f'{value} AS _{index}' for index, value in enumerate(values or ['true']))})"
 
 
+def _estimated_bytes(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
 def _min_task_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MIN_TASK_ROWS_SETTING, str(DEFAULT_MIN_TASK_ROWS)))

@@ -19,7 +19,6 @@ from pyspark.sql.types import ArrayType
 from tillhouse.functions.rows import with_columns_once
 from tillhouse.functions.sql import Sql, listed, named
 from tillhouse.operators.skew import as_tuple, find_skew, sample
-from tillhouse.storage.scratch import materialize
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -140,11 +139,12 @@ def with_window(
         return measured.withColumns({name: F.expr(measure.combine(name, "NULL")) for name, measure in measures.items()})
 
     sliced = _with_slice(rows.selectExpr("*", _sort_key(group, order)), cuts)
-    carries = _carries(sliced, measures)
-    # One row per slice, of which there are at most a few times ``skew.MAX_SHARES``.
-    carries = F.broadcast(carries if parents is None else materialize(carries))
+    # Both broadcasts have one row per slice, of which there are at most a few times ``skew.MAX_SHARES``.
+    carries = F.broadcast(_carries(sliced, measures))
     if parents is not None:
-        per_slice = parents.join(carries.select("_group", "_slice"), F.expr(f"{as_tuple(group)} = _group"), "left")
+        slices = rows.sparkSession.range(1).select(F.posexplode(_constant(cuts, sliced)["group"]))
+        slices = F.broadcast(slices.selectExpr("pos + 1 AS _slice", "col AS _group"))
+        per_slice = parents.join(slices, F.expr(f"{as_tuple(group)} = _group"), "left")
         parents = per_slice.fillna(_UNCUT, ["_slice"]).drop("_group")
     measured = _with_local_values(sliced, measures, _Window([*group, "_slice"], order), parents)
     combined = {name: F.expr(measure.combine(name, f"_carry_{name}")) for name, measure in measures.items()}
@@ -186,20 +186,20 @@ def _with_slice(rows: DataFrame, cuts: Sequence[str]) -> DataFrame:
 
     The binary search is unrolled into one step per level of its tree, so it stays in generated code.
     """
-    cut_type = ArrayType(rows.schema[_SORT_KEY].dataType)
-
-    def constant(some_cuts: Sequence[str]) -> Column:
-        return F.from_json(F.lit(f"[{listed(some_cuts)}]"), cut_type, _CUT_FORMAT)
-
     sort_key, passed = F.col(_SORT_KEY), F.col("_passed")
     rows = rows.withColumn("_passed", F.lit(0))
     for step in (1 << power for power in reversed(range(len(cuts).bit_length()))):
-        is_passed = F.get(constant(cuts[step - 1 :: 2 * step]), passed) <= sort_key
+        is_passed = F.get(_constant(cuts[step - 1 :: 2 * step], rows), passed) <= sort_key
         rows = rows.withColumn("_passed", passed * 2 + F.when(is_passed, 1).otherwise(0))
-    rows = rows.withColumn("_is_cut", F.get(constant(cuts)["group"], passed - 1) == sort_key["group"])
+    rows = rows.withColumn("_is_cut", F.get(_constant(cuts, rows)["group"], passed - 1) == sort_key["group"])
     return with_columns_once(rows, _slice=f"IF(_is_cut, _passed, {_UNCUT})").drop("_passed", "_is_cut")
 
 
+def _constant(cuts: Sequence[str], rows: DataFrame) -> Column:
+    """The cuts as an array of the rows' sort keys."""
+    return F.from_json(F.lit(f"[{listed(cuts)}]"), ArrayType(rows.schema[_SORT_KEY].dataType), _CUT_FORMAT)
+
+
 def _carries(sliced: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
     summaries = (
         sliced.where(f"_slice <> {_UNCUT}")

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tillhouse.entities import ITEMS, ORDERS, PRODUCTS, SUPPLIES
 from tillhouse.functions import money
 from tillhouse.operators import windows
-from tillhouse.operators.joins import lookup, salted_join
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.skew import materialize_if_large
 from tillhouse.operators.windows import with_window
+from tillhouse.plans.parents import with_customer, with_order, with_product, with_store
 
 HIGH_VALUE_THRESHOLD = 5000
 
@@ -25,11 +26,6 @@ def customer_segment(amount: Column, threshold: int = HIGH_VALUE_THRESHOLD) -> C
     return F.when(amount >= threshold, "high_value").when(amount > 0, "active").otherwise("no_orders")
 
 
-def with_order(items: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
-    """Join the two largest tables: each item gets the columns of its order."""
-    return salted_join(items, orders, "order_id", how, key=ITEMS.key)
-
-
 def silver_customers(customers: DataFrame, orders: DataFrame, threshold: int = HIGH_VALUE_THRESHOLD) -> DataFrame:
     """Every customer with order totals, a rank by purchases among all customers and a segment."""
     totals = _with_order_totals(customers, orders, "customer_id", "total_purchase_amount")
@@ -90,7 +86,7 @@ def order_sequence(orders: DataFrame, customers: DataFrame | None = None) -> Dat
 
 def silver_orders(orders: DataFrame, customers: DataFrame, stores: DataFrame) -> DataFrame:
     """Every order with its customer's and store's names and its place in the customer's history."""
-    return lookup(order_sequence(orders, customers), stores, "store_id").selectExpr(
+    return with_store(order_sequence(orders, customers), stores, "left", source=orders).selectExpr(
         "order_id",
         "customer_id",
         "customer_name",
@@ -111,12 +107,12 @@ def item_details(items: DataFrame, orders: DataFrame, products: DataFrame) -> Da
     """Number each item within its order and attach the columns of its order and its product."""
     measures = {"item_number_in_order": windows.position(), "items_in_order": windows.group_count()}
     numbered = with_window(items, measures, group=["order_id"], key=ITEMS.key, parents=orders)
-    return lookup(numbered, products.withColumnRenamed("price", "item_price"), "product_sku")
+    return with_product(numbered, products.withColumnRenamed("price", "item_price"), "left", source=items)
 
 
 def silver_items(items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every sold item with its order, customer and product; unknown ones leave nulls."""
-    return item_details(items, lookup(orders, customers, "customer_id"), products).selectExpr(
+    return item_details(items, with_customer(orders, customers, "left"), products).selectExpr(
         "item_id",
         "order_id",
         "customer_id",
@@ -154,11 +150,11 @@ def silver_customers_products(
     The average is taken per item, so it is the product's price and not the size of an order. Orders are
     joined last: the rows are then partitioned by order, and counting distinct orders needs no extra shuffle.
     """
-    buyers = lookup(orders, customers.selectExpr("*", "customer_id AS known_customer"), "customer_id")
-    priced = lookup(items, products.selectExpr("*", "product_sku AS known_product"), "product_sku")
+    buyers = with_customer(orders, customers.selectExpr("*", "customer_id AS known_customer"), "left")
+    priced = with_product(items, products.selectExpr("*", "product_sku AS known_product"), "left")
     pair = ["known_customer", "customer_name", "known_product", "product_name"]
     per_order = (
-        with_order(priced, buyers.selectExpr("*", "true AS is_known_order"), "left")
+        with_order(priced, buyers.selectExpr("*", "true AS is_known_order"), "left", source=items)
         .groupBy("order_id", "is_known_order", *pair)
         .agg(F.sum("price").alias("amount"), F.count("price").alias("priced_items"))
     )
@@ -177,7 +173,7 @@ def silver_customer_order_items(
 
     ``order_id`` is the item's, so it is null for an order without items.
     """
-    sold = with_order(items, lookup(orders, customers, "customer_id", "inner"), "right")
+    sold = with_order(items, with_customer(orders, customers, "inner"), "right")
     details = lookup(sold, products, "product_sku").selectExpr(
         "item_id AS order_item_id",
         "IF(item_id IS NULL, NULL, order_id) AS order_id",

@@ -12,7 +12,7 @@ from tillhouse.functions.rows import union_all
 from tillhouse.functions.sql import Sql, listed
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.skew import materialize_if_large
-from tillhouse.plans.silver import with_order
+from tillhouse.plans.parents import with_customer, with_order, with_product, with_store
 
 
 class ModelColumn(NamedTuple):
@@ -93,10 +93,11 @@ def orphan_rows(
     The items, which are the largest table, are read once for all three of their pointers.
     """
     orders = orders.select("order_id", "customer_id", "store_id")
-    orders = lookup(orders, _found(customers, "customer_id"), "customer_id")
-    orders = materialize_if_large(lookup(orders, _found(stores, "store_id"), "store_id"))
-    items = with_order(items, orders.selectExpr("*", "true AS found_order_id"), "left")
-    items, supplies = (lookup(rows, _found(products, "product_sku"), "product_sku") for rows in (items, supplies))
+    owned = with_customer(orders, _found(customers, "customer_id"), "left")
+    orders = materialize_if_large(with_store(owned, _found(stores, "store_id"), "left", source=orders))
+    ordered = with_order(items, orders.selectExpr("*", "true AS found_order_id"), "left")
+    items = with_product(ordered, _found(products, "product_sku"), "left", source=items)
+    supplies = lookup(supplies, _found(products, "product_sku"), "product_sku")
     return union_all(
         [
             _broken_pointers(orders, "fact_orders", "order_id", ["customer_id", "store_id"]),

@@ -18,7 +18,7 @@ from tillhouse.entities import ITEMS, ORDERS, PRODUCTS
 from tillhouse.functions import money, times
 from tillhouse.functions.rows import union_all
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.silver import customer_segment
+from tillhouse.plans.silver import customer_segment, item_details
 from tillhouse.storage.keyed import DELETED, KeyedTable
 from tillhouse.storage.scratch import Materialize, scratch_space
 from tillhouse.streaming.consume import consume
@@ -193,13 +193,10 @@ class OrderItems(StoredView):
     @staticmethod
     def _enriched(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
         """``items`` must hold all live items of their orders."""
-        items = items.select(*ITEMS.columns)
-        sizes = items.groupBy("order_id").agg(F.count("*").alias("items_in_order"))
-        per_order = sizes.join(orders.select("order_id", "customer_id", "ordered_at"), "order_id", "left")
-        prices = products.selectExpr("product_sku", "price AS item_price")
-        return lookup(lookup(items, per_order, "order_id", nulls_match=True), prices, "product_sku").selectExpr(
-            *ITEMS.columns, "customer_id", "ordered_at", "item_price", "items_in_order"
+        details = item_details(
+            items.select(*ITEMS.columns), orders.select(*ORDERS.columns), products.select(*PRODUCTS.columns)
         )
+        return details.select(*ITEMS.columns, "customer_id", "ordered_at", "item_price", "items_in_order")
 
 
 def _signed(changes: DataFrame) -> DataFrame:

@@ -55,14 +55,14 @@ def reorder_gaps(orders: DataFrame) -> DataFrame:
         order=["gap"],
         key=["customer_id", "order_no"],
     )
-    seconds = F.col("gap") / epoch.MICROS_PER_SECOND
     in_the_middle = F.abs(2 * F.col("place") - F.col("gaps") - 1) <= 1
-    return by_length.groupBy("customer_id").agg(
-        F.count("*").alias("gap_count"),
-        (F.sum("gap") / F.count("*") / epoch.MICROS_PER_SECOND).alias("mean_gap_seconds"),
-        F.avg(F.when(in_the_middle, seconds)).alias("median_gap_seconds"),
-        F.max(seconds).alias("max_gap_seconds"),
-    )
+    micros = {
+        "mean_gap_seconds": F.sum("gap") / F.count("*"),
+        "median_gap_seconds": F.avg(F.when(in_the_middle, F.col("gap"))),
+        "max_gap_seconds": F.max("gap"),
+    }
+    seconds = ((value / epoch.MICROS_PER_SECOND).alias(name) for name, value in micros.items())
+    return by_length.groupBy("customer_id").agg(F.count("*").alias("gap_count"), *seconds)
 
 
 def high_value_crossing(

@@ -27,8 +27,9 @@ def salted_join(
     If ``rows`` has been through other steps, its ``source`` table is cheaper to sample. A right join
     needs all of the source's rows to be there still.
     """
-    cannot_be_skewed = is_small(source or rows) or (how != "right" and will_be_broadcast(other))
-    hot_groups = [] if cannot_be_skewed else find_skew(source or rows, key, [on]).hot_groups
+    source = rows if source is None else source
+    cannot_be_skewed = is_small(source) or (how != "right" and will_be_broadcast(other))
+    hot_groups = [] if cannot_be_skewed else find_skew(source, key, [on]).hot_groups
     hot = {group.values[0]: group.tasks for group in hot_groups}
     if not hot:
         return rows.join(other, on, how)

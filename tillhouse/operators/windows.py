@@ -67,7 +67,7 @@ def position() -> Measure:
 
 
 def dense_rank(value: Sql) -> Measure:
-    """The rank by a non-null ``value`` from 1, equal for ties and without gaps. The order must start with it.
+    """The rank by a non-null number from 1, equal for ties and without gaps. The order must start with it.
 
     Cuts may fall inside a run of ties, so a value that ends one slice and starts the next counts once.
     """
@@ -76,8 +76,10 @@ def dense_rank(value: Sql) -> Measure:
         continues = f"{_SLICES.apply(f'lead({summary}.lowest)')} <=> {summary}.highest"
         return _SLICES.apply(f"sum({summary}.levels - int({continues}))", _BEFORE)
 
+    # Wide decimals are slow to compare; the double settles most comparisons and never contradicts them.
+    by_value = [f"double({value})", value]
     return Measure(
-        local=lambda rows: f"bigint({_Window(rows.partition, [value]).apply('dense_rank()')})",
+        local=lambda rows: f"bigint({_Window(rows.partition, by_value).apply('dense_rank()')})",
         summary=f"struct(count(DISTINCT {value}) AS levels, min({value}) AS lowest, max({value}) AS highest)",
         carry=levels_before,
         combine=_add,

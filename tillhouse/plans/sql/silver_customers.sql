@@ -1,7 +1,7 @@
 SELECT customer_id, customer_name,
     count(order_id) AS total_orders,
     coalesce(sum(order_total), 0) AS total_purchase_amount,
-    coalesce(avg(order_total), 0) AS avg_order_amount,
+    coalesce((sum(order_total) * 100)::DOUBLE / (count(order_total) * 100), 0) AS avg_order_amount,
     min(ordered_at) AS first_order_at,
     max(ordered_at) AS last_order_at,
     dense_rank() OVER (ORDER BY total_purchase_amount DESC) AS customer_value_rank,

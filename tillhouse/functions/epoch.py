@@ -25,6 +25,10 @@ def from_millis(count: Sql) -> Sql:
     return from_micros(f"try_multiply({count}, 1000L)")
 
 
+def from_days(count: Sql) -> Sql:
+    return f"date_from_unix_date({count})"
+
+
 def micros(time: Sql) -> Sql:
     # Not ``timestampdiff``, which shifts the times that the session's zone skips for daylight saving.
     return f"div({time} - {_EPOCH}, INTERVAL '0.000001' SECOND)"
@@ -35,6 +39,10 @@ def millis(time: Sql) -> Sql:
     return f"div({micros(time)} - pmod({micros(time)}, 1000), 1000)"
 
 
+def days(day: Sql) -> Sql:
+    return f"unix_date({day})"
+
+
 def now() -> Sql:
     """The time at which the running query started; the same in all of its rows."""
     return from_micros("unix_micros(current_timestamp())")

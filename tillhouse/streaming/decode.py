@@ -90,8 +90,14 @@ def _parsed(records: DataFrame, key_values: Sql, payload_type: str) -> DataFrame
 
 
 def _typed(opened: DataFrame, table: TopicTable, columns: Sequence[WireColumn], others: Sequence[Sql]) -> DataFrame:
+    """The key, the ``columns`` among the row's ``members``, null if missing or unconvertible, and the ``others``."""
+    carried, typed = {}, []
+    for column in columns:
+        name, encoding = f"_carried_{column.name}", column.encoding
+        carried[name] = encoding.extract(json_values.member("members", column.field))
+        typed.append(F.expr(encoding.decode(name)).alias(column.name, metadata=column.table_column.metadata))
     key = (f"key[{index}] AS `{name}`" for index, name in enumerate(table.key))
-    return opened.select(*map(F.expr, key), *(column.read("members") for column in columns), *map(F.expr, others))
+    return with_columns_once(opened, **carried).select(*map(F.expr, key), *typed, *map(F.expr, others))
 
 
 def _key_values(table: TopicTable) -> Sql:

@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, types
@@ -14,7 +15,7 @@ from pyspark.sql.types import DataType, StructField
 
 from tillhouse.entities import ENTITIES, FLAG, LOADED_AT, TEXT, TIME, Entity
 from tillhouse.functions import epoch, text_forms
-from tillhouse.functions.json_values import boolean, integer, member, number, string
+from tillhouse.functions.json_values import boolean, integer, number, string
 from tillhouse.functions.sql import Sql, listed, literal
 
 TOPIC_PREFIX = "shop"
@@ -25,33 +26,34 @@ _DECIMAL = re.compile(r"decimal\((\d+),(\d+)\)")
 
 
 class Encoding(NamedTuple):
-    """A column type, the JSON type that carries it, and the conversions from and to JSON."""
+    """How a column ``type`` travels in a JSON value whose declared type is the ``carrier``.
+
+    ``extract`` gives the carried value, or null for a JSON value of another type. ``decode`` converts it to
+    the column's type and ``encode`` back; by default it stays as it is.
+    """
 
     type: DataType
     carrier: str
-    read: Callable[[Sql], Sql]
-    write: Callable[[Sql], Sql] = str
+    extract: Callable[[Sql], Sql]
+    decode: Callable[[Sql], Sql] = str
+    encode: Callable[[Sql], Sql] = str
 
 
 # The types that a message's schema may declare, by their logical name if they have one.
 _ENCODINGS = {
     "string": Encoding(TEXT, "string", string),
     "boolean": Encoding(FLAG, "boolean", boolean),
-    "int8": Encoding(types.ByteType(), "int8", lambda value: integer(value, "tinyint")),
-    "int16": Encoding(types.ShortType(), "int16", lambda value: integer(value, "smallint")),
-    "int32": Encoding(types.IntegerType(), "int32", lambda value: integer(value, "int")),
+    "int8": Encoding(types.ByteType(), "int8", partial(integer, width="tinyint")),
+    "int16": Encoding(types.ShortType(), "int16", partial(integer, width="smallint")),
+    "int32": Encoding(types.IntegerType(), "int32", partial(integer, width="int")),
     "int64": Encoding(types.LongType(), "int64", integer),
-    "float": Encoding(types.FloatType(), "float", lambda value: number(value, "float")),
+    "float": Encoding(types.FloatType(), "float", partial(number, width="float")),
     "double": Encoding(types.DoubleType(), "double", number),
-    "bytes": Encoding(types.BinaryType(), "bytes", lambda value: f"try_to_binary({string(value)}, 'base64')"),
-    "Date": Encoding(
-        types.DateType(), "int32", lambda days: f"date_from_unix_date({integer(days, 'int')})", "unix_date({})".format
-    ),
-    "Timestamp": Encoding(TIME, "int64", lambda value: epoch.from_millis(integer(value)), epoch.millis),
-    "MicroTimestamp": Encoding(TIME, "int64", lambda value: epoch.from_micros(integer(value)), epoch.micros),
-    "ZonedTimestamp": Encoding(
-        TIME, "string", lambda value: text_forms.from_utc_text(string(value)), text_forms.to_utc_text
-    ),
+    "bytes": Encoding(types.BinaryType(), "bytes", string, "try_to_binary({}, 'base64')".format),
+    "Date": Encoding(types.DateType(), "int32", partial(integer, width="int"), epoch.from_days, epoch.days),
+    "Timestamp": Encoding(TIME, "int64", integer, epoch.from_millis, epoch.millis),
+    "MicroTimestamp": Encoding(TIME, "int64", integer, epoch.from_micros, epoch.micros),
+    "ZonedTimestamp": Encoding(TIME, "string", string, text_forms.from_utc_text, text_forms.to_utc_text),
     "any": Encoding(TEXT, "string", "try_cast({} AS string)".format),
 }
 _SYNONYMS = {"float32": "float", "float64": "double"}
@@ -77,7 +79,7 @@ class WireColumn:
 
     @classmethod
     def stored_in(cls, column: StructField) -> WireColumn | None:
-        """The inverse of ``column``; ``None`` for a column that does not come from a message's row."""
+        """The inverse of ``table_column``; ``None`` for a column that does not come from a message's row."""
         return cls(**column.metadata) if "kind" in column.metadata else None
 
     @property
@@ -96,11 +98,12 @@ class WireColumn:
     def encoding(self) -> Encoding:
         if match := _DECIMAL.fullmatch(self.kind):
             decimal = types.DecimalType(int(match[1]), int(match[2]))
-            return Encoding(decimal, "string", lambda v: text_forms.from_text(string(v), decimal), "string({})".format)
+            from_text = partial(text_forms.from_text, data_type=decimal)
+            return Encoding(decimal, "string", string, from_text, "string({})".format)
         return _ENCODINGS[self.kind]
 
     @property
-    def column(self) -> StructField:
+    def table_column(self) -> StructField:
         """The table column, which remembers the field and its kind."""
         return StructField(self.name, self.encoding.type, metadata={"field": self.field, "kind": self.kind})
 
@@ -111,10 +114,6 @@ class WireColumn:
         logical = {"name": self.kind} if self.kind in _ENCODINGS and self.kind != carrier else {}
         return {"type": carrier, **logical, "optional": True, "field": self.field}
 
-    def read(self, members: Sql) -> Column:
-        """The typed value among the members of a JSON row, null if it is missing or cannot be converted."""
-        return F.expr(self.encoding.read(member(members, self.field))).alias(self.name, metadata=self.column.metadata)
-
 
 @dataclass(frozen=True)
 class TopicTable:
@@ -146,7 +145,7 @@ class TopicTable:
     @property
     def fields(self) -> list[StructField]:
         """The key and the listed columns."""
-        return [*(StructField(name, TEXT) for name in self.key), *(column.column for column in self.columns)]
+        return [*(StructField(name, TEXT) for name in self.key), *(column.table_column for column in self.columns)]
 
 
 def _kind(data_type: DataType) -> str:

@@ -41,7 +41,7 @@ def change_records(changes: DataFrame, table: TopicTable, lsn: int, first_offset
 
 
 def _json_row(columns: Sequence[WireColumn]) -> Sql:
-    values = (f"{literal(column.field)}, {column.encoding.write(f'`{column.name}`')}" for column in columns)
+    values = (f"{literal(column.field)}, {column.encoding.encode(f'`{column.name}`')}" for column in columns)
     return f"named_struct({listed(values)})"
 
 

@@ -12,6 +12,7 @@ from pathlib import Path
 
 
 def names() -> set[str]:
+    """The names of all statements, including those that only others read."""
     return set(_texts())
 
 

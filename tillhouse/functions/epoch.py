@@ -30,6 +30,7 @@ def from_days(count: Sql) -> Sql:
 
 
 def micros(time: Sql) -> Sql:
+    """Microseconds since the epoch."""
     # Not ``timestampdiff``, which shifts the times that the session's zone skips for daylight saving.
     return f"div({time} - {_EPOCH}, INTERVAL '0.000001' SECOND)"
 

@@ -20,10 +20,12 @@ def literal(text: str) -> Sql:
 
 
 def listed(values: Iterable[Sql]) -> Sql:
+    """The values separated by commas."""
     return ", ".join(values)
 
 
 def named(values: Mapping[str, Sql]) -> list[Sql]:
+    """Each value under its name, for a select list."""
     return [f"{value} AS `{name}`" for name, value in values.items()]
 
 

@@ -28,6 +28,8 @@ _TYPICAL_ROW_BYTES = 100
 
 
 class HotGroup(NamedTuple):
+    """A group's column ``values`` and the number of ``tasks`` that its rows would fill."""
+
     values: Row
     tasks: int
 

@@ -24,6 +24,7 @@ class History:
         self._entity = entity
 
     def read(self) -> DataFrame:
+        """All versions; each key has exactly one that ``is_current``."""
         versions = self._table.read().select(*self._entity.key, "from_load_no", "to_load_no", *self._entity.values)
         return versions.withColumn("is_current", F.col("to_load_no").isNull())
 

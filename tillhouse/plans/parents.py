@@ -13,18 +13,22 @@ from tillhouse.operators.joins import salted_join
 
 
 def with_customer(orders: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
+    """Orders with the columns of their customer."""
     return salted_join(orders, customers, "customer_id", how, key=ORDERS.key)
 
 
 def with_store(orders: DataFrame, stores: DataFrame, how: str = "inner", source: DataFrame | None = None) -> DataFrame:
+    """Orders with the columns of their store."""
     return salted_join(orders, stores, "store_id", how, key=ORDERS.key, source=source)
 
 
 def with_order(items: DataFrame, orders: DataFrame, how: str = "inner", source: DataFrame | None = None) -> DataFrame:
+    """Items with the columns of their order."""
     return salted_join(items, orders, "order_id", how, key=ITEMS.key, source=source)
 
 
 def with_product(
     items: DataFrame, products: DataFrame, how: str = "inner", source: DataFrame | None = None
 ) -> DataFrame:
+    """Items with the columns of their product."""
     return salted_join(items, products, "product_sku", how, key=ITEMS.key, source=source)

@@ -54,6 +54,7 @@ class Warehouse:
         return self.bronze(BRONZE[name]) if name in BRONZE else self._open(f"{LAYER_OF[name]}/{name}")
 
     def bronze(self, entity: Entity) -> BronzeTable:
+        """Everything that has been merged of the entity."""
         if entity not in self._bronze:
             self._bronze[entity] = BronzeTable(self.spark, f"{self.root}/bronze/{entity.bronze_table}", entity)
         return self._bronze[entity]
@@ -67,6 +68,7 @@ class Warehouse:
         return self._open(f"audit/rejected_{entity.name}")
 
     def test_results(self) -> Table:
+        """One row per test of the last ``test``, failed or not."""
         return self._open("audit/test_results")
 
     def runs(self) -> Table:
@@ -74,6 +76,7 @@ class Warehouse:
         return self._open("audit/runs", StructType.fromDDL(_RUN_SCHEMA))
 
     def read(self, name: str) -> DataFrame:
+        """The rows of a bronze, silver or gold table, without bookkeeping columns."""
         return self.bronze(BRONZE[name]).rows() if name in BRONZE else self.table(name).read()
 
     def stored_tables(self) -> dict[str, Table]:

@@ -16,6 +16,8 @@ from tillhouse.plans.parents import with_customer, with_order, with_product, wit
 
 
 class ModelColumn(NamedTuple):
+    """A column of a gold table."""
+
     model: str
     name: str
 

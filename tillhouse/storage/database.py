@@ -42,6 +42,7 @@ class Database:
         return self.spark.read.jdbc(self.url, quoted(table), predicates=predicates, properties=properties)
 
     def insert(self, rows: DataFrame, table: str) -> None:
+        """Append rows from the executors. A retried task may insert its rows twice."""
         properties = {**self.properties, "numPartitions": str(self.max_connections)}
         rows.write.jdbc(self.url, quoted(table), "append", properties)
 

@@ -50,9 +50,11 @@ class Folder:
             raise FileExistsError(self.path_of(name))
 
     def remove(self, name: str) -> None:
+        """Delete a file or subfolder. Callers pass only random names that they made up and wrote to."""
         self._fs.delete(self._locate(name), True)
 
     def remove_at_exit(self, name: str) -> None:
+        """Like ``remove``, when the application ends."""
         self._fs.deleteOnExit(self._locate(name))
 
     def _locate(self, name: str):

@@ -39,6 +39,7 @@ class KeyedTable(Table):
     append = upsert
 
     def replace(self, rows: DataFrame, position: Position = None) -> DataFrame:
+        """Make the greatest of ``rows`` per key the whole content."""
         return super().replace(self._fold(rows), position)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:

@@ -66,6 +66,8 @@ def build(spark: SparkSession, args: Namespace) -> int:
     """Merge new rows into bronze, rebuild silver and gold, and run the tests."""
     warehouse, names, entities = Warehouse(spark, args.warehouse), args.select, entities_behind(args.select)
     if args.replicas:
+        if args.topics or args.full_refresh:
+            raise ValueError("a build from replicas merges nothing, so it can neither publish nor refresh")
         replicator, names = _replicator(spark, args), [name for name in names if name not in BRONZE]
         _require_any([replicator.journal], f"nothing has been replicated into {args.replicas}")
         # Several models read each replica, and only the replication job may compact it.

@@ -43,6 +43,8 @@ class Part(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
+    """What a table held after one write. Number 0 is the table before its first write."""
+
     number: int = 0
     parts: tuple[Part, ...] = ()
     schema: StructType = field(default_factory=StructType)
@@ -76,6 +78,7 @@ class Table:
 
     @property
     def position(self) -> Position:
+        """The last bookmark that a write stored."""
         return self.version.position
 
     @property
@@ -92,6 +95,7 @@ class Table:
         return stored is not None and stored >= position
 
     def read(self) -> DataFrame:
+        """The present rows. The frame stays readable until the table has been rewritten twice."""
         return self._scan(self.version.parts)
 
     def replace(self, rows: DataFrame, position: Position = None) -> DataFrame:

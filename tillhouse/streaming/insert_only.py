@@ -48,9 +48,11 @@ class InsertOnlySink:
         self._refused = Table(spark, f"{root}/refused_{table.name}", refusal)
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:
+        """Apply the stream from the stored position; see ``consume``."""
         consume(stream, self.apply, self._root, every)
 
     def apply(self, messages: DataFrame) -> None:
+        """Append one batch's new keys and record the messages that were refused."""
         key = self._key
         with scratch_space() as keep:
             arrived = keep(plain_rows(messages, self._topic_table))

@@ -97,11 +97,15 @@ class Replicator:
         self._refresh_followers()
         in_parallel(self.spark, Table.compact, [self.journal, *changed])
 
-    def read(self, name: str) -> DataFrame:
-        """The live rows of a replicated table."""
+    def replica(self, name: str) -> Replica:
+        """The copy of one of the listed tables."""
         if name not in self.replicas:
             raise ValueError(f"{name} is not among the replicated tables {', '.join(self.replicas)}")
-        return self.replicas[name].rows()
+        return self.replicas[name]
+
+    def read(self, name: str) -> DataFrame:
+        """The live rows of a replicated table."""
+        return self.replica(name).rows()
 
     def compact(self) -> None:
         """Rewrite every replica as one part, so that repeated reads are plain scans."""

@@ -47,6 +47,7 @@ class StoredView(ABC):
         """The rows that the sources' ``changes`` alter; one that disappears has ``_deleted`` true."""
 
     def refresh(self) -> None:
+        """Catch up with the sources. Does nothing if they have not changed."""
         followed, position = self._table.position, [source.last_write for source in self._sources]
         if position == followed or not any(position):
             return
@@ -59,6 +60,7 @@ class StoredView(ABC):
             self._table.replace(self._numbered(self._compute().withColumn(DELETED, F.lit(False))), position)
 
     def read(self) -> DataFrame:
+        """The result as of the last refresh."""
         return self._table.read().drop("_refresh_no") if self._table.exists() else self._compute().limit(0)
 
     def _numbered(self, rows: DataFrame) -> DataFrame:
@@ -77,9 +79,11 @@ class HourlyStoreSales(StoredView):
         super().__init__(f"{root}/views/hourly_store_sales", "store_hour", [self._orders])
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:
+        """Apply the stream from the stored position; see ``consume``."""
         consume(stream, self.apply, self._root, every)
 
     def apply(self, messages: DataFrame) -> None:
+        """Store one batch's orders and add them to their hours."""
         self._orders.upsert(plain_rows(messages, NEW_ORDERS).where("usable").drop("usable"))
         self.refresh()
         self._orders.compact()
@@ -119,7 +123,7 @@ class CustomerTotals(StoredView):
     """
 
     def __init__(self, replicator: Replicator):
-        self._orders = replicator.replicas[ORDERS.bronze_table]
+        self._orders = replicator.replica(ORDERS.bronze_table)
         super().__init__(f"{replicator.root}/views/customer_totals", "customer_id", [self._orders])
 
     def _compute(self) -> DataFrame:
@@ -168,7 +172,7 @@ class OrderItems(StoredView):
     """
 
     def __init__(self, replicator: Replicator):
-        sources = [replicator.replicas[entity.bronze_table] for entity in (ITEMS, ORDERS, PRODUCTS)]
+        sources = [replicator.replica(entity.bronze_table) for entity in (ITEMS, ORDERS, PRODUCTS)]
         self._items, self._orders, self._products = sources
         super().__init__(f"{replicator.root}/views/order_items", "item_id", sources)
 

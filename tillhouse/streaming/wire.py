@@ -167,8 +167,10 @@ def per_table(tables: Sequence[TopicTable], value: Callable[[TopicTable], Sql])
 
 
 def table_name(tables: Sequence[TopicTable]) -> Sql:
+    """The name of the table that a record belongs to, or null."""
     return per_table(tables, lambda table: literal(table.name))
 
 
 def on_topics(tables: Sequence[TopicTable]) -> Sql:
+    """Whether a record belongs to one of the tables."""
     return f"topic IN ({listed(literal(table.topic) for table in tables)})"

@@ -12,6 +12,7 @@ from tests import samples
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, stop
 from tillhouse.plans.models import LAYER_OF
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.quality.star_schema import ModelColumn, run_tests
 from tillhouse.session import in_parallel
 
 SUNDAY, MONDAY = datetime(2024, 5, 5, 23, 59), datetime(2024, 9, 30)
@@ -110,6 +111,11 @@ def test_unknown_customers_and_products_are_totalled_under_null(built):
     assert_same_rows(built.read("fact_customer_products"), expected)
 
 
+def test_the_grain_of_customer_products_can_be_tested_as_a_composite_key(built):
+    grain = ModelColumn("fact_customer_products", "to_json(array(customer_id, product_sku))")
+    assert [row.passed for row in run_tests(built.read, {grain: []}).collect()] == [True, True]
+
+
 def test_an_order_without_items_shows_no_order_id(built):
     assert_same_rows(
         built.read("silver_customer_order_items").where("order_id IS NULL").select("customer_id", "ordered_at"),

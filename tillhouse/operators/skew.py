@@ -24,7 +24,7 @@ MAX_SHARES = 20_000
 
 _SHARES_PER_PARTITION = 2
 _SAMPLES_PER_SHARE = 32
-_TYPICAL_ROW_BYTES = 100
+_TYPICAL_ROW_BYTES = 50
 
 
 class HotGroup(NamedTuple):

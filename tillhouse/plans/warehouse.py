@@ -22,7 +22,7 @@ from tillhouse.session import in_parallel
 from tillhouse.sources import csv_files
 from tillhouse.sources.csv_files import CsvFile
 from tillhouse.sources.deliveries import load_numbers, read_raw
-from tillhouse.storage.scratch import cached
+from tillhouse.storage.scratch import scratch_space
 from tillhouse.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -89,7 +89,8 @@ class Warehouse:
         """Replace each file's raw table with its good rows, and set the bad lines aside."""
 
         def load(file: CsvFile) -> None:
-            with cached(csv_files.check_lines(file)) as checked:
+            with scratch_space() as keep:
+                checked = keep(csv_files.check_lines(file))
                 self.rejected_lines(file.entity).replace(csv_files.bad_lines(checked))
                 self.raw(file.entity).replace(csv_files.good_rows(checked))
 

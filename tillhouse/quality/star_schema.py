@@ -16,7 +16,7 @@ from tillhouse.plans.parents import with_customer, with_order, with_product, wit
 
 
 class ModelColumn(NamedTuple):
-    """A column of a gold table."""
+    """A column of a gold table, or an expression that joins the columns of a composite key."""
 
     model: str
     name: str

@@ -64,16 +64,6 @@ def scratch_space() -> Iterator[Materialize]:
         yield keep
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors during the block. Lost partitions are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def _write(rows: DataFrame) -> tuple[Folder, str, DataFrame]:
     spark = rows.sparkSession
     folder, name = Folder(spark, shared_folder(spark)), f"scratch-{uuid.uuid4().hex}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
@@ -80,6 +81,13 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run the query and return how many rows its shuffles wrote."""
+    rows.collect()
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return sum(int(float(count)) for count in re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", plan))
+
+
 def _comparable(value: object) -> tuple:
     if value is None:
         return (0,)

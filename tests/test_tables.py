@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import Stopped, assert_same_rows, final_plan, stop
+from tests.support import Stopped, assert_same_rows, final_plan, session_with, shuffled_rows, stop
 from tillhouse.functions.rows import literal_rows
 from tillhouse.storage import scratch
 from tillhouse.storage.files import Folder
@@ -119,7 +119,18 @@ def test_matching_ignores_outdated_rows(keyed, spark):
     upsert(keyed, ("left", 1, "x", False), ("null", 1, None, False), ("joined", 1, "y", False))
     upsert(keyed, ("left", 2, "y", False), ("joined", 2, "x", False))
     values = literal_rows(spark, [["x"], [None]], "value string")
-    assert_same_rows(keyed.matching(values).select("id"), [["joined"], ["null"]])
+    assert_same_rows(keyed.matching(values, scratch.materialize).select("id"), [["joined"], ["null"]])
+
+
+def test_a_small_change_is_looked_up_without_shuffling_the_table(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    table, rows = KeyedTable(session, str(tmp_path), ["id"], ["rank"]), session.range(100_000)
+    table.upsert(rows.selectExpr("id", "1 AS rank", "id div 2 AS owner"))
+    written = table.upsert(rows.where("id < 2").selectExpr("id", "2 AS rank", "id + 7 AS owner"))
+    of_same_owners = table.matching(written.select("owner"), scratch.materialize)
+    for lookup, size in [(table.changes_since(1), 2), (of_same_owners, 6)]:
+        assert len(lookup.collect()) == size
+        assert 0 < shuffled_rows(lookup) < 20
 
 
 def test_scratch_files_go_with_their_block(spark):

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.sql import Sql, listed
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.newest import newest_per_key
+from tillhouse.storage.scratch import Materialize
 from tillhouse.storage.table import Part, Position, Table
 
 DELETED = "_deleted"
@@ -55,13 +56,17 @@ class KeyedTable(Table):
         """The winners and the losers that are not compacted away yet."""
         return super().read()
 
-    def matching(self, values: DataFrame) -> DataFrame:
-        """The live rows that equal one of the distinct rows of ``values`` in its columns; null equals null."""
+    def matching(self, values: DataFrame, keep: Materialize) -> DataFrame:
+        """The live rows that equal one of the distinct rows of ``values`` in its columns; null equals null.
+
+        The keys of all stored rows that match go through ``keep``. Only with their size known in advance
+        does Spark refrain from shuffling the table.
+        """
 
         def matches(rows: DataFrame) -> DataFrame:
             return lookup(rows, values, values.columns, "left_semi", nulls_match=True)
 
-        return matches(self.read(matches(self.stored_rows())))
+        return matches(self.read(keep(matches(self.stored_rows()).selectExpr(*self.key))))
 
     def remembers(self, write: int) -> bool:
         """Whether the rows written after the given ``last_write`` can still be told from the earlier ones."""

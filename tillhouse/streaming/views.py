@@ -137,7 +137,7 @@ class CustomerTotals(StoredView):
         lost_latest = "total_orders > 0 AND (undone_at >= last_order_at) IS TRUE"
         updated, recount = totals.where(f"NOT ({lost_latest})"), totals.where(lost_latest).select("customer_id")
         if not recount.isEmpty():
-            updated = union_all([updated, self._counted(self._orders.matching(recount))])
+            updated = union_all([updated, self._counted(self._orders.matching(recount, keep))])
         return updated.drop("undone_at").withColumn(DELETED, F.col("total_orders") == 0)
 
     def _counted(self, orders: DataFrame) -> DataFrame:
@@ -183,12 +183,12 @@ class OrderItems(StoredView):
         """Rebuild the orders that changed or that an item joined or left; elsewhere only swap new prices in."""
         moved = _differing(orders, "customer_id", "ordered_at")
         order_ids = keep(union_all(rows.select("order_id") for rows in (_signed(items), moved)).distinct())
-        members = keep(self._items.matching(order_ids).select(*ITEMS.columns))
+        members = keep(self._items.matching(order_ids, keep).select(*ITEMS.columns))
         their_products = self._products.read(members.select("product_sku").distinct())
         rebuilt = self._enriched(members, self._orders.read(order_ids), their_products)
 
         prices = _differing(products, "price").selectExpr("product_sku", "after.price AS item_price")
-        outdated = self._table.matching(prices.select("product_sku")).drop("item_price")
+        outdated = self._table.matching(prices.select("product_sku"), keep).drop("item_price")
         repriced = lookup(lookup(outdated, order_ids, "order_id", "left_anti", nulls_match=True), prices, "product_sku")
 
         removed = items.where("after IS NULL").selectExpr("item_id", f"true AS {DELETED}")

@@ -32,11 +32,11 @@ def customers(spark, tmp_path):
     return BronzeTable(spark, str(tmp_path), CUSTOMERS)
 
 
-def merge_supplies(spark, path, *rows):
+def merge_supplies(spark, path, *rows, mode=MergeMode.WATERMARK):
     lines = literal_rows(spark, rows, "id string, sku string, updated_at timestamp_ntz, load_no int, line_no bigint")
     table = BronzeTable(spark, str(path), SUPPLIES)
     complete = lines.selectExpr("*", "'Cup' AS name", "1 AS cost", "true AS perishable")
-    table.merge_each_load(complete, MergeMode.WATERMARK)
+    table.merge_each_load(complete, mode)
     return table.read().select("supply_id", "product_sku", "load_no", "line_no")
 
 
@@ -100,6 +100,13 @@ def test_the_watermark_starts_in_1900(spark, tmp_path):
     assert_same_rows(stored.select("supply_id"), [["cup"], ["after"]])
 
 
+def test_a_replaced_row_no_longer_sets_the_watermark(spark, tmp_path):
+    back_dated = [("cup", "tea", "2024-09-01T00:00:00", 1, 1), ("cup", "tea", "2024-01-01T00:00:00", 2, 1)]
+    merge_supplies(spark, tmp_path, *back_dated, mode=MergeMode.ALL)
+    stored = merge_supplies(spark, tmp_path, ("lid", "tea", "2024-05-01T00:00:00", 3, 1))
+    assert_same_rows(stored, [("cup", "tea", 2, 1), ("lid", "tea", 3, 1)])
+
+
 def test_merging_by_watermark_needs_such_a_column(customers, lines):
     with pytest.raises(ValueError, match="watermark"):
         customers.merge_load(lines, 1, MergeMode.WATERMARK)

@@ -13,6 +13,7 @@ from tillhouse.functions import epoch, times
 from tillhouse.operators.newest import newest_per_key
 from tillhouse.sources.deliveries import LINE_FIELDS, LINE_ORDER, keyed_lines, load_numbers
 from tillhouse.storage.keyed import KeyedTable
+from tillhouse.storage.scratch import Materialize, scratch_space
 
 DEFAULT_WATERMARK = "1900-01-01"
 
@@ -60,11 +61,12 @@ class BronzeTable(KeyedTable):
             self._require_watermark(lines)
         self.compact()
         incoming = self._stamped(lines)
-        if mode is MergeMode.WATERMARK and self.exists():
-            incoming = self._after_watermark(incoming)
-        elif mode is MergeMode.CHANGED and self.exists():
-            incoming = self._new_or_changed(incoming)
-        self.upsert(incoming, last_load)
+        with scratch_space() as keep:
+            if mode is MergeMode.WATERMARK and self.exists():
+                incoming = self._after_watermark(incoming)
+            elif mode is MergeMode.CHANGED and self.exists():
+                incoming = self._new_or_changed(incoming, keep)
+            self.upsert(incoming, last_load)
 
     def merge_load(self, lines: DataFrame, load_no: int, mode: MergeMode = MergeMode.ALL) -> None:
         """Merge one of the loads in ``lines``, unless the table already holds it."""
@@ -114,13 +116,22 @@ class BronzeTable(KeyedTable):
     def _after_watermark(self, incoming: DataFrame) -> DataFrame:
         """The mark is fetched first: as a constant it reaches the scan and skips old files."""
         column = self.entity.watermark.name
-        (mark,) = self.read().selectExpr(f"string(max({column}))").first()
+        # Rows of the last merge are never outdated. If the newest time is among them, a scan settles the mark.
+        in_last_merge = f"max({column}) <=> max(struct({MERGE_NO}, {column})).{column}"
+        mark, is_settled = self.stored_rows().selectExpr(f"string(max({column}))", in_last_merge).first()
+        if not is_settled:
+            (mark,) = self.read().selectExpr(f"string(max({column}))").first()
         return incoming.where(F.col(column) > times.clock_time(mark or DEFAULT_WATERMARK))
 
-    def _new_or_changed(self, incoming: DataFrame) -> DataFrame:
-        values = F.struct(*self.entity.values)
-        stored = self.read().select(*self.key, values.alias("_stored"))
-        compared = newest_per_key(incoming, self.key, LINE_ORDER).join(stored, self.key, "left")
+    def _new_or_changed(self, incoming: DataFrame, keep: Materialize) -> DataFrame:
+        newest, values = newest_per_key(incoming, self.key, LINE_ORDER), F.struct(*self.entity.values)
+        if self.entity.whole_list:
+            stored = self.read()
+        else:
+            # Additions and corrections touch few keys, so the table is filtered instead of shuffled.
+            newest = keep(newest)
+            stored = self.read(newest)
+        compared = newest.join(stored.select(*self.key, values.alias("_stored")), self.key, "left")
         differing = compared.where(~values.eqNullSafe(F.col("_stored")))
         return differing.selectExpr(*incoming.columns, f"_stored IS NOT NULL AS {_IS_REWRITE}")
 

@@ -64,6 +64,13 @@ def test_a_missing_source_stops_the_build_before_anything_is_published(run, tmp_
     assert not list(tmp_path.iterdir())
 
 
+def test_a_file_without_a_watermark_cannot_be_merged_by_one(run, tmp_path, caplog):
+    (tmp_path / "raw_supplies.csv").write_text(FILES["supplies"])
+    assert run("load-csv", tmp_path / "warehouse", tmp_path, "--only", "supplies") == 0
+    assert run("build", tmp_path / "warehouse", "--merge", "watermark") == 2
+    assert "raw_supplies has no watermark column" in caplog.text
+
+
 def test_any_listed_table_can_be_replicated(run, output_of, tmp_path):
     listed = [{"name": "tips", "topic": "cafe.tips", "key": ["tip_id"], "columns": {"amount": "decimal(6,2)"}}]
     (tmp_path / "tables.json").write_text(json.dumps(listed))

@@ -73,7 +73,7 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
 def test_a_header_may_reorder_columns_and_omit_the_watermark(spark, tmp_path):
     (tmp_path / SUPPLIES.file_name).write_text("sku,id,name,cost,perishable\ntea,cup,Cup,7,False\n")
     rows = good_rows(check_lines(read_text_file(spark, str(tmp_path), SUPPLIES)))
-    assert_same_rows(rows, [(2, "cup", "Cup", Decimal(7), False, "tea", None)])
+    assert_same_rows(rows, [(2, "cup", "Cup", Decimal(7), False, "tea")])
 
 
 @pytest.mark.parametrize("content", ["", "a,Ada\n", "id,name,name\n"])

@@ -184,8 +184,9 @@ class Warehouse:
         """Account for every data line of the last ``load_csv``, from the tables that it wrote."""
 
         def tally(entity: Entity) -> tuple:
-            nulls = " + ".join(f"count_if({name} IS NULL)" for name in entity.raw_columns)
-            loaded, null_fields = self.raw(entity).read().selectExpr("count(*)", nulls).first()
+            rows = self.raw(entity).read()
+            nulls = " + ".join(f"count_if({name} IS NULL)" for name in rows.columns)
+            loaded, null_fields = rows.selectExpr("count(*)", nulls).first()
             rejected = self.rejected_lines(entity).read().count()
             return entity.file_name, loaded + rejected, loaded, rejected, null_fields
 

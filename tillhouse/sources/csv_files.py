@@ -62,9 +62,8 @@ def check_lines(file: CsvFile) -> DataFrame:
     and has the first ``reason`` that applies: ``quoting``, ``field_count`` or ``bad_value``, the last with
     the leftmost offending ``column_name``. An empty field, quoted or not, is null; blanks are kept.
     """
-    types = {field.raw_name: field.type for field in file.entity.raw_fields}
-    texts = dict.fromkeys(types, "string(NULL)")
-    texts.update({name: _unquoted(f"get(fields, {index})") for index, name in enumerate(file.header)})
+    types = {field.raw_name: field.type for field in file.entity.raw_fields if field.raw_name in file.header}
+    texts = {name: _unquoted(f"get(fields, {index})") for index, name in enumerate(file.header)}
     values = {name: from_text(f"texts.{name}", data_type) for name, data_type in types.items()}
     unreadable = (
         f"IF(texts.{name} IS NOT NULL AND row.{name} IS NULL, '{name}', NULL)"

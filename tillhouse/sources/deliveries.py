@@ -26,6 +26,8 @@ def read_raw(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
 
 def keyed_lines(lines: DataFrame, entity: Entity) -> DataFrame:
     """The lines under the warehouse's column names and types, without those that lack a key."""
+    if entity.watermark and entity.watermark.raw_name not in lines.columns:
+        lines = lines.selectExpr("*", f"NULL AS {entity.watermark.raw_name}")
     typed = {field.name: f"CAST({field.raw_name} AS {field.type.simpleString()})" for field in entity.raw_fields}
     return lines.selectExpr(*named(typed), *LINE_ORDER).where(all_filled(entity.key))
 

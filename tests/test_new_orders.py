@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import time
+
 from tests import samples
 from tests.support import assert_matches_sql
 from tillhouse.sources.topics import stream_records
@@ -28,3 +31,13 @@ def test_hourly_sales_count_each_first_message_even_if_it_is_read_last(spark, tm
         sales.run(stream_records(spark, str(tmp_path / "inbox"), {"maxFilesPerTrigger": "1"}))
     data_dir = samples.write_tables(tmp_path / "all", {"order_messages": MESSAGES})
     assert_matches_sql(sales.read(), data_dir, "stream_hourly_store_sales")
+
+
+def test_a_file_that_is_moved_in_with_an_old_date_is_still_read(spark, tmp_path):
+    for offset, age_days in enumerate([0, 400]):
+        path = tmp_path / "inbox" / f"{offset}.parquet"
+        samples.write_table(path, "order_messages", [samples.order_message(offset, f"order {offset}")[1:]])
+        os.utime(path, (0, time.time() - age_days * 86_400))
+        sink = InsertOnlySink(spark, str(tmp_path / "sink"))
+        sink.run(stream_records(spark, str(tmp_path / "inbox")))
+    assert sink.read().count() == 2

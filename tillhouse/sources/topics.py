@@ -26,7 +26,9 @@ def stream_records(spark: SparkSession, path: str, options: Mapping[str, str] |
     """The records at ``path`` and those added later. Options such as ``maxBytesPerTrigger`` size the batches."""
     # The file source refuses the path of a single file but accepts a pattern that matches it.
     pattern = re.sub(r"([^/]+)/*$", r"{\1}", path)
-    return spark.readStream.schema(RECORD_SCHEMA).options(**(options or {})).parquet(pattern)
+    # By default it would also skip files that are a week older than the newest one, such as a restored backlog.
+    defaults = {"maxFileAge": "36500d"}
+    return spark.readStream.schema(RECORD_SCHEMA).options(**{**defaults, **(options or {})}).parquet(pattern)
 
 
 def stream_kafka(

@@ -62,7 +62,10 @@ class Publisher:
 
 
 def topic_files(root: str) -> str:
-    """A pattern for ``stream_records`` that matches the records of all topics published under ``root``."""
+    """A pattern for ``stream_records`` that matches the records of all topics published under ``root``.
+
+    It also matches what an interrupted ``publish`` wrote. Those changes are sent again, which does no harm.
+    """
     return f"{root}/*/parts/*"
 
 

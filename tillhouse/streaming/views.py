@@ -31,7 +31,8 @@ class StoredView(ABC):
     """A keyed result that is stored together with how far it has followed each of its sources.
 
     A change therefore counts exactly once, however often a refresh is interrupted or repeated. A view that
-    is new, or has fallen behind what its sources remember, is computed afresh.
+    is new, or has fallen behind what its sources remember, is computed afresh. The sources must not be
+    written during a refresh, so the job that writes them refreshes the view between its batches.
     """
 
     def __init__(self, path: str, key: str, sources: Sequence[KeyedTable]):

@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import attention, decontamination, language, line_dedup, packing, quality, simhash, tokens
+from tillhouse.llm import attention, decontamination, language, line_dedup, packing, pii, quality, simhash, tokens
+from tillhouse.llm.graph_search import nearest_neighbours
+from tillhouse.llm.html_extraction import extract_main_text
+from tillhouse.llm.neighbour_graph import build_graph
 from tillhouse.llm.tables import read_table, texts_of
 
+SURROGATE_SECRET_SETTING = "spark.tillhouse.llm.surrogateSecret"
+
 # What ``deduplicated_lines`` returns, as plain DuckDB SQL.
 DEDUPLICATED_LINES_SQL = r"""
 WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
@@ -23,11 +28,22 @@ FROM judged GROUP BY doc_id
 """
 
 
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five nearest of all others."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(build_graph(embeddings), embeddings.where("vec_id % 50 = 0"), k=5)
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies among sequences of 2,048 tokens, with a checksum of its ids."""
     return sequence_layout(read_table(spark, folder, "documents"))
 
 
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    return extract_main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its lines, those that an earlier document also holds, and a digest of what remains."""
     docs = line_dedup.remove_repeated_lines(texts_of(read_table(spark, folder, "documents")))
@@ -48,6 +64,17 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with surrogates in place of its personal data.
+
+    The key comes from ``spark.tillhouse.llm.surrogateSecret``. The default is public and only fit for trials.
+    """
+    secret = spark.conf.get(SURROGATE_SECRET_SETTING, "trial key")
+    replaced = pii.replace_personal_data(read_table(spark, folder, "documents"), secret)
+    kinds = F.array_join(F.sort_array(F.array_distinct("entities.kind")), ",")
+    return replaced.select("doc_id", "text", F.size("entities").alias("n_entities"), kinds.alias("kinds"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality under a model that has not seen the quarter of the labels marked ``held_out``."""
     docs = read_table(spark, folder, "documents")

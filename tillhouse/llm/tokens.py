@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
-from itertools import batched
+import re
+import string
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +21,14 @@ END_OF_DOCUMENT = 0
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 _ID = np.dtype("<u4")
-_CACHED_WORDS = 400_000
-_WORDS_PER_CALL = 2_000
+_CACHED_WORDS = 600_000
 # The first UTF-8 bytes of the white space characters outside ASCII.
-_WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_WIDE_SPACE_LEADS = {0xC2, 0xE1, 0xE2, 0xE3}
+# Latin letters after an optional space, which a byte-level tokenizer passes to its model in one piece.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ž]+")
+# Byte-level vocabularies spell the bytes that are not printable in Latin-1 with the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = [0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
 
 
 def default_tokenizer_path() -> str:
@@ -52,50 +58,65 @@ def token_pieces(
 class _Encoder:
     """Gives exactly the tokenizer's ids, but asks it about each distinct word only once.
 
-    A byte-level tokenizer never merges across the point before a space that precedes a visible character, so
-    texts may be cut there. Any other kind of tokenizer is given whole texts.
+    A byte-level tokenizer never merges across the end of a run of letters, nor across the point before a blank or
+    a line break that precedes a visible character, so texts may be cut there. Any other kind gets whole texts.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
-        self._opens_word = np.zeros(256, bool)
         splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
-        self._cuts = (
+        reserved = set("".join(token.content for token in added).encode())
+        self._is_byte_level = (
             isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
             and self._tokenizer.normalizer is None
-            and not any(token.rstrip or " " in token.content for token in added)
+            and reserved.isdisjoint(b" \n")
+            and all(token.content[0] in string.punctuation and not token.rstrip for token in added)
         )
-        if self._cuts:
-            self._opens_word[ord("!") :] = True
-            self._opens_word[[*_WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
+        openers = {ord(token.content[0]) for token in added}
+        self._is_visible = _byte_set(set(range(ord("!"), 256)) - _WIDE_SPACE_LEADS - openers)
+        self._is_letter = _byte_set(set(string.ascii_letters.encode()))
+        self._ends_letters = _byte_set(set(string.punctuation.encode()) - reserved)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text's ids end."""
         joined, text_offsets = b"".join(texts), offsets_of([len(text) for text in texts])
-        data = np.frombuffer(joined, np.uint8)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & self._opens_word[data[1:]]
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(np.frombuffer(joined, np.uint8), text_offsets)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(joined))
         words = words.dictionary_encode()
-        encoded = pa.array(self._ids_of(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
-        _, offsets, ids = encoded.buffers()
+        if len(self._known) > _CACHED_WORDS or not self._is_byte_level:
+            self._known.clear()
+        distinct = [self._known.get(word) or self._learn(word) for word in words.dictionary.to_numpy(False)]
+        _, offsets, ids = pa.array(distinct, pa.large_binary()).take(words.indices).buffers()
         ends = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_offsets[1:])] // _ID.itemsize
         return np.frombuffer(ids, _ID, ends[-1]), ends
 
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > _CACHED_WORDS or not self._cuts:
-            self._known.clear()
-        for new in batched([word for word in words if word not in self._known], _WORDS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(list(new), add_special_tokens=False)
-            self._known.update(zip(new, (np.array(encoding.ids, _ID).tobytes() for encoding in encodings)))
-        return [self._known[word] for word in words]
+    def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[text_offsets] = True
+        if self._is_byte_level:
+            before_visible = self._is_visible[data[1:]] & ~is_cut[1:-1]
+            line_break = (data[:-1] == ord("\n")) & before_visible
+            is_cut[:-2] |= line_break | (data[:-1] == ord(" ")) & before_visible
+            is_cut[1:-1] |= line_break | self._is_letter[data[:-1]] & self._ends_letters[data[1:]]
+        return np.flatnonzero(is_cut)
+
+    def _learn(self, word: str) -> bytes:
+        if self._is_byte_level and _PLAIN_WORD.fullmatch(word):
+            ids = [token.id for token in self._model.tokenize(word.encode().decode("latin-1").translate(_BYTE_SPELLING))]
+        else:
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        self._known[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
+
+
+def _byte_set(members: set[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_tokens: int) -> pa.RecordBatch:

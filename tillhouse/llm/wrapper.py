@@ -82,8 +82,10 @@ def simple_tree_matching(left: Slot | Node, right: Slot | Node) -> tuple[int, Ma
 
 
 def wrapper_of(page: Node) -> Slot:
-    """The wrapper of a single page. Its longest block outside the furniture stands for its article."""
-    witness = _digest(max(_plain_texts(page), key=len, default=""))
+    """The wrapper of a single page. Its longest title, paragraph and block of any kind stand for its article."""
+    plain = [(node.tag, block.text) for node in _outside_furniture(page) for block in node.blocks]
+    longest = (max((text for tag, text in plain if tag.startswith(kind)), key=len, default="") for kind in ("h", "p", ""))
+    witness = _digest("\n".join(longest))
 
     def slot(node: Node) -> Slot:
         chars, link_chars = sum(len(block.text) for block in node.blocks), sum(block.link_chars for block in node.blocks)
@@ -204,10 +206,10 @@ def _encloses_article(node: Node) -> bool:
     return node.tag in _CONTAINERS and ("main" in tags or {"article", "h1"} <= tags or {"form", "h1", "p"} <= tags)
 
 
-def _plain_texts(node: Node) -> list[str]:
+def _outside_furniture(node: Node) -> list[Node]:
     if node.furniture and not _encloses_article(node):
         return []
-    return [block.text for block in node.blocks] + [text for child in node.children for text in _plain_texts(child)]
+    return [node, *(inner for child in node.children for inner in _outside_furniture(child))]
 
 
 def _digest(text: str) -> str:

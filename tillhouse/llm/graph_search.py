@@ -28,7 +28,9 @@ from tillhouse.llm.neighbour_graph import NeighbourGraph, usable_vectors
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize, scratch_space
 
-BEAM_WIDTH = 128
+BEAM_WIDTH = 256
+# A walk goes on for as long as new nodes reach these first places of its beam.
+FRONT_PLACES = 32
 ENTRY_POINTS = 8
 _NODES_PER_STEP = 8192
 
@@ -43,7 +45,7 @@ def nearest_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int = 5, be
     """
     if not 0 < k <= graph.max_results:
         raise ValueError(f"k must lie between 1 and {graph.max_results}, the graph's max_results")
-    front = 2 * (k + 1)
+    front = max(FRONT_PLACES, 2 * (k + 1))
     width = max(beam_width, front)
     asked = materialize(usable_vectors(queries).selectExpr("vec_id AS query_id", "vector", "xxhash64(vector) AS node"))
 

@@ -32,7 +32,7 @@ from tillhouse.storage.scratch import materialize, scratch_space
 DEGREE = 32
 MAX_PASSES = 12
 # Descent ends once a pass replaces less than this share of the links; the search makes up for the rest.
-MIN_CHANGE = 0.25
+MIN_CHANGE = 0.3
 # The most neighbours that a search of the graph can be asked for.
 MAX_RESULTS = 16
 

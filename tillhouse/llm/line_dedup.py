@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.repeat_filter import BITS_PER_HASH, suspected_repeats
-from tillhouse.llm.tables import same_document, text_hash, texts_of
+from tillhouse.llm.tables import bound, same_document, text_hash, texts_of
 from tillhouse.storage.scratch import materialize, scratch_space
 
 MIN_KEY_CHARS = 10
@@ -38,8 +38,7 @@ def remove_repeated_lines(
         drops = materialize(later.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("line_nos")))
 
     dropped = F.coalesce(drops["line_nos"], F.array().cast("array<int>"))
-    # Wrapping the lines in an array binds them to a variable, so that the text is split once.
-    outcome = F.transform(F.array(_lines(docs["text"])), lambda lines: _without(lines, dropped))[0]
+    outcome = bound(_lines(docs["text"]), lambda lines: _without(lines, dropped))
     others = [docs[index] for index, name in enumerate(docs.columns) if name.lower() != output.lower()]
     return docs.join(drops, same_document(docs, drops), "left").select(*others, outcome.alias(output))
 

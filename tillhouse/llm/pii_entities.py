@@ -44,7 +44,7 @@ KINDS = (
     Kind("email", "", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
     Kind("access_key", "AKIA|ASIA|gh[pousr]_|xox[abp]-|sk[-_](?:live_|test_)?", "[A-Za-z0-9][A-Za-z0-9_-]{14,}[A-Za-z0-9]"),
     Kind("iban", "", r"[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?", grouped=True),
-    Kind("card", "", r"[2-6]\d{3}(?:[ -]?\d{4}){3}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}", grouped=True),
+    Kind("card", "", r"\d{16}|[2-6]\d{3}(?:[ -]\d{4}){3}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}", grouped=True),
     Kind("ssn", "", r"\d{3}-\d{2}-\d{4}", grouped=True),
     Kind("ipv4", r"(?<!\d\.)", rf"(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     Kind("ipv6", "", f"(?:{_HEX_GROUP}:){{7}}{_HEX_GROUP}|(?:{_HEX_GROUP}:){{2,6}}(?::{_HEX_GROUP}){{1,5}}"),

@@ -10,16 +10,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillhouse.llm.pii_entities import FEMALE, FEMALE_SURNAME, MALE, NAME_KINDS, SCRIPTS, SURNAME, Script, is_grouped
+from tillhouse.llm.tables import bound
 
 # After this many collisions a name is made up instead of listed, and after this many a value grows by a digit per
 # attempt. Either way the choice widens geometrically, so even a format whose values are all taken finds room.
 LISTED_NAME_ATTEMPTS = 2
 EXACT_FORMAT_ATTEMPTS = 12
 
-# First and last character of the runs within which a character is replaced: digits, Latin, accented Latin, Greek,
-# Cyrillic, Hebrew, Arabic, Devanagari, Hiragana and Katakana.
-_RANGES = ("09", "az", "AZ", "àö", "αω", "ΑΡ", "ая", "АЯ", "את", "اغ", "في", "कह", "あん", "アン")
-_ALPHABETS = ["".join(map(chr, range(ord(first), ord(last) + 1))) for first, last in _RANGES]
+# Kinds of character, each with the first and the last of the run of characters from which its replacement comes.
+_REPLACEMENTS = {
+    r"\p{N}": "09",
+    r"[\p{IsCyrillic}&&\p{Lu}]": "АЯ",
+    r"\p{IsCyrillic}": "ая",
+    r"[\p{IsGreek}&&\p{Lu}]": "ΑΡ",
+    r"\p{IsGreek}": "αρ",
+    r"\p{IsHebrew}": "את",
+    r"\p{IsArabic}": "اغ",
+    r"\p{IsDevanagari}": "कह",
+    r"\p{IsHiragana}": "あん",
+    r"\p{IsKatakana}": "アン",
+    r"\p{IsHangul}": "가곿",
+    r"\p{IsHan}": "一仿",
+    r"\p{Lu}": "AZ",
+    r"\p{L}": "az",
+}
+_HEXADECIMAL_REPLACEMENTS = {"[a-f]": "af", "[A-F]": "AF"}
 _HMAC_BLOCK_BYTES = 64
 
 
@@ -33,17 +48,22 @@ def keyed_seed(secret: str, message: Column) -> Column:
 
 def proposal(kind: Column, identity: Column, seed: Column, attempt: Column) -> Column:
     """A candidate for the surrogate of ``identity``, in the same normal form."""
-    scrambled = _scrambled(identity, seed, F.greatest(attempt - EXACT_FORMAT_ATTEMPTS + 1, F.lit(0)))
-    return (
-        F.when(kind.isin(*NAME_KINDS), _name(kind, identity, seed, attempt))
-        .when(attempt >= EXACT_FORMAT_ATTEMPTS, scrambled)
-        .when(kind == "email", F.concat(F.regexp_extract(scrambled, r".*\.", 0), F.substring_index(identity, ".", -1)))
-        .when(kind == "card", _with_luhn_digit(F.concat(F.left(identity, F.lit(2)), F.substring(scrambled, 3, F.length(identity) - 3))))
-        .when(kind == "iban", _with_iban_digits(F.left(identity, F.lit(2)), F.substr(scrambled, F.lit(5))))
-        .when(kind.isin("phone", "ssn"), F.overlay(scrambled, _pick("2345678", seed, F.lit(-1)), 1))
-        .when(kind == "ipv4", _address(identity, seed))
-        .otherwise(scrambled)
-    )
+
+    def made_valid(scrambled: Column) -> Column:
+        issuer = F.left(identity, F.lit(2))
+        by_kind = {
+            ("email",): F.concat(F.regexp_extract(scrambled, r".*\.", 0), F.substring_index(identity, ".", -1)),
+            ("card",): _with_luhn_digit(F.concat(issuer, F.substring(scrambled, 3, F.length(identity) - 3))),
+            ("iban",): _with_iban_digits(issuer, F.substr(scrambled, F.lit(5))),
+            ("phone", "ssn"): F.overlay(scrambled, _pick("2345678", seed, F.lit(-1)), 1),
+            ("ipv4",): _address(identity, seed),
+        }
+        valid = F.coalesce(*(F.when(kind.isin(*kinds), value) for kinds, value in by_kind.items()))
+        return F.coalesce(F.when(attempt < EXACT_FORMAT_ATTEMPTS, valid), scrambled)
+
+    extra_digits = F.greatest(attempt - EXACT_FORMAT_ATTEMPTS + 1, F.lit(0))
+    structured = bound(_scrambled(identity, seed, extra_digits), made_valid)
+    return F.when(kind.isin(*NAME_KINDS), _name(kind, identity, seed, attempt)).otherwise(structured)
 
 
 def spelled_like(value: Column, kind: Column, surrogate: Column) -> Column:
@@ -71,18 +91,19 @@ def _pick(choices: Sequence[str], seed: Column, place: Column) -> Column:
 
 def _scrambled(identity: Column, seed: Column, extra_digits: Column) -> Column:
     """Each letter and digit replaced by one of its own alphabet; hexadecimal stays hexadecimal."""
-    hexadecimal = F.when(identity.rlike("^[0-9a-fA-F:]+$"), F.lit(["abcdef", "ABCDEF"])).otherwise(F.array())
 
-    def within(alphabets: Column) -> Column:
-        def replaced(character: Column, index: Column) -> Column:
-            own = F.get(F.filter(alphabets, lambda alphabet: alphabet.contains(character)), 0)
-            alphabet = F.coalesce(own, F.when(character.rlike(r"[\p{L}\p{N}]"), string.ascii_lowercase), character)
+    def replaced(character: Column, index: Column) -> Column:
+        def alphabet_among(kinds: dict[str, str]) -> Column:
+            runs = {kind: "".join(map(chr, range(ord(first), ord(last) + 1))) for kind, (first, last) in kinds.items()}
+            return F.coalesce(*(F.when(character.rlike(kind), run) for kind, run in runs.items()))
+
+        def drawn(alphabet: Column) -> Column:
             return F.substring(alphabet, _draw(F.length(alphabet), seed, index) + 1, 1)
 
-        return F.concat_ws("", F.transform(F.split(F.concat(identity, F.repeat(F.lit("0"), extra_digits)), ""), replaced))
+        hexadecimal = F.when(identity.rlike("^[0-9a-fA-F:]{1,256}$"), alphabet_among(_HEXADECIMAL_REPLACEMENTS))
+        return bound(F.coalesce(hexadecimal, alphabet_among(_REPLACEMENTS), character), drawn)
 
-    # Wrapping the alphabets in an array binds them to a variable, so that they are worked out once per value.
-    return F.transform(F.array(F.concat(hexadecimal, F.lit(_ALPHABETS))), within)[0]
+    return F.concat_ws("", F.transform(F.split(F.concat(identity, F.repeat(F.lit("0"), extra_digits)), ""), replaced))
 
 
 def _address(identity: Column, seed: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,3 +45,8 @@ def text_hash(text: Column | str = "text") -> Column:
 def same_document(docs: DataFrame, decisions: DataFrame) -> Column:
     """The condition that joins documents to decisions keyed by ``doc_id`` and ``text_hash``."""
     return docs["doc_id"].eqNullSafe(decisions["doc_id"]) & (F.xxhash64(docs["text"]) == decisions["text_hash"])
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` refers to it, also inside loops."""
+    return F.transform(F.array(value), use)[0]

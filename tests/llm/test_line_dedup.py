@@ -38,7 +38,7 @@ def test_only_long_lines_of_an_earlier_document_go(spark):
 
 def test_odd_rows_and_overfull_filters_give_the_exact_result(shuffling_spark):
     random, shared = Random(4), [prose(n, 3) for n in range(30)] + ["", "short", "\U0001f950" * 10, "\U0001f950" * 9]
-    rows = [(n, "\n".join([*random.choices(shared, k=4), prose(-n, 5), "a line that all have"])) for n in range(-5, 200)]
+    rows = [(n, "\n".join([*random.choices(shared, k=4), prose(-n, 5), "a line of all"])) for n in range(-5, 200)]
     rows += [(300, None), (301, ""), (None, shared[0]), rows[9], (rows[20][0], rows[3][1])]
     rows += [(400 + copy, "\n".join(f"line number {n}" for n in range(copy, 40_000, copy))) for copy in (1, 3)]
     result = remove_repeated_lines(with_clashing_columns(frame(shuffling_spark, rows)), "row", bits_per_line=0.5)
@@ -47,7 +47,8 @@ def test_odd_rows_and_overfull_filters_give_the_exact_result(shuffling_spark):
 
 
 def test_the_filters_miss_no_repeat_and_pass_few_others(spark):
-    rows = spark.range(60_000, numPartitions=3).selectExpr("IF(id % 3 = 0, 0, id % 59000) AS value", "xxhash64(value) AS hash")
+    values = spark.range(60_000, numPartitions=3).selectExpr("IF(id % 3 = 0, 0, id % 59000) AS value")
+    rows = values.selectExpr("value", "xxhash64(value) AS hash")
     counts = Counter(row.value for row in rows.collect())
     suspects = Counter(row.value for row in suspected_repeats(rows).collect())
     assert all(suspects[value] == count for value, count in counts.items() if count > 1)

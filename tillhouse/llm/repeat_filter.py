@@ -1,8 +1,9 @@
 """Two Bloom filters that tell which hashes may occur more than once.
 
 A hash enters the twice-seen filter when the once-seen filter already holds it, so no repeat is ever missed.
-Both filters are cut into blocks by hash, and all bits of a hash lie in one 64-bit word of one block. Each block
-is built by one task from bare hashes, and no process needs to hold a whole filter.
+All bits of a hash lie in one 64-bit word, so the filters can be cut anywhere. Each slice of them is built by one
+task from packed arrays of bare hashes, and no process needs to hold a whole filter. The twice-seen filter is then
+a table of short blocks. It is broadcast if its size allows; otherwise the rows go to their blocks.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Batches, flat_lists, lists_of, offsets_of
-from tillhouse.llm.tables import stored_side
+from tillhouse.llm.tables import shuffle_partitions, stored_side
 
 BITS_PER_HASH = 12
 BLOCK_WORDS = 1 << 10
@@ -25,6 +26,7 @@ BLOCK_WORDS = 1 << 10
 _BIT_SHIFTS = (0, 6, 12, 18)
 _WORD_SHIFT = 24
 _BATCHES_PER_CHUNK = 200
+_MAX_SLICE_BLOCKS = 512
 
 
 def suspected_repeats(rows: DataFrame, bits_per_hash: float = BITS_PER_HASH) -> DataFrame:
@@ -40,30 +42,34 @@ def suspected_repeats(rows: DataFrame, bits_per_hash: float = BITS_PER_HASH) ->
 
 def _twice_seen(hashes: DataFrame, words: int) -> DataFrame:
     """The non-empty blocks of the twice-seen filter."""
+    slice_blocks = min(math.ceil(words / BLOCK_WORDS / shuffle_partitions(hashes)), _MAX_SLICE_BLOCKS)
+    slice_words = slice_blocks * BLOCK_WORDS
 
     def deal(batches: Batches) -> Batches:
-        """Send each distinct hash of a chunk to its block once, however often the chunk holds it."""
+        """Send each distinct hash of a chunk to its slice once, however often the chunk holds it."""
         for chunk in batched(batches, _BATCHES_PER_CHUNK):
             values, counts = np.unique(np.concatenate([batch["hash"] for batch in chunk]), return_counts=True)
-            block = _word(values, words) // BLOCK_WORDS
-            order = np.argsort(block, kind="stable")
-            blocks, sizes = np.unique(block, return_counts=True)
-            columns = [blocks, lists_of(values[order], sizes), lists_of(counts[order] > 1, sizes)]
-            yield pa.record_batch(columns, ["block", "hashes", "repeated"])
+            home = _word(values, words) // slice_words
+            order = np.argsort(home)
+            slices, sizes = np.unique(home, return_counts=True)
+            columns = [slices, lists_of(values[order], sizes), lists_of(counts[order] > 1, sizes)]
+            yield pa.record_batch(columns, ["slice", "hashes", "repeated"])
 
     def fill(parts: pa.Table) -> pa.Table:
         (values, sizes), (repeated, _) = flat_lists(parts["hashes"]), flat_lists(parts["repeated"])
-        once, twice = np.zeros((2, BLOCK_WORDS), np.int64)
-        columns = _word(values, words) % BLOCK_WORDS, _mask(values), repeated
+        once, twice = np.zeros((2, slice_words), np.int64)
+        columns = _word(values, words) % slice_words, _mask(values), repeated
         for word, mask, again in zip(*(np.split(column, offsets_of(sizes)[1:-1]) for column in columns)):
             again = again | (once[word] & mask == mask)
             np.bitwise_or.at(twice, word[again], mask[again])
             np.bitwise_or.at(once, word, mask)
-        block = pa.table({"block": parts["block"][:1], "bits": lists_of(twice, [BLOCK_WORDS])})
-        return block if twice.any() else block[:0]
+        blocks = twice.reshape(slice_blocks, BLOCK_WORDS)
+        filled = np.flatnonzero(blocks.any(axis=1))
+        bits = lists_of(blocks[filled].ravel(), np.full(len(filled), BLOCK_WORDS))
+        return pa.table({"block": parts["slice"][0].as_py() * slice_blocks + filled, "bits": bits})
 
-    dealt = hashes.mapInArrow(deal, "block long, hashes array<long>, repeated array<boolean>")
-    return dealt.groupBy("block").applyInArrow(fill, "block long, bits array<long>")
+    dealt = hashes.mapInArrow(deal, "slice long, hashes array<long>, repeated array<boolean>")
+    return dealt.groupBy("slice").applyInArrow(fill, "block long, bits array<long>")
 
 
 def _word(hashes: np.ndarray, words: int) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Read the corpus tables, and bring decisions back to documents without moving their texts if that can be avoided."""
+"""Read the corpus tables, and join decisions back to documents."""
 
 from __future__ import annotations
 
@@ -24,6 +24,11 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def stored_side(rows: DataFrame, payload_bytes: Column | None = None) -> DataFrame:
     """Store the smaller side of a join, and mark it for broadcast only if its measured size allows that.
 

@@ -44,7 +44,8 @@ def test_edited_copies_are_found_where_they_stand(spark):
     ]
     harmless = [" ".join(words[:7]), " ".join(random.sample(words, len(words))), *[""] * 50]
     texts = [f"{prose(n, 200)} {part} {prose(-n, 200)}" for n, part in enumerate(copies + harmless)]
-    leaks = sorted(find_leaks(frame(spark, enumerate(texts)), frame(spark, [(7, QUESTION), (8, OTHER_QUESTION)], ITEM)).collect())
+    benchmark = frame(spark, [(7, QUESTION), (8, OTHER_QUESTION)], ITEM)
+    leaks = sorted(find_leaks(frame(spark, enumerate(texts)), benchmark).collect())
     assert [(leak.doc_id, leak.item_id) for leak in leaks] == [(n, 7) for n in range(len(copies))]
     assert [leak.similarity for leak in leaks[:3]] == [1, 1, 0.7]
     assert texts[0][leaks[0].start : leaks[0].end] == QUESTION.rstrip(".,")
@@ -52,16 +53,27 @@ def test_edited_copies_are_found_where_they_stand(spark):
 
 def test_odd_rows_and_an_item_that_leaks_everywhere(shuffling_spark):
     unspaced = "".join(map(chr, range(0x4E00, 0x4E20)))
-    items = [(1, QUESTION), (1, QUESTION), (2, QUESTION), (None, OTHER_QUESTION), (3, None), (4, ""), (5, "ba"), (6, unspaced)]
+    items = [(1, QUESTION), (1, QUESTION), (2, QUESTION), (None, OTHER_QUESTION)]
+    items += [(3, None), (4, ""), (5, "ba"), (6, unspaced)]
     clean = [(1, None), (2, ""), (3, "ba"), (4, "same id, clean"), (None, "no id, clean")]
-    leaking = [(4, OTHER_QUESTION), (None, OTHER_QUESTION), (6, f"文{unspaced}文"), (7, f"{prose(7, 100_000)} {OTHER_QUESTION}")]
-    everywhere = [(n, f"{prose(n, n % 3)} {QUESTION}") for n in range(100, 300)] + [(100, f"{prose(100, 1)} {QUESTION}")]
+    leaking = [(4, OTHER_QUESTION), (None, OTHER_QUESTION), (6, f"文{unspaced}文")]
+    leaking.append((7, f"{prose(7, 100_000)} {OTHER_QUESTION}"))
+    everywhere = [(n, f"{prose(n, n % 3)} {QUESTION}") for n in [100, *range(100, 300)]]
     docs = with_clashing_columns(frame(shuffling_spark, clean + leaking + everywhere))
     report = contamination_report(docs, frame(shuffling_spark, items, ITEM))
-    expected = [(doc_id, count > 0, count) for count, rows in enumerate([clean, leaking, everywhere]) for doc_id, _ in rows]
+    by_count = enumerate([clean, leaking, everywhere])
+    expected = [(doc_id, count > 0, count) for count, rows in by_count for doc_id, _ in rows]
     assert_same_rows(report.select("doc_id", "contaminated", "n_items"), expected)
 
 
+def test_long_items_are_found_in_part_and_shared_instructions_are_no_copy(spark):
+    story, instruction = prose("story", 20_000).split(), prose("instruction", 20)
+    items = [(0, " ".join(story)), *((n, f"{instruction} {prose((n, 'task'), 20)}") for n in range(1, 30))]
+    texts = [" ".join(story), " ".join(story[120:135]), " ".join(story[-14:]), instruction, items[7][1]]
+    leaks = find_leaks(frame(spark, enumerate(texts)), frame(spark, items, ITEM))
+    assert_same_rows(leaks.select("doc_id", "item_id"), [(0, 0), (1, 0), (2, 0), (4, 7)])
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     docs = with_clashing_columns(frame(spark, [(1, QUESTION), (2, None)]))
     assert_same_rows(drop_contaminated(docs, frame(spark, [], ITEM)), docs)

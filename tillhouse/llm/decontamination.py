@@ -3,6 +3,7 @@
 1. Word frequencies are counted over all documents.
 2. From every word of an item, the shortest n-gram that is unlikely to arise by chance becomes a *seed*. Rarity is
    judged from the words' frequencies and not from the n-gram's own, so an item does not hide by leaking often.
+   Phrases that many items share, such as their instructions, are no seeds for an item that has rarer ones.
 3. Documents are scanned for seeds, and the passages around them are joined to the items on those seeds.
 4. Smith-Waterman alignment scores each distinct pair of a passage and an item.
 
@@ -15,19 +16,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.alignment import MATCH, align
 from tillhouse.llm.batches import Batches, enumerate_groups, lists_of, map_texts, opens_run
 from tillhouse.llm.characters import characters_of, extended, folding_table, word_hashes
-from tillhouse.llm.tables import same_document, stored_side, text_hash, texts_of
+from tillhouse.llm.tables import same_document, shuffle_partitions, stored_side, text_hash, texts_of
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize, scratch_space
 
 SEED_CHANCE = 1e-8
 # An n-gram of this many words is a seed whatever its words.
 LONGEST_SEED = 6
+# A seed may occur in this many times as many items as the rarest seed of its item.
+MAX_SEED_SHARING = 16
+# A longer item is aligned in overlapping windows of this many words, which bounds every passage and alignment.
+WINDOW_WORDS, _WINDOW_STEP = 128, 96
 
 _FREQUENCY_BITS = 20
 # The seed bitmap spares the join nearly all n-grams. It takes at most 64 MB, however large the benchmark is.
@@ -63,25 +68,25 @@ def find_leaks(
 ) -> DataFrame:
     """One row per document and item (``item_id``, ``text``) of which it holds a copy, describing the best copy.
 
-    Columns: ``doc_id``, ``text_hash``, ``item_id``, ``similarity`` (1 for an exact copy of the whole item), and the
-    characters ``start`` to ``end`` (from 0, exclusive) of the copy. Texts that are null or have no words match
-    nothing, and neither does an item so short and common that it has no seed. Repeated rows count once, and null
-    ids are reported as they are.
+    Columns: ``doc_id``, ``text_hash``, ``item_id``, ``similarity`` (1 for an exact copy of the item or of one of
+    its windows), and the characters ``start`` to ``end`` (from 0, exclusive) of the copy. Texts that are null or
+    have no words match nothing, and neither does an item so short and common that it has no seed. Repeated rows
+    count once, and null ids are reported as they are.
     """
     texts = texts_of(docs)
     named = benchmark.select("item_id", F.col("text").cast("string")).withColumn("item", F.xxhash64("text"))
     with scratch_space() as keep:
-        items = keep(_seeded_items(named.select("item", "text").distinct(), _word_surprisals(texts), seed_chance))
-        seeds = stored_side(items.select("item", F.explode(F.array_distinct("seeds")).alias("seed")))
+        windows = keep(_item_windows(named.select("item", "text").distinct(), _word_surprisals(texts), seed_chance))
+        seeds = stored_side(_distinctive_seeds(windows))
         # A copy with as many insertions as matches still lies within this distance of any of its seeds.
-        reach = 2 * (items.agg(F.max(F.size("words"))).first()[0] or 0)
+        reach = 2 * (windows.agg(F.max(F.size("words"))).first()[0] or 0)
         found = _passages_at_seeds(texts, _seed_bitmap(seeds), reach)
         places = keep(found.withColumn("passage", F.xxhash64("words", "seeds")))
         passages = keep(places.select("passage", "words", "seeds").dropDuplicates(["passage"]))
 
         hits = passages.select("passage", F.explode("seeds").alias("seed")).join(seeds, "seed")
-        pairs = lookup(hits.select("passage", "item").distinct(), passages.drop("seeds"), "passage", "inner")
-        pairs = lookup(pairs, items.selectExpr("item", "words AS item_words"), "item", "inner")
+        pairs = lookup(hits.select("passage", "window").distinct(), passages.drop("seeds"), "passage", "inner")
+        pairs = lookup(pairs, windows.selectExpr("window", "item", "words AS item_words"), "window", "inner")
         copies = lookup(places.drop("words", "seeds"), keep(_aligned(pairs, evidence)), "passage", "inner")
 
         copy = F.expr("struct(-similarity AS rank, starts[first] AS start, ends[last] AS end)")
@@ -92,7 +97,7 @@ def find_leaks(
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
-    """For every row: ``doc_id``, ``contaminated``, the ``n_items`` it copies, and its best copy as in ``find_leaks``."""
+    """For every row: ``doc_id``, ``contaminated``, the ``n_items`` it copies, and its best copy; see ``find_leaks``."""
     copy = F.expr("struct(-similarity AS rank, item_id, similarity, start, end)")
     leaks = find_leaks(docs, benchmark, evidence).groupBy("doc_id", "text_hash")
     best = leaks.agg(F.count("*").alias("n_items"), F.min(copy).alias("copy"))
@@ -130,27 +135,52 @@ def _word_surprisals(texts: DataFrame) -> np.ndarray:
     return -np.log(counts / counts.sum()).astype(np.float32)
 
 
-def _seeded_items(items: DataFrame, surprisals: np.ndarray, seed_chance: float) -> DataFrame:
-    """Each ``item`` with the hashes of its ``words`` and of its ``seeds``."""
+def _item_windows(items: DataFrame, surprisals: np.ndarray, seed_chance: float) -> DataFrame:
+    """Each ``window`` of each ``item``, with the hashes of its ``words`` and of the ``seeds`` that start in it."""
     shared = items.sparkSession.sparkContext.broadcast(surprisals)
 
     def task(batches: Batches) -> Batches:
         folding = folding_table(keep_digits=True)
         for batch in batches:
             words = _words(batch["text"], folding)
-            position = np.arange(len(words.hashes))
-            surprise = np.cumsum(np.append(0.0, shared.value[_frequency_bucket(words.hashes)]))
-            lengths = np.clip(np.searchsorted(surprise, surprise[:-1] - np.log(seed_chance)) - position, 2, LONGEST_SEED)
-            fits = position + lengths <= words.offsets[words.text + 1]
-            seeds, grams = np.zeros_like(words.hashes), words.hashes
-            for length in range(2, LONGEST_SEED + 1):
-                grams, chosen = extended(grams, words.hashes), position[fits & (lengths == length)]
-                seeds[chosen] = grams[chosen]
-            seed_lists = lists_of(seeds[fits].view(np.int64), np.bincount(words.text[fits], minlength=len(batch)))
-            word_lists = lists_of(_compact(words.hashes), np.diff(words.offsets))
-            yield pa.record_batch({"item": batch["item"], "words": word_lists, "seeds": seed_lists})
+            seeds, is_seed = _shortest_rare_ngrams(words, shared.value, seed_chance)
+            sizes = np.diff(words.offsets)
+            excess = np.maximum(sizes - WINDOW_WORDS, 0)
+            text, number = enumerate_groups(-(-excess // _WINDOW_STEP) + 1)
+            lengths = (sizes - excess)[text]
+            window, place = enumerate_groups(lengths)
+            members = (words.offsets[text] + np.minimum(number * _WINDOW_STEP, excess[text]))[window] + place
+            seeded = is_seed[members]
+            yield pa.record_batch(
+                {
+                    "item": batch["item"].take(text),
+                    "window": np.asarray(batch["item"])[text] + number,
+                    "words": lists_of(_compact(words.hashes[members]), lengths),
+                    "seeds": lists_of(seeds[members[seeded]], np.bincount(window[seeded], minlength=len(text))),
+                }
+            )
+
+    return map_texts(items, task, "item long, window long, words array<int>, seeds array<long>")
+
+
+def _shortest_rare_ngrams(words: _Words, surprisals: np.ndarray, chance: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, the hash of the shortest rare n-gram from there on, and whether its text is long enough."""
+    position = np.arange(len(words.hashes))
+    surprise = np.cumsum(np.append(0.0, surprisals[_frequency_bucket(words.hashes)]))
+    lengths = np.clip(np.searchsorted(surprise, surprise[:-1] - np.log(chance)) - position, 2, LONGEST_SEED)
+    fits = position + lengths <= words.offsets[words.text + 1]
+    seeds, grams = np.zeros_like(words.hashes), words.hashes
+    for length in range(2, LONGEST_SEED + 1):
+        grams, chosen = extended(grams, words.hashes), position[fits & (lengths == length)]
+        seeds[chosen] = grams[chosen]
+    return seeds.view(np.int64), fits
+
 
-    return map_texts(items, task, "item long, words array<int>, seeds array<long>")
+def _distinctive_seeds(windows: DataFrame) -> DataFrame:
+    seeds = windows.select("item", "window", F.explode(F.array_distinct("seeds")).alias("seed"))
+    counted = lookup(seeds, seeds.groupBy("seed").agg(F.count_distinct("item").alias("items")), "seed", "inner")
+    compared = counted.withColumn("fewest", F.min("items").over(Window.partitionBy("window")))
+    return compared.where(F.col("items") <= MAX_SEED_SHARING * F.col("fewest")).select("window", "seed")
 
 
 def _seed_bitmap(seeds: DataFrame) -> np.ndarray:
@@ -225,22 +255,21 @@ def _opens_passage(positions: np.ndarray, text: np.ndarray) -> np.ndarray:
 
 def _aligned(pairs: DataFrame, evidence: Evidence) -> DataFrame:
     """The pairs that align well enough, with the ``first`` and ``last`` word of the copy in the passage."""
-    fields = {"passage": pa.int64(), "item": pa.int64(), "similarity": pa.float64(), "first": pa.int32(), "last": pa.int32()}
 
     def task(batches: Batches) -> Batches:
         for batch in batches:
-            copies = []
-            for passage, item, words, item_words in zip(*batch.columns):
-                score, start, end = align(np.asarray(item_words.values), np.asarray(words.values))
-                size = len(item_words)
-                if score / MATCH >= min(max(evidence.share * size, evidence.min_words), evidence.enough_words, size):
-                    copies.append(dict(zip(fields, (passage.as_py(), item.as_py(), score / MATCH / size, start, end - 1))))
-            yield pa.RecordBatch.from_pylist(copies, pa.schema(fields))
+            both = zip(batch["item_words"], batch["words"])
+            found = np.array([align(np.asarray(item.values), np.asarray(words.values)) for item, words in both])
+            columns = [batch["passage"], batch["item"], batch["item_words"].value_lengths(), *found.T.astype(np.int32)]
+            yield pa.record_batch(columns, ["passage", "item", "size", "score", "first", "end"])
 
     # Alignment is costly for its bytes, so it gets all partitions however few the pairs are.
-    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = pairs.select("passage", "item", "words", "item_words").repartition(partitions, "passage", "item")
-    return spread.mapInArrow(task, "passage long, item long, similarity double, first int, last int")
+    spread = pairs.repartition(shuffle_partitions(pairs), "passage", "window")
+    aligned = spread.mapInArrow(task, "passage long, item long, size int, score int, first int, end int")
+    size, matched = F.col("size"), F.col("score") / MATCH
+    needed = F.least(F.greatest(evidence.share * size, F.lit(evidence.min_words)), F.lit(evidence.enough_words), size)
+    copies = aligned.where(matched >= needed).withColumn("similarity", matched / size)
+    return copies.selectExpr("passage", "item", "similarity", "first", "end - 1 AS last")
 
 
 def _words(texts: pa.Array, folding: np.ndarray) -> _Words:

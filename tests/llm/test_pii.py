@@ -30,6 +30,7 @@ STRUCTURED = [
     ("", "2001:db8::8a2e:370:7334", "ipv6"),
     ('TOKEN = "', "9233a8ecf7c5b09fe5949719", "secret"),
     ("db_password=", "Hunter2-again", "secret"),
+    ("api_key: ", "k3Y" * 20_000, "secret"),
     ("AKIA", "EXAMPLE0EXAMPLE0", "access_key"),
 ]
 CLEAN = [None, "", "Version 1.2.3.4.5 of 2024-01-31 costs 1,299.00 at 12:30:45; the secret: patience.", "Mary Mary"]
@@ -60,7 +61,7 @@ def replaced(spark):
     return {list(TEXTS)[row.doc_id]: row for row in rows}
 
 
-@pytest.mark.parametrize(("value", "kind"), [case[1:] for case in STRUCTURED])
+@pytest.mark.parametrize(("value", "kind"), [case[1:] for case in STRUCTURED], ids=lambda text: text[:12])
 def test_only_the_value_changes_and_it_keeps_its_format(replaced, value, kind):
     row = replaced[value]
     (surrogate,) = surrogates(row)
@@ -84,8 +85,10 @@ def test_all_spellings_of_an_entity_share_a_surrogate_across_documents(replaced)
 def test_names_keep_gender_script_and_coreference(replaced):
     cyrillic, _, latin = SCRIPTS
     woman, family, man = surrogates(replaced["people"])[:3]
-    assert replaced["people"].text == f"{woman} {family} met Mr. {man} {family}. {family} thanked {woman}, not Maryland."
-    assert woman in set(latin.female.split()) - {"Mary"} and man in latin.male.split() and family in latin.surnames.split()
+    expected = f"{woman} {family} met Mr. {man} {family}. {family} thanked {woman}, not Maryland."
+    assert replaced["people"].text == expected
+    assert woman in set(latin.female.split()) - {"Mary"}
+    assert man in latin.male.split() and family in latin.surnames.split()
     woman, feminine, man, masculine, *greek = surrogates(replaced["scripts"])
     assert woman in cyrillic.female.split() and man in cyrillic.male.split()
     assert feminine.endswith("ова") and masculine.endswith("ов") and re.fullmatch("[Ά-ώ]+ς [Ά-ώ]+ς", " ".join(greek))
@@ -100,7 +103,8 @@ def test_crowded_formats_stay_distinct_and_depend_on_the_key(shuffling_spark, re
     addresses = [".".join(str(number)) for number in range(1111, 4000) if "0" not in str(number)]
     names = [part for given in SCRIPTS[-1].female.split() for part in (given, "Smith")]
     originals = ["203.0.113.77", *addresses, *names]
-    first, second = replace_personal_data(frame(shuffling_spark, [(None, " ".join(originals))] * 2), "second key").collect()
+    docs = frame(shuffling_spark, [(None, " ".join(originals))] * 2)
+    first, second = replace_personal_data(docs, "second key").collect()
     made = surrogates(first)
     assert first == second and made == first.text.split() and made[:1] != surrogates(replaced["203.0.113.77"])
     assert len(set(zip(originals, made))) == len(set(made)) == len(set(originals)) and set(made).isdisjoint(originals)

@@ -35,7 +35,8 @@ def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     suspect = may_mention(F.col("text"))
     # The working tables hold personal data, so they are removed as soon as the texts are rewritten.
     with scratch_space() as keep:
-        suspects = texts.where(suspect).withColumns({"row": F.monotonically_increasing_id(), "people": people_in(F.col("text"))})
+        numbered = texts.where(suspect).withColumn("row", F.monotonically_increasing_id())
+        suspects = numbered.withColumn("people", people_in(F.col("text")))
         pattern = mention_pattern(F.col("people"))
         cut = {"gaps": F.split("text", pattern), "mentions": F.regexp_extract_all("text", pattern, 0)}
         pieces = keep(suspects.withColumns(cut).drop("text"))
@@ -56,10 +57,11 @@ def assign_surrogates(entities: DataFrame, secret: str, keep: Materialize = mate
     seed = keyed_seed(secret, F.concat_ws("\n", "kind", "identity", "attempt"))
     candidate = proposal(*map(F.col, ("kind", "identity", "seed", "attempt"))).alias("surrogate")
     for first in count(0, _ATTEMPTS_PER_PASS):
-        attempts = waiting.withColumn("attempt", F.explode(F.sequence(F.lit(first), F.lit(first + _ATTEMPTS_PER_PASS - 1))))
-        proposals = attempts.withColumn("seed", seed).select(F.struct("attempt", "kind", "identity").alias("proposer"), candidate)
-        won = proposals.groupBy("surrogate").agg(F.min("proposer").alias("proposer")).join(taken, "surrogate", "left_anti")
-        settled = keep(won.groupBy("proposer.kind", "proposer.identity").agg(F.min_by("surrogate", "proposer.attempt").alias("surrogate")))
+        attempts = waiting.withColumn("attempt", F.explode(F.lit([*range(first, first + _ATTEMPTS_PER_PASS)])))
+        proposals = attempts.withColumn("seed", seed).select("attempt", "kind", "identity", candidate)
+        claimed = proposals.groupBy("surrogate").agg(F.expr("min(struct(attempt, kind, identity)) AS proposer"))
+        won = claimed.join(taken, "surrogate", "left_anti").select("proposer.*", "surrogate")
+        settled = keep(won.groupBy("kind", "identity").agg(F.min_by("surrogate", "attempt").alias("surrogate")))
         assigned = settled if assigned is None else assigned.union(settled)
         taken = taken.union(settled.select("surrogate"))
         waiting = keep(waiting.join(settled, ["kind", "identity"], "left_anti"))
@@ -72,10 +74,11 @@ def _mentions(pieces: DataFrame) -> DataFrame:
 
     def described(mention: Column, place: Column) -> Column:
         gap = F.length(F.get("gaps", place))
-        return F.struct(place.alias("place"), gap.alias("gap"), mention.alias("mention"), dissect(mention, F.col("people")).alias("parts"))
+        parts = dissect(mention, F.col("people"))
+        return F.struct(place.alias("place"), gap.alias("gap"), mention.alias("mention"), parts.alias("parts"))
 
     rows = pieces.select("row", F.inline_outer(F.transform("mentions", described))).where("mention IS NOT NULL")
-    values = rows.select("row", "place", "gap", "parts.*", F.substr("mention", F.length("parts.prefix") + 1).alias("value"))
+    values = rows.selectExpr("row", "place", "gap", "parts.*", "substr(mention, length(parts.prefix) + 1) AS value")
     return values.withColumn("identity", identity_of(F.col("kind"), F.col("value")))
 
 
@@ -83,7 +86,8 @@ def _rewritten(pieces: DataFrame, mentions: DataFrame) -> DataFrame:
     replaced = mentions.withColumn("value", spelled_like(F.col("value"), F.col("kind"), F.col("surrogate")))
     end = F.sum(F.col("gap") + F.length("prefix") + F.length("value")).over(Window.partitionBy("row").orderBy("place"))
     edit = F.expr("struct(place, prefix || value AS text, struct(kind, end - length(value) AS start, end) AS entity)")
-    edits = replaced.withColumn("end", end.cast("int")).groupBy("row").agg(F.sort_array(F.collect_list(edit)).alias("edits"))
+    placed = replaced.withColumn("end", end.cast("int"))
+    edits = placed.groupBy("row").agg(F.sort_array(F.collect_list(edit)).alias("edits"))
     return pieces.join(edits, "row", "left").selectExpr(
         "doc_id",
         "concat_ws('', transform(gaps, (gap, place) -> concat_ws('', gap, get(edits, place).text))) AS text",

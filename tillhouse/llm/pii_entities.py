@@ -36,13 +36,13 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX_GROUP = "[0-9a-fA-F]{1,4}"
 _ASSIGNMENT = (
     r"""(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)["']? {0,3}"""
-    r"""(?:= {0,3}+["']?+|: {0,3}+(?:["']|(?=\S{0,64}\d)))"""
+    r"""(?:= {0,3}+["']?+|: {0,3}+(?:["']|(?=[^\s"']{0,64}\d)))"""
 )
 
 KINDS = (
     Kind("secret", _ASSIGNMENT, r"""[^\s"']{5,}[\p{L}\p{N}]"""),
     Kind("email", "", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
-    Kind("access_key", "AKIA|ASIA|gh[pousr]_|xox[abp]-|sk[-_](?:live_|test_)?", "[A-Za-z0-9][A-Za-z0-9_-]{14,}[A-Za-z0-9]"),
+    Kind("access_key", "AKIA|ASIA|gh[pousr]_|xox[abp]-|sk[-_](?:live_|test_)?", r"\p{Alnum}[\w-]{14,}\p{Alnum}"),
     Kind("iban", "", r"[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?", grouped=True),
     Kind("card", "", r"\d{16}|[2-6]\d{3}(?:[ -]\d{4}){3}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}", grouped=True),
     Kind("ssn", "", r"\d{3}-\d{2}-\d{4}", grouped=True),
@@ -95,12 +95,13 @@ _MALE_NAMES = [name for script in SCRIPTS for name in script.male.split()]
 _FEMININE_ENDING = "(?:[оеё]ва|ина|ская|ου|[ηήαά])$"
 _NAME = r"(?:O'|Mc)?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
 _START, _END = r"(?<![\p{Ll}\p{Lu}\p{N}])", r"(?![\p{Ll}\p{Lu}\p{N}])"
-_PERSON = rf"(?=\p{{Lu}}){_START}(?:(?:{_TITLE})(?:{_NAME} )?|(?:{'|'.join(_FEMALE_NAMES + _MALE_NAMES)}) ){_NAME}{_END}"
+_GIVEN_NAME = "|".join(_FEMALE_NAMES + _MALE_NAMES)
+_PERSON = rf"(?=\p{{Lu}}){_START}(?:(?:{_TITLE})(?:{_NAME} )?|(?:{_GIVEN_NAME}) ){_NAME}{_END}"
 _STRUCTURED = "|".join(f"(?:{kind.prefix})(?:{kind.value})" for kind in KINDS)
 
 
 def may_mention(text: Column) -> Column:
-    """Whether a text has to be looked into. Every structured kind needs one of a few characters, which is tested first."""
+    """Whether a text has to be looked into. Every structured kind needs one of a few signs, so those come first."""
     structured = text.rlike("[0-9@=:_]|A[KS]IA|[kabp]-") & text.rlike(f"{_START}(?:{_STRUCTURED}){_END}")
     return F.coalesce(structured | text.rlike(_PERSON), F.lit(False))
 
@@ -111,10 +112,12 @@ def people_in(text: Column) -> Column:
     def parts(person: Column) -> Column:
         words = F.split(F.regexp_replace(person, f"^(?:{_TITLE})", ""), " ")
         given, last = F.try_element_at(words, F.lit(-2)), F.element_at(words, -1)
-        female = given.isin(_FEMALE_NAMES) | ~given.isin(_MALE_NAMES) & (person.rlike(f"^{_FEMALE_TITLE}") | given.endswith("a"))
+        seems_female = person.rlike(f"^{_FEMALE_TITLE}") | given.endswith("a")
+        female = given.isin(_FEMALE_NAMES) | ~given.isin(_MALE_NAMES) & seems_female
+        surname_kind = F.when(last.rlike(_FEMININE_ENDING), FEMALE_SURNAME).otherwise(SURNAME)
         named = F.array(
             F.struct(given.alias("name"), F.when(female, FEMALE).otherwise(MALE).alias("kind")),
-            F.struct(last.alias("name"), F.when(last.rlike(_FEMININE_ENDING), FEMALE_SURNAME).otherwise(SURNAME).alias("kind")),
+            F.struct(last.alias("name"), surname_kind.alias("kind")),
         )
         return F.filter(named, lambda part: part["name"].isNotNull() & ~given.eqNullSafe(last))
 
@@ -124,7 +127,8 @@ def people_in(text: Column) -> Column:
 
 def mention_pattern(people: Column) -> Column:
     """A document's own pattern: all structured kinds, and each part of its people's names wherever it stands."""
-    return F.concat(F.lit(f"{_START}(?:"), F.concat_ws("|", F.lit(_STRUCTURED), F.sort_array(people["name"], asc=False)), F.lit(f"){_END}"))
+    longer_names_first = F.sort_array(people["name"], asc=False)
+    return F.format_string(f"{_START}(?:%s){_END}", F.concat_ws("|", F.lit(_STRUCTURED), longer_names_first))
 
 
 def dissect(mention: Column, people: Column) -> Column:
@@ -136,8 +140,9 @@ def dissect(mention: Column, people: Column) -> Column:
         )
         for kind in KINDS
     )
-    name_kind = F.get(people, F.array_position(people["name"], mention).cast("int") - 1)["kind"]
-    return F.coalesce(*structured, F.struct(name_kind.alias("kind"), F.lit("").alias("prefix")))
+    person = F.get(people, F.array_position(people["name"], mention).cast("int") - 1)
+    name = F.struct(F.coalesce(person["kind"], F.lit("other")).alias("kind"), F.lit("").alias("prefix"))
+    return F.coalesce(*structured, name)
 
 
 def is_grouped(kind: Column) -> Column:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -92,25 +91,28 @@ def _pick(choices: Sequence[str], seed: Column, place: Column) -> Column:
 def _scrambled(identity: Column, seed: Column, extra_digits: Column) -> Column:
     """Each letter and digit replaced by one of its own alphabet; hexadecimal stays hexadecimal."""
 
-    def replaced(character: Column, index: Column) -> Column:
-        def alphabet_among(kinds: dict[str, str]) -> Column:
-            runs = {kind: "".join(map(chr, range(ord(first), ord(last) + 1))) for kind, (first, last) in kinds.items()}
-            return F.coalesce(*(F.when(character.rlike(kind), run) for kind, run in runs.items()))
+    def replaced(character: Column, index: Column, is_hexadecimal: Column) -> Column:
+        hexadecimal = F.when(is_hexadecimal, _alphabet_of(character, _HEXADECIMAL_REPLACEMENTS))
+        choices = F.coalesce(hexadecimal, _alphabet_of(character, _REPLACEMENTS), character)
+        return bound(choices, lambda alphabet: F.substring(alphabet, _draw(F.length(alphabet), seed, index) + 1, 1))
 
-        def drawn(alphabet: Column) -> Column:
-            return F.substring(alphabet, _draw(F.length(alphabet), seed, index) + 1, 1)
+    def all_replaced(is_hexadecimal: Column) -> Column:
+        characters = F.split(F.concat(identity, F.repeat(F.lit("0"), extra_digits)), "")
+        return F.concat_ws("", F.transform(characters, lambda each, index: replaced(each, index, is_hexadecimal)))
 
-        hexadecimal = F.when(identity.rlike("^[0-9a-fA-F:]{1,256}$"), alphabet_among(_HEXADECIMAL_REPLACEMENTS))
-        return bound(F.coalesce(hexadecimal, alphabet_among(_REPLACEMENTS), character), drawn)
+    return bound(identity.rlike("^[0-9a-fA-F:]+$"), all_replaced)
 
-    return F.concat_ws("", F.transform(F.split(F.concat(identity, F.repeat(F.lit("0"), extra_digits)), ""), replaced))
+
+def _alphabet_of(character: Column, kinds: dict[str, str]) -> Column:
+    runs = {kind: "".join(map(chr, range(ord(first), ord(last) + 1))) for kind, (first, last) in kinds.items()}
+    return F.coalesce(*(F.when(character.rlike(kind), run) for kind, run in runs.items()))
 
 
 def _address(identity: Column, seed: Column) -> Column:
     """An IPv4 address whose numbers have as many digits as the original's."""
 
     def octet(original: Column, index: Column) -> Column:
-        lowest, size = (F.element_at(F.lit(by_digits), F.length(original)) for by_digits in ([1, 10, 100], [9, 90, 155]))
+        lowest, size = (F.element_at(F.lit(table), F.length(original)) for table in ([1, 10, 100], [9, 90, 155]))
         return (lowest + _draw(size, seed, index)).cast("string")
 
     return F.concat_ws(".", F.transform(F.split(identity, r"\."), octet))
@@ -123,21 +125,25 @@ def _with_luhn_digit(digits: Column) -> Column:
 
 
 def _with_iban_digits(country: Column, account: Column) -> Column:
-    values = F.transform(F.split(F.concat(account, country, F.lit("00")), ""), lambda sign: F.conv(sign, 36, 10).cast("int"))
-    remainder = F.aggregate(values, F.lit(0), lambda rest, value: (rest * F.when(value > 9, 100).otherwise(10) + value) % 97)
+    signs = F.split(F.concat(account, country, F.lit("00")), "")
+    numbers = F.transform(signs, lambda sign: F.conv(sign, 36, 10))
+    remainder = F.aggregate(numbers, F.lit(0), lambda rest, number: F.concat(rest, number).cast("int") % 97)
     return F.concat(country, F.format_string("%02d", 98 - remainder), account)
 
 
 def _name(kind: Column, identity: Column, seed: Column, attempt: Column) -> Column:
     """A name in the script of ``identity``, or in the last script if it is in none of them."""
     *others, fallback = SCRIPTS
-    matching = (F.when(identity.rlike(rf"^\p{{Is{script.name}}}"), _name_in(script, kind, seed, attempt)) for script in others)
+    matching = (
+        F.when(identity.rlike(rf"^\p{{Is{script.name}}}"), _name_in(script, kind, seed, attempt)) for script in others
+    )
     return F.coalesce(*matching, _name_in(fallback, kind, seed, attempt))
 
 
 def _name_in(script: Script, kind: Column, seed: Column, attempt: Column) -> Column:
     surnames = script.surnames.split()
-    lists = {FEMALE: script.female.split(), MALE: script.male.split(), SURNAME: surnames, FEMALE_SURNAME: list(map(_feminine, surnames))}
+    lists = {FEMALE: script.female.split(), MALE: script.male.split(), SURNAME: surnames}
+    lists[FEMALE_SURNAME] = [_feminine(surname) for surname in surnames]
     listed = F.coalesce(*(F.when(kind == each, _pick(names, seed, F.lit(0))) for each, names in lists.items()))
     syllables = [consonant + vowel for consonant in script.consonants for vowel in script.vowels]
     stem = F.transform(F.sequence(F.lit(1), 2 + (attempt / 4).cast("int")), lambda place: _pick(syllables, seed, place))

@@ -22,8 +22,9 @@ NOTICES = {
     "// SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
     "Copyright (c) 2020 Example Ltd. All rights reserved.": "All-Rights-Reserved",
     "All rights reserved.\nReleased under the MIT License.": "MIT",
-    "\n".join(f" * {line}" for line in f"Copyright 2001 Example\nAll rights reserved.\n\n{BSD_TERMS}".split("\n")): "BSD-3-Clause",
+    f"/* Copyright 2001 Example\nAll rights reserved.\n\n{BSD_TERMS}".replace("\n", "\n * "): "BSD-3-Clause",
     f"{prose(1, 60_000)}\nLicensed under the Apache License, Version 2.0.": "Apache-2.0",
+    f"Copyright 2020 {'1.' * 50_000}": None,
     "They lost their driving license under the bridge.": None,
     "Version 2 of the general public survey asked for permission.": None,
     "": None,
@@ -35,6 +36,7 @@ def test_notices_are_matched_to_their_licences(spark):
     notices = {**{template.text: template.license for template in TEMPLATES}, **NOTICES}
     found = scan_licenses(frame(spark, [(n, f"{n}/file.txt", text) for n, text in enumerate(notices)], FILE)).collect()
     assert {list(notices)[row.doc_id]: row.license for row in found} == notices
+    assert ["All-Rights-Reserved", "MIT"] in [row.all_licenses for row in found]
     assert all(row.similarity == pytest.approx(1) for row in found if row.doc_id < len(TEMPLATES))
 
 
@@ -57,7 +59,8 @@ def test_the_nearest_recognised_licence_file_governs(shuffling_spark):
     tree += tree[:2]
     files = with_clashing_columns(frame(shuffling_spark, [(None, path, text) for path, text, *_ in tree], FILE))
     found = scan_licenses(files.selectExpr("*", "1 AS license", "2 AS directory"))
-    assert_same_rows(found.select("path", "license", "source_path", "origin"), [(path, *rest) for path, _, *rest in tree])
+    expected = [(path, *outcome) for path, _, *outcome in tree]
+    assert_same_rows(found.select("path", "license", "source_path", "origin"), expected)
 
 
 def test_no_files_give_no_rows(spark):

@@ -25,15 +25,18 @@ _LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([-_][^/.]+(\.\d+)?)?(\
 _CUES = (
     "licens", "licenc", "copyright", "rights reserved", "permi", "redistribut", "public domain", "creative commons",
 )
-_COPYRIGHT_STATEMENT = r"(?:copyright|©) *(?:\(c\)|©|\d{4})(?:(?!all rights|licen)[^\n])*"
-_TERM = r"\d+(?:\.\d+)+|[\p{L}\p{N}]+"
+_COPYRIGHT_STATEMENT = r"(?:copyright|©) *(?:\(c\)|©|\d{4})(?:(?!all rights|licen)[^\n])*+"
+_TERM = r"\d++(?:\.\d++)++|[\p{L}\p{N}]+"
 
 
-def scan_licenses(files: DataFrame, templates: Sequence[Template] = TEMPLATES, min_cosine: float = MIN_COSINE) -> DataFrame:
+def scan_licenses(
+    files: DataFrame, templates: Sequence[Template] = TEMPLATES, min_cosine: float = MIN_COSINE
+) -> DataFrame:
     """For every row of ``files`` (``doc_id``, ``path``, ``text``), the licence that governs it.
 
     Columns: ``doc_id``, ``path``, ``license``, ``category``, ``similarity``, the ``source_path`` that states the
-    licence, and its ``origin``: ``header``, ``license_file``, ``inherited``, or ``none`` with nulls in the other four.
+    licence, ``all_licenses`` stated there, and the ``origin``: ``header``, ``license_file``, ``inherited``, or
+    ``none`` with nulls in the other five.
 
     Lines and paragraphs about licensing, anywhere in a text, and whole licence files are compared with the
     ``templates`` by TF-IDF cosine. Of a file's matches a grant beats a bare reservation of rights, then the higher
@@ -43,9 +46,10 @@ def scan_licenses(files: DataFrame, templates: Sequence[Template] = TEMPLATES, m
     ignored. Repeated rows are returned once each.
     """
     text, path = F.lower(F.col("text").cast("string")), F.col("path").cast("string")
-    lowered = files.select("doc_id", path, text.alias("text"), F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False)).alias("governs"))
+    governs = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
+    lowered = files.select("doc_id", path, text.alias("text"), governs.alias("governs"))
     with scratch_space() as keep:
-        noticed = keep(lowered.select("doc_id", "path", "governs", _notices(F.col("text"), F.col("governs")).alias("notices")))
+        noticed = keep(lowered.withColumn("notices", _notices(F.col("text"), F.col("governs"))).drop("text"))
         # Files with the same notices, which may be most of a corpus, are matched once.
         keyed = noticed.withColumn("wording", F.xxhash64("notices"))
         notices = keyed.select("wording", F.explode("notices").alias("notice")).distinct()
@@ -61,7 +65,8 @@ def scan_licenses(files: DataFrame, templates: Sequence[Template] = TEMPLATES, m
     )
     source_path = F.when(F.col("match").isNull(), F.col("grant.path")).otherwise(F.col("path"))
     found = (match[name].alias(name) for name in ("license", "category", "similarity"))
-    return inherited.select("doc_id", "path", *found, source_path.alias("source_path"), origin.alias("origin"))
+    provenance = source_path.alias("source_path"), match["all_licenses"].alias("all_licenses")
+    return inherited.select("doc_id", "path", *found, *provenance, origin.alias("origin"))
 
 
 def _notices(text: Column, is_license_file: Column) -> Column:
@@ -85,7 +90,8 @@ def _best_matches(notices: DataFrame, templates: Sequence[Template], min_cosine:
     listed = notices.sparkSession.range(1).select(F.inline(F.array(*literals))).toDF("template", *Template._fields)
     template_terms = keep(_term_counts(listed, F.lower("text"), ["template", "license", "category"]))
     licenses = len({template.license for template in templates})
-    idf = stored_side(template_terms.groupBy("term").agg(F.log((1 + licenses) / F.count_distinct("license")).alias("idf")))
+    rarity = F.log((1 + licenses) / F.count_distinct("license"))
+    idf = stored_side(template_terms.groupBy("term").agg(rarity.alias("idf")))
 
     postings = stored_side(_unit_vectors(template_terms, idf, ["template", "license", "category"], "template_weight"))
     keyed = notices.select("wording", F.xxhash64("notice").alias("notice_id"), "notice")
@@ -97,15 +103,19 @@ def _best_matches(notices: DataFrame, templates: Sequence[Template], min_cosine:
     )
     close = cosines.where((F.col("similarity") >= min_cosine) & (F.col("coverage") >= MIN_COVERAGE))
     order = (F.col("category") == RESERVED).alias("grants_nothing"), (-F.col("similarity")).alias("rank")
-    return close.groupBy("wording").agg(F.min(F.struct(*order, "license", "category", "similarity")).alias("match"))
+    best = F.min(F.struct(*order, "license", "category", "similarity")).alias("best")
+    match = F.min("best").withField("all_licenses", F.sort_array(F.collect_set("best.license")))
+    return close.groupBy("wording", "notice_id").agg(best).groupBy("wording").agg(match.alias("match"))
 
 
 def _term_counts(rows: DataFrame, text: Column, key: list[str]) -> DataFrame:
     """How often each word and each pair of neighbouring words occurs. Versions 2 and 2.0 are the same word."""
     plain = F.regexp_replace(F.regexp_replace(text, _COPYRIGHT_STATEMENT, " "), r"(?<=\d)\.0\b", "")
-    words = rows.select(*key, F.regexp_extract_all(F.replace(plain, F.lit("licenc"), F.lit("licens")), F.lit(_TERM), 0).alias("words"))
+    one_spelling = F.replace(plain, F.lit("licenc"), F.lit("licens"))
+    words = rows.select(*key, F.regexp_extract_all(one_spelling, F.lit(_TERM), 0).alias("words"))
     pairs = F.expr("transform(words, (word, index) -> word || ' ' || get(words, index + 1))")
-    return words.select(*key, F.explode(F.concat("words", F.array_compact(pairs))).alias("term")).groupBy(*key, "term").count()
+    terms = words.select(*key, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
+    return terms.groupBy(*key, "term").count()
 
 
 def _unit_vectors(counts: DataFrame, idf: DataFrame, key: list[str], name: str) -> DataFrame:
@@ -122,8 +132,10 @@ def _directory() -> Column:
 def _nearest_grants(stated: DataFrame) -> DataFrame:
     """For each ``directory``, the ``grant`` of the deepest recognised licence file in it or above it."""
     license_files = stated.where("governs AND match IS NOT NULL")
-    grants = license_files.groupBy(F.col("directory").alias("ancestor")).agg(F.min(F.struct("match", "path")).alias("grant"))
+    grant = F.min(F.struct("match", "path")).alias("grant")
+    grants = license_files.groupBy(F.col("directory").alias("ancestor")).agg(grant)
     depths = F.explode(F.sequence(F.lit(1), F.size(F.split("directory", "/")))).alias("depth")
     levels = stated.select("directory").dropna().distinct().select("directory", depths)
     ancestors = levels.withColumn("ancestor", F.expr("substring_index(directory, '/', depth)"))
-    return lookup(ancestors, grants, "ancestor", "inner").groupBy("directory").agg(F.max_by("grant", "depth").alias("grant"))
+    granted = lookup(ancestors, grants, "ancestor", "inner")
+    return granted.groupBy("directory").agg(F.max_by("grant", "depth").alias("grant"))

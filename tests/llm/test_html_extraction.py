@@ -18,6 +18,7 @@ from tillhouse.llm.tables import read_table
 from tillhouse.llm.wrapper import MAX_SLOTS, from_json, main_blocks, merged, simple_tree_matching, wrapper_of
 
 PAGE = "page_id long, url string, html string"
+SCRAPS = "< > </ <p> </p> <div> </div> <a </a> <li> <h1> <nav> <!-- = ' & x".split()
 
 
 def extracted(html, site=()):
@@ -31,7 +32,8 @@ def article(number):
 def unmarked_page(number):
     """Nothing in the markup tells which parts are template."""
     title, *paragraphs = article(number)
-    return f"""<div class=a>The Daily Example</div><div class=b><a href=/>{prose(number, 2)}</a> <a href=/>More</a></div>
+    return f"""<div class=a>The Daily Example</div>
+        <div class=b><a href=/>{prose(number, 2)}</a> <a href=/>More</a></div>
         <div class=c><div class=d><h1>{title}</h1><p>By our staff<p>{"<p>".join(paragraphs)}<p>Thanks for reading</div>
         <div class=e>{prose(-number, 8)}</div></div><div class=f>{prose("terms", 300)}</div>"""
 
@@ -45,10 +47,10 @@ def unmarked_page(number):
         ("<article>before<ul><li>one<li>two</ul>after<hr>rule</article>", ["before", "one", "two", "after", "rule"]),
         ("<p>same<p>same<p>cut <a href='", ["same", "same", "cut"]),
         ("<p>a<span class='ad'>buy</span> b<button>x</button><p hidden>c<form><p>d</form>", ["a b"]),
-        ("<header><h1>Site</h1></header><article><header><h1>Title</h1><p>by</header><p>Body</article>", ["Title", "Body"]),
+        ("<header><h1>Site</header><article><header><h1>Title</h1><p>by</header><p>Body</article>", ["Title", "Body"]),
         ("<div class=has-sidebar><main><p>Body</main><aside>long long side</aside></div>", ["Body"]),
         ("<article><p>Body<div id=comments><article><p>A far longer comment</article></div></article>", ["Body"]),
-        ("<h1>Title</h1><div class=text><p>The first paragraph<p>The second</div>", ["Title", "The first paragraph", "The second"]),
+        ("<h1>Title</h1><div class=text><p>The first part<p>The rest</div>", ["Title", "The first part", "The rest"]),
         ("<div>" * 5000 + "deep<p>down", ["deep", "down"]),
     ],
     ids=lambda value: value[:20] if isinstance(value, str) else "",
@@ -58,7 +60,7 @@ def test_a_single_page_is_read_by_its_structure(html, blocks):
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
-@given(strategies.lists(strategies.sampled_from("< > </ <p> </p> <div> </div> <a </a> <li> <h1> <nav> <!-- = ' & x".split())))
+@given(strategies.lists(strategies.sampled_from(SCRAPS)))
 def test_any_tag_soup_gives_trimmed_blocks(parts):
     assert all(block and block == " ".join(block.split()) for block in extracted(" ".join(parts), ["".join(parts)]))
 
@@ -84,11 +86,13 @@ def test_a_wrapper_stays_bounded_and_pages_stay_whole():
 def test_all_pages_of_a_host_shape_its_wrapper_and_odd_rows_pass(shuffling_spark):
     rows = [(n, f"https://Daily.example:80/{n}", unmarked_page(n)) for n in range(60)]
     long_text = prose(1, 100_000)
-    odd = [(70, None, "<p>no url"), (None, "nonsense", f"<p>{long_text}"), (72, "http://daily.example", None), (73, "//b", "")]
+    odd = [(70, None, "<p>no url"), (None, "nonsense", f"<p>{long_text}")]
+    odd += [(72, "http://daily.example", None), (73, "//b", "")]
     pages = with_clashing_columns(frame(shuffling_spark, [*rows, rows[0], *odd], PAGE)).repartition(4)
     wrappers = induce_wrappers(pages)
     assert {host: from_json(text).pages for host, text in wrappers.collect()} == {"daily.example": 61, "b": 1}
-    expected = [(n, "\n\n".join(article(n))) for n in [0, *range(60)]] + [(70, "no url"), (None, long_text), (72, ""), (73, "")]
+    expected = [(n, "\n\n".join(article(n))) for n in [0, *range(60)]]
+    expected += [(70, "no url"), (None, long_text), (72, ""), (73, "")]
     assert_same_rows(extract_main_text(pages, wrappers).drop("url"), expected)
 
 

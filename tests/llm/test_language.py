@@ -59,6 +59,7 @@ def test_without_examples_nothing_is_determined(spark):
 
 
 def test_held_out_documents_are_identified(spark, corpus_dir):
-    rows = queries.document_languages(spark, corpus_dir).join(read_table(spark, corpus_dir, "documents"), "doc_id").collect()
+    docs = read_table(spark, corpus_dir, "documents")
+    rows = queries.document_languages(spark, corpus_dir).join(docs, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) >= 0.97

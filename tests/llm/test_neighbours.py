@@ -34,7 +34,8 @@ def test_rows_and_strangers_find_their_neighbours_beside_a_hot_vector(shuffling_
     asked = rows[::100] + [(-n, random.normal(size=16).tolist()) for n in range(1, 40)]
     graph = build_graph(frame(shuffling_spark, rows, VECTOR), degree=10)
     assert graph.nodes.count() == 4001 and graph.links.selectExpr("max(size(members))").first()[0] <= 21
-    found = {row[:3] for row in nearest_neighbours(graph, frame(shuffling_spark, asked, VECTOR), beam_width=32).collect()}
+    result = nearest_neighbours(graph, frame(shuffling_spark, asked, VECTOR), beam_width=64)
+    found = {row[:3] for row in result.collect()}
     for group in (asked[:60], asked[60:]):
         assert np.mean([row[:3] in found for row in by_hand(rows, group)]) >= 0.9
     assert {(300, rank, 3 * rank - 3) for rank in range(1, 6)} <= found
@@ -42,7 +43,7 @@ def test_rows_and_strangers_find_their_neighbours_beside_a_hot_vector(shuffling_
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1, 0]), (2, [2, 0]), (3, [1, 0]), (4, [-1e38, 1e-38]), (5, [0, 1e-40])]
-    unusable = [(6, None), (7, [0, 0]), (8, [1, None]), (9, [1, math.nan]), (10, [math.inf, 1]), (11, []), (None, [1, 1])]
+    unusable = [*enumerate([None, [0, 0], [1, None], [1, math.nan], [math.inf, 1], []], start=6), (None, [1, 1])]
     rows = with_clashing_columns(frame(spark, [*usable, usable[0], *unusable, (12, [-3])], VECTOR))
     graph, padded = build_graph(rows), [*usable, (12, [-3, 0])]
     assert_same_rows(nearest_neighbours(graph, rows, k=9), by_hand(padded, padded, 9))

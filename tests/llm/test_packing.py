@@ -87,7 +87,8 @@ def test_pieces_that_cannot_be_packed_get_no_place(spark):
 def test_assembled_sequences_decode_to_their_documents(spark):
     texts = {n: prose(n, n % 7 + 1) for n in range(40)}
     tokenizer, decoded = Tokenizer.from_file(default_tokenizer_path()), {}
-    for sequence in assemble(pack(token_pieces(frame(spark, texts.items()), default_tokenizer_path(), 64), 64)).collect():
+    pieces = token_pieces(frame(spark, texts.items()), default_tokenizer_path(), 64)
+    for sequence in assemble(pack(pieces, 64)).collect():
         parts = np.split(np.frombuffer(sequence.ids, "<u4"), sequence.offsets[1:])
         decoded |= {doc_id: tokenizer.decode(ids[:-1].tolist()) for doc_id, ids in zip(sequence.doc_ids, parts)}
     assert decoded == texts

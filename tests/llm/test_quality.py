@@ -25,7 +25,7 @@ def document(number, spam):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    docs = frame(spark, [*((n, document(n, n % 2)) for n in range(80)), (None, "no id"), (90, None), (0, document(0, 0))])
+    docs = frame(spark, [*((n, document(n, n % 2)) for n in [0, *range(80)]), (None, "no id"), (90, None)])
     labels = [*((n, 1 - n % 2) for n in range(80)), (0, 1), (1, None), (2, 7), (None, 0), (90, 0), (999, 1)]
     return quality.train_quality_model(with_clashing_columns(docs), frame(spark, labels, LABEL))
 

@@ -43,7 +43,7 @@ def chains_of_fingerprints(count):
     return np.unique(np.array(values, np.uint64))
 
 
-@pytest.mark.parametrize(("shard_size", "radius"), [(700, 4), (150, 4), (10_000, 6)], ids=["tree", "forest", "one shard"])
+@pytest.mark.parametrize(("shard_size", "radius"), [(700, 4), (150, 4), (10_000, 6)], ids=["tree", "forest", "shard"])
 def test_the_trees_find_exactly_the_close_pairs(spark, shard_size, radius):
     values = chains_of_fingerprints(3000)
     signed = values.view(np.int64).tolist()
@@ -63,12 +63,13 @@ def test_odd_rows_are_grouped_like_any_other(shuffling_spark):
     texts = [None, "", " \n", "One", "oNE", "É b", "é b", "a b c\x0bd e", long_text, long_text + " more", "x " * 70_000]
     rows = [*enumerate(texts), (None, "one"), (None, "only without id"), (3, "One")]
     groups = simhash.near_duplicate_groups(with_clashing_columns(frame(shuffling_spark, rows)), shard_size=4).collect()
-    assert_same_rows([(doc_id, f"{value % 2**64:016x}", first) for doc_id, value, first in groups], groups_by_hand(rows))
+    spelled = [(doc_id, f"{value % 2**64:016x}", first) for doc_id, value, first in groups]
+    assert_same_rows(spelled, groups_by_hand(rows))
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
     text = prose(2, 5000)
-    rows = [(9, text), (4, text + " appended"), (None, text), (7, "alone"), (7, "alone"), (7, "same id"), (None, "no id")]
+    rows = [(9, text), (4, f"{text} appended"), (None, text), *[(7, "alone")] * 2, (7, "same id"), (None, "no id")]
     docs = with_clashing_columns(frame(spark, rows))
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns

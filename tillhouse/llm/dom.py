@@ -31,7 +31,9 @@ _IMPLIED_ENDS = {
 }
 
 # Elements, and words in a class, id or role, by which a page declares that a part is not its article.
-_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form header menu nav object select svg video".split())
+_FURNITURE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form header menu nav object select svg video".split()
+)
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup

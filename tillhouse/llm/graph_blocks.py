@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Batches, bound_batches, enumerate_groups, flat_lists, lists_of, opens_run, runs
+from tillhouse.llm.tables import shuffle_partitions
 
 OFFER_SCHEMA = "node long, neighbours array<long>, similarities array<float>"
 _LIST_SCHEMA = f"{OFFER_SCHEMA}, code binary, fresh array<long>"
@@ -38,7 +39,8 @@ def without_neighbours(vectors: DataFrame, dimensions: int) -> DataFrame:
 
     bound_batches(vectors.sparkSession)
     coded = vectors.mapInArrow(encode, vectors.drop("vector").withColumn("code", F.lit(b"")).schema)
-    return coded.withColumns({"neighbours": F.array().cast("array<long>"), "similarities": F.array().cast("array<float>")})
+    empty = {"neighbours": F.array().cast("array<long>"), "similarities": F.array().cast("array<float>")}
+    return coded.withColumns(empty)
 
 
 def decode(codes: pa.Array) -> np.ndarray:
@@ -58,7 +60,11 @@ def floor_of(length: int) -> Column:
 
 
 def deliver(
-    residents: DataFrame, messages: DataFrame, blocks: int, handle: Callable[[pa.RecordBatch, Batches], Batches], schema: str
+    residents: DataFrame,
+    messages: DataFrame,
+    blocks: int,
+    handle: Callable[[pa.RecordBatch, Batches], Batches],
+    schema: str,
 ) -> DataFrame:
     """Join two tables on ``block``: ``handle`` gets a block's residents, sorted by ``node``, and its messages.
 
@@ -79,8 +85,8 @@ def deliver(
     both = residents.withColumn("is_message", F.lit(False)).unionByName(
         messages.withColumn("is_message", F.lit(True)), allowMissingColumns=True
     )
-    ordered = both.repartitionById(blocks, F.col("block").cast("int")).sortWithinPartitions("block", "is_message", "node")
-    return ordered.mapInArrow(task, schema)
+    dealt = both.repartitionById(min(blocks, shuffle_partitions(both)), F.col("block").cast("int"))
+    return dealt.sortWithinPartitions("block", "is_message", "node").mapInArrow(task, schema)
 
 
 def accept_offers(lists: DataFrame, offers: DataFrame, blocks: int, length: int) -> DataFrame:
@@ -95,7 +101,8 @@ def accept_offers(lists: DataFrame, offers: DataFrame, blocks: int, length: int)
             shortlists.offer(owners, others, flat_lists(batch["similarities"])[0])
         owners, others, similarities = shortlists.best()
         known, known_sizes = flat_lists(nodes["neighbours"])
-        fresh = ~np.isin(pair_keys(owners, others), pair_keys(enumerate_groups(known_sizes)[0], known), assume_unique=True)
+        known_pairs = pair_keys(enumerate_groups(known_sizes)[0], known)
+        fresh = ~np.isin(pair_keys(owners, others), known_pairs, assume_unique=True)
         sizes = np.bincount(owners, minlength=len(ids))
         yield pa.record_batch(
             {

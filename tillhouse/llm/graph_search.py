@@ -33,9 +33,13 @@ BEAM_WIDTH = 256
 FRONT_PLACES = 32
 ENTRY_POINTS = 8
 _NODES_PER_STEP = 8192
+# A walk asks a block about some of its nodes, the ``members``.
+_REQUEST_SCHEMA = "node long, code binary, floor float, block long, members array<long>"
 
 
-def nearest_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int = 5, beam_width: int = BEAM_WIDTH) -> DataFrame:
+def nearest_neighbours(
+    graph: NeighbourGraph, queries: DataFrame, k: int = 5, beam_width: int = BEAM_WIDTH
+) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest rows found for each of the ``queries``.
 
     A walk starts at a few fixed nodes and, if the query's vector is in the graph, at that node too. The front of
@@ -61,7 +65,7 @@ def nearest_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int = 5, be
         found = materialize(ended.select(F.col("node").alias("query"), F.explode("neighbours").alias("node")))
 
     candidates = lookup(found, graph.nodes, "node", "inner").selectExpr("query AS node", "vector AS other", "vec_ids")
-    scored = lookup(asked, candidates, "node", "inner").select("query_id", _cosine("vector", "other").alias("score"), "vec_ids")
+    scored = lookup(asked, candidates, "node", "inner").withColumn("score", _cosine("vector", "other"))
     rows = scored.select("query_id", F.explode("vec_ids").alias("vec_id"), "score").where("vec_id <> query_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return rows.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -70,7 +74,8 @@ def nearest_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int = 5, be
 def _starts(graph: NeighbourGraph, asked: DataFrame) -> DataFrame:
     """One walk per distinct query vector, with the nodes where it begins as ``fresh``."""
     entries = [row.node for row in graph.nodes.select("node").orderBy("node").take(ENTRY_POINTS)]
-    walks = asked.select("node", "vector").distinct().join(graph.nodes.selectExpr("node", "node AS own"), "node", "left")
+    indexed = graph.nodes.selectExpr("node", "node AS own")
+    walks = asked.select("node", "vector").distinct().join(indexed, "node", "left")
     fresh = F.array_union(F.lit(entries).cast("array<long>"), F.array_compact(F.array("own")))
     return walks.select("node", "vector", fresh.alias("fresh"))
 
@@ -100,9 +105,10 @@ def _hop(graph: NeighbourGraph, beams: DataFrame, width: int) -> DataFrame:
             yield shortlists.as_offers(walks)
 
     steps = beams.select("node", "code", floor_of(width), F.explode("fresh").alias("step"))
-    requests = steps.groupBy("node", "code", "floor", block_of("step", blocks)).agg(F.collect_list("step").alias("members"))
+    by_block = steps.groupBy("node", "code", "floor", block_of("step", blocks))
+    requests = by_block.agg(F.collect_list("step").alias("members"))
     placed = graph.links.select("*", block_of("node", blocks))
-    linked = deliver(placed.drop("code"), requests, blocks, follow, "node long, code binary, floor float, block long, members array<long>")
+    linked = deliver(placed.drop("code"), requests, blocks, follow, _REQUEST_SCHEMA)
     return deliver(placed.drop("members"), linked, blocks, measure, OFFER_SCHEMA)
 
 

@@ -26,7 +26,8 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     """
 
     def align_pages(batches: Batches) -> Batches:
-        return _reduce((host, wrapper_of(page)) for batch in batches for host, page in zip(_hosts(batch), _trees(batch)))
+        parts = (zip(_hosts(batch), map(wrapper_of, _trees(batch))) for batch in batches)
+        return _reduce(pair for part in parts for pair in part)
 
     def align_wrappers(batches: Batches) -> Batches:
         parts = (zip(_hosts(batch), map(from_json, batch["wrapper"].to_pylist())) for batch in batches)
@@ -54,8 +55,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
         for batch in batches:
             stored = batch["wrapper"].to_pylist()
             parsed = {text: from_json(text) for text in set(stored) if text}
-            blocks = (main_blocks(page, parsed.get(text) or wrapper_of(page)) for text, page in zip(stored, _trees(batch)))
-            yield batch.select(["page_id", "url"]).append_column("text", pa.array(map("\n\n".join, blocks), pa.string()))
+            aligned = ((page, parsed.get(text) or wrapper_of(page)) for text, page in zip(stored, _trees(batch)))
+            texts = ["\n\n".join(main_blocks(page, wrapper)) for page, wrapper in aligned]
+            yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     known = (induce_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper")
     wrapped = _with_host(pages).join(stored_side(known, F.octet_length(F.concat("host", "wrapper"))), "host", "left")

@@ -96,7 +96,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = L
             columns = [batch["doc_id"], names.take(shares.argmax(axis=0)), score, proportions]
             yield pa.record_batch(columns, ["doc_id", "lang_pred", "score", "proportions"])
 
-    return map_texts(texts_of(docs), task, "doc_id long, lang_pred string, score double, proportions map<string,double>")
+    schema = "doc_id long, lang_pred string, score double, proportions map<string,double>"
+    return map_texts(texts_of(docs), task, schema)
 
 
 def select_mixtures(likelihoods: np.ndarray, spans: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +125,8 @@ def select_mixtures(likelihoods: np.ndarray, spans: np.ndarray, penalty: float)
         new_shares, new_explained = shares.copy(), explained.copy()
         new_shares[:, growing], new_explained[tried] = _fit(likelihoods[:, tried], spans[growing], members[:, growing])
         growing &= _per_document(new_explained - explained, spans) > cost
-        shares, explained = np.where(growing, new_shares, shares), np.where(growing[doc_of_span], new_explained, explained)
+        shares = np.where(growing, new_shares, shares)
+        explained = np.where(growing[doc_of_span], new_explained, explained)
 
     rivals = np.exp(np.where(shares > 0, -np.inf, alone - _per_document(explained, spans))).sum(axis=0)
     return shares, np.minimum(shares.max(axis=0), 1) / (1 + rivals)
@@ -145,7 +147,9 @@ def _per_document(values: np.ndarray, spans: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, offsets_of(spans)[:-1], axis=-1)
 
 
-def _span_likelihoods(texts: pa.Array, log_probabilities: np.ndarray, folding: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _span_likelihoods(
+    texts: pa.Array, log_probabilities: np.ndarray, folding: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Each span's log-likelihood in each language, averaged over the n-gram orders, and the spans per text."""
     ngrams, sizes = _ngrams(texts, folding)
     spans = -(-sizes // SPAN_CHARS)

@@ -52,7 +52,7 @@ class NeighbourGraph(NamedTuple):
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """``vec_id`` and, in double precision, ``vector`` of the rows that have an id and a finite, non-zero ``embedding``."""
+    """``vec_id`` and ``vector``, as doubles, of the rows that have an id and a finite, non-zero ``embedding``."""
     vectors = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     usable = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))

@@ -37,7 +37,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces: int =
     rows = pieces.drop("sequence_id", "offset")
     stored = materialize(rows.select(F.struct("*").alias("row")))
     shards = max(1, math.ceil(stored.count() / shard_pieces))
-    dealt = stored.select("row", F.pmod(F.xxhash64("row.doc_id", "row.piece", "row.length"), F.lit(shards)).alias("shard"))
+    dealt = stored.withColumn("shard", F.pmod(F.xxhash64("row.doc_id", "row.piece", "row.length"), F.lit(shards)))
 
     def task(batches: Batches) -> Batches:
         packer = None

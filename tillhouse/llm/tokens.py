@@ -6,6 +6,7 @@ import os
 import re
 import string
 import struct
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -43,11 +44,12 @@ def token_pieces(
 
     A document is the ids of its whole text followed by ``end_id``; a null or empty text is that id alone. Only a
     document of more than ``max_tokens`` is cut: its first piece takes the remainder and all others are full.
-    Every row is a document of its own, whatever its id. Each executor must be able to open ``tokenizer_path``.
+    Every row is a document of its own, whatever its id. ``tokenizer_path`` is read here and sent to the executors.
     """
+    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def task(batches: Batches) -> Batches:
-        encoder = _Encoder(tokenizer_path)
+        encoder = _Encoder(definition.value)
         for batch in batches:
             ids, ends = encoder.encode(utf8_texts(batch["text"]))
             yield _pieces(batch["doc_id"], np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1, max_tokens)
@@ -62,8 +64,8 @@ class _Encoder:
     a line break that precedes a visible character, so texts may be cut there. Any other kind gets whole texts.
     """
 
-    def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
@@ -108,7 +110,8 @@ class _Encoder:
 
     def _learn(self, word: str) -> bytes:
         if self._is_byte_level and _PLAIN_WORD.fullmatch(word):
-            ids = [token.id for token in self._model.tokenize(word.encode().decode("latin-1").translate(_BYTE_SPELLING))]
+            spelled = word.encode().decode("latin-1").translate(_BYTE_SPELLING)
+            ids = [token.id for token in self._model.tokenize(spelled)]
         else:
             ids = self._tokenizer.encode(word, add_special_tokens=False).ids
         self._known[word] = packed = struct.pack(f"<{len(ids)}I", *ids)

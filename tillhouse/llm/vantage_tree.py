@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Batches, runs
-from tillhouse.llm.tables import stored_side
+from tillhouse.llm.tables import shuffle_partitions, stored_side
 from tillhouse.storage.scratch import Materialize, materialize, scratch_space
 
 SHARD_SIZE = 1 << 15
@@ -53,8 +53,8 @@ def close_pairs(
         distinct = keep(fingerprints.select("fingerprint").dropna().distinct())
         shards = _grow(_roots(distinct, radius, shard_size), radius, shard_size, keep)
         # An explicit partition count keeps Spark from merging shards, which are small in bytes but costly.
-        partitions = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        ordered = shards.repartition(partitions, "node").sortWithinPartitions("node", F.desc("resident"), "fingerprint")
+        dealt = shards.repartition(shuffle_partitions(shards), "node")
+        ordered = dealt.sortWithinPartitions("node", F.desc("resident"), "fingerprint")
         pairs = ordered.mapInArrow(search, "a long, b long")
         return materialize(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
@@ -83,7 +83,8 @@ def _grow(members: DataFrame, radius: int, shard_size: int, keep: Materialize) -
     for level in count():
         residents = members.where("resident")
         sizes = residents.groupBy("node").agg(
-            F.count("*").alias("size"), F.min_by("fingerprint", F.xxhash64("fingerprint", F.lit(level))).alias("vantage")
+            F.count("*").alias("size"),
+            F.min_by("fingerprint", F.xxhash64("fingerprint", F.lit(level))).alias("vantage"),
         )
         crowded = stored_side(sizes.where(F.col("size") > shard_size).drop("size"))
         if crowded.isEmpty():

@@ -13,7 +13,7 @@ import zlib
 from tillhouse.llm.dom import Node
 
 # A text is template if a slot held it on all its pages, and at least this many of those had different articles.
-MIN_WITNESSES = 3
+MIN_WITNESSES = 4
 # A wrapper forgets its rarest slots beyond this many. A node without a slot is judged from its own page.
 MAX_SLOTS = 1000
 # The article lies in a child that holds at least this share of its parent's varying text.
@@ -84,11 +84,13 @@ def simple_tree_matching(left: Slot | Node, right: Slot | Node) -> tuple[int, Ma
 def wrapper_of(page: Node) -> Slot:
     """The wrapper of a single page. Its longest title, paragraph and block of any kind stand for its article."""
     plain = [(node.tag, block.text) for node in _outside_furniture(page) for block in node.blocks]
-    longest = (max((text for tag, text in plain if tag.startswith(kind)), key=len, default="") for kind in ("h", "p", ""))
+    kinds = ([text for tag, text in plain if tag.startswith(initial)] for initial in ("h", "p", ""))
+    longest = (max(texts, key=len, default="") for texts in kinds)
     witness = _digest("\n".join(longest))
 
     def slot(node: Node) -> Slot:
-        chars, link_chars = sum(len(block.text) for block in node.blocks), sum(block.link_chars for block in node.blocks)
+        chars = sum(len(block.text) for block in node.blocks)
+        link_chars = sum(block.link_chars for block in node.blocks)
         constants = {_digest(block.text): len(block.text) for block in node.blocks}
         return Slot(node.label, 1, chars, link_chars, constants, [witness], list(map(slot, node.children)))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import decontamination, line_dedup, quality, simhash
 from tillhouse.llm.queries import quality_model, sequence_layout
 from tillhouse.llm.tables import read_table
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, scratch_space
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,6 +61,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with scratch_space() as keep:
+        for _, stage in earlier:
+            docs = keep(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))

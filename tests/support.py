@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import math
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from pathlib import Path
+from tempfile import TemporaryDirectory
+from typing import NamedTuple
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +91,40 @@ def shuffled_rows(rows: DataFrame) -> int:
     return sum(int(float(count)) for count in re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", plan))
 
 
+class Work(NamedTuple):
+    """What all tasks of some jobs read and shuffled, and the text of the plans that they started from."""
+
+    read_rows: int
+    shuffled_rows: int
+    plans: str
+
+
+def work_of(spark: SparkSession, jobs: Callable[[], object]) -> Work:
+    """Run ``jobs`` while Spark writes an event log, and add that log up."""
+    java, context = spark._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        logger = java.org.apache.spark.scheduler.EventLoggingListener(
+            "log", java.scala.Option.empty(), java.java.net.URI(Path(folder).as_uri()), settings
+        )
+        logger.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(logger)
+        try:
+            jobs()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(logger)
+            logger.stop()
+        events = [json.loads(line) for line in Path(folder, "log").read_bytes().splitlines()]
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return Work(
+        sum(task["Input Metrics"]["Records Read"] for task in tasks),
+        sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        "".join(event["physicalPlanDescription"] for event in events if event["Event"].endswith("SQLExecutionStart")),
+    )
+
+
 def _comparable(value: object) -> tuple:
     if value is None:
         return (0,)

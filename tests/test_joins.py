@@ -93,3 +93,8 @@ def test_compare_treats_null_as_a_value(spark):
     statuses = [(1, "unchanged"), (2, "changed"), (3, "changed"), (4, "removed"), (5, "added")]
     assert_same_rows(compare(old, new, ["id"], ["name"]).select("id", "status"), statuses)
     assert count_differences(old, new, ["id"]) == (4, 4, 4)
+
+
+def test_many_rows_in_few_bytes_are_not_small(spark, tmp_path):
+    spark.range(3_000_000, numPartitions=2).selectExpr("0 AS value").write.parquet(str(tmp_path / "with blank"))
+    assert not skew.is_small(spark.read.parquet(str(tmp_path / "with blank")))

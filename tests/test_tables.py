@@ -9,11 +9,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import Stopped, assert_same_rows, final_plan, session_with, shuffled_rows, stop
+from tests.support import Stopped, assert_same_rows, final_plan, session_with, shuffled_rows, stop, work_of
 from tillhouse.functions.rows import literal_rows
-from tillhouse.storage import scratch
+from tillhouse.storage import files, scratch
 from tillhouse.storage.files import Folder
-from tillhouse.storage.keyed import KeyedTable
+from tillhouse.storage.keyed import KeyedTable, LastWriteTable
 from tillhouse.storage.table import Table
 
 
@@ -75,10 +75,11 @@ def test_columns_are_added_but_never_retyped(spark, tmp_path):
         table.append(spark.range(1).selectExpr("id", "1 AS note"))
 
 
-def test_parts_of_earlier_runs_are_listed_but_not_removed(spark, tmp_path):
+def test_parts_of_earlier_runs_are_listed_but_not_removed(spark, tmp_path, monkeypatch):
     earlier = Table(spark, str(tmp_path)).replace(spark.range(1))
-    table = Table(spark, str(tmp_path))
+    monkeypatch.setattr(files, "RUN_ID", "later")
     for size in (2, 3, 4):
+        table = Table(spark, str(tmp_path))
         table.replace(spark.range(size))
     assert earlier.count() == 1
     assert len(table.unused_parts()) == 2
@@ -133,6 +134,27 @@ def test_a_small_change_is_looked_up_without_shuffling_the_table(spark, tmp_path
         assert 0 < shuffled_rows(lookup) < 20
 
 
+def test_a_small_upsert_its_read_and_its_compaction_shuffle_only_its_own_keys(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"})
+    table, rows = KeyedTable(session, str(tmp_path), ["id"], ["rank"]), session.range(100_000)
+    table.upsert(rows.selectExpr("md5(string(id)) AS id", "1 AS rank"))
+
+    def merge_read_and_compact():
+        table.upsert(rows.where("id < 1000").selectExpr("md5(string(id)) AS id", "int(id % 2 * 2) AS rank"))
+        assert table.read().selectExpr("count(*)", "sum(rank)").first() == (100_000, 100_500)
+        table.compact(fully=True)
+
+    assert 1000 < work_of(session, merge_read_and_compact).shuffled_rows < 6000
+    assert (len(table.version.parts), table.read().count()) == (1, 100_000)
+
+
+def test_one_pass_finds_the_rows_that_no_later_write_outdates(spark, tmp_path):
+    table = LastWriteTable(spark, str(tmp_path), ["id"], ["rank"])
+    upsert(table, *((key, 1, "x", False) for key in ("stays", "left", "deleted")), ("joined", 1, "y", False))
+    upsert(table, ("left", 2, "y", False), ("joined", 2, "x", False), ("deleted", 2, "x", True))
+    assert_same_rows(table.filtered(lambda rows: rows.where("value = 'x'")).select("id"), [["stays"], ["joined"]])
+
+
 def test_scratch_files_go_with_their_block(spark):
     with scratch.scratch_space() as keep:
         (file,) = (Path(urlparse(name).path) for name in keep(spark.range(3, numPartitions=1)).inputFiles())

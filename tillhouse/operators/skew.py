@@ -7,13 +7,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import Sql, listed
+from tillhouse.storage.files import parquet_rows
 from tillhouse.storage.scratch import materialize
 
 MIN_TASK_ROWS_SETTING = "spark.tillhouse.skew.minTaskRows"
@@ -25,6 +27,8 @@ MAX_SHARES = 20_000
 _SHARES_PER_PARTITION = 2
 _SAMPLES_PER_SHARE = 32
 _TYPICAL_ROW_BYTES = 50
+# Sampling and slicing cost several passes, so they cannot pay for fewer rows than this many tasks take.
+_SMALL_INPUT_TASKS = 4
 
 
 class HotGroup(NamedTuple):
@@ -70,10 +74,16 @@ def sample(rows: DataFrame, key: Sequence[str], task_rows: int) -> tuple[DataFra
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all files behind ``rows`` together are too small for any group to hold up a job."""
+    """Whether all files behind ``rows`` together are too small for any group to hold up a job.
+
+    Few bytes may hold many rows, so the footers of files that are small enough decide.
+    """
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(_estimated_bytes(scans.apply(index)) for index in range(scans.size()))
-    return size <= _min_task_rows(rows) * _TYPICAL_ROW_BYTES
+    min_rows = _min_task_rows(rows)
+    if size > min_rows * _TYPICAL_ROW_BYTES:
+        return False
+    return _stored_rows(rows.sparkSession, frozenset(rows.inputFiles()), size) <= _SMALL_INPUT_TASKS * min_rows
 
 
 def will_be_broadcast(rows: DataFrame) -> bool:
@@ -96,5 +106,11 @@ def _estimated_bytes(plan: JavaObject) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
+@lru_cache(maxsize=1024)
+def _stored_rows(spark: SparkSession, files: frozenset[str], _size: int) -> int:
+    """The size is only part of the cache's key, so that a file that is replaced is counted again."""
+    return sum(parquet_rows(spark, file) for file in files if file.endswith(".parquet"))
+
+
 def _min_task_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MIN_TASK_ROWS_SETTING, str(DEFAULT_MIN_TASK_ROWS)))

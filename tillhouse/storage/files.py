@@ -2,10 +2,35 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# A run is one process of this library. It removes only what it has written itself.
+RUN_ID = uuid.uuid4().hex[:16]
+
+
+def new_name() -> str:
+    """A name for a file or folder that no other has, and by which this run knows it as its own."""
+    return f"{RUN_ID}-{uuid.uuid4().hex[:16]}"
+
+
+def made_in_this_run(name: str) -> bool:
+    """Whether the name came from ``new_name`` in this process."""
+    return name.startswith(f"{RUN_ID}-")
+
+
+def parquet_rows(spark: SparkSession, file: str) -> int:
+    """The number of rows in one Parquet file, given by its URI, according to its footer."""
+    java = spark._jvm
+    path = getattr(java, "org.apache.hadoop.fs.Path")(getattr(java, "java.net.URI")(file))
+    settings = spark._jsc.hadoopConfiguration()
+    opened = getattr(java, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, settings)
+    with closing(getattr(java, "org.apache.parquet.hadoop.ParquetFileReader").open(opened)) as reader:
+        return reader.getRecordCount()
+
 
 class Folder:
     """A folder on a file system that Spark knows. Methods take names relative to it."""
@@ -27,6 +52,12 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._locate(name))]
 
+    def names_like(self, pattern: str) -> list[str]:
+        """The last names of the paths that match a pattern with wildcards."""
+        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        found = self._fs.globStatus(self._hadoop_path(f"{literal_path}/{pattern}"))
+        return [status.getPath().getName() for status in found or []]
+
     def bytes_in(self, name: str) -> int:
         return self._fs.getContentSummary(self._locate(name)).getLength()
 
@@ -49,6 +80,11 @@ class Folder:
             self.remove(draft)
             raise FileExistsError(self.path_of(name))
 
+    def rename(self, name: str, new: str) -> None:
+        """Give a file or subfolder a name that nothing has yet."""
+        if self.exists(new) or not self._fs.rename(self._locate(name), self._locate(new)):
+            raise OSError(f"cannot rename {self.path_of(name)} to {new}")
+
     def remove(self, name: str) -> None:
         """Delete a file or subfolder. Callers pass only random names that they made up and wrote to."""
         self._fs.delete(self._locate(name), True)

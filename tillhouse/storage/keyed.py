@@ -2,21 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.sql import Sql, listed
+from tillhouse.functions.rows import union_all
+from tillhouse.functions.sql import Sql, listed, literal
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.newest import newest_per_key
+from tillhouse.operators.skew import will_be_broadcast
 from tillhouse.storage.scratch import Materialize
 from tillhouse.storage.table import Part, Position, Table
 
 DELETED = "_deleted"
 
+# Up to this many wanted keys become a filter that reaches the Parquet reader; more are joined.
+_MAX_PUSHED_KEYS = 200
+# The oldest part is read apart from the newer ones if it is at least this many times their size.
+_LARGE_BASE_FACTOR = 4
 
-class KeyedTable(Table):
+
+class SortedTable(Table):
+    """A table whose files are sorted by ``key`` and have short pages, so that a few keys are found in a few pages."""
+
+    _WRITE_OPTIONS = {"parquet.page.row.count.limit": 1000}
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | None = None):
+        super().__init__(spark, path, schema)
+        self.key = list(key)
+
+    def having(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Those of this table's ``rows`` that have one of the ``keys``."""
+        if keys.dtypes == [(self.key[0], "string")]:
+            few = keys.dropna().take(_MAX_PUSHED_KEYS + 1)
+            if len(few) <= _MAX_PUSHED_KEYS:
+                return rows.where(f"{self.key[0]} IN ({listed(literal(key) for (key,) in few)})" if few else "false")
+        return rows.join(keys, self.key, "left_semi").select(*rows.columns)
+
+    def _write(self, rows: DataFrame, first_write: int, last_write: int) -> Part:
+        return super()._write(rows.sortWithinPartitions(*self.key), first_write, last_write)
+
+
+class KeyedTable(SortedTable):
     """A table with one row per key: the one that is greatest by ``order``. Keys are never null.
 
     An upsert writes only the incoming rows, so its cost follows the batch and not the table. Readers pick
@@ -29,8 +57,7 @@ class KeyedTable(Table):
     def __init__(
         self, spark: SparkSession, path: str, key: Sequence[str], order: Sequence[Sql], schema: StructType | None = None
     ):
-        super().__init__(spark, path, schema)
-        self.key = list(key)
+        super().__init__(spark, path, key, schema)
         self._order = list(order)
 
     def upsert(self, rows: DataFrame, position: Position = None) -> DataFrame:
@@ -45,8 +72,7 @@ class KeyedTable(Table):
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The live rows, of all keys or of those in ``keys``."""
-        rows = self.winners(keys)
-        return rows.where(f"NOT {DELETED}").drop(DELETED) if DELETED in rows.columns else rows
+        return _live(self.winners(keys))
 
     def winners(self, keys: DataFrame | None = None) -> DataFrame:
         """One row per key, deletion markers included."""
@@ -92,10 +118,39 @@ class KeyedTable(Table):
         return changed.selectExpr(*self.key, "before", "after")
 
     def _winners(self, parts: Sequence[Part], keys: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(parts)
-        if keys is not None:
-            rows = rows.join(keys.selectExpr(*self.key), self.key, "left_semi").select(*rows.columns)
+        if keys is None:
+            return self._combined(parts)
+        rows = self.having(self._scan(parts), keys.selectExpr(*self.key))
         return self._fold(rows) if len(parts) > 1 else rows
 
+    def _combined(self, parts: Sequence[Part]) -> DataFrame:
+        """Each part has unique keys, so after a small upsert only the keys that it touches need a shuffle."""
+        if len(parts) < 2:
+            return self._scan(parts)
+        if parts[0].bytes >= _LARGE_BASE_FACTOR * sum(part.bytes for part in parts[1:]):
+            oldest, newer = self._scan(parts[:1]), self._scan(parts[1:])
+            if will_be_broadcast(touched := newer.selectExpr(*self.key)):
+                contested = self._fold(newer.unionByName(oldest.join(touched, self.key, "left_semi")))
+                return contested.unionByName(oldest.join(touched, self.key, "left_anti"))
+        return self._fold(self._scan(parts))
+
     def _fold(self, rows: DataFrame) -> DataFrame:
         return newest_per_key(rows, self.key, self._order)
+
+
+class LastWriteTable(KeyedTable):
+    """A keyed table whose ``order`` rises with every write, so that a later part always wins."""
+
+    def filtered(self, select: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The live rows that ``select`` keeps, found in one pass. It must judge each row on its own."""
+        parts = self.version.parts
+
+        def not_outdated(index: int) -> DataFrame:
+            later = self._scan(parts[index + 1 :]).selectExpr(*self.key)
+            return select(_live(self._scan([parts[index]]))).join(later, self.key, "left_anti")
+
+        return union_all(map(not_outdated, range(len(parts))))
+
+
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where(f"NOT {DELETED}").drop(DELETED) if DELETED in rows.columns else rows

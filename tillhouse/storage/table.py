@@ -13,8 +13,7 @@ writer at a time and any number of readers.
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.rows import literal_rows
-from tillhouse.storage.files import Folder
+from tillhouse.storage.files import Folder, made_in_this_run, new_name
 
 # A part is rewritten once the parts after it are this many times its size. Each row is then rewritten
 # a logarithmic number of times, and the number of parts stays logarithmic too.
@@ -54,12 +53,13 @@ class Version:
 class Table:
     """A table that is replaced or appended to. With a ``schema``, it reads as empty until first written."""
 
+    _WRITE_OPTIONS: Mapping[str, object] = {}
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
         self.path = path
         self._folder = Folder(spark, path)
         self._version = Version(schema=schema or StructType())
-        self._own_parts: set[Part] = set()
 
     @property
     def version(self) -> Version:
@@ -101,13 +101,25 @@ class Table:
     def replace(self, rows: DataFrame, position: Position = None) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""
         base = self.version
-        return self._commit(base, (), self._write(rows, 0, base.number + 1), rows.schema, position)
+        self._commit(base, [self._write(rows, 0, base.number + 1)], rows.schema, position)
+        return self._scan(self._version.parts)
+
+    def truncate(self) -> None:
+        """Leave the table without rows."""
+        if (base := self.version).parts:
+            self._commit(base, [], base.schema, None)
+
+    def append(self, rows: DataFrame, position: Position | Callable[[DataFrame], Position] = None) -> DataFrame:
+        """Add ``rows`` and return them as stored. New columns are added; older rows hold null there.
 
-    def append(self, rows: DataFrame, position: Position = None) -> DataFrame:
-        """Add ``rows`` and return them as stored. New columns are added; older rows hold null there."""
+        The ``position`` may be a function of the stored rows.
+        """
         base = self.version
         schema = _widen(base.schema, rows.schema)
-        return self._commit(base, base.parts, self._write(rows, base.number + 1, base.number + 1), schema, position)
+        new = self._write(rows, base.number + 1, base.number + 1)
+        stored = self._scan([new], schema)
+        self._commit(base, [*base.parts, new], schema, position(stored) if callable(position) else position)
+        return stored
 
     def compact(self, fully: bool = False) -> None:
         """Fold the newest parts into one if they have piled up, or all parts if ``fully``."""
@@ -115,8 +127,8 @@ class Table:
         for first, part in enumerate(base.parts[:-1]):
             later = base.parts[first + 1 :]
             if fully or sum(other.bytes for other in later) >= _COMPACTION_FACTOR * part.bytes:
-                folded = self._write(self._fold(self._scan([part, *later])), part.first_write, later[-1].last_write)
-                self._commit(base, base.parts[:first], folded, base.schema, None)
+                folded = self._write(self._combined([part, *later]), part.first_write, later[-1].last_write)
+                self._commit(base, [*base.parts[:first], folded], base.schema, None)
                 return
 
     def unused_parts(self) -> list[str]:
@@ -125,11 +137,11 @@ class Table:
         names = (f"parts/{name}" for name in self._folder.names_in("parts"))
         return sorted(self._folder.path_of(name) for name in names if name not in used)
 
-    def _fold(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance")
+    def _combined(self, parts: Sequence[Part]) -> DataFrame:
+        return self._scan(parts).hint("rebalance")
 
-    def _scan(self, parts: Sequence[Part]) -> DataFrame:
-        schema = self._version.schema
+    def _scan(self, parts: Sequence[Part], schema: StructType | None = None) -> DataFrame:
+        schema = schema or self._version.schema
         if not schema:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         if not parts:
@@ -137,24 +149,21 @@ class Table:
         return self.spark.read.schema(schema).parquet(*(self._folder.path_of(part.name) for part in parts))
 
     def _write(self, rows: DataFrame, first_write: int, last_write: int) -> Part:
-        name = f"parts/{uuid.uuid4().hex}"
-        rows.write.parquet(self._folder.path_of(name))
+        name = f"parts/{new_name()}"
+        rows.write.options(**self._WRITE_OPTIONS).parquet(self._folder.path_of(name))
         return Part(name, self._folder.bytes_in(name), first_write, last_write)
 
-    def _commit(
-        self, base: Version, kept: Sequence[Part], new: Part, schema: StructType, position: Position
-    ) -> DataFrame:
-        version = Version(base.number + 1, (*kept, new), schema, base.position if position is None else position)
+    def _commit(self, base: Version, parts: Sequence[Part], schema: StructType, position: Position) -> None:
+        version = Version(base.number + 1, tuple(parts), schema, base.position if position is None else position)
         listing = {"parts": version.parts, "schema": schema.jsonValue(), "position": version.position}
         self._folder.create_text(_version_file(version.number), json.dumps(listing))
         self._version = version
-        if len(kept) < len(base.parts):
-            # Free what this object wrote and has since rewritten, sparing readers of the previous version.
-            for part in self._own_parts.difference(base.parts):
-                self._folder.remove(part.name)
-                self._own_parts.remove(part)
-        self._own_parts.add(new)
-        return self._scan([new])
+        if set(base.parts).difference(parts):
+            # Free what this run wrote and has since rewritten, sparing readers of the previous version.
+            spared = {part.name for part in (*base.parts, *parts)}
+            for name in self._folder.names_in("parts"):
+                if made_in_this_run(name) and f"parts/{name}" not in spared:
+                    self._folder.remove(f"parts/{name}")
 
 
 def _version_file(number: int) -> str:

@@ -64,11 +64,20 @@ def test_every_cut_and_corruption_is_judged_like_a_strict_parser_would(spark):
     texts = [value[:place] for place in places] + [value[:place] + value[place + 1 :] for place in places]
     texts += [value[:place] + extra + value[place:] for place in places for extra in '{}[],:"\\\' .\t']
     texts += [f"{value},{value}", f"{value}{value}", f"[{value}]", value.replace('"', "'"), "1,2"]
+    texts += [value + escape for escape in ('],"x":[1', '],"found":[{}', '],"ended":true}', ',"ended"', "]}")]
     records = samples.records(spark, [(topic, n, at, key, text) for n, text in enumerate(texts)])
     opened = open_envelopes(records, SHOP_TABLES)
     assert_same_rows(opened.select("record_value", "outcome"), [(text, outcome_by_hand(text)) for text in texts])
 
 
+def test_a_key_must_be_one_json_value_but_may_repeat_names(spark):
+    topic, _, at, key, value = samples.change(CUSTOMERS, 0, "c", 1, customer_id="a")
+    outcomes = {key + escape: "bad_key" for escape in (',"ended"', '],"x":[1', "]}", f",{key}")}
+    outcomes[key.replace("null", '{"type": 1, "type": 2}')] = "change"
+    opened = open_envelopes(samples.records(spark, [(topic, 0, at, text, value) for text in outcomes]), SHOP_TABLES)
+    assert_same_rows(opened.select("record_key", "outcome"), outcomes.items())
+
+
 def test_a_log_position_must_be_a_whole_json_number(spark):
     positions = [0, -1, 2**63 - 1, 2**63, "5", 5.0, 1e22, True, None, [5]]
     records = [samples.change(CUSTOMERS, n, "c", lsn, customer_id="a") for n, lsn in enumerate(positions)]
@@ -104,8 +113,7 @@ def test_encoding_and_decoding_are_inverses(spark):
 def test_a_record_is_parsed_once_and_other_topics_are_skipped_in_the_scan(spark):
     records = materialize(samples.records(spark, [samples.change(CUSTOMERS, 0, "c", 1, customer_id="a")]))
     plan = final_plan(change_log(records, TopicTable.of(CUSTOMERS)).where("lsn > 0 AND customer_name IS NULL"))
-    assert plan.count("from_json(") == len(["value", "after"])
-    assert plan.count("parseJson(concat([, record_key") == 1
+    assert plan.count("from_json(") == len(["key", "value", "after", "value again, only if it has no operation"])
     assert "EqualTo(topic," in plan
 
 

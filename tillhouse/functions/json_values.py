@@ -1,45 +1,38 @@
 """Strict reading of JSON, as SQL text.
 
 Spark's parsers stop after the first complete value and overlook what follows it. A document is therefore
-parsed inside a wrapper that ends with a known mark. Single values are read as variants, which remember
-whether they were text, a number or a flag.
+parsed inside a wrapper whose names it cannot know, and which it thus cannot close or reopen unnoticed. Single
+values are read as variants, which remember whether they were text, a number or a flag.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.rows import with_columns_once
 from tillhouse.functions.sql import Sql, literal
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
+_MARK = f"mark_{uuid.uuid4().hex}"
 
 
-def with_field(rows: DataFrame, text: Sql, name: str, data_type: str) -> DataFrame:
+def with_field(rows: DataFrame, text: Sql, name: str, data_type: str, alias: str | None = None) -> DataFrame:
     """Add the field ``name`` of a JSON object, null unless the text is one object in which it has that shape.
 
-    The other fields are checked for syntax but not built up in memory, which suits long documents.
+    The other fields are checked for syntax but not built up in memory, and may repeat a name.
     """
-    wrapped = f"""concat('{{"found":[', {text}, '],"ended":true}}')"""
-    schema = f"found array<struct<{name}: {data_type}>>, ended boolean, fault string"
-    parsed = with_columns_once(rows, _json=f"from_json({wrapped}, '{schema}', {_STRICT})")
-    field = f"IF(_json.ended AND _json.fault IS NULL AND size(_json.found) = 1, get(_json.found, 0).{name}, NULL)"
-    return with_columns_once(parsed, **{name: field}).drop("_json")
-
-
-def parse(text: Sql) -> Sql:
-    """A whole document of any shape, for ``is_well_formed`` and ``text_at``. Suits short documents."""
-    return f"""try_parse_json(concat('[', {text}, ',"ended"]'))"""
-
+    wrapped = _wrapped(text, f'{{"{_MARK}":true}}', f"struct<{name}: {data_type}, {_MARK}: boolean>")
+    is_whole = f"_json.fault IS NULL AND get(_json.{_MARK}, 1).{_MARK}"
+    field = {alias or name: f"IF({is_whole}, get(_json.{_MARK}, 0).{name}, NULL)"}
+    return with_columns_once(with_columns_once(rows, _json=wrapped), **field).drop("_json")
 
-def is_well_formed(parsed: Sql) -> Sql:
-    """Whether the parsed text was exactly one JSON value."""
-    return f"try_variant_get({parsed}, '$[1]', 'string') <=> 'ended'"
 
-
-def text_at(parsed: Sql, path: str) -> Sql:
-    """The value at a dotted path as text, whatever its JSON type; null if it is null or missing."""
-    return f"try_variant_get({parsed}, '$[0].{path}', 'string')"
+def is_well_formed(text: Sql) -> Sql:
+    """Whether the text is exactly one JSON value."""
+    wrapped = _wrapped(text, f'"{_MARK}"', "string")
+    return f"exists(array({wrapped}), parsed -> parsed.fault IS NULL AND get(parsed.{_MARK}, 1) <=> '{_MARK}')"
 
 
 def members(text: Sql) -> Sql:
@@ -70,3 +63,9 @@ def number(value: Sql, width: str = "double") -> Sql:
 def boolean(value: Sql) -> Sql:
     """The value if it is a JSON boolean, else null."""
     return f"IF(schema_of_variant({value}) = 'BOOLEAN', try_cast({value} AS boolean), NULL)"
+
+
+def _wrapped(text: Sql, end: str, element_type: str) -> Sql:
+    """Parse the text as the start of an array. It was exactly one value if ``end`` comes out as the second."""
+    document = f"""concat('{{"{_MARK}":[', {text}, ',{end}]}}')"""
+    return f"from_json({document}, '{_MARK} array<{element_type}>, fault string', {_STRICT})"

@@ -30,7 +30,7 @@ _OUTCOME = f"""CASE
     WHEN record_value IS NULL THEN 'tombstone'
     WHEN key IS NULL THEN 'bad_key'
     WHEN op IN ({listed(map(literal, OPERATIONS))}) THEN IF(lsn IS NULL, 'bad_lsn', 'change')
-    WHEN {json_values.is_well_formed(json_values.parse("record_value"))} THEN 'bad_op'
+    WHEN {json_values.is_well_formed("record_value")} THEN 'bad_op'
     ELSE 'bad_json'
 END"""
 
@@ -63,7 +63,10 @@ def with_operation(records: DataFrame) -> DataFrame:
 
 
 def typed_rows(changes: DataFrame, table: TopicTable, columns: Sequence[WireColumn], *others: Sql) -> DataFrame:
-    """Turn opened envelopes into the table's key columns, the typed ``columns`` and then the ``others``."""
+    """Turn opened envelopes into the table's key columns, the typed ``columns`` and then the ``others``.
+
+    Those may refer to all fields of the row as the map ``members``.
+    """
     return _typed(with_columns_once(changes, members=json_values.members("after")), table, columns, others)
 
 
@@ -82,11 +85,10 @@ def plain_rows(messages: DataFrame, table: TopicTable) -> DataFrame:
 def _parsed(records: DataFrame, key_values: Sql, payload_type: str) -> DataFrame:
     """Add the value's ``payload``, and the ``key`` unless it is malformed or lacks a value."""
     rows = json_values.with_field(records, "record_value", "payload", payload_type)
-    rows = with_columns_once(rows, parsed_key=json_values.parse("record_key"))
+    rows = json_values.with_field(rows, "record_key", "payload", "map<string,string>", alias="key_payload")
     rows = with_columns_once(rows, key_values=key_values)
     # Nulls sort first.
-    is_complete = f"{json_values.is_well_formed('parsed_key')} AND sort_array(key_values)[0] IS NOT NULL"
-    return with_columns_once(rows, key=f"IF({is_complete}, key_values, NULL)")
+    return with_columns_once(rows, key="IF(sort_array(key_values)[0] IS NOT NULL, key_values, NULL)")
 
 
 def _typed(opened: DataFrame, table: TopicTable, columns: Sequence[WireColumn], others: Sequence[Sql]) -> DataFrame:
@@ -101,7 +103,7 @@ def _typed(opened: DataFrame, table: TopicTable, columns: Sequence[WireColumn],
 
 
 def _key_values(table: TopicTable) -> Sql:
-    return f"array({listed(json_values.text_at('parsed_key', f'payload.{name}') for name in table.key)})"
+    return f"array({listed(json_values.member('key_payload', name) for name in table.key)})"
 
 
 def _source_number(name: str) -> Sql:

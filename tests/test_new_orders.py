@@ -5,9 +5,15 @@ from __future__ import annotations
 import os
 import time
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from tests import samples
-from tests.support import assert_matches_sql
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, stop
+from tillhouse.sources import topics
 from tillhouse.sources.topics import stream_records
+from tillhouse.streaming import insert_only
+from tillhouse.streaming.decode import plain_rows
 from tillhouse.streaming.insert_only import InsertOnlySink
 from tillhouse.streaming.views import HourlyStoreSales
 
@@ -23,6 +29,37 @@ def test_repeated_batches_neither_double_nor_change_stored_orders(spark, tmp_pat
     assert_matches_sql(sink.refused(), data_dir, "orders_refused_messages")
 
 
+def test_a_shuffled_backlog_that_stops_midway_resumes_to_the_result_of_one_batch(spark, tmp_path, monkeypatch):
+    for age, batch in enumerate([MESSAGES[:50], MESSAGES[50:100], MESSAGES[100:]]):
+        samples.write_table(path := tmp_path / "inbox" / f"{age}.parquet", "order_messages", batch)
+        os.utime(path, (0, time.time() - age * 60))
+    batch_sizes = []
+
+    def decode(messages, table):
+        batch_sizes.append(messages.count())
+        return stop() if len(batch_sizes) == 2 else plain_rows(messages, table)
+
+    monkeypatch.setattr(topics, "_BATCH_BYTES_PER_PARTITION", 1)
+    monkeypatch.setattr(insert_only, "plain_rows", decode)
+    stream = stream_records(spark, str(tmp_path / "inbox"))
+    with pytest.raises(StreamingQueryException, match=Stopped.__name__):
+        InsertOnlySink(spark, str(tmp_path / "sink")).run(stream)
+    sink = InsertOnlySink(spark, str(tmp_path / "sink"))
+    sink.run(stream)
+    assert batch_sizes == [50] * 4
+    data_dir = samples.write_tables(tmp_path / "all", {"order_messages": MESSAGES})
+    assert_matches_sql(sink.read(), data_dir, "orders_insert_only_sink")
+    assert_matches_sql(sink.refused(), data_dir, "orders_refused_messages")
+
+
+def test_an_earlier_message_that_comes_after_its_order_was_stored_is_reported_as_such(spark, tmp_path):
+    sink = InsertOnlySink(spark, str(tmp_path))
+    for offsets in ([9], [3, 12]):
+        sink.apply(samples.records(spark, [samples.order_message(offset, "one") for offset in offsets]))
+    assert_same_rows(sink.read().select("record_offset"), [[9]])
+    assert_same_rows(sink.refused(), [(3, "one", "out_of_order"), (12, "one", "duplicate_key")])
+
+
 def test_hourly_sales_count_each_first_message_even_if_it_is_read_last(spark, tmp_path):
     for run in ([MESSAGES[100:]], [MESSAGES[50:110], MESSAGES[:50]]):
         for batch in run:

@@ -15,6 +15,9 @@ CHANGE_RECORDS = "change_records.parquet"
 ORDER_MESSAGES = "order_messages.parquet"
 
 _MAX_KAFKA_PARTITIONS = 1 << 16
+# By default a batch takes this much per shuffle partition, so that a failure repeats only a part of a backlog.
+_BATCH_BYTES_PER_PARTITION = 64 << 20
+_BATCH_RECORDS_PER_PARTITION = 500_000
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -28,6 +31,8 @@ def stream_records(spark: SparkSession, path: str, options: Mapping[str, str] |
     pattern = re.sub(r"([^/]+)/*$", r"{\1}", path)
     # By default it would also skip files that are a week older than the newest one, such as a restored backlog.
     defaults = {"maxFileAge": "36500d"}
+    if "maxfilespertrigger" not in map(str.lower, options or {}):
+        defaults["maxBytesPerTrigger"] = _per_batch(spark, _BATCH_BYTES_PER_PARTITION)
     return spark.readStream.schema(RECORD_SCHEMA).options(**{**defaults, **(options or {})}).parquet(pattern)
 
 
@@ -36,6 +41,7 @@ def stream_kafka(
 ) -> DataFrame:
     """Kafka topics from their beginning. Needs Spark's Kafka connector on the class path."""
     defaults = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics), "startingOffsets": "earliest"}
+    defaults["maxOffsetsPerTrigger"] = _per_batch(spark, _BATCH_RECORDS_PER_PARTITION)
     return from_kafka(spark.readStream.format("kafka").options(**{**defaults, **(options or {})}).load())
 
 
@@ -52,3 +58,7 @@ def from_kafka(messages: DataFrame) -> DataFrame:
         "string(key) AS record_key",
         "string(value) AS record_value",
     )
+
+
+def _per_batch(spark: SparkSession, per_partition: int) -> str:
+    return str(per_partition * int(spark.conf.get("spark.sql.shuffle.partitions")))

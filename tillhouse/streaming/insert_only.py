@@ -9,6 +9,7 @@ from tillhouse.entities import LOADED_AT, ORDERS
 from tillhouse.functions.rows import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.newest import newest_per_key
+from tillhouse.storage.keyed import SortedTable
 from tillhouse.storage.scratch import scratch_space
 from tillhouse.storage.table import Table
 from tillhouse.streaming.consume import consume
@@ -25,6 +26,9 @@ NEW_ORDERS = TopicTable(
 EARLINESS = "~record_offset"
 """Greatest for the message that came first."""
 
+_REFUSAL = """CASE WHEN NOT usable THEN 'unreadable' WHEN record_offset > stored_offset THEN 'duplicate_key'
+    WHEN record_offset < stored_offset THEN 'out_of_order' END"""
+
 
 def message_schema(table: TopicTable) -> StructType:
     """The columns of a usable message of a plain topic."""
@@ -34,8 +38,9 @@ def message_schema(table: TopicTable) -> StructType:
 class InsertOnlySink:
     """Stores the first usable message of each key under ``root``, and reports all others.
 
-    Only keys that the table lacks are appended, so a repeated batch doubles nothing. As a stored row never
-    changes, a key's messages must not go back in offset from one batch to the next, which a topic ensures.
+    Only keys that the table lacks are appended, so a repeated batch doubles nothing. Files are not read in
+    offset order and a stored row never changes. A backlog is therefore decoded batch by batch into a waiting
+    table, and inserted only once all of it is there.
     """
 
     def __init__(self, spark: SparkSession, root: str, table: TopicTable = NEW_ORDERS):
@@ -44,36 +49,48 @@ class InsertOnlySink:
         self._key = list(table.key)
         schema = message_schema(table)
         refusal = StructType([schema[name] for name in ["record_offset", *self._key]]).add("reason", "string")
-        self._table = Table(spark, f"{root}/{table.name}", schema)
+        self._table = SortedTable(spark, f"{root}/{table.name}", self._key, schema)
         self._refused = Table(spark, f"{root}/refused_{table.name}", refusal)
+        self._waiting = Table(spark, f"{root}/waiting_{table.name}")
 
     def run(self, stream: DataFrame, every: str | None = None) -> None:
         """Apply the stream from the stored position; see ``consume``."""
-        consume(stream, self.apply, self._root, every)
+        consume(stream, self._set_aside, self._root)
+        self._insert_waiting()
+        if every:
+            consume(stream, self.apply, self._root, every)
 
     def apply(self, messages: DataFrame) -> None:
         """Append one batch's new keys and record the messages that were refused."""
-        key = self._key
-        with scratch_space() as keep:
-            arrived = keep(plain_rows(messages, self._topic_table))
-            stored = keep(self._stored_among(arrived)) if self._table.exists() else self._table.read()
-            firsts = newest_per_key(arrived.where("usable").drop("usable"), key, [EARLINESS])
-            inserted = self._table.append(firsts.join(stored, key, "left_anti"))
-            accepted = union_all([stored, inserted]).select("record_offset")
-            refused = lookup(arrived, accepted, "record_offset", "left_anti")
-            reason = "IF(usable, 'duplicate_key', 'unreadable') AS reason"
-            self._refused.append(refused.selectExpr("record_offset", *key, reason))
-        self._table.compact()
-        self._refused.compact()
+        self._set_aside(messages)
+        self._insert_waiting()
 
     def read(self) -> DataFrame:
         """The stored rows, each with the offset of its message."""
         return self._table.read()
 
     def refused(self) -> DataFrame:
-        """The messages that were not stored, because they were ``unreadable`` or had a ``duplicate_key``."""
+        """The messages that were not stored: ``unreadable``, with a ``duplicate_key``, or ``out_of_order``.
+
+        The last kind has a smaller offset than its key's stored message, but was delivered after that was stored.
+        """
         return self._refused.read().distinct()
 
-    def _stored_among(self, arrived: DataFrame) -> DataFrame:
-        keys = arrived.select(*self._key).distinct()
-        return self._table.read().join(keys, self._key, "left_semi").select(*self._key, "record_offset")
+    def _set_aside(self, messages: DataFrame) -> None:
+        self._waiting.append(plain_rows(messages, self._topic_table))
+
+    def _insert_waiting(self) -> None:
+        if not self._waiting.version.parts:
+            return
+        key, arrived, stored = self._key, self._waiting.read(), self._table.read()
+        usable = arrived.where("usable").drop("usable")
+        with scratch_space() as keep:
+            if self._table.exists():
+                stored = keep(self._table.having(stored, usable.select(*key).distinct()).select(*key, "record_offset"))
+            inserted = self._table.append(newest_per_key(usable, key, [EARLINESS]).join(stored, key, "left_anti"))
+            accepted = union_all([stored, inserted]).selectExpr(*key, "record_offset AS stored_offset")
+            judged = lookup(arrived, accepted, key).selectExpr("record_offset", *key, f"{_REFUSAL} AS reason")
+            self._refused.append(judged.where("reason IS NOT NULL"))
+        self._waiting.truncate()
+        self._table.compact()
+        self._refused.compact()

@@ -111,12 +111,24 @@ def test_the_forecast_beats_repeating_the_last_week(spark, data_dir):
     assert abs(predicted.sum() - actual.sum()) <= 0.35 * actual.sum()
 
 
-def test_a_busy_growing_store_is_forecast_from_its_last_weeks(spark):
-    # From 1,000 orders a day, one more each day; the last week before the forecast has 1,196 on average.
-    days = spark.range(200).selectExpr("date_add(DATE '2024-01-01', int(id)) AS ordered_at", "'busy' AS store_id", "id")
-    orders = days.selectExpr("*", "explode(sequence(1, 1000 + id))")
+@pytest.mark.parametrize("daily_change", [1, -3])
+def test_a_busy_store_with_a_trend_is_forecast_better_than_by_its_last_week(spark, daily_change):
+    days = spark.range(228).selectExpr("date_add(DATE '2024-01-01', int(id)) AS ordered_at", "'busy' AS store_id", "id")
+    orders = days.selectExpr("*", f"explode(sequence(1, 1000 + {daily_change} * id))")
     rows = forecast.store_order_forecast(orders, days.select("store_id"), date(2024, 1, 1) + timedelta(200)).collect()
-    assert all(abs(row.predicted_orders - 1196) < 10 for row in rows)
+    errors_of_repeating = [7 * (day // 7 + 1) * daily_change for day in range(28)]
+    errors = [row.predicted_orders - row.actual_orders for row in rows]
+    assert len(errors) == 28 and np.linalg.norm(errors) <= 0.5 * np.linalg.norm(errors_of_repeating)
+
+
+@pytest.mark.parametrize(
+    ("total", "groups"),
+    [("IF(id % 2 = 0, 500, 50000) + id / 100", 5), ("500 * pow(10, id % 3) + id / 100", 5), ("id % 2", 2)],
+)
+def test_tightly_bunched_customers_still_fill_all_possible_clusters(spark, total, groups):
+    orders = spark.range(1000).selectExpr("id AS customer_id", "DATE '2024-01-01' ordered_at", f"{total} order_total")
+    found = clusters.customer_clusters(orders.select("customer_id"), orders)
+    assert {row.cluster for row in found.collect()} == set(range(groups))
 
 
 def test_suggestions_are_personal_and_hit_more_often_than_best_sellers(spark, data_dir):

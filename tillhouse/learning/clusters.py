@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,9 +13,9 @@ from tillhouse.analytics.sales import dated
 from tillhouse.functions import money
 from tillhouse.storage.scratch import materialize
 
-# Training points are snapped to a grid of this width, in standard deviations.
-_GRID_STEP = 0.05
-_TRAINING_PARTITIONS = 8
+_POINTS_PER_PARTITION = 200_000
+# Training ends once no centre moves by this many standard deviations.
+_TOLERANCE = 1e-3
 
 
 def customer_clusters(customers: DataFrame, orders: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
@@ -54,16 +56,19 @@ def _standardised(feature: Column, mean: float, deviation: float) -> Column:
 
 
 def _fit_centres(totals: DataFrame, point: list[Column], clusters: int, seed: int) -> list[list[float]]:
-    """Run k-means on grid cells weighted by their customers.
+    """Run k-means on the distinct points, weighted by their customers. A few points are their own centres.
 
-    Every customer counts, but the iterations only see the cells, whose number depends on the spread of the
-    features and not on the number of customers. A fixed layout makes the random start repeatable.
+    The layout of the points depends on them alone, which makes the random start repeatable.
     """
-    cell = F.array(*(F.rint(coordinate / _GRID_STEP) * _GRID_STEP for coordinate in point)).alias("cell")
-    cells = totals.groupBy(cell).count().repartition(_TRAINING_PARTITIONS, "cell").sortWithinPartitions("cell")
-    k_means = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=100, tol=_GRID_STEP / 10)
-    model = k_means.fit(cells.withColumn("features", array_to_vector(F.col("cell"))))
-    return sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: centre[1])
+    points = materialize(totals.groupBy(F.array(*point).alias("point")).count())
+    if (size := points.count()) <= clusters:
+        centres = [row.point for row in points.collect()]
+    else:
+        laid_out = points.repartition(math.ceil(size / _POINTS_PER_PARTITION), "point").sortWithinPartitions("point")
+        k_means = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=100, tol=_TOLERANCE, initSteps=clusters)
+        model = k_means.fit(laid_out.withColumn("features", array_to_vector(F.col("point"))))
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+    return sorted(centres, key=lambda centre: (centre[1], centre))
 
 
 def _nearest(point: list[Column], centres: list[list[float]]) -> Column:

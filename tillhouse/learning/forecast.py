@@ -14,17 +14,29 @@ from tillhouse.storage.scratch import materialize
 _WEEKDAYS = range(7)
 # A store's own weekly pattern outweighs the chain's once it has this many orders.
 _PATTERN_PRIOR_ORDERS = 1000
-# How much of its weight a past week may keep for each further week of age, from short memory to long.
-_DECAYS = (0.0, 0.3, 0.5, 0.7, 0.8, 0.9)
-# By about this share a store's true level moves in a week.
-_WEEKLY_DRIFT = 0.015
+# How much of its weight a past week keeps for each further week of age.
+_WEEKLY_DECAY = 0.8
+# A store's orders usually grow or fall by about this share per week. A trend must stand out against chance to
+# be believed, so the fewer orders a store has, the closer its trend is drawn to zero.
+_USUAL_WEEKLY_TREND = 0.01
+
+# Weighted sums over a store's days of 1, the age in weeks and its square, and of the orders and orders times age.
+_LINE_SUMS = [
+    *(
+        f"aggregate(sequence(0, max(age)), 0D, (total, day) -> total + pow({_WEEKLY_DECAY}, day div 7) "
+        f"* pow(day div 7, {power})) AS ages_{power}"
+        for power in range(3)
+    ),
+    f"sum(orders * pow({_WEEKLY_DECAY}, age div 7)) AS orders_0",
+    f"sum(orders * pow({_WEEKLY_DECAY}, age div 7) * (age div 7)) AS orders_1",
+]
 
 
 def store_order_forecast(orders: DataFrame, stores: DataFrame, start: date, days: int = 28) -> DataFrame:
     """Predict each known store's orders for ``days`` days from ``start``, next to the orders it really had.
 
-    The prediction is the store's weekly level times its share for the weekday. Only orders before ``start``
-    count.
+    The prediction is the store's level, continued by its trend, times its share for the weekday. Only orders
+    before ``start`` count.
     """
     counts = dated(orders).groupBy("store_id", "order_date").agg(F.count("*").alias("orders"))
     daily = materialize(counts.join(stores, "store_id", "left_semi"))
@@ -33,10 +45,11 @@ def store_order_forecast(orders: DataFrame, stores: DataFrame, start: date, days
     chain = [count + 1 for count in past.selectExpr(*map(_orders_on, _WEEKDAYS)).first()]
     prior = [_PATTERN_PRIOR_ORDERS * count / sum(chain) for count in chain]
     pattern = listed(f"{_orders_on(day)} + {prior[day]}D" for day in _WEEKDAYS)
-    models = past.groupBy("store_id").agg(F.expr(f"{_weekly_level()} AS level"), F.expr(f"array({pattern}) AS pattern"))
+    models = _with_line(past.groupBy("store_id").agg(*map(F.expr, [*_LINE_SUMS, f"array({pattern}) AS pattern"])))
 
     weekday = f"pmod(datediff(DATE '{start}', order_date) - 1, 7)"
     share = f"pattern[{weekday}] / ({' + '.join(f'pattern[{day}]' for day in _WEEKDAYS)})"
+    daily_level = f"greatest(level + trend * (datediff(order_date, DATE '{start}') div 7 + 1), 0)"
     return (
         models.withColumn("order_date", F.explode(F.sequence(F.lit(start), F.date_add(F.lit(start), days - 1))))
         .join(daily.where(F.col("order_date") >= start), ["store_id", "order_date"], "left")
@@ -44,25 +57,26 @@ def store_order_forecast(orders: DataFrame, stores: DataFrame, start: date, days
             "store_id",
             "order_date",
             "zeroifnull(orders) AS actual_orders",
-            f"round(level * {share}, 6) AS predicted_orders",
+            f"round({daily_level} * 7 * {share}, 6) AS predicted_orders",
         )
     )
 
 
-def _weekly_level() -> Sql:
-    """Aggregate: the exponentially weighted mean of a store's weekly orders, counting empty weeks as 0.
+def _with_line(sums: DataFrame) -> DataFrame:
+    """Fit a line by weighted ridge regression: the daily ``level`` in the last week, and its ``trend`` per week.
 
-    A long memory averages out chance but lags behind the season. Each store gets the shortest memory whose
-    chance error is no larger than its lag, so busy stores follow the last weeks and quiet ones the year.
+    Days without orders count as 0 from the store's first order on.
     """
-    choices = []
-    for decay in _DECAYS:
-        weighted = f"sum(orders * pow({decay}, age div 7))"
-        level = f"{weighted} * (1 - {decay}) / (1 - pow({decay}, max(age) div 7 + 1))"
-        lag = _WEEKLY_DRIFT * (0.5 + decay / (1 - decay))
-        enough = 0 if decay == _DECAYS[-1] else 1 / (lag**2 * (1 + decay))
-        choices.append(f"WHEN {weighted} >= {enough} THEN {level}")
-    return f"CASE {' '.join(choices)} END"
+    return sums.selectExpr(
+        "store_id",
+        "pattern",
+        "orders_0 / ages_0 AS mean_orders",
+        "ages_1 / ages_0 AS mean_age",
+        "ages_2 - ages_1 * mean_age AS spread",
+        "orders_0 * mean_age - orders_1 AS covariation",
+        f"covariation * mean_orders / (spread * mean_orders + pow({_USUAL_WEEKLY_TREND}, -2)) AS trend",
+        "mean_orders + trend * mean_age AS level",
+    )
 
 
 def _orders_on(weekday: int) -> Sql:

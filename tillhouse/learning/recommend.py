@@ -1,9 +1,12 @@
-"""Products to suggest to each customer: what people with the same favourites buy."""
+"""Products to suggest to each customer: what people of the same taste buy."""
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +21,13 @@ from tillhouse.operators.windows import with_window
 from tillhouse.plans.parents import with_customer, with_order
 from tillhouse.storage.scratch import materialize
 
-_FAVOURITES = 3
-# Shares among few fans are shrunk as if this many more fans had bought nothing.
-_PRIOR_FANS = 5
-# A product's share of all customers counts this much against its share of a favourite's fans.
+# These bound the model, the centres of the taste groups, to a few megabytes.
+_DIMENSIONS = 256
+_MAX_TASTES = 1024
+_CUSTOMERS_PER_PARTITION = 20_000
+# Shares in a small group are shrunk as if this many more members had bought nothing.
+_PRIOR_MEMBERS = 5
+# A product's share of all customers counts this much against its share of a group's members.
 _OVERALL_WEIGHT = 0.5
 _PLACES_PER_CHUNK = 1000
 
@@ -31,9 +37,9 @@ def recommend(
 ) -> DataFrame:
     """Suggest ``count`` products, best first, that others bought before a date and the customer did not.
 
-    A customer's taste is summed up by a few favourite products. Each favourite has a chart of what its fans
-    buy, and a null favourite stands for the overall chart. A product scores its best share on any of the
-    customer's charts.
+    All purchases of a customer decide the groups of similar taste that they belong to. Each group has a chart of
+    what its members buy, and a null taste stands for the overall chart. A product scores its best share on any
+    of the customer's charts.
 
     Customers are never paired with the whole catalogue, nor products with each other. Someone who owns n
     products finds a chart's best unowned ones in its first n + ``count`` places. So the model is applied
@@ -42,12 +48,13 @@ def recommend(
     owned = materialize(_ownership(items, orders, customers, products, before))
     sizes = owned.groupBy("customer_id").agg((F.count("*") + count).alias("depth"))
     buyers = owned.groupBy("product_sku").agg(F.count("*").alias("buyers"))
-    popularity = buyers.withColumn("share", F.try_divide("buyers", F.lit(sizes.count())))
-    favourites = materialize(_favourites(owned, popularity))
+    customer_count = sizes.count()
+    popularity = buyers.withColumn("share", F.try_divide("buyers", F.lit(customer_count)))
+    tastes = materialize(_tastes(_purchase_vectors(owned, popularity), customer_count))
 
-    subscriptions = union_all([favourites.join(sizes, "customer_id"), sizes])
-    charts = _charts(owned, favourites, popularity)
-    listed = lookup(_places_down_to_depth(subscriptions), charts, ["favourite", "place"], "inner", nulls_match=True)
+    subscriptions = union_all([tastes.join(sizes, "customer_id"), sizes])
+    charts = _charts(owned, tastes, popularity)
+    listed = lookup(_places_down_to_depth(subscriptions), charts, ["taste", "place"], "inner", nulls_match=True)
     scored = (
         union_all([listed, owned])
         .groupBy("customer_id", "product_sku")
@@ -68,28 +75,58 @@ def _ownership(
     return lookup(units, products, "product_sku", "left_semi")
 
 
-def _favourites(owned: DataFrame, popularity: DataFrame) -> DataFrame:
-    """The products that a customer buys most, preferring those that neither everybody nor nobody else buys."""
-    telling = "units * -ln(share) * log1p(buyers)"
-    described = lookup(owned, popularity, "product_sku", "inner")
-    chosen = greatest_per_key(described, ["customer_id"], [telling, "product_sku"], _FAVOURITES)
-    return chosen.selectExpr("customer_id", "product_sku AS favourite")
+def _purchase_vectors(owned: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Each customer's purchases, hashed into ``features`` of length one.
+
+    A product weighs more the more often it was bought, and if neither everybody nor nobody else buys it. Weights
+    are whole numbers, so that their sums do not depend on the order in which they are added.
+    """
+    weights = lookup(owned, popularity, "product_sku", "inner").selectExpr(
+        "customer_id",
+        f"int(pmod(xxhash64(product_sku), {_DIMENSIONS})) AS dimension",
+        "1 + floor(1000 * sqrt(units) * -ln(share) * log1p(buyers)) AS weight",
+    )
+    entries = weights.groupBy("customer_id", "dimension").agg(F.sum("weight").alias("weight"))
+    sparse = entries.groupBy("customer_id").agg(
+        F.expr("map_from_entries(collect_list(struct(dimension, weight))) AS weights"),
+        F.expr("sqrt(sum(CAST(weight AS decimal(18)) * weight)) AS length"),
+    )
+    dense = f"transform(sequence(0, {_DIMENSIONS - 1}), at -> zeroifnull(try_element_at(weights, at)) / length)"
+    return sparse.select("customer_id", array_to_vector(F.expr(dense)).alias("features"))
+
+
+def _tastes(vectors: DataFrame, customer_count: int) -> DataFrame:
+    """Each customer's narrow and broad k-means group. The layout of the vectors depends on them alone, so reruns agree.
+
+    The members of a narrow group may all own the same products; the broad one then still has something to offer.
+    """
+    vectors, narrow = materialize(vectors), min(math.isqrt(customer_count), _MAX_TASTES)
+    narrow = vectors.select("features").distinct().limit(narrow).count()
+    if narrow < 2:
+        return vectors.selectExpr("customer_id", "0 AS taste")
+    laid_out = vectors.repartition(math.ceil(customer_count / _CUSTOMERS_PER_PARTITION), "customer_id")
+
+    def grouped(groups: int, first_number: int) -> DataFrame:
+        model = KMeans(k=groups, seed=1, maxIter=15, initSteps=3).fit(laid_out.sortWithinPartitions("customer_id"))
+        return model.transform(vectors).selectExpr("customer_id", f"prediction + {first_number} AS taste")
+
+    return grouped(narrow, 0).union(grouped(math.ceil(math.sqrt(narrow)), narrow))
 
 
-def _charts(owned: DataFrame, favourites: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Products placed by their share of a favourite's fans, less a standard error, and by their overall share."""
-    fans = favourites.groupBy("favourite").agg(F.count("*").alias("fans"))
-    bought = lookup(owned, favourites, "customer_id", "inner").groupBy("favourite", "product_sku").count()
-    among_fans = lookup(bought.where("count > 1"), fans, "favourite", "inner").selectExpr(
-        "favourite", "product_sku", f"(count - sqrt(count)) / (fans + {_PRIOR_FANS}) AS score"
+def _charts(owned: DataFrame, tastes: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Products placed by their share of a group's members, less a standard error, and by their overall share."""
+    members = tastes.groupBy("taste").agg(F.count("*").alias("members"))
+    bought = lookup(owned, tastes, "customer_id", "inner").groupBy("taste", "product_sku").count()
+    in_groups = lookup(bought.where("count > 1"), members, "taste", "inner").selectExpr(
+        "taste", "product_sku", f"(count - sqrt(count)) / (members + {_PRIOR_MEMBERS}) AS score"
     )
     overall = popularity.selectExpr("product_sku", f"share * {_OVERALL_WEIGHT} AS score")
     return with_window(
-        materialize_if_large(union_all([among_fans, overall])),
+        materialize_if_large(union_all([in_groups, overall])),
         {"place": windows.position()},
-        group=["favourite"],
+        group=["taste"],
         order=["-score"],
-        key=["favourite", "product_sku"],
+        key=["taste", "product_sku"],
     )
 
 

@@ -9,10 +9,13 @@ from decimal import Decimal
 from random import Random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import assert_same_rows, session_with
 from tillhouse.entities import CUSTOMERS, ITEMS, SUPPLIES
 from tillhouse.functions.rows import literal_rows
+from tillhouse.operators.compare import count_unmatched
+from tillhouse.sources.csv_export import export_csv
 from tillhouse.sources.csv_files import CsvFile, bad_lines, check_lines, good_rows, read_text_file
 
 
@@ -81,3 +84,38 @@ def test_a_file_without_the_right_header_is_refused(spark, tmp_path, content):
     (tmp_path / CUSTOMERS.file_name).write_text(content)
     with pytest.raises(ValueError, match="header id,name"):
         read_text_file(spark, str(tmp_path), CUSTOMERS)
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_quoted_header_is_accepted_and_a_stray_quote_spoils_only_its_line(spark, tmp_path, multiline):
+    (tmp_path / CUSTOMERS.file_name).write_text('"name","id"\r\nAda,a\n"Bo,b\n\nCy,c\n"Di","d"', "utf-8-sig")
+    lines = check_lines(read_text_file(spark, str(tmp_path), CUSTOMERS, multiline))
+    assert_same_rows(good_rows(lines), [(2, "a", "Ada"), (5, "c", "Cy"), (6, "d", "Di")])
+    assert_same_rows(bad_lines(lines).select("line_no", "reason"), [(3, "quoting")])
+
+
+def test_exported_files_are_read_back_exactly_by_us_and_by_others(spark, tmp_path):
+    random, characters = Random(4), 'a ,"\\\n\r\x00\ufeff\u2028\U0001f950'
+    rows = [(str(n), "".join(random.choices(characters, k=random.randrange(1, 6)))) for n in range(300)]
+    rows += [("id", "name"), ("null", None), rows[0]]
+    folder = tmp_path / CUSTOMERS.file_name
+    export_csv(literal_rows(spark, rows, "id string, name string"), str(folder), file_bytes=2000)
+    texts = [path.read_bytes().decode() for path in folder.glob("part-*")]
+    assert len(texts) > 1 and all(text.startswith('"id","name"\r\n') for text in texts)
+    tables = [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
+    assert_same_rows([row for table in tables for row in table[1:]], [(key, name or "") for key, name in rows])
+    delivery = read_text_file(spark, str(tmp_path), CUSTOMERS, multiline=True)
+    assert_same_rows(good_rows(check_lines(delivery)).drop("line_no"), rows)
+
+
+def test_the_files_of_one_delivery_must_share_their_header(spark, tmp_path):
+    (folder := tmp_path / CUSTOMERS.file_name).mkdir()
+    (folder / "1.csv").write_text("id,name\na,Ada\n")
+    (folder / "2.csv").write_text("name,id\nBo,b\n")
+    with pytest.raises(PySparkException, match="another header"):
+        read_text_file(spark, str(tmp_path), CUSTOMERS, multiline=True).lines.collect()
+
+
+def test_rows_without_an_equal_are_counted_on_both_sides(spark):
+    left, right = [("a", None), ("b", "x"), ("b", "x")], [("a", None), ("a", None), ("b", "X")]
+    assert count_unmatched(*(literal_rows(spark, rows, "id string, name string") for rows in (left, right))) == 3

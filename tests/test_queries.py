@@ -14,6 +14,8 @@ from tillhouse.catalog import QUERIES
 
 # The odd tables take the code paths for large inputs, under settings that must not change any result.
 ODD_SETTINGS = {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Santiago", "spark.sql.ansi.enabled": "false"}
+# This job repeats the gold statements on two states of the input; test_publishing.py compares it with those.
+NAMES = [name for name in QUERIES if name != "warehouse_publish_tables"]
 
 
 @pytest.fixture(scope="module", params=["shop", "odd", "empty"])
@@ -39,11 +41,11 @@ def checks(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", NAMES)
 def test_query(checks, name):
     checks[name].result()
 
 
 def test_only_estimates_and_learned_models_lack_a_statement():
-    without_sql = {name for name in QUERIES if name not in expected_sql.names()}
+    without_sql = {name for name in NAMES if name not in expected_sql.names()}
     assert all(name.startswith("approx_") or "learning" in QUERIES[name].__module__ for name in without_sql)

@@ -21,6 +21,11 @@ def from_text(text: Sql, data_type: DataType) -> Sql:
     return _if_in_form(text, _form(data_type), f"try_cast({text} AS {data_type.simpleString()})")
 
 
+def to_text(value: Sql, data_type: DataType) -> Sql:
+    """The inverse of ``from_text``."""
+    return f"replace(string({value}), ' ', 'T')" if isinstance(data_type, TimestampNTZType) else f"string({value})"
+
+
 def from_utc_text(text: Sql) -> Sql:
     """The time in text such as ``2025-01-31T23:59:59.5Z``, or null."""
     return _if_in_form(text, f"{_TIME_FORM}Z", f"try_cast(replace({text}, 'Z') AS timestamp_ntz)")
@@ -28,7 +33,7 @@ def from_utc_text(text: Sql) -> Sql:
 
 def to_utc_text(time: Sql) -> Sql:
     """The inverse of ``from_utc_text``."""
-    return f"concat(replace(string({time}), ' ', 'T'), 'Z')"
+    return f"concat({to_text(time, TimestampNTZType())}, 'Z')"
 
 
 def _if_in_form(text: Sql, form: str, value: Sql) -> Sql:

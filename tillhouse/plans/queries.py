@@ -12,17 +12,20 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.sales import store_report
 from tillhouse.entities import CUSTOMERS, ENTITIES, ITEMS, ORDERS, PRODUCTS, STORES, SUPPLIES, Entity
 from tillhouse.functions.rows import literal_rows
-from tillhouse.operators.compare import compare
+from tillhouse.operators.compare import compare, count_unmatched
 from tillhouse.operators.newest import newest_per_key
 from tillhouse.operators.skew import materialize_if_large
 from tillhouse.plans import gold, silver
 from tillhouse.plans.bronze import MergeMode
 from tillhouse.plans.history import History
+from tillhouse.plans.models import LAYER_OF
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.delivery_keys import primary_keys
+from tillhouse.quality.profile import profile
 from tillhouse.session import in_parallel
-from tillhouse.sources.csv_files import read_line_table
-from tillhouse.sources.deliveries import current_rows, current_tables, load_numbers, read_raw
+from tillhouse.sources.csv_export import export_csv
+from tillhouse.sources.csv_files import read_line_table, read_text_file
+from tillhouse.sources.deliveries import LINE_ORDER, current_rows, current_tables, load_numbers, read_raw
 from tillhouse.storage.scratch import new_workspace
 
 
@@ -52,6 +55,46 @@ def warehouse_build_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_report(*map(warehouse.read, ["dim_stores", "dim_customers", "fact_orders", "fact_order_items"]))
 
 
+def warehouse_publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish silver and gold before and after the newest load, and report what a plain reader finds in gold."""
+    warehouse, report = _new_warehouse(spark), []
+    raw = {entity: read_raw(spark, data_dir, entity) for entity in ENTITIES}
+    newest_load = max(load_numbers(*raw.values()), default=0)
+    gold_tables = [name for name, layer in LAYER_OF.items() if layer == "gold"]
+    for number, delivered in enumerate([f"load_no < {newest_load}", "true"], start=1):
+        in_parallel(spark, lambda entity: warehouse.bronze(entity).catch_up(raw[entity].where(delivered)), ENTITIES)
+        warehouse.rebuild()
+        found = in_parallel(spark, lambda name: profile(spark.read.parquet(warehouse.table(name).path)), gold_tables)
+        report += [
+            (number, name, column.name, column.rows, column.filled_rows, column.amount_sum)
+            for name, columns in zip(gold_tables, found)
+            for column in columns
+        ]
+    key = "publication_no int, model string, column_name string"
+    return literal_rows(spark, report, f"{key}, row_count bigint, filled_rows bigint, amount_sum decimal(38,2)")
+
+
+def csv_export_and_reseed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the current rows as fully quoted CSV files, load fresh raw tables from those, and compare the two."""
+    warehouse = _new_warehouse(spark)
+    folder = f"{warehouse.root}/export"
+
+    def reseed(entity: Entity) -> tuple:
+        lines = read_raw(spark, data_dir, entity).dropna(subset=entity.raw_key)
+        exported = newest_per_key(lines, entity.raw_key, LINE_ORDER).select(*entity.raw_columns)
+        export_csv(exported, f"{folder}/{entity.file_name}")
+        warehouse.load_csv([read_text_file(spark, folder, entity, multiline=True)])
+        loaded = warehouse.raw(entity).read().drop("line_no")
+        columns = profile(loaded)
+        null_fields = sum(column.rows - column.filled_rows for column in columns)
+        text_bytes = sum(column.text_bytes for column in columns)
+        differing = count_unmatched(exported.replace("", None), loaded)
+        return entity.raw_table, columns[0].rows, null_fields, text_bytes, differing
+
+    schema = "table_name string, loaded_rows bigint, null_fields bigint, text_bytes bigint, differing_rows bigint"
+    return literal_rows(spark, in_parallel(spark, reseed, ENTITIES), schema)
+
+
 def csv_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the six CSV files into raw tables and account for every line."""
     warehouse = _new_warehouse(spark)
@@ -191,13 +234,13 @@ def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sold items with their order, customer and product, numbered within the order."""
-    sales = current_tables(spark, data_dir, ITEMS, ORDERS, CUSTOMERS, PRODUCTS)
-    return _publish("silver_items", silver.silver_items(*sales))
+    items, *parents = current_tables(spark, data_dir, ITEMS, ORDERS, CUSTOMERS, PRODUCTS)
+    return _publish("silver_items", silver.silver_items(materialize_if_large(items), *parents))
 
 
 def silver_supplies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supplies with their product, its total supply cost and their rank by cost."""
-    return _publish("silver_supplies", silver.silver_supplies(*current_tables(spark, data_dir, SUPPLIES, PRODUCTS)))
+    return _publish("silver_supplies", _silver_supplies(spark, data_dir))
 
 
 def silver_customers_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,8 +287,7 @@ def dim_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_supplies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supply dimension, with a hashed key over supply and product."""
-    supplies = silver.silver_supplies(*current_tables(spark, data_dir, SUPPLIES, PRODUCTS))
-    return _publish("dim_supplies", gold.dim_supplies(supplies))
+    return _publish("dim_supplies", gold.dim_supplies(_silver_supplies(spark, data_dir)))
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,7 +298,8 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item facts, with customer, date key, position in the order and revenue."""
-    details = silver.item_details(*current_tables(spark, data_dir, ITEMS, ORDERS, PRODUCTS))
+    items, *parents = current_tables(spark, data_dir, ITEMS, ORDERS, PRODUCTS)
+    details = silver.item_details(materialize_if_large(items), *parents)
     return _publish("fact_order_items", gold.fact_order_items(details))
 
 
@@ -266,6 +309,11 @@ def fact_customer_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish("fact_customer_products", gold.fact_customer_products(silver.silver_customers_products(*sales)))
 
 
+def _silver_supplies(spark: SparkSession, data_dir: str) -> DataFrame:
+    supplies, products = current_tables(spark, data_dir, SUPPLIES, PRODUCTS)
+    return silver.silver_supplies(materialize_if_large(supplies), products)
+
+
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_workspace(spark))
 

@@ -2,6 +2,7 @@
 
 Each layer has its own subfolder: ``raw`` holds the last CSV delivery, ``bronze`` everything merged so far,
 ``silver`` and ``gold`` are rebuilt from bronze, and ``audit`` keeps rejected lines, test results and runs.
+Silver and gold tables are plain Parquet folders, ``<root>/<layer>/<table>``, that need no code of ours to read.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from tillhouse.session import in_parallel
 from tillhouse.sources import csv_files
 from tillhouse.sources.csv_files import CsvFile
 from tillhouse.sources.deliveries import load_numbers, read_raw
+from tillhouse.storage.published import PublishedTable
 from tillhouse.storage.scratch import scratch_space
 from tillhouse.storage.table import Table
 
@@ -48,10 +50,15 @@ class Warehouse:
         self.root = root
         self._tables: dict[str, Table] = {}
         self._bronze: dict[Entity, BronzeTable] = {}
+        self._published: dict[str, PublishedTable] = {}
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str) -> BronzeTable | PublishedTable:
         """One of the 23 bronze, silver and gold tables."""
-        return self.bronze(BRONZE[name]) if name in BRONZE else self._open(f"{LAYER_OF[name]}/{name}")
+        if name in BRONZE:
+            return self.bronze(BRONZE[name])
+        if name not in self._published:
+            self._published[name] = PublishedTable(self.spark, f"{self.root}/{LAYER_OF[name]}/{name}")
+        return self._published[name]
 
     def bronze(self, entity: Entity) -> BronzeTable:
         """Everything that has been merged of the entity."""
@@ -79,7 +86,7 @@ class Warehouse:
         """The rows of a bronze, silver or gold table, without bookkeeping columns."""
         return self.bronze(BRONZE[name]).rows() if name in BRONZE else self.table(name).read()
 
-    def stored_tables(self) -> dict[str, Table]:
+    def stored_tables(self) -> dict[str, Table | PublishedTable]:
         """Every table that has been written, by name."""
         csv_tables = [*map(self.raw, ENTITIES), *map(self.rejected_lines, ENTITIES)]
         tables = [*csv_tables, *map(self.table, LAYER_OF), self.test_results(), self.runs()]

@@ -1,4 +1,4 @@
-"""Strict reading of CSV deliveries, one RFC 4180 record per line.
+"""Strict reading of CSV deliveries made of RFC 4180 records.
 
 Spark's CSV reader repairs stray quotes and coerces doubtful values, and it cannot say why a line is bad.
 A warehouse that must account for every line needs the opposite, so lines are checked with expressions.
@@ -6,6 +6,7 @@ A warehouse that must account for every line needs the opposite, so lines are ch
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
@@ -19,6 +20,8 @@ from tillhouse.functions.text_forms import from_text
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# The next record of a file or else, so that a stray quote spoils no more than its line, the next line.
+_NEXT_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?!\z)({_FIELD}(?:,{_FIELD})*+|[^\r\n]*+)(?:\r\n?|\n|\z)"
 
 # A line's fields, still quoted, or null if it is not one record. Most lines need only a plain split.
 _SPLIT = rf"""CASE
@@ -44,15 +47,24 @@ def read_line_table(spark: SparkSession, data_dir: str, entities: Iterable[Entit
     ]
 
 
-def read_text_file(spark: SparkSession, folder: str, entity: Entity) -> CsvFile:
-    """The entity's file in ``folder``. Its header may order the columns freely and omit the watermark."""
+def read_text_file(spark: SparkSession, folder: str, entity: Entity, multiline: bool = False) -> CsvFile:
+    """The entity's file in ``folder``. Its header may be quoted, order the columns freely and omit the watermark.
+
+    By default every line is a record, and any number of tasks share a large file. With ``multiline``, quoted
+    fields may hold line breaks. One task then takes a whole file, so a large delivery must be a folder, under the
+    file's name, of moderate files with the same header. Their names give their order.
+    """
     path = f"{folder}/{entity.file_name}"
     text = spark.read.text(path)
     first = text.where("_metadata.file_block_start = 0").first()
-    header = first.value.split(",") if first else []
+    header = next(csv.reader([first.value])) if first else []
     if sorted(header) not in (sorted(entity.raw_columns), sorted(field.raw_name for field in entity.fields)):
         raise ValueError(f"{path} must start with the header {','.join(entity.raw_columns)}")
-    return CsvFile(entity, header, _numbered(text))
+    if multiline:
+        return CsvFile(entity, header, _records_after_header(spark, path, first.value))
+    if len(text.inputFiles()) > 1:
+        raise ValueError(f"{path} is a folder of several files; read it as multiline")
+    return CsvFile(entity, header, _numbered(text).where(F.col("line") != first.value))
 
 
 def check_lines(file: CsvFile) -> DataFrame:
@@ -121,3 +133,18 @@ def _numbered(text: DataFrame) -> DataFrame:
     # One row per split, which is about 8,000 rows per terabyte.
     numbered = lines.join(F.broadcast(splits), "split")
     return numbered.selectExpr("lines_before + serial - first_serial + 1 AS line_no", "value AS line")
+
+
+def _records_after_header(spark: SparkSession, path: str, header: str) -> DataFrame:
+    """Cut whole files into records. A record's number has that of its file in the upper 32 bits."""
+    files = spark.read.format("binaryFile").load(path)
+    # One row per file, taken from the listing alone.
+    numbers = F.broadcast(files.select("path", (F.row_number().over(Window.orderBy("path")) - 1).alias("file_no")))
+    records = files.join(numbers, "path").selectExpr(
+        "path",
+        "file_no",
+        f"posexplode(regexp_extract_all(string(content), {literal(_NEXT_RECORD)}, 1)) AS (place, line)",
+    )
+    complaint = "raise_error(path || ' has another header than the files beside it')"
+    data = records.where(f"CASE WHEN place > 0 THEN true WHEN line = {literal(header)} THEN false ELSE {complaint} END")
+    return data.selectExpr("shiftleft(bigint(file_no), 32) + place + 1 AS line_no", "line")

@@ -3,7 +3,7 @@
 Spark's own streaming aggregates and joins cannot take back what an update or a delete undoes, and they
 drop whatever arrives after their watermark. These views instead ask their source tables for the rows
 before and after each change, and rewrite only the result rows that this affects. For a small batch the
-large tables are scanned against its keys, but neither shuffled nor rewritten.
+large tables are searched for its keys, but neither shuffled nor rewritten.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from tillhouse.functions import money, times
 from tillhouse.functions.rows import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.silver import customer_segment, item_details
-from tillhouse.storage.keyed import DELETED, KeyedTable
+from tillhouse.storage.keyed import DELETED, KeyedTable, LastWriteTable
 from tillhouse.storage.scratch import Materialize, scratch_space
 from tillhouse.streaming.consume import consume
 from tillhouse.streaming.decode import plain_rows
@@ -37,7 +37,7 @@ class StoredView(ABC):
 
     def __init__(self, path: str, key: str, sources: Sequence[KeyedTable]):
         self._sources = sources
-        self._table = KeyedTable(sources[0].spark, path, [key], ["_refresh_no"])
+        self._table = LastWriteTable(sources[0].spark, path, [key], ["_refresh_no"])
 
     @abstractmethod
     def _compute(self) -> DataFrame:
@@ -54,7 +54,7 @@ class StoredView(ABC):
             return
         if followed and all(source.remembers(write) for source, write in zip(self._sources, followed)):
             with scratch_space() as keep:
-                changes = [keep(source.changes_since(write)) for source, write in zip(self._sources, followed)]
+                changes = [_changes(source, write, keep) for source, write in zip(self._sources, followed)]
                 self._table.upsert(self._numbered(self._update(keep, *changes)), position)
             self._table.compact()
         else:
@@ -181,17 +181,25 @@ class OrderItems(StoredView):
         return self._enriched(self._items.read(), self._orders.read(), self._products.read())
 
     def _update(self, keep: Materialize, items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-        """Rebuild the orders that changed or that an item joined or left; elsewhere only swap new prices in."""
+        """Rebuild the orders that changed or that an item joined or left; elsewhere only swap new prices in.
+
+        One pass over the view finds both kinds of row. The sources are only asked for keys.
+        """
         moved = _differing(orders, "customer_id", "ordered_at")
         order_ids = keep(union_all(rows.select("order_id") for rows in (_signed(items), moved)).distinct())
-        members = keep(self._items.matching(order_ids, keep).select(*ITEMS.columns))
-        their_products = self._products.read(members.select("product_sku").distinct())
-        rebuilt = self._enriched(members, self._orders.read(order_ids), their_products)
+        prices = _differing(products, "price").selectExpr("product_sku", "struct(after.price) AS new")
 
-        prices = _differing(products, "price").selectExpr("product_sku", "after.price AS item_price")
-        outdated = self._table.matching(prices.select("product_sku"), keep).drop("item_price")
-        repriced = lookup(lookup(outdated, order_ids, "order_id", "left_anti", nulls_match=True), prices, "product_sku")
+        def affected(rows: DataFrame) -> DataFrame:
+            marked = lookup(rows, order_ids.selectExpr("*", "true AS rebuild"), "order_id", nulls_match=True)
+            return lookup(marked, prices, "product_sku").where("rebuild OR new IS NOT NULL")
 
+        found = keep(self._table.filtered(affected))
+        staying = found.where("rebuild").join(items, "item_id", "left_anti")
+        arriving = items.where("after IS NOT NULL").select("after.*")
+        members = keep(union_all(rows.select(*ITEMS.columns) for rows in (staying, arriving)))
+        their_products = self._products.read(members.select("product_sku").distinct())
+        rebuilt = self._enriched(members, self._orders.read(order_ids), their_products)
+        repriced = found.where("rebuild IS NULL").withColumn("item_price", F.col("new.price")).drop("rebuild", "new")
         removed = items.where("after IS NULL").selectExpr("item_id", f"true AS {DELETED}")
         return union_all([rebuilt, repriced, removed]).fillna(False, [DELETED])
 
@@ -204,6 +212,12 @@ class OrderItems(StoredView):
         return details.select(*ITEMS.columns, "customer_id", "ordered_at", "item_price", "items_in_order")
 
 
+def _changes(source: KeyedTable, write: int, keep: Materialize) -> DataFrame:
+    """An unchanged source gives a frame that Spark knows to be empty, so nothing is read on its account."""
+    changes = source.changes_since(write)
+    return changes.limit(0) if write == source.last_write else keep(changes)
+
+
 def _signed(changes: DataFrame) -> DataFrame:
     """The rows that changes bring, with a ``_sign`` of 1, and those that they take back, with -1."""
     sides = changes.selectExpr("stack(2, 1, after, -1, before) AS (_sign, row)")

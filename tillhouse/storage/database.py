@@ -29,41 +29,50 @@ _DEVIATIONS = {"postgresql": {"string": "TEXT", "binary": "BYTEA"}}
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC target. ``max_connections`` bounds how many tasks write to one table at a time."""
+    """A JDBC target. ``max_connections`` bounds how many tasks write to one table at a time.
+
+    All tables lie in ``schema``, which must exist, or else in the connection's default schema.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
+    schema: str | None = None
+
+    def qualified(self, table: str) -> str:
+        """The table's name for use in a statement."""
+        return f"{quoted(self.schema)}.{quoted(table)}" if self.schema else quoted(table)
 
     def read(self, table: str, predicates: list[str] | None = None) -> DataFrame:
         """A table, read by one task per predicate."""
         properties = {**self.properties, "preferTimestampNTZ": "true"}
-        return self.spark.read.jdbc(self.url, quoted(table), predicates=predicates, properties=properties)
+        return self.spark.read.jdbc(self.url, self.qualified(table), predicates=predicates, properties=properties)
 
     def insert(self, rows: DataFrame, table: str) -> None:
         """Append rows from the executors. A retried task may insert its rows twice."""
         properties = {**self.properties, "numPartitions": str(self.max_connections)}
-        rows.write.jdbc(self.url, quoted(table), "append", properties)
+        rows.write.jdbc(self.url, self.qualified(table), "append", properties)
 
     def ensure_table(self, table: str, digests: Sequence[str], schema: StructType) -> None:
         """Create the table with the ``digests`` as its primary key, or add the columns that it lacks."""
         stored = self.column_names(table)
         missing = [self._define(column) for column in schema if column.name not in {*stored, *digests}]
         if stored:
-            self.execute([f"ALTER TABLE {quoted(table)} ADD COLUMN {column}" for column in missing])
+            self.execute([f"ALTER TABLE {self.qualified(table)} ADD COLUMN {column}" for column in missing])
         else:
             key = [f"{quoted(name)} CHAR(64) NOT NULL" for name in digests]
             body = ", ".join([*key, *missing, f"PRIMARY KEY ({quoted(*digests)})"])
-            self.execute([f"CREATE TABLE {quoted(table)} ({body})"])
+            self.execute([f"CREATE TABLE {self.qualified(table)} ({body})"])
 
     def column_names(self, table: str) -> list[str]:
         """The table's columns; none if it does not exist."""
         names = []
         with self._connection() as connection:
-            found = connection.getMetaData().getColumns(None, connection.getSchema(), table, None)
+            schema = self.schema or connection.getSchema()
+            found = connection.getMetaData().getColumns(None, schema, table, None)
             while found.next():
-                if found.getString("TABLE_NAME") == table:
+                if (found.getString("TABLE_SCHEM"), found.getString("TABLE_NAME")) == (schema, table):
                     names.append(found.getString("COLUMN_NAME"))
         return names
 

@@ -8,24 +8,26 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.sql import listed, literal
+from tillhouse.functions.sql import Sql, listed, literal
+from tillhouse.operators.newest import PLACE, greatest_per_key
 from tillhouse.streaming.wire import TopicTable, WireColumn
 
-# Replication stops rather than let a faulty sender widen a table without end.
-MAX_COLUMNS = 1600
+# A table gains columns up to this width. Further fields are kept together, as one JSON object per row.
+MAX_COLUMNS = 250
+OTHER_FIELDS = "_other_fields"
 
 
-def first_offsets(changes: DataFrame, table_count: int) -> dict[str, dict[str, int]]:
-    """Per table that has changes, the first record in which each field of its rows occurs."""
-    limit = (MAX_COLUMNS + 1) * table_count
-    found = (
+def first_offsets(changes: DataFrame) -> dict[str, dict[str, int]]:
+    """Per table that has changes, the first record in which each field occurs; enough fields to fill any table."""
+    fields = (
         changes.selectExpr("table_name", "explode_outer(json_object_keys(after)) AS field", "record_offset")
         .groupBy("table_name", "field")
-        .agg(F.min("record_offset"))
-        .take(limit + 1)
+        .agg(F.min("record_offset").alias("first_offset"))
     )
-    if len(found) > limit:
-        raise ValueError(f"the batch has more than {MAX_COLUMNS} different fields per table")
+    found = fields.take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        earliest = greatest_per_key(fields, ["table_name"], ["~first_offset", "field"], MAX_COLUMNS + 1)
+        found = earliest.drop(PLACE).collect()
     offsets: dict[str, dict[str, int]] = {name: {} for name, _, _ in found}
     for name, field, offset in found:
         if field is not None:
@@ -33,15 +35,22 @@ def first_offsets(changes: DataFrame, table_count: int) -> dict[str, dict[str, i
     return offsets
 
 
+def other_fields(known: Collection[str]) -> list[Sql]:
+    """Once a table with these fields is full, the column that holds the remaining ``members`` of a row."""
+    if len(known) < MAX_COLUMNS:
+        return []
+    rest = f"map_filter(members, (_field, _value) -> _field NOT IN ({listed(map(literal, known))}))"
+    return [f"nullif(to_json({rest}), '{{}}') AS {OTHER_FIELDS}"]
+
+
 def new_columns(
     records: DataFrame, table: TopicTable, known: Collection[str], offsets: Mapping[str, int]
 ) -> list[WireColumn]:
-    """The fields in ``offsets`` that are not ``known``, typed as the first record with each of them declares."""
-    new = {field: offset for field, offset in sorted(offsets.items()) if field not in known}
+    """The earliest fields in ``offsets`` that are not ``known`` and still fit, typed as their first records declare."""
+    unknown = sorted((offset, field) for field, offset in offsets.items() if field not in known)
+    new = dict(sorted((field, offset) for offset, field in unknown[: max(MAX_COLUMNS - len(known), 0)]))
     if not new:
         return []
-    if len(known) + len(new) > MAX_COLUMNS:
-        raise ValueError(f"{table.name} would have more than {MAX_COLUMNS} columns")
     first = records.where(f"topic = {literal(table.topic)} AND record_offset IN ({listed(map(str, new.values()))})")
     schemas = dict(first.selectExpr("record_offset", "get_json_object(record_value, '$.schema')").distinct().collect())
     return [WireColumn.declared(field, _declaration(schemas[offset], field)) for field, offset in new.items()]

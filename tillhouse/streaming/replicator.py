@@ -48,7 +48,9 @@ class Replica(KeyedTable):
     def apply(self, changes: DataFrame, new_columns: Sequence[WireColumn] = ()) -> None:
         """Store the newest of the opened ``changes`` per key."""
         order = "lsn AS _lsn", "record_offset AS _offset", f"op = 'd' AS {DELETED}"
-        self.upsert(typed_rows(changes, self.table, [*self.columns(), *new_columns], *order))
+        columns = [*self.columns(), *new_columns]
+        rest = evolution.other_fields([*self.key, *(column.field for column in columns)])
+        self.upsert(typed_rows(changes, self.table, columns, *order, *rest))
 
 
 class Replicator:
@@ -84,7 +86,7 @@ class Replicator:
             "rejected", F.expr(f"IF({IS_REJECTED}, struct(record_key, record_value), NULL)")
         )
         changes = self.journal.append(opened.selectExpr(*self.journal.version.schema.names)).where(IS_CHANGE)
-        offsets = evolution.first_offsets(changes, len(self.tables))
+        offsets = evolution.first_offsets(changes)
         changed = [self.replicas[name] for name in offsets]
 
         def apply_to(replica: Replica) -> None:

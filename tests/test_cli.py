@@ -83,6 +83,14 @@ def test_any_listed_table_can_be_replicated(run, output_of, tmp_path):
     assert_same_rows(output_of("status", *options, "--rows-of", "tips"), [("t", 2)])
 
 
+def test_a_named_sink_of_a_routed_source_runs_alone(output_of, odd_dir, tmp_path):
+    source = {"prefix": "shop", "tables": ["shop_bronze.bronze_stores", "shop_bronze.bronze_items"]}
+    (tmp_path / "sources.json").write_text(json.dumps([source | {"pattern": r".*_(\w+)", "replacement": "copy.$1"}]))
+    options = "--sources", tmp_path / "sources.json", "--records", f"{odd_dir}/change_records.parquet"
+    status = output_of("sinks", tmp_path / "sinks", *options, "--only", "copy.stores")
+    assert_same_rows(status.selectExpr("table_name", "changes > 0"), [("copy.stores", True), ("copy.items", False)])
+
+
 @pytest.mark.parametrize(
     ("command", "statement"),
     [("append-orders", "orders_insert_only_sink"), ("hourly-sales", "stream_hourly_store_sales")],

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime
+from decimal import Decimal
 from random import Random
 
 import pytest
@@ -11,17 +14,19 @@ from pyspark.errors import StreamingQueryException
 
 from tests import samples
 from tests.samples import change
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, stop
+from tests.support import Stopped, assert_matches_sql, assert_same_rows, stop, work_of
 from tillhouse.entities import CUSTOMERS, ITEMS, LOADED_AT, ORDERS, PRODUCTS, SUPPLIES
 from tillhouse.functions.rows import literal_rows
 from tillhouse.plans.bronze import BronzeTable
-from tillhouse.sources.topics import stream_records
+from tillhouse.sources.topics import read_records, stream_records
 from tillhouse.storage.database import configured_database
 from tillhouse.streaming import evolution, views
 from tillhouse.streaming.decode import open_envelopes
 from tillhouse.streaming.mirror import DatabaseMirror
 from tillhouse.streaming.publisher import Publisher, require_primary_key
 from tillhouse.streaming.replicator import Replicator
+from tillhouse.streaming.routing import Source, routed
+from tillhouse.streaming.sinks import IsolatedSinks
 from tillhouse.streaming.wire import TopicTable
 
 CUSTOMER_LINE = "id string, name string, load_no int, line_no bigint"
@@ -136,10 +141,64 @@ def test_new_columns_get_their_declared_type_and_keep_it(spark, tmp_path):
     assert_same_rows(rows, expected)
 
 
-def test_a_sender_cannot_widen_a_table_without_end(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(evolution, "MAX_COLUMNS", 4)
-    with pytest.raises(ValueError, match="more than 4"):
-        apply(replicator_of(spark, tmp_path, CUSTOMERS), customer(0, "c", 1, a=1, b=2))
+def test_a_record_with_thousands_of_fields_loses_none_and_stops_nothing(spark, tmp_path):
+    wide = {f"field_{number}": number for number in range(2000)}
+    first = customer(0, "c", 1, **wide), customer(1, "c", 2, "Bo", customer_id="b"), order(3, "c", "one")
+    apply(replicator_of(spark, tmp_path, CUSTOMERS, ORDERS), *first)
+    replicator = replicator_of(spark, tmp_path, CUSTOMERS, ORDERS)
+    apply(replicator, customer(2, "c", 4, "Cy", customer_id="c", late=[1]))
+    a, b, c = (row.asDict() for row in sorted(replicator.read("bronze_customers").collect()))
+    in_columns = {name: int(value) for name, value in a.items() if name in wide}
+    assert in_columns | json.loads(a[evolution.OTHER_FIELDS]) == wide and len(a) == evolution.MAX_COLUMNS + 1
+    assert (b["customer_name"], b[evolution.OTHER_FIELDS]) == ("Bo", None)
+    assert (c["customer_name"], c[evolution.OTHER_FIELDS]) == ("Cy", '{"late":[1]}')
+    assert replicator.read("bronze_orders").count() == 1
+    assert {row.column_name for row in replicator.column_report().where("filled_rows = 1").collect()} >= {*wide, "late"}
+
+
+def test_a_failed_sink_reports_its_error_and_catches_up_alone(spark, tmp_path):
+    samples.write_table(tmp_path / "records.parquet", "change_records", [customer(0, "c", 1), order(1, "c", "one")])
+    stream = stream_records(spark, str(tmp_path / "records.parquet"))
+    tables = [TopicTable.of(CUSTOMERS), TopicTable.of(ORDERS)]
+    sinks = IsolatedSinks(spark, str(tmp_path / "sinks"), tables)
+    broken = stream.where("assert_true(record_offset < 0, 'disk full') IS NULL")
+    assert sinks.run(lambda table: broken if table.name == "bronze_customers" else stream) == ["bronze_customers"]
+    outcome = "table_name", "state", "live_rows", "contains(error, 'disk full')"
+    orders = "bronze_orders", "ok", 1, None
+    sinks = IsolatedSinks(spark, str(tmp_path / "sinks"), tables)
+    assert_same_rows(sinks.status().selectExpr(*outcome), [("bronze_customers", "failed", 0, True), orders])
+    assert sinks.run(lambda table: stream if table.name == "bronze_customers" else stop(), ["bronze_customers"]) == []
+    assert_same_rows(sinks.status().selectExpr(*outcome), [("bronze_customers", "ok", 1, None), orders])
+
+
+def test_a_small_refresh_reads_less_than_computing_the_view_afresh(spark, data_root, tmp_path):
+    replicator = replicator_of(spark, tmp_path, ITEMS, ORDERS, PRODUCTS)
+    replicator.apply(read_records(spark, f"{data_root}/sf0.1/change_records.parquet"))
+    view = views.OrderItems(replicator)
+    afresh = work_of(spark, view.refresh)
+    sold = view.read().where("items_in_order = 2 AND item_price > 0").orderBy("product_sku", ascending=False).first()
+    joining = change(ITEMS, 2**40, "c", 2**62, item_id="new", order_id=sold.order_id, product_sku=sold.product_sku)
+    apply(replicator, joining, change(PRODUCTS, 2**40, "u", 2**62, product_sku=sold.product_sku, price="0.01"))
+    assert work_of(spark, view.refresh).read_rows <= afresh.read_rows
+    changed = view.read().where(f"item_id IN ('new', '{sold.item_id}')").select("items_in_order", "item_price")
+    assert_same_rows(changed, [(3, Decimal("0.01"))] * 2)
+
+
+def test_published_topics_follow_the_source_and_no_old_record_is_read(spark, tmp_path):
+    source = Source("cafe.eu", ("till.bronze_customers",), r"cafe\.(\w+)\.till\.(.+)", "$1.$2")
+    bronze = BronzeTable(spark, str(tmp_path / "bronze"), CUSTOMERS)
+    publisher = Publisher(bronze, str(tmp_path / "topics"), source)
+    lines = literal_rows(spark, [("dropped", "Ada", 1, 1), ("new", "Bo", 2, 1)], CUSTOMER_LINE)
+    bronze.merge_load(lines, 1)
+    publisher.publish()
+    (old_records,) = publisher.topic.version.parts
+    bronze.full_refresh(lines)
+    assert old_records.name not in work_of(spark, publisher.publish).plans
+    assert publisher.table.topic == "cafe.eu.till.bronze_customers"
+    replicator = Replicator(spark, str(tmp_path / "copy"), [route.target for route in source.routes()])
+    unlisted = samples.records(spark, [("eu.bronze_customers", *customer(0, "c", 9)[1:])])
+    replicator.apply(routed(publisher.topic.read().union(unlisted), source.routes()))
+    assert_same_rows(replicator.read("eu.bronze_customers").select("customer_id"), [["new"]])
 
 
 def test_published_changes_keep_a_copy_equal_through_merges_and_a_refresh(spark, tmp_path):
@@ -207,3 +266,21 @@ def test_a_database_follows_upserts_deletes_and_new_columns(spark, tmp_path, mon
         mirror.refresh()
         assert mirror.read("bronze_supplies").count() == 2
         assert_same_rows(mirror.read("bronze_supplies"), replicator.read("bronze_supplies"))
+
+
+def test_a_table_that_was_created_beforehand_is_matched_on_its_own_key(spark, tmp_path):
+    def supply(lsn, op, sku, name=None):
+        return change(SUPPLIES, lsn, op, lsn, supply_id="cup", product_sku=sku, supply_name=name)
+
+    replicator = replicator_of(spark, tmp_path, SUPPLIES)
+    with configured_database(spark) as database:
+        texts = ", ".join(f'"{name}" VARCHAR(40)' for name in ("supply_id", "product_sku", "supply_name"))
+        table = f'CREATE TABLE "copy"."bronze_supplies" ({texts}, PRIMARY KEY ("supply_id", "product_sku"))'
+        database.execute(['CREATE SCHEMA "copy"', table])
+        mirror = DatabaseMirror(replicator, replace(database, schema="copy"))
+        replicator.after_each_batch(mirror.refresh)
+        apply(replicator, supply(1, "r", "tea", "Cup"), supply(2, "r", "soup", "Cup"), supply(3, "r", "cola", "Cup"))
+        apply(replicator, supply(4, "u", "soup", "Bowl"), supply(5, "d", "cola"))
+        stored = mirror.read("bronze_supplies").select("product_sku", "supply_name")
+        assert_same_rows(stored, [("tea", "Cup"), ("soup", "Bowl")])
+        assert not database.column_names("bronze_supplies")

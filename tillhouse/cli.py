@@ -19,15 +19,19 @@ from tillhouse.plans.bronze import MergeMode
 from tillhouse.plans.models import BRONZE, LAYER_OF, entities_behind
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import cluster_session, in_parallel, local_session
+from tillhouse.sources.csv_export import export_csv
 from tillhouse.sources.csv_files import read_text_file
 from tillhouse.sources.topics import stream_kafka, stream_records
 from tillhouse.storage.database import Database
+from tillhouse.storage.published import PublishedTable
 from tillhouse.storage.table import Table
 from tillhouse.streaming import views
 from tillhouse.streaming.insert_only import NEW_ORDERS, InsertOnlySink
 from tillhouse.streaming.mirror import DatabaseMirror
 from tillhouse.streaming.publisher import Publisher, topic_files
 from tillhouse.streaming.replicator import Replicator
+from tillhouse.streaming.routing import SHOP_SOURCE, Route, Source, routed
+from tillhouse.streaming.sinks import IsolatedSinks
 from tillhouse.streaming.wire import SHOP_TABLES, TopicTable
 
 log = logging.getLogger(__name__)
@@ -56,7 +60,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def load_csv(spark: SparkSession, args: Namespace) -> int:
     """Replace the raw tables with the good rows of the files raw_<entity>.csv in a folder."""
     warehouse, entities = Warehouse(spark, args.warehouse), [_ENTITIES[name] for name in args.only]
-    warehouse.load_csv([read_text_file(spark, args.folder, entity) for entity in entities])
+    warehouse.load_csv([read_text_file(spark, args.folder, entity, args.multiline) for entity in entities])
     report = warehouse.csv_report(entities)
     _show(report)
     return int(args.strict and not report.where("rejected_lines > 0").isEmpty())
@@ -106,13 +110,17 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL query over a warehouse's tables, which go by their names."""
     for name, table in Warehouse(spark, args.warehouse).stored_tables().items():
         table.read().createOrReplaceTempView(name)
-    _show(spark.sql(args.statement), args.output)
+    if args.csv:
+        export_csv(spark.sql(args.statement), args.csv)
+    else:
+        _show(spark.sql(args.statement), args.output)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
-    """Publish what changed in the bronze tables as change records."""
-    warehouse = Warehouse(spark, args.warehouse)
-    in_parallel(spark, lambda entity: Publisher(warehouse.bronze(entity), args.topics).publish(), ENTITIES)
+    """Publish what changed in the bronze tables as change records, on the topics of the first source."""
+    warehouse, sender = Warehouse(spark, args.warehouse), (_sources(args) or [SHOP_SOURCE])[0]
+    listed = [entity for name, entity in BRONZE.items() if any(table.endswith(f".{name}") for table in sender.tables)]
+    in_parallel(spark, lambda entity: Publisher(warehouse.bronze(entity), args.topics, sender).publish(), listed)
     print(f"replicate them with --records '{topic_files(args.topics)}'")
 
 
@@ -123,8 +131,17 @@ def replicate(spark: SparkSession, args: Namespace) -> None:
         replicator.after_each_batch(_VIEWS[name](replicator).refresh)
     if args.jdbc_url:
         login = {name: os.environ[variable] for name, variable in _JDBC_VARIABLES.items() if variable in os.environ}
-        replicator.after_each_batch(DatabaseMirror(replicator, Database(spark, args.jdbc_url, login)).refresh)
-    replicator.run(_stream(spark, args, replicator.tables), args.every)
+        database = Database(spark, args.jdbc_url, login, schema=args.jdbc_schema)
+        replicator.after_each_batch(DatabaseMirror(replicator, database).refresh)
+    replicator.run(_routed_stream(spark, args, replicator.tables), args.every)
+
+
+def sinks(spark: SparkSession, args: Namespace) -> int:
+    """Like replicate, with a separate sink per table; exits with 1 if any of them fails."""
+    isolated = IsolatedSinks(spark, args.replicas, [route.target for route in _routes(args)])
+    failed = isolated.run(lambda table: _routed_stream(spark, args, [table]), args.only, args.every)
+    _show(isolated.status().orderBy("table_name"), args.output)
+    return int(bool(failed))
 
 
 def status(spark: SparkSession, args: Namespace) -> None:
@@ -140,21 +157,21 @@ def status(spark: SparkSession, args: Namespace) -> None:
 def append_orders(spark: SparkSession, args: Namespace) -> None:
     """Append the topic of new orders to a table that holds each order once."""
     sink = InsertOnlySink(spark, args.folder)
-    sink.run(_stream(spark, args, [NEW_ORDERS]), args.every)
+    sink.run(_stream(spark, args, [NEW_ORDERS.topic]), args.every)
     _show(sink.read(), args.output)
 
 
 def hourly_sales(spark: SparkSession, args: Namespace) -> None:
     """Keep orders and sales per store and hour up to date from the topic of new orders."""
     sales = views.HourlyStoreSales(spark, args.folder)
-    sales.run(_stream(spark, args, [NEW_ORDERS]), args.every)
+    sales.run(_stream(spark, args, [NEW_ORDERS.topic]), args.every)
     _show(sales.read(), args.output)
 
 
 def unused_parts(spark: SparkSession, args: Namespace) -> None:
     """Print the folders that tables no longer use, for a retention job. Removes nothing."""
     for path in args.tables:
-        for part in Table(spark, path).unused_parts():
+        for part in Table(spark, path).unused_parts() + PublishedTable(spark, path).unused_parts():
             print(part)
 
 
@@ -176,15 +193,31 @@ def _require_any(tables: Iterable[Table], complaint: str) -> None:
         raise FileNotFoundError(complaint)
 
 
+def _sources(args: Namespace) -> list[Source]:
+    return [*map(Source.from_config, json.loads(args.sources.read_bytes()))] if args.sources else []
+
+
+def _routes(args: Namespace) -> list[Route]:
+    """The tables that the sources list; without sources, each table on its own topic."""
+    tables = [*map(TopicTable.from_config, json.loads(args.tables.read_bytes()))] if args.tables else SHOP_TABLES
+    if args.sources:
+        return [route for source in _sources(args) for route in source.routes(tables)]
+    return [Route(table.topic, table) for table in tables]
+
+
 def _replicator(spark: SparkSession, args: Namespace) -> Replicator:
-    entries = json.loads(args.tables.read_text(encoding="utf-8")) if args.tables else None
-    return Replicator(spark, args.replicas, SHOP_TABLES if entries is None else [*map(TopicTable.from_config, entries)])
+    return Replicator(spark, args.replicas, [route.target for route in _routes(args)])
 
 
-def _stream(spark: SparkSession, args: Namespace, tables: Iterable[TopicTable]) -> DataFrame:
+def _routed_stream(spark: SparkSession, args: Namespace, targets: Sequence[TopicTable]) -> DataFrame:
+    routes = [route for route in _routes(args) if route.target in targets]
+    return routed(_stream(spark, args, [route.source_topic for route in routes]), routes)
+
+
+def _stream(spark: SparkSession, args: Namespace, topics: Iterable[str]) -> DataFrame:
     options = dict(option.split("=", 1) for option in args.option)
     if args.kafka:
-        return stream_kafka(spark, args.kafka, [table.topic for table in tables], options)
+        return stream_kafka(spark, args.kafka, topics, options)
     return stream_records(spark, args.records, options)
 
 
@@ -211,6 +244,7 @@ def _parser() -> ArgumentParser:
     sub = command(load_csv, _warehouse_argument)
     sub.add_argument("folder", help="the folder with the CSV files")
     sub.add_argument("--only", nargs="+", choices=_ENTITIES, default=list(_ENTITIES), help="load just these files")
+    sub.add_argument("--multiline", action="store_true", help="fields may hold line breaks; files may be folders")
     sub.add_argument("--strict", action="store_true", help="exit with 1 if a line is rejected")
 
     sub = command(build, _warehouse_argument, _tables_argument)
@@ -227,12 +261,18 @@ def _parser() -> ArgumentParser:
 
     command(run_loads, _warehouse_argument).add_argument("deliveries", help="the folder with raw_<entity>.parquet")
     command(test, _warehouse_argument)
-    command(sql, _warehouse_argument, _output_argument).add_argument("statement")
-    command(publish, _warehouse_argument).add_argument("topics", help="the folder to publish into")
+    sub = command(sql, _warehouse_argument, _output_argument)
+    sub.add_argument("statement")
+    sub.add_argument("--csv", metavar="FOLDER", help="write all rows to this new folder of quoted CSV files")
+    command(publish, _warehouse_argument, _tables_argument).add_argument("topics", help="the folder to publish into")
 
     sub = command(replicate, _replicas_argument, _tables_argument, _stream_arguments)
     sub.add_argument("--views", nargs="+", choices=_VIEWS, default=[], help="also keep these results up to date")
     sub.add_argument("--jdbc-url", help=f"also mirror into this database, as {' and '.join(_JDBC_VARIABLES.values())}")
+    sub.add_argument("--jdbc-schema", help="the existing schema of the database that holds the mirrored tables")
+
+    sub = command(sinks, _replicas_argument, _tables_argument, _stream_arguments, _output_argument)
+    sub.add_argument("--only", nargs="+", default=[], metavar="NAME", help="start or restart just these sinks")
 
     sub = command(status, _replicas_argument, _tables_argument, _output_argument)
     sub.add_argument("--rows-of", metavar="NAME", help="a replicated table or a view")
@@ -258,6 +298,7 @@ def _replicas_argument(parser: ArgumentParser) -> None:
 
 def _tables_argument(parser: ArgumentParser) -> None:
     parser.add_argument("--tables", type=Path, metavar="FILE", help="a JSON list of the replicated tables")
+    parser.add_argument("--sources", type=Path, metavar="FILE", help="a JSON list of topic prefixes and routing rules")
 
 
 def _output_argument(parser: ArgumentParser) -> None:

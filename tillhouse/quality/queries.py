@@ -12,7 +12,9 @@ from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality import delivery_keys, star_schema
 from tillhouse.sources import csv_files
 from tillhouse.sources.deliveries import current_tables, read_raw
+from tillhouse.sources.topics import CHANGE_RECORDS, read_records
 from tillhouse.storage.scratch import new_workspace
+from tillhouse.streaming import monitoring
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +49,11 @@ def check_orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_schema.orphan_rows(*current_tables(spark, data_dir, *ENTITIES))
 
 
+def check_source_freshness(spark: SparkSession, data_dir: str, instant: str = "2025-01-15") -> DataFrame:
+    """Per replicated table, the age of its newest load stamp at a UTC ``instant``, and whether that is acceptable."""
+    return monitoring.source_freshness(read_records(spark, f"{data_dir}/{CHANGE_RECORDS}"), instant)
+
+
 def gold_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the tested gold tables and report the failures of each of their 26 tests."""
     warehouse = Warehouse(spark, new_workspace(spark))

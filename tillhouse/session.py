@@ -54,11 +54,13 @@ def is_single_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def in_parallel(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[Result]:
     """Run ``job`` for every item at once, so that small tables do not wait behind large ones.
 
     Results keep the order of ``items``. If a job fails, the others finish before its error is raised.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]

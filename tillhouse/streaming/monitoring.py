@@ -7,11 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import epoch, times
+from tillhouse.entities import LOADED_AT
+from tillhouse.functions import epoch, json_values, text_forms, times
+from tillhouse.functions.rows import literal_rows, union_all, with_columns_once
+from tillhouse.functions.sql import literal
 from tillhouse.operators import windows
 from tillhouse.operators.skew import materialize_if_large
 from tillhouse.operators.windows import with_window
 from tillhouse.streaming.decode import IS_CHANGE, IS_REJECTED, OPERATIONS, open_envelopes, with_operation
+from tillhouse.streaming.past_states import live_rows
 from tillhouse.streaming.wire import SHOP_TABLES, TopicTable, on_topics, routed_topic, table_name
 
 
@@ -69,3 +73,31 @@ def replication_lag(records: DataFrame, tables: Sequence[TopicTable] = SHOP_TABL
         F.max("lag_ms").alias("max_lag_ms"),
         F.expr("count_if(newest_lsn > lsn) AS stale_changes"),
     )
+
+
+def source_freshness(
+    records: DataFrame,
+    instant: str,
+    warn_after_seconds: int = 12 * 3600,
+    error_after_seconds: int = 24 * 3600,
+    tables: Sequence[TopicTable] = SHOP_TABLES,
+) -> DataFrame:
+    """Per table, the newest load stamp among its live rows and its age. A table without any stamp is an error."""
+    stamp = json_values.member(json_values.members("after"), LOADED_AT)
+    changes = with_columns_once(open_envelopes(records, tables).where(IS_CHANGE), stamp=stamp)
+    order = "op", "lsn", "record_offset"
+    narrow = changes.selectExpr("table_name", "key", *order, f"{json_values.string('stamp')} AS stamp")
+    live = with_columns_once(live_rows(narrow, ["table_name", "key"]), loaded_at=text_forms.from_utc_text("stamp"))
+    names = literal_rows(records.sparkSession, [[table.name] for table in tables], "table_name string")
+    newest = (
+        union_all([names, live])
+        .groupBy("table_name")
+        .agg(F.expr("count(op) - count(loaded_at) AS unstamped_rows"), F.max("loaded_at").alias("last_loaded_at"))
+    )
+    age = f"{epoch.micros(f'TIMESTAMP_NTZ {literal(instant)}')} - {epoch.micros('last_loaded_at')}"
+    return newest.selectExpr(
+        "*",
+        f"div({age} - pmod({age}, {epoch.MICROS_PER_SECOND}), {epoch.MICROS_PER_SECOND}) AS age_seconds",
+        f"""CASE WHEN age_seconds IS NULL OR age_seconds > {error_after_seconds} THEN 'error'
+            WHEN age_seconds > {warn_after_seconds} THEN 'warn' ELSE 'pass' END AS status""",
+    )

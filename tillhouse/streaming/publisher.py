@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -12,9 +13,8 @@ from tillhouse.functions.sql import all_filled
 from tillhouse.plans.bronze import MERGE_NO, BronzeTable
 from tillhouse.sources.topics import RECORD_SCHEMA
 from tillhouse.storage.table import Table
-from tillhouse.streaming.decode import change_log
 from tillhouse.streaming.encode import change_records
-from tillhouse.streaming.past_states import live_rows
+from tillhouse.streaming.routing import SHOP_SOURCE, Source
 from tillhouse.streaming.wire import TopicTable
 
 
@@ -25,40 +25,50 @@ class Publisher:
     update for each row that was merged again. If the table was compacted first, the two cannot be told apart
     and those rows go out as snapshot rows. After a full refresh, each row that is gone gets a delete.
 
-    A change's log position is the bronze table's ``last_write`` when it is published.
+    A change's log position is the bronze table's ``last_write`` when it is published. The topic's bookmark holds
+    that position and the next free offset, and the published keys are listed beside it, so no old record is ever
+    read again. The topic is named as the ``sender`` names it.
     """
 
-    def __init__(self, source: BronzeTable, root: str):
+    def __init__(self, source: BronzeTable, root: str, sender: Source = SHOP_SOURCE):
         self._source = source
-        self.table = TopicTable.of(source.entity)
+        self.table = replace(TopicTable.of(source.entity), topic=sender.topic_of(source.entity.bronze_table))
         self.topic = Table(source.spark, f"{root}/{self.table.topic}", StructType.fromDDL(RECORD_SCHEMA))
+        self._keys = Table(source.spark, f"{self.topic.path}/keys")
 
     def publish(self) -> DataFrame:
         """Publish what changed since the last call, and return the new records."""
-        source, lsn, published = self._source, self._source.last_write, self.topic.position or 0
-        if lsn == published:
+        source, key, (published, _) = self._source, self._source.key, self.topic.position or (0, 0)
+        if source.last_write == published:
             return self.topic.read().limit(0)
         if published and source.remembers(published):
-            require_primary_key(source.written_since(published), source.key)
-            changes = source.changes_since(published).selectExpr("after.*", "nvl2(before.line_no, 'u', 'c') AS op")
-        else:
-            changes = self._snapshot_after(published)
-        return self.topic.append(change_records(changes, self.table, lsn, self._next_offset()), lsn)
-
-    def _snapshot_after(self, published: int) -> DataFrame:
-        rows, key = self._source.read(), self._source.key
+            self._register(source.written_since(published))
+            changes = source.changes_since(published)
+            return self._send(changes.selectExpr("after.*", "nvl2(before.line_no, 'u', 'c') AS op"))
+
+        rows = source.read()
         merged = rows.where(f"{MERGE_NO} > {published}").selectExpr("*", "'r' AS op")
-        require_primary_key(merged, key)
+        self._register(merged)
         # Only a full refresh removes rows, and it leaves none of the published ones untouched.
         if not published or not rows.where(f"{MERGE_NO} <= {published}").isEmpty():
-            return merged
-        gone = live_rows(change_log(self.topic.read(), self.table), key).join(rows, key, "left_anti")
-        return union_all([merged, gone.selectExpr(*key, "'d' AS op")])
-
-    def _next_offset(self) -> int:
-        if not self.topic.exists():
-            return 0
-        return self.topic.read().selectExpr("zeroifnull(max(record_offset) + 1)").first()[0]
+            return self._send(merged)
+        gone = self._keys.read().distinct().join(rows, key, "left_anti")
+        records = self._send(union_all([merged, gone.selectExpr(*key, "'d' AS op")]))
+        self._keys.replace(rows.select(*key))
+        return records
+
+    def _register(self, rows: DataFrame) -> None:
+        """Keys are listed before they are sent and unlisted after, so a stop can at worst repeat a delete."""
+        require_primary_key(rows, self._source.key)
+        self._keys.append(rows.select(*self._source.key))
+
+    def _send(self, changes: DataFrame) -> DataFrame:
+        lsn, (_, first_offset) = self._source.last_write, self.topic.position or (0, 0)
+
+        def bookmark(records: DataFrame) -> list[int]:
+            return [lsn, records.selectExpr(f"coalesce(max(record_offset) + 1, {first_offset})").first()[0]]
+
+        return self.topic.append(change_records(changes, self.table, lsn, first_offset), bookmark)
 
 
 def topic_files(root: str) -> str:

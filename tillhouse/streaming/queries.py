@@ -7,6 +7,8 @@ replication that lasts between runs, use ``Replicator`` or the command line.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +30,16 @@ from tillhouse.streaming.insert_only import InsertOnlySink
 from tillhouse.streaming.mirror import DatabaseMirror
 from tillhouse.streaming.publisher import Publisher
 from tillhouse.streaming.replicator import Replicator
+from tillhouse.streaming.routing import SHOP_SOURCE, Source, routed
+from tillhouse.streaming.sinks import IsolatedSinks
 from tillhouse.streaming.wire import TopicTable
 
+CHAIN_SOURCES = (
+    replace(SHOP_SOURCE, tables=(*SHOP_SOURCE.tables, "shop_archive.bronze_orders")),
+    Source("shop.eu", ("shop_bronze.bronze_orders",), r"shop\.eu\.[^.]+\.([^.]+)", "eu.$1"),
+    Source("workshop", ("shop_bronze.bronze_orders",), r"workshop\.[^.]+\.([^.]+)", "workshop.$1"),
+)
+
 
 def cdc_replicate_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate the six bronze tables from their topics and account for every record."""
@@ -88,6 +98,52 @@ def cdc_resume_after_stop(spark: SparkSession, data_dir: str, stop_at: str = "20
     return literal_rows(spark, report, schema)
 
 
+def cdc_isolated_sinks(spark: SparkSession, data_dir: str, fault_from: str = "2025-01-08") -> DataFrame:
+    """A failure drill: the order sink fails while the other five carry on, and is then restarted alone."""
+    root, orders = new_workspace(spark), TopicTable.of(ORDERS)
+    sinks, inbox, report = IsolatedSinks(spark, f"{root}/sinks"), f"{root}/inbox", []
+    arrived_early = F.col("appended_at") < times.clock_time(fault_from)
+
+    def sound(_: TopicTable) -> DataFrame:
+        return stream_records(spark, inbox)
+
+    def faulty(table: TopicTable) -> DataFrame:
+        fault = F.assert_true(F.col("topic") != orders.topic, "the order sink is out of order for a drill").isNull()
+        return sound(table).where(fault) if table == orders else sound(table)
+
+    phases = [(arrived_early, sound, []), (~arrived_early, faulty, []), (None, sound, [orders.name])]
+    for phase_no, (arrived, stream_of, names) in enumerate(phases, start=1):
+        if arrived is not None:
+            _records(spark, data_dir).where(arrived).write.mode("append").parquet(inbox)
+        sinks.run(stream_of, names)
+        offered = monitoring.routing_report(read_records(spark, inbox))
+        for sink in sinks.status().join(offered, "table_name", "left").collect():
+            consumed = sink.changes + sink.tombstones + sink.rejected
+            pending = (sink.record_count or 0) - consumed
+            report.append((phase_no, sink.table_name, sink.state, consumed, pending, sink.live_rows))
+    counts = "consumed_records bigint, pending_records bigint, live_rows bigint"
+    return literal_rows(spark, report, f"phase_no int, table_name string, state string, {counts}")
+
+
+def cdc_replicate_routed_sources(
+    spark: SparkSession, data_dir: str, sources: Sequence[Source] = CHAIN_SOURCES
+) -> DataFrame:
+    """Replicate several sources side by side into the tables that their routed topics name."""
+    routes = [route for source in sources for route in source.routes()]
+    replicator = Replicator(spark, new_workspace(spark), [route.target for route in routes])
+    replicator.run(routed(_record_stream(spark, data_dir), routes))
+    origins = [(route.target.name, route.source_topic) for route in routes]
+    topics = literal_rows(spark, origins, "table_name string, source_topic string")
+    described = replicator.status().join(topics, "table_name")
+    return described.selectExpr(
+        "table_name AS routed_topic",
+        "source_topic",
+        "changes + tombstones + rejected AS record_count",
+        "live_rows",
+        "max_lsn",
+    )
+
+
 def cdc_replica_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the warehouse from the topics: replicate bronze, rebuild silver and gold, report the products."""
     replicator = _replicate(spark, data_dir, *ENTITIES)

@@ -125,7 +125,7 @@ class TopicTable:
     columns: tuple[WireColumn, ...] = ()
 
     def __post_init__(self) -> None:
-        if not self.key or not all(map(_PLAIN_NAME.fullmatch, [self.name, *self.key])):
+        if not self.key or not all(map(_PLAIN_NAME.fullmatch, [*self.name.split("."), *self.key])):
             raise ValueError(f"table {self.name} needs a key, and lower-case words as its name and key columns")
 
     @classmethod

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import customers, estimates, products, sales
+from tillhouse.analytics import customers, estimates, products, restatements, sales
 from tillhouse.entities import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, STORES, SUPPLIES
 from tillhouse.plans.silver import order_sequence
-from tillhouse.sources.deliveries import current_rows, current_tables
+from tillhouse.sources.deliveries import current_rows, current_tables, keyed_lines, read_raw
 from tillhouse.storage.scratch import materialize
 
 
@@ -16,6 +16,11 @@ def daily_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.daily_store_sales(*current_tables(spark, data_dir, ORDERS, STORES))
 
 
+def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily store figures that each load rewrote through late and corrected orders, before and after."""
+    return restatements.sales_restatements(keyed_lines(read_raw(spark, data_dir, ORDERS), ORDERS))
+
+
 def weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and average daily sales by quarter and weekday."""
     return sales.weekday_sales(current_rows(spark, data_dir, ORDERS))

@@ -51,6 +51,10 @@ def unmarked_page(number):
         ("<div class=has-sidebar><main><p>Body</main><aside>long long side</aside></div>", ["Body"]),
         ("<article><p>Body<div id=comments><article><p>A far longer comment</article></div></article>", ["Body"]),
         ("<h1>Title</h1><div class=text><p>The first part<p>The rest</div>", ["Title", "The first part", "The rest"]),
+        ("<div><header><h1>Site</header></div><div class='text no-ads'><p>Body</div>", ["Body"]),
+        ("<form><h1>Title</h1><p>Body</p><nav>menu</nav></form>", ["Title", "Body"]),
+        (f"&#{'9' * 5000};", ["\ufffd"]),
+        (f"<article>{f'<div>{'<p>a<h2>b</h2>' * 100}</div>' * 100}", ["a", "b"] * 10_000),
         ("<div>" * 5000 + "deep<p>down", ["deep", "down"]),
     ],
     ids=lambda value: value[:20] if isinstance(value, str) else "",

@@ -49,6 +49,10 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _WORD = re.compile("[a-z]+")
+# Classes that say what a part has or is about, and not what it is.
+_MODIFIER = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
+# Python refuses to convert so many digits, and they name no character anyway.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Block(NamedTuple):
@@ -105,7 +109,7 @@ class _TreeBuilder:
 
     def text(self, raw: str) -> None:
         if not self._stack[-1].muted:
-            self._pieces.append(unescape(raw))
+            self._pieces.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", raw)))
             self._link_chars += len(self._pieces[-1]) * self._stack[-1].in_link
 
     def start(self, tag: str, attributes: str) -> None:
@@ -170,5 +174,5 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    furniture = hidden or not _FURNITURE_WORDS.isdisjoint(_WORD.findall(names))
+    furniture = hidden or not _FURNITURE_WORDS.isdisjoint(_WORD.findall(_MODIFIER.sub("", names)))
     return ".".join([tag, *_WORD.findall(names.strip().partition(" ")[0])]) + "!" * furniture, furniture

@@ -20,7 +20,8 @@ MAX_SLOTS = 1000
 DOMINANT_SHARE = 0.6
 MAX_LINK_SHARE = 0.6
 
-_MAX_MATCHING_CELLS = 100_000
+_MATCHING_CELLS = 100_000
+_ARTICLES = frozenset(["article", "main"])
 _CONTAINERS = frozenset("article center div form main section table td tr".split())
 _PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 
@@ -58,23 +59,27 @@ class Slot:
 Matching = list[tuple[int, int, "Matching"]]
 
 
-def simple_tree_matching(left: Slot | Node, right: Slot | Node) -> tuple[int, Matching]:
+def simple_tree_matching(left: Slot | Node, right: Slot | Node, cells: int = _MATCHING_CELLS) -> tuple[int, Matching]:
     """The largest matching of equally labelled nodes that keeps order and parentage, and its size.
 
-    Lists of children too long for the quadratic table are aligned by position.
+    The pairs of children share their parents' budget of table ``cells``. Where that does not suffice, as for
+    long tables, children are aligned by position, so no page takes time in the square of its size.
     """
-    if len(left.children) * len(right.children) > _MAX_MATCHING_CELLS:
-        pairs = enumerate(zip(left.children, right.children))
-        found = [(index, *simple_tree_matching(a, b)) for index, (a, b) in pairs if a.label == b.label]
+    if not (left.children and right.children):
+        return 1, []
+    if len(left.children) * len(right.children) > cells:
+        pairs = [(index, a, b) for index, (a, b) in enumerate(zip(left.children, right.children)) if a.label == b.label]
+        found = [(index, *simple_tree_matching(a, b, cells // len(pairs))) for index, a, b in pairs]
         return 1 + sum(size for _, size, _ in found), [(index, index, below) for index, _, below in found]
 
+    candidates = sum(a.label == b.label for a in left.children for b in right.children)
     row: list[tuple[int, Matching]] = [(0, [])] * (len(right.children) + 1)
     for i, a in enumerate(left.children):
         above, row = row, [(0, [])]
         for j, b in enumerate(right.children):
             best = above[j + 1] if above[j + 1][0] >= row[j][0] else row[j]
             if a.label == b.label:
-                size, below = simple_tree_matching(a, b)
+                size, below = simple_tree_matching(a, b, cells // candidates)
                 if above[j][0] + size > best[0]:
                     best = above[j][0] + size, [*above[j][1], (i, j, below)]
             row.append(best)
@@ -138,12 +143,12 @@ class _AlignedPage:
         self._assign(page, wrapper, simple_tree_matching(page, wrapper)[1])
 
     def main_blocks(self) -> list[str]:
-        region, titles = self._page, []
+        region, titles, in_article = self._page, [], False
         while dominant := self._dominant_child(region):
             before = region.children[: region.children.index(dominant)]
-            titles += [node for child in before if not child.furniture for node in child.walk() if node.tag == "h1"]
-            region = dominant
-        return [text for node in [*titles, region] for text in self._content(node)]
+            titles += [node for child in before for node in _outside_furniture(child) if node.tag == "h1"]
+            region, in_article = dominant, in_article or dominant.tag in _ARTICLES
+        return [text for node in [*titles, region] for text in self._content(node, in_article)]
 
     def _assign(self, node: Node, slot: Slot, matching: Matching) -> None:
         matched = {i: (slot.children[j], below) for i, j, below in matching}
@@ -166,7 +171,7 @@ class _AlignedPage:
         filled = [child for child in node.children if self._mass[child]]
         if node.tag == "article" or not filled:
             return None
-        declared = [child for child in filled if any(inner.tag in ("article", "main") for inner in child.walk())]
+        declared = [child for child in filled if any(inner.tag in _ARTICLES for inner in child.walk())]
         heaviest = max(filled, key=self._mass.get)
         if len(declared) == 1 and (declared[0] is heaviest or _encloses_article(declared[0])):
             return declared[0]
@@ -175,14 +180,16 @@ class _AlignedPage:
         has_twin = heaviest.label != "div" and sum(child.label == heaviest.label for child in filled) > 1
         return heaviest if heaviest.tag in _CONTAINERS and dominates and not beside_prose and not has_twin else None
 
-    def _content(self, node: Node) -> list[str]:
-        if node.tag == "header" and node not in self._page.children:
-            return [text for inner in node.walk() if inner.tag == "h1" for text in self._content(inner)]
+    def _content(self, node: Node, in_article: bool) -> list[str]:
+        """Of an article's own header, only the title counts."""
+        if node.tag == "header" and in_article:
+            return [text for inner in node.walk() if inner.tag == "h1" for text in self._content(inner, True)]
         if self._is_furniture(node):
             return []
         template = self._slots[node].template()
         own = [block.text for block in node.blocks if not template or _digest(block.text) not in template]
-        return own + [text for child in node.children for text in self._content(child)]
+        in_article = in_article or node.tag in _ARTICLES
+        return own + [text for child in node.children for text in self._content(child, in_article)]
 
 
 def _absorb(slot: Slot, other: Slot, matching: Matching) -> None:
@@ -205,7 +212,7 @@ def _identity(node: Node) -> Matching:
 
 def _encloses_article(node: Node) -> bool:
     tags = {inner.tag for inner in node.walk()}
-    return node.tag in _CONTAINERS and ("main" in tags or {"article", "h1"} <= tags or {"form", "h1", "p"} <= tags)
+    return node.tag in _CONTAINERS and ("main" in tags or {"article", "h1"} <= tags or {"h1", "p"} <= tags)
 
 
 def _outside_furniture(node: Node) -> list[Node]:

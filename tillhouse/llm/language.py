@@ -8,6 +8,7 @@ spans that each language of a set accounts for, and the set grows for as long as
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import Batches, enumerate_groups, map_texts, offsets_of
 from tillhouse.llm.characters import characters_of, folding_table
 from tillhouse.llm.tables import texts_of
-from tillhouse.storage.scratch import scratch_space
 
 UNDETERMINED = "und"
 NGRAM_ORDERS = (1, 3, 5)
@@ -31,6 +31,8 @@ LANGUAGE_PENALTY = 8.0
 BUCKET_BITS = 17
 MAX_LANGUAGES = 400
 
+_BUCKETS = 1 << BUCKET_BITS
+_LANGUAGES_IN_MEMORY = 100
 _SMOOTHING = 0.02
 _EM_STEPS = 12
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -48,28 +50,29 @@ def train_language_model(examples: DataFrame) -> LanguageModel:
 
     def count(batches: Batches) -> Batches:
         folding = folding_table(keep_digits=False)
-        totals: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(1 << BUCKET_BITS, np.int64))
+        totals: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(_BUCKETS, np.int64))
         for batch in batches:
             for language in pc.unique(batch["lang"]):
                 ngrams, _ = _ngrams(batch["text"].filter(pc.equal(batch["lang"], language)), folding)
-                totals[language.as_py()] += np.bincount(ngrams.ravel(), minlength=1 << BUCKET_BITS)
-        for language, counts in totals.items():
-            buckets = np.flatnonzero(counts)
-            yield pa.record_batch({"lang": pa.repeat(language, len(buckets)), "bucket": buckets, "n": counts[buckets]})
+                totals[language.as_py()] += np.bincount(ngrams.ravel(), minlength=_BUCKETS)
+                if len(totals) > _LANGUAGES_IN_MEMORY:
+                    yield _as_rows(*totals.popitem())
+        yield from starmap(_as_rows, totals.items())
+
+    def estimate(counts: pa.Table) -> pa.Table:
+        shares = np.bincount(counts["bucket"], counts["n"], _BUCKETS) / np.sum(counts["n"])
+        weights = np.log((1 - _SMOOTHING) * shares + _SMOOTHING / _BUCKETS).astype(np.float32)
+        return pa.table({"lang": counts["lang"][:1], "weights": [weights.tobytes()]})
 
     labelled = examples.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     partial = map_texts(labelled, count, "lang string, bucket long, n long")
-    with scratch_space() as keep:
-        counts = keep(partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
-        languages = sorted(row.lang for row in counts.select("lang").distinct().take(MAX_LANGUAGES + 1))
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"lang has more than {MAX_LANGUAGES} values; is it really a column of languages?")
-        table = counts.toArrow()
-
-    shares = np.zeros((len(languages), 1 << BUCKET_BITS), np.float32)
-    shares[pc.index_in(table["lang"], pa.array(languages, pa.string())), table["bucket"]] = table["n"]
-    shares /= shares.sum(axis=1, keepdims=True)
-    return LanguageModel(languages, np.log((1 - _SMOOTHING) * shares + _SMOOTHING / (1 << BUCKET_BITS)))
+    counts = partial.groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
+    # After the sum a language has at most one row per bucket, however many documents it has.
+    rows = sorted(counts.groupBy("lang").applyInArrow(estimate, "lang string, weights binary").take(MAX_LANGUAGES + 1))
+    if len(rows) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values; is it really a column of languages?")
+    weights = np.frombuffer(b"".join(row.weights for row in rows), np.float32).reshape(len(rows), _BUCKETS)
+    return LanguageModel([row.lang for row in rows], weights)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = LANGUAGE_PENALTY) -> DataFrame:
@@ -143,6 +146,11 @@ def _fit(likelihoods: np.ndarray, spans: np.ndarray, members: np.ndarray) -> tup
     return shares, peak + np.log((relative * np.repeat(shares, spans, axis=1)).sum(axis=0))
 
 
+def _as_rows(language: str, counts: np.ndarray) -> pa.RecordBatch:
+    buckets = np.flatnonzero(counts)
+    return pa.record_batch({"lang": pa.repeat(language, len(buckets)), "bucket": buckets, "n": counts[buckets]})
+
+
 def _per_document(values: np.ndarray, spans: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, offsets_of(spans)[:-1], axis=-1)
 

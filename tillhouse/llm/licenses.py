@@ -88,14 +88,14 @@ def _best_matches(notices: DataFrame, templates: Sequence[Template], min_cosine:
     """
     literals = (F.struct(F.lit(index), *map(F.lit, template)) for index, template in enumerate(templates))
     listed = notices.sparkSession.range(1).select(F.inline(F.array(*literals))).toDF("template", *Template._fields)
-    template_terms = keep(_term_counts(listed, F.lower("text"), ["template", "license", "category"]))
+    template_terms = keep(_terms(listed, F.lower("text"), ["template", "license", "category"]))
     licenses = len({template.license for template in templates})
     rarity = F.log((1 + licenses) / F.count_distinct("license"))
     idf = stored_side(template_terms.groupBy("term").agg(rarity.alias("idf")))
 
     postings = stored_side(_unit_vectors(template_terms, idf, ["template", "license", "category"], "template_weight"))
     keyed = notices.select("wording", F.xxhash64("notice").alias("notice_id"), "notice")
-    notice_terms = _term_counts(keyed, F.col("notice"), ["wording", "notice_id"])
+    notice_terms = _terms(keyed, F.col("notice"), ["wording", "notice_id"])
     products = _unit_vectors(notice_terms, idf, ["wording", "notice_id"], "weight").join(postings, "term")
     cosines = products.groupBy("wording", "notice_id", "template", "license", "category").agg(
         F.round(F.sum(F.col("weight") * F.col("template_weight")), 9).alias("similarity"),
@@ -108,19 +108,19 @@ def _best_matches(notices: DataFrame, templates: Sequence[Template], min_cosine:
     return close.groupBy("wording", "notice_id").agg(best).groupBy("wording").agg(match.alias("match"))
 
 
-def _term_counts(rows: DataFrame, text: Column, key: list[str]) -> DataFrame:
-    """How often each word and each pair of neighbouring words occurs. Versions 2 and 2.0 are the same word."""
+def _terms(rows: DataFrame, text: Column, key: list[str]) -> DataFrame:
+    """One row for each word and each pair of neighbouring words. Versions 2 and 2.0 are the same word."""
     plain = F.regexp_replace(F.regexp_replace(text, _COPYRIGHT_STATEMENT, " "), r"(?<=\d)\.0\b", "")
     one_spelling = F.replace(plain, F.lit("licenc"), F.lit("licens"))
     words = rows.select(*key, F.regexp_extract_all(one_spelling, F.lit(_TERM), 0).alias("words"))
     pairs = F.expr("transform(words, (word, index) -> word || ' ' || get(words, index + 1))")
-    terms = words.select(*key, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
-    return terms.groupBy(*key, "term").count()
+    return words.select(*key, F.explode(F.concat("words", F.array_compact(pairs))).alias("term"))
 
 
-def _unit_vectors(counts: DataFrame, idf: DataFrame, key: list[str], name: str) -> DataFrame:
+def _unit_vectors(terms: DataFrame, idf: DataFrame, key: list[str], name: str) -> DataFrame:
     """TF-IDF weights of length one. A vector has at most as many entries as the templates have terms."""
-    weighted = counts.join(idf, "term").withColumn("raw", (1 + F.log("count")) * F.col("idf"))
+    counts = terms.join(idf, "term").groupBy(*key, "term", "idf").count()
+    weighted = counts.withColumn("raw", (1 + F.log("count")) * F.col("idf"))
     length = F.sqrt(F.sum(F.col("raw") ** 2).over(Window.partitionBy(*key)))
     return weighted.select(*key, "term", (F.col("raw") / length).alias(name))
 

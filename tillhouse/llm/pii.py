@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.pii_entities import dissect, identity_of, may_mention, mention_pattern, people_in
 from tillhouse.llm.surrogates import keyed_seed, proposal, spelled_like
-from tillhouse.llm.tables import texts_of
+from tillhouse.llm.tables import shuffle_partitions, texts_of
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import Materialize, materialize, scratch_space
 
@@ -57,7 +57,9 @@ def assign_surrogates(entities: DataFrame, secret: str, keep: Materialize = mate
     seed = keyed_seed(secret, F.concat_ws("\n", "kind", "identity", "attempt"))
     candidate = proposal(*map(F.col, ("kind", "identity", "seed", "attempt"))).alias("surrogate")
     for first in count(0, _ATTEMPTS_PER_PASS):
-        attempts = waiting.withColumn("attempt", F.explode(F.lit([*range(first, first + _ATTEMPTS_PER_PASS)])))
+        # Making up candidates is costly for its bytes, so it gets all partitions however few the entities are.
+        spread = waiting.repartition(shuffle_partitions(waiting), "identity")
+        attempts = spread.withColumn("attempt", F.explode(F.lit([*range(first, first + _ATTEMPTS_PER_PASS)])))
         proposals = attempts.withColumn("seed", seed).select("attempt", "kind", "identity", candidate)
         claimed = proposals.groupBy("surrogate").agg(F.expr("min(struct(attempt, kind, identity)) AS proposer"))
         won = claimed.join(taken, "surrogate", "left_anti").select("proposer.*", "surrogate")

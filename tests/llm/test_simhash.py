@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -13,7 +14,7 @@ from tests.llm.support import frame, prose, with_clashing_columns
 from tests.support import assert_same_rows
 from tillhouse.llm import queries, simhash
 from tillhouse.llm.tables import read_table
-from tillhouse.llm.vantage_tree import close_pairs
+from tillhouse.llm.vantage_tree import _masks, close_pairs
 
 
 def fingerprint_by_hand(text):
@@ -43,15 +44,26 @@ def chains_of_fingerprints(count):
     return np.unique(np.array(values, np.uint64))
 
 
-@pytest.mark.parametrize(("shard_size", "radius"), [(700, 4), (150, 4), (10_000, 6)], ids=["tree", "forest", "shard"])
-def test_the_trees_find_exactly_the_close_pairs(spark, shard_size, radius):
+@pytest.mark.parametrize(
+    ("shard_size", "tree_size", "radius"),
+    [(700, 5000, 4), (300, 500, 4), (5000, 5000, 6)],
+    ids=["one deep tree", "forest", "one shard"],
+)
+def test_the_trees_find_exactly_the_close_pairs(spark, shard_size, tree_size, radius):
     values = chains_of_fingerprints(3000)
     signed = values.view(np.int64).tolist()
     close = zip(*np.nonzero(np.bitwise_count(values[:, None] ^ values) <= radius))
-    found = close_pairs(frame(spark, zip([*signed, 0, None]), "fingerprint long"), radius, shard_size=shard_size)
+    found = close_pairs(frame(spark, zip([*signed, 0, None]), "fingerprint long"), radius, False, shard_size, tree_size)
     assert_same_rows(found, [(signed[a], signed[b]) for a, b in close if signed[a] < signed[b]])
 
 
+@pytest.mark.parametrize(("trees", "copies"), [(2, 5), (10**6, 15), (10**8, 35)])
+def test_no_four_bits_touch_all_masks_of_a_forest(trees, copies):
+    masks = np.array(_masks(4, trees), np.uint64)
+    flips = np.array([sum(bits) for bits in combinations([1 << bit for bit in range(64)], 4)], np.uint64)
+    assert len(masks) == copies and np.logical_or.reduce([flips & mask == 0 for mask in masks]).all()
+
+
 def test_a_dense_cluster_gives_few_links(spark):
     ball = {1 << a | 1 << b for a in range(60) for b in range(60)}
     links = close_pairs(frame(spark, zip(ball), "fingerprint long"), 4, spanning=True).collect()

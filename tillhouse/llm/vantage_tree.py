@@ -6,25 +6,31 @@ inequality, a fingerprint at distance ``d`` has partners within ``radius`` in th
 
 Spark grows the upper levels, until every node is a shard that fits one task. A fingerprint is a *resident* of one
 shard and a *visitor* of the others whose boundaries its ball overlaps. Each task continues the tree in memory.
+
+At radius 4 in 64 bits each level multiplies the visitors by about 1.7, so one tree of ``n`` fingerprints would cost
+``n ** 1.75``. They are therefore first dealt out to a forest of moderate trees, such that every close pair shares one.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import count, groupby
+from itertools import combinations, count, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.rows import union_all
 from tillhouse.llm.batches import Batches, runs
 from tillhouse.llm.tables import shuffle_partitions, stored_side
 from tillhouse.storage.scratch import Materialize, materialize, scratch_space
 
-SHARD_SIZE = 1 << 15
-SHARDS_PER_TREE = 16
+SHARD_SIZE = 8_000
+TREE_SIZE = 14_000
+# Trees this many times too large still cost less than dealing each fingerprint out to more of them.
+_TOLERATED_EXCESS = 8
 _LEAF_COMPARISONS = 1 << 16
 _PAIRS_PER_BATCH = 1 << 20
 
@@ -32,15 +38,19 @@ Pairs = tuple[np.ndarray, np.ndarray]
 
 
 def close_pairs(
-    fingerprints: DataFrame, radius: int, spanning: bool = False, shard_size: int = SHARD_SIZE
+    fingerprints: DataFrame,
+    radius: int,
+    spanning: bool = False,
+    shard_size: int = SHARD_SIZE,
+    tree_size: int = TREE_SIZE,
 ) -> DataFrame:
     """The pairs ``a < b`` of distinct values of ``fingerprint`` that differ in at most ``radius`` bits.
 
     With ``spanning``, tasks reduce their pairs to stars that connect the same fingerprints, so that a dense
-    cluster gives links in proportion to its members. ``shard_size`` only divides the work.
+    cluster gives links in proportion to its members. The two sizes only divide the work.
     """
-    if not 0 <= radius < 64 or shard_size < 1:
-        raise ValueError("radius must lie between 0 and 63, and shard_size must be positive")
+    if not 0 <= radius < 64 or min(shard_size, tree_size) < 1:
+        raise ValueError("radius must lie between 0 and 63, and the sizes must be positive")
 
     def search(batches: Batches) -> Batches:
         parts = (batch[part] for batch in batches for part in runs(np.asarray(batch["node"])))
@@ -51,7 +61,7 @@ def close_pairs(
 
     with scratch_space() as keep:
         distinct = keep(fingerprints.select("fingerprint").dropna().distinct())
-        shards = _grow(_roots(distinct, radius, shard_size), radius, shard_size, keep)
+        shards = _grow(_roots(distinct, radius, tree_size), radius, shard_size, keep)
         # An explicit partition count keeps Spark from merging shards, which are small in bytes but costly.
         dealt = shards.repartition(shuffle_partitions(shards), "node")
         ordered = dealt.sortWithinPartitions("node", F.desc("resident"), "fingerprint")
@@ -59,27 +69,33 @@ def close_pairs(
         return materialize(pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
-def _roots(distinct: DataFrame, radius: int, shard_size: int) -> DataFrame:
-    """Make every fingerprint a resident of one root, or of ``radius + 1`` roots if one tree would grow too deep.
+def _roots(distinct: DataFrame, radius: int, tree_size: int) -> DataFrame:
+    """For each of a few masks, make every fingerprint a resident of the tree that its bits under the mask choose."""
+    trees = math.ceil(distinct.count() / tree_size)
+    masks = _masks(radius, trees) if trees > 1 else [0]
+    tree = F.pmod(F.xxhash64(F.col("fingerprint").bitwiseAND(F.col("mask"))), F.lit(max(trees, 1)))
+    dealt = distinct.select("*", F.posexplode(F.lit(np.array(masks, np.uint64).view(np.int64))).alias("index", "mask"))
+    node = F.format_string("%d.%d.", "index", tree)
+    return dealt.select("fingerprint", node.alias("node"), F.lit(True).alias("resident"))
+
+
+def _masks(radius: int, trees: int) -> list[int]:
+    """Masks wide enough to tell that many trees apart, such that close fingerprints agree under one of them.
 
-    At radius 4 each level multiplies the visitors by about 1.7, so many shallow trees are cheaper than one deep
-    tree. No pair is lost between them: close fingerprints agree on one of ``radius + 1`` disjoint bit fields.
+    Of ``radius + k`` disjoint bit fields, at least ``k`` hold none of the differing bits.
     """
-    trees = math.ceil(distinct.count() / (SHARDS_PER_TREE * shard_size))
-    roots = [F.lit("")]
-    if trees > 1:
-        width = min(63, 64 // (radius + 1))
-        fields = (F.shiftright("fingerprint", index * width).bitwiseAND(2**width - 1) for index in range(radius + 1))
-        roots = [
-            F.format_string(f"{index}.%d.", F.pmod(F.xxhash64(field), F.lit(trees * SHARDS_PER_TREE // 2)))
-            for index, field in enumerate(fields)
-        ]
-    return distinct.select("fingerprint", F.explode(F.array(*roots)).alias("node"), F.lit(True).alias("resident"))
+    for agreeing in (1, 2, 3):
+        parts = radius + agreeing
+        if trees <= _TOLERATED_EXCESS * 2 ** (64 // parts * agreeing):
+            break
+    fields = [sum(1 << bit for bit in range(first, 64, parts)) for first in range(parts)]
+    return [sum(chosen) for chosen in combinations(fields, agreeing)]
 
 
 def _grow(members: DataFrame, radius: int, shard_size: int, keep: Materialize) -> DataFrame:
     """Split nodes, level by level, until none has more than ``shard_size`` residents."""
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("vantage")))
+    shards = []
     for level in count():
         residents = members.where("resident")
         sizes = residents.groupBy("node").agg(
@@ -88,14 +104,14 @@ def _grow(members: DataFrame, radius: int, shard_size: int, keep: Materialize) -
         )
         crowded = stored_side(sizes.where(F.col("size") > shard_size).drop("size"))
         if crowded.isEmpty():
-            return members
+            return union_all([*shards, members])
+        shards.append(members.join(crowded, "node", "left_anti"))
         # Staying below the greatest distance leaves a resident in either branch, so the tree is finite.
         threshold = F.least(F.floor(F.median(distance)), F.max(distance) - 1).alias("threshold")
         splits = stored_side(residents.join(crowded, "node").groupBy("node", "vantage").agg(threshold))
-        measured = members.join(splits, "node", "left").withColumn("excess", distance - F.col("threshold"))
+        measured = members.join(splits, "node").withColumn("excess", distance - F.col("threshold"))
         # Residents of the outer branch visit the inner one but not the reverse, so each pair meets once.
         branches = f"""inline(array(
-            named_struct('turn', '', 'stays', resident, 'reached', excess IS NULL),
             named_struct('turn', 'i', 'stays', resident AND excess <= 0, 'reached', excess <= {radius}),
             named_struct('turn', 'o', 'stays', resident, 'reached', excess > IF(resident, 0, -{radius}))))"""
         routed = measured.selectExpr("fingerprint", "node", branches).where("reached")

@@ -26,7 +26,7 @@ NOTICES = {
     f"{prose(1, 60_000)}\nLicensed under the Apache License, Version 2.0.": "Apache-2.0",
     f"Copyright 2020 {'1.' * 50_000}": None,
     "They lost their driving license under the bridge.": None,
-    "Version 2 of the general public survey asked for permission.": None,
+    "Version 2 of the general public poll asked for permission.": None,
     "": None,
     None: None,
 }

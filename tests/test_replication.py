@@ -127,6 +127,16 @@ def test_a_stream_that_fails_mid_batch_resumes_without_doubling(spark, tmp_path)
     assert Counter(row.op for row in replicator.journal.read().collect()) == {"r": 1, "c": 2}
 
 
+def test_the_status_counts_repeated_records_once_without_shuffling_them(spark, tmp_path):
+    replicator = replicator_of(spark, tmp_path, CUSTOMERS)
+    record = samples.records(spark, [customer(0, "c", 7)]).drop("record_offset")
+    resent = record.selectExpr("*", "explode(sequence(-64L, 6335L)) AS record_offset")
+    replicator.apply(resent)
+    replicator.apply(resent.where("record_offset % 3 = 0"))
+    assert_same_rows(replicator.status(), [("bronze_customers", 6400, 0, 0, 1, 0, 7)])
+    assert work_of(spark, replicator.status().collect).shuffled_rows < 400
+
+
 def test_new_columns_get_their_declared_type_and_keep_it(spark, tmp_path):
     declared = [{"field": "visits", "type": "int32"}, {"field": "Seen", "type": "int64", "name": "x.y.MicroTimestamp"}]
     apply(replicator_of(spark, tmp_path, CUSTOMERS), customer(0, "r", 1, customer_id="old"))

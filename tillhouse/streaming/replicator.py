@@ -115,18 +115,16 @@ class Replicator:
 
     def status(self) -> DataFrame:
         """Per table, what has been consumed so far and what the copy holds. Repeated records count once."""
-        counted = {
-            "changes": IS_CHANGE,
-            "tombstones": IS_TOMBSTONE,
-            "rejected": IS_REJECTED,
-            "live_rows": f"NOT {DELETED}",
-            "deleted_keys": DELETED,
+        outcomes = {"changes": IS_CHANGE, "tombstones": IS_TOMBSTONE, "rejected": IS_REJECTED}
+        figures = {
+            **{name: f"sum(IF({condition}, records, 0))" for name, condition in outcomes.items()},
+            "live_rows": f"count_if(NOT {DELETED})",
+            "deleted_keys": f"count_if({DELETED})",
+            "max_lsn": f"max(lsn) FILTER (WHERE {IS_CHANGE})",
         }
-        figures = {name: f"count_if({condition})" for name, condition in counted.items()}
-        figures["max_lsn"] = f"max(lsn) FILTER (WHERE {IS_CHANGE})"
         names = literal_rows(self.spark, [[name] for name in self.replicas], "table_name string")
-        consumed = self.journal.read().selectExpr("table_name", "record_offset", "outcome", "lsn").distinct()
-        return union_all([names, consumed, self._winners()]).groupBy("table_name").agg(*map(F.expr, named(figures)))
+        rows = union_all([names, self._consumed(), self._winners()])
+        return rows.groupBy("table_name").agg(*map(F.expr, named(figures)))
 
     def column_report(self) -> DataFrame:
         """Every field that changes have carried: where in the log it began, and how many live rows fill it."""
@@ -147,6 +145,15 @@ class Replicator:
         for refresh in self._after_batch:
             refresh()
 
+    def _consumed(self) -> DataFrame:
+        """The number of distinct ``records`` and their greatest ``lsn``, per table, outcome and run of 64 offsets.
+
+        Each record sets one bit of its run, so repeats count once although the records are not shuffled.
+        """
+        runs = self.journal.read().groupBy("table_name", "outcome", F.shiftright("record_offset", 6).alias("run"))
+        offsets = F.bit_or(F.expr("shiftleft(1L, int(record_offset & 63))"))
+        return runs.agg(F.bit_count(offsets).alias("records"), F.max("lsn").alias("lsn"))
+
     def _winners(self) -> DataFrame:
         return union_all(
             replica.winners().selectExpr(f"'{name}' AS table_name", "_offset", DELETED)

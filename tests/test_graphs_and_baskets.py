@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 
-from tests.support import assert_same_rows, session_with
+from tests.support import assert_same_rows, session_with, work_of
 from tillhouse.functions.rows import literal_rows
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.itemsets import Baskets
@@ -47,6 +47,11 @@ def test_sets_of_every_size_are_exact(baskets, memberships, block):
     assert_same_rows(found, [(list(items), count) for items, count in expected.items()])
 
 
+def test_large_baskets_are_expanded_into_pairs_once(spark, memberships):
+    work = work_of(spark, lambda: Baskets(memberships, 3, block=3).frequent_pairs().collect())
+    assert work.plans.count("explode(others") == 1
+
+
 def test_giant_baskets_count_without_being_expanded_into_pairs(spark):
     # Expanding the two baskets that hold everything would give ten billion pairs.
     members = spark.range(100_000).selectExpr("explode(array(-1, -2, id div 2)) AS basket", "id AS item")

@@ -12,6 +12,7 @@ No basket is cut short or left out. Three things keep the work in bounds instead
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,13 @@ from tillhouse.storage.scratch import materialize
 BLOCK_ITEMS = 512
 
 
+class _Pairs(NamedTuple):
+    """The ``frequent`` pairs with their counts, and ``occurrences`` in baskets: all of theirs and some of others."""
+
+    frequent: DataFrame
+    occurrences: DataFrame
+
+
 class Baskets:
     """Distinct rows of ``basket`` and ``item``, in which a set is frequent if ``min_count`` baskets hold it.
 
@@ -41,10 +49,8 @@ class Baskets:
     def frequent_pairs(self) -> DataFrame:
         """The frequent pairs ``a < b`` with their number of ``baskets``."""
         if self._any_is_large:
-            occurrences = _pairs_despite_large_baskets(self._members, [], self._min_count, self._block)
-        else:
-            occurrences = _pairs_inside(_item_lists(self._members, ["basket"]), ["basket"])
-        return _count_at_least(occurrences, ["a", "b"], self._min_count)
+            return _pairs_despite_large_baskets(self._members, [], self._min_count, self._block).frequent
+        return _pairs_of_small_baskets(_item_lists(self._members, ["basket"]), [], self._min_count).frequent
 
     def frequent_sets(self) -> DataFrame:
         """All frequent sets, as sorted arrays ``items``, with their number of ``baskets``.
@@ -57,14 +63,15 @@ class Baskets:
         group, any_is_large = ["prefix", "basket"], self._any_is_large
         while True:
             if any_is_large:
-                occurrences = _pairs_despite_large_baskets(members, ["prefix"], self._min_count, self._block)
+                pairs = _pairs_despite_large_baskets(members, ["prefix"], self._min_count, self._block)
             else:
-                occurrences = _pairs_inside(materialize(_item_lists(members, group).where("size(items) > 1")), group)
-            sets = materialize(_count_at_least(occurrences, ["prefix", "a", "b"], self._min_count))
+                lists = materialize(_item_lists(members, group).where("size(items) > 1"))
+                pairs = _pairs_of_small_baskets(lists, ["prefix"], self._min_count)
+            sets = materialize(pairs.frequent)
             if sets.isEmpty():
                 return union_all(levels)
             levels.append(sets.selectExpr("prefix || array(a, b) AS items", "baskets"))
-            frequent = lookup(occurrences, sets, ["prefix", "a", "b"], "left_semi")
+            frequent = lookup(pairs.occurrences, sets, ["prefix", "a", "b"], "left_semi")
             members = frequent.selectExpr("basket", "b AS item", "prefix || array(a) AS prefix")
             # Baskets only shrink from level to level.
             any_is_large = any_is_large and not _oversized(members, group, self._block).isEmpty()
@@ -74,14 +81,23 @@ def _count_at_least(rows: DataFrame, key: Sequence[str], min_count: int) -> Data
     return rows.groupBy(*key).agg(F.count("*").alias("baskets")).where(f"baskets >= {min_count}")
 
 
-def _pairs_despite_large_baskets(members: DataFrame, scope: Sequence[str], min_count: int, block: int) -> DataFrame:
-    """Rows of ``scope``, ``basket``, ``a`` and ``b``: all occurrences of frequent pairs, and some of others."""
-    members, group = materialize(members), [*scope, "basket"]
+def _pairs_of_small_baskets(lists: DataFrame, scope: Sequence[str], min_count: int) -> _Pairs:
+    occurrences = _pairs_inside(lists, [*scope, "basket"])
+    return _Pairs(_count_at_least(occurrences, [*scope, "a", "b"], min_count), occurrences)
+
+
+def _pairs_despite_large_baskets(members: DataFrame, scope: Sequence[str], min_count: int, block: int) -> _Pairs:
+    """Counting expands the baskets once. Only the counts that could still reach ``min_count`` are stored."""
+    members, group, pair = materialize(members), [*scope, "basket"], [*scope, "a", "b"]
     in_large = lookup(members, materialize(_oversized(members, group, block)), group, "inner")
     largest = greatest_per_key(in_large, [*scope, "item"], ["size", "basket"], min_count - 1)
     set_aside = materialize(largest.select(*group, "item"))
     found = _pairs_by_block(materialize(members.join(set_aside, [*group, "item"], "left_anti")), group, block)
-    return found.unionByName(materialize(_look_up_pairs(found, set_aside, in_large, scope, min_count)))
+    hopeful = materialize(_hopeful_pairs(found, set_aside, scope, min_count))
+    hidden = materialize(_hidden_occurrences(hopeful, in_large, scope))
+    counts = hopeful.select(*pair, "baskets").union(hidden.select(*pair, F.lit(1)))
+    totals = counts.groupBy(*pair).agg(F.sum("baskets").alias("baskets"))
+    return _Pairs(totals.where(F.col("baskets") >= min_count), found.unionByName(hidden))
 
 
 def _oversized(members: DataFrame, group: Sequence[str], block: int) -> DataFrame:
@@ -119,18 +135,20 @@ def _pairs_by_block(members: DataFrame, group: Sequence[str], block: int) -> Dat
     return _pairs_inside(blocks, group).unionByName(across)
 
 
-def _look_up_pairs(
-    found: DataFrame, set_aside: DataFrame, in_large: DataFrame, scope: Sequence[str], min_count: int
-) -> DataFrame:
-    """The occurrences that setting aside hid, for the found pairs that they could make frequent."""
+def _hopeful_pairs(found: DataFrame, set_aside: DataFrame, scope: Sequence[str], min_count: int) -> DataFrame:
+    """The counts of the found pairs that may be frequent, with the baskets that either item has set aside."""
     pairs = _count_at_least(found, [*scope, "a", "b"], 1)
     # An item sets aside fewer than min_count baskets, which bounds these lists.
     hidden = set_aside.groupBy(*scope, "item").agg(F.collect_list("basket").alias("hidden"))
     for end in "ab":
         pairs = lookup(pairs, hidden.withColumnsRenamed({"item": end, "hidden": f"hidden_{end}"}), [*scope, end])
-    hidden_a, hidden_b = (F.coalesce(f"hidden_{end}", F.array()) for end in "ab")
-    hopeful = pairs.where(F.col("baskets") + F.greatest(F.size(hidden_a), F.size(hidden_b)) >= min_count)
-    guesses = hopeful.withColumn("basket", F.explode(F.array_union(hidden_a, hidden_b)))
-    to_confirm = F.when(F.array_contains(hidden_a, F.col("basket")), F.col("b")).otherwise(F.col("a"))
+        pairs = pairs.withColumn(f"hidden_{end}", F.coalesce(f"hidden_{end}", F.array()))
+    return pairs.where(F.col("baskets") + F.greatest(F.size("hidden_a"), F.size("hidden_b")) >= min_count)
+
+
+def _hidden_occurrences(hopeful: DataFrame, in_large: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The baskets that one item of a hopeful pair has set aside and that also hold the other."""
+    guesses = hopeful.withColumn("basket", F.explode(F.array_union("hidden_a", "hidden_b")))
+    to_confirm = F.when(F.array_contains("hidden_a", F.col("basket")), F.col("b")).otherwise(F.col("a"))
     confirmed = lookup(guesses.withColumn("item", to_confirm), in_large, [*scope, "basket", "item"], "left_semi")
     return confirmed.select(*scope, "basket", "a", "b")

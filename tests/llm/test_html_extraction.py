@@ -52,6 +52,8 @@ def unmarked_page(number):
         ("<article><p>Body<div id=comments><article><p>A far longer comment</article></div></article>", ["Body"]),
         ("<h1>Title</h1><div class=text><p>The first part<p>The rest</div>", ["Title", "The first part", "The rest"]),
         ("<div><header><h1>Site</header></div><div class='text no-ads'><p>Body</div>", ["Body"]),
+        ("<h2 id=market-share>Market share</h2><p>Body<h3 id=comments>2 replies</h3>", ["Market share", "Body"]),
+        ("<pre>x = 1 <span class=comment># one</span><button>Copy</button></pre>", ["x = 1 # one"]),
         ("<form><h1>Title</h1><p>Body</p><nav>menu</nav></form>", ["Title", "Body"]),
         (f"&#{'9' * 5000};", ["\ufffd"]),
         (f"<article>{f'<div>{'<p>a<h2>b</h2>' * 100}</div>' * 100}", ["a", "b"] * 10_000),

@@ -124,7 +124,7 @@ class _TreeBuilder:
         _, node, depth, in_link, muted = self._stack[-1]
         if tag in _BLOCKS and depth < MAX_DEPTH:
             node, depth = Node(tag, label, furniture), depth + 1
-        elif furniture and not attributes.endswith("/"):
+        elif furniture and not attributes.endswith("/") and not self._is_highlighting(tag):
             muted = True
         self._stack.append(_Open(tag, node, depth, in_link or tag == "a", muted))
         self._open_tags[tag] += 1
@@ -143,6 +143,10 @@ class _TreeBuilder:
             self._close()
         return self._stack[0].node
 
+    def _is_highlighting(self, tag: str) -> bool:
+        """In a listing, a class such as ``comment`` names a part of the program and not of the page."""
+        return tag == "span" and self._open_tags["pre"] + self._open_tags["code"] > 0
+
     def _close(self) -> str:
         tag, node, *_ = self._stack.pop()
         self._open_tags[tag] -= 1
@@ -172,6 +176,9 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool]:
     if not attributes or tag in _FURNITURE_TAGS:
         return tag, tag in _FURNITURE_TAGS
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+    if tag in _HEADINGS and values.get("id") not in _FURNITURE_WORDS:
+        # A heading's id usually repeats its text, as in "market-share".
+        values.pop("id", None)
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     furniture = hidden or not _FURNITURE_WORDS.isdisjoint(_WORD.findall(_MODIFIER.sub("", names)))

@@ -32,13 +32,17 @@ STRUCTURED = [
     ("db_password=", "Hunter2-again", "secret"),
     ("api_key: ", "k3Y" * 20_000, "secret"),
     ("AKIA", "EXAMPLE0EXAMPLE0", "access_key"),
+    ("-----BEGIN TEST PRIVATE KEY-----\n", "\n".join(["Made+Up/4Test" * 4] * 3), "private_key"),
+    ("Bearer eyJ", "madeUpHeader.madeUpClaims.madeUpSignature", "web_token"),
 ]
 CLEAN = [None, "", "Version 1.2.3.4.5 of 2024-01-31 costs 1,299.00 at 12:30:45; the secret: patience.", "Mary Mary"]
+CLEAN += ["After the 1929 Wall Street crash, 3 Old Stories sold well."]
 TEXTS = {
     **{value: f"\U0001f950 {before}{value}, and so on" for before, value, _ in STRUCTURED},
     "respelled": "ADA.L9@MAIL3.EXAMPLE.COM 202-555-0143 4111111111111111",
     "people": "Mary Okafor met Mr. Tendai Okafor. Okafor thanked Mary, not Maryland.",
     "scripts": "Ольга Зайцева и Иван Зайцев; Νίκος Αλεξίδης",
+    "streets": "From 221 Old Mill Road to 7 Elm St. and back to 221 Old Mill Road, or meet at 1999 Oak Avenue.",
     "long": f"{prose(1, 80_000)} 203.0.113.77",
     **{f"clean {n}": text for n, text in enumerate(CLEAN)},
 }
@@ -94,6 +98,12 @@ def test_names_keep_gender_script_and_coreference(replaced):
     assert feminine.endswith("ова") and masculine.endswith("ов") and re.fullmatch("[Ά-ώ]+ς [Ά-ώ]+ς", " ".join(greek))
 
 
+def test_street_addresses_keep_their_type_and_the_length_of_their_number(replaced):
+    expected = r"From ([1-9]\d\d \w+ Road) to [1-9] \w+ St\. and back to \1, or meet at [1-9]\d{3} \w+ Avenue\."
+    assert re.fullmatch(expected, replaced["streets"].text)
+    assert not re.search("Mill |Elm|Oak", replaced["streets"].text)
+
+
 def test_clean_texts_are_left_alone(replaced):
     assert [replaced[f"clean {n}"][1:] for n in range(len(CLEAN))] == [(text, []) for text in CLEAN]
 

@@ -38,9 +38,14 @@ _ASSIGNMENT = (
     r"""(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)["']? {0,3}"""
     r"""(?:= {0,3}+["']?+|: {0,3}+(?:["']|(?=[^\s"']{0,64}\d)))"""
 )
+_STREET_TYPE = "Street|St|Avenue|Ave|Road|Rd|Lane|Boulevard|Blvd"
+# A number that may be a year is a house number only after "at".
+_BEFORE_HOUSE_NUMBER = r"at |(?!(?:18|19|20)\d\d )"
 
 KINDS = (
     Kind("secret", _ASSIGNMENT, r"""[^\s"']{5,}[\p{L}\p{N}]"""),
+    Kind("private_key", r"BEGIN [A-Z ]{0,16}PRIVATE KEY-----\s{1,80}+", r"[\p{Alnum}+/\s]{39,}\p{Alnum}"),
+    Kind("web_token", "eyJ", r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"),
     Kind("email", "", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
     Kind("access_key", "AKIA|ASIA|gh[pousr]_|xox[abp]-|sk[-_](?:live_|test_)?", r"\p{Alnum}[\w-]{14,}\p{Alnum}"),
     Kind("iban", "", r"[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?", grouped=True),
@@ -50,6 +55,7 @@ KINDS = (
     Kind("ipv6", "", f"(?:{_HEX_GROUP}:){{7}}{_HEX_GROUP}|(?:{_HEX_GROUP}:){{2,6}}(?::{_HEX_GROUP}){{1,5}}"),
     Kind("phone", r"(?:\+\d{1,3}[ .-]?)?", r"(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}", grouped=True),
     Kind("phone", r"\+\d{1,3}[ .-]|\+\d", r"\d(?:[ .-]?\d){6,11}", grouped=True),
+    Kind("street", _BEFORE_HOUSE_NUMBER, rf"[1-9]\d{{0,4}} (?:[A-Z]\p{{Ll}}{{1,30}} ){{1,3}}(?:{_STREET_TYPE})"),
 )
 
 FEMALE, MALE, SURNAME, FEMALE_SURNAME = NAME_KINDS = "female_name", "male_name", "surname", "female_surname"
@@ -102,7 +108,7 @@ _STRUCTURED = "|".join(f"(?:{kind.prefix})(?:{kind.value})" for kind in KINDS)
 
 def may_mention(text: Column) -> Column:
     """Whether a text has to be looked into. Every structured kind needs one of a few signs, so those come first."""
-    structured = text.rlike("[0-9@=:_]|A[KS]IA|[kabp]-") & text.rlike(f"{_START}(?:{_STRUCTURED}){_END}")
+    structured = text.rlike("[0-9@=:_]|A[KS]IA|eyJ|[kabpY]-") & text.rlike(f"{_START}(?:{_STRUCTURED}){_END}")
     return F.coalesce(structured | text.rlike(_PERSON), F.lit(False))
 
 

@@ -56,6 +56,7 @@ def proposal(kind: Column, identity: Column, seed: Column, attempt: Column) -> C
             ("iban",): _with_iban_digits(issuer, F.substr(scrambled, F.lit(5))),
             ("phone", "ssn"): F.overlay(scrambled, _pick("2345678", seed, F.lit(-1)), 1),
             ("ipv4",): _address(identity, seed),
+            ("street",): _street(identity, scrambled, seed, attempt),
         }
         valid = F.coalesce(*(F.when(kind.isin(*kinds), value) for kinds, value in by_kind.items()))
         return F.coalesce(F.when(attempt < EXACT_FORMAT_ATTEMPTS, valid), scrambled)
@@ -118,6 +119,13 @@ def _address(identity: Column, seed: Column) -> Column:
     return F.concat_ws(".", F.transform(F.split(identity, r"\."), octet))
 
 
+def _street(identity: Column, scrambled: Column, seed: Column, attempt: Column) -> Column:
+    """A house number of the same length in a street of the same type, named after a surname in Latin script."""
+    number = F.overlay(F.substring_index(scrambled, " ", 1), _pick("123456789", seed, F.lit(-1)), 1)
+    name = _name_in(SCRIPTS[-1], F.lit(SURNAME), seed, attempt)
+    return F.concat_ws(" ", number, name, F.substring_index(identity, " ", -1))
+
+
 def _with_luhn_digit(digits: Column) -> Column:
     doubled = F.transform(F.split(F.reverse(digits), ""), lambda digit, index: digit.cast("int") * (2 - index % 2))
     total = F.aggregate(doubled, F.lit(0), lambda total, value: total + F.when(value > 9, value - 9).otherwise(value))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from functools import reduce
 from html import unescape
+from itertools import batched
 
 import pytest
 from hypothesis import given, settings, strategies
@@ -15,7 +16,7 @@ from tillhouse.llm import queries
 from tillhouse.llm.dom import parse
 from tillhouse.llm.html_extraction import extract_main_text, induce_wrappers
 from tillhouse.llm.tables import read_table
-from tillhouse.llm.wrapper import MAX_SLOTS, from_json, main_blocks, merged, simple_tree_matching, wrapper_of
+from tillhouse.llm.wrapper import MAX_SLOTS, from_json, main_blocks, merged, simple_tree_matching, to_json, wrapper_of
 
 PAGE = "page_id long, url string, html string"
 SCRAPS = "< > </ <p> </p> <div> </div> <a </a> <li> <h1> <nav> <!-- = ' & x".split()
@@ -83,6 +84,23 @@ def test_constant_texts_are_template_only_once_different_pages_show_them():
     assert extracted(copy, [f"{copy}<div class=ad>{prose(n, 20)}</div>" for n in range(9)]) == ["Title", "Body"]
 
 
+@pytest.mark.parametrize("pages_per_task", [1, 7, 200])
+def test_a_few_deviating_pages_do_not_hide_the_template(pages_per_task):
+    pages = [unmarked_page(n) for n in range(200)]
+    for n in (0, 1, 2, 90, 199):
+        pages[n] = pages[n].replace("By our staff", "By a guest").replace("<p>Thanks for reading", "")
+    parts = (reduce(merged, (wrapper_of(parse(page)) for page in task)) for task in batched(pages, pages_per_task))
+    wrapper = reduce(merged, (from_json(to_json(part)) for part in parts))
+    assert main_blocks(parse(pages[5]), wrapper) == article(5)
+    assert "By a guest" in main_blocks(parse(pages[90]), wrapper)
+    assert max(len(slot.texts) for slot in wrapper.walk()) < 10
+
+
+def test_an_article_stays_content_when_nearly_all_pages_are_copies_of_it():
+    site = [unmarked_page(n) for n in [*[0] * 100, *range(1, 6)]]
+    assert extracted(unmarked_page(0), site) == article(0)
+
+
 def test_a_wrapper_stays_bounded_and_pages_stay_whole():
     pages = ["".join(f"<p class={prose((n, k), 3).replace(' ', '')}>{n} {k}" for k in range(400)) for n in range(5)]
     assert len(reduce(merged, (wrapper_of(parse(page)) for page in pages)).walk()) <= MAX_SLOTS

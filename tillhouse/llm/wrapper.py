@@ -9,10 +9,13 @@ from __future__ import annotations
 import heapq
 import json
 import zlib
+from typing import NamedTuple
 
 from tillhouse.llm.dom import Node
 
-# A text is template if a slot held it on all its pages, and at least this many of those had different articles.
+# A text is template if a slot held it on this share of its pages, and this many of those had different articles.
+# A large host always has a few pages that deviate, such as error pages.
+TEMPLATE_SHARE = 0.9
 MIN_WITNESSES = 4
 # A wrapper forgets its rarest slots beyond this many. A node without a slot is judged from its own page.
 MAX_SLOTS = 1000
@@ -26,29 +29,35 @@ _CONTAINERS = frozenset("article center div form main section table td tr".split
 _PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 
 
-class Slot:
-    """A place in the template, and totals over the ``pages`` that had a node there.
+class Tally(NamedTuple):
+    """A text's ``length``, the ``pages`` known to hold it, and the lowest few hashes of their articles.
 
-    ``constants`` maps the hashes of the texts that all those pages had here to their lengths, and ``witnesses``
-    holds the lowest few hashes of those pages' articles.
+    As in a majority vote, a text is forgotten once the pages that lack it have used up its ``lead``. A slot thus
+    remembers little more than one page's texts, and never counts a text too often.
     """
 
+    length: int
+    pages: int
+    lead: int
+    witnesses: list[str]
+
+
+class Slot:
+    """A place in the template, with totals over the ``pages`` that had a node there and its ``texts`` by hash."""
+
     def __init__(
-        self,
-        label: str,
-        pages: int,
-        chars: int,
-        link_chars: int,
-        constants: dict[str, int],
-        witnesses: list[str],
-        children: list[Slot],
+        self, label: str, pages: int, chars: int, link_chars: int, texts: dict[str, Tally], children: list[Slot]
     ):
         self.label, self.pages, self.chars, self.link_chars = label, pages, chars, link_chars
-        self.constants, self.witnesses, self.children = constants, witnesses, children
+        self.texts, self.children = texts, children
 
     def template(self) -> dict[str, int]:
-        """The constants, once enough different pages vouch for them."""
-        return self.constants if len(self.witnesses) >= MIN_WITNESSES else {}
+        """The hashes and lengths of the texts that are constant here."""
+        return {
+            digest: tally.length
+            for digest, tally in self.texts.items()
+            if tally.pages >= TEMPLATE_SHARE * self.pages and len(tally.witnesses) >= MIN_WITNESSES
+        }
 
     def walk(self) -> list[Slot]:
         """This slot and all below it, parents first."""
@@ -96,8 +105,8 @@ def wrapper_of(page: Node) -> Slot:
     def slot(node: Node) -> Slot:
         chars = sum(len(block.text) for block in node.blocks)
         link_chars = sum(block.link_chars for block in node.blocks)
-        constants = {_digest(block.text): len(block.text) for block in node.blocks}
-        return Slot(node.label, 1, chars, link_chars, constants, [witness], list(map(slot, node.children)))
+        texts = {_digest(block.text): Tally(len(block.text), 1, 1, [witness]) for block in node.blocks}
+        return Slot(node.label, 1, chars, link_chars, texts, list(map(slot, node.children)))
 
     return slot(page)
 
@@ -123,7 +132,8 @@ def from_json(text: str) -> Slot:
     """The reverse of ``to_json``."""
 
     def slot(fields: list) -> Slot:
-        return Slot(*fields[:-1], list(map(slot, fields[-1])))
+        *totals, texts, children = fields
+        return Slot(*totals, {digest: Tally(*tally) for digest, tally in texts.items()}, list(map(slot, children)))
 
     return slot(json.loads(text))
 
@@ -196,8 +206,7 @@ def _absorb(slot: Slot, other: Slot, matching: Matching) -> None:
     slot.pages += other.pages
     slot.chars += other.chars
     slot.link_chars += other.link_chars
-    slot.constants = {digest: size for digest, size in slot.constants.items() if digest in other.constants}
-    slot.witnesses = sorted({*slot.witnesses, *other.witnesses})[:MIN_WITNESSES]
+    slot.texts = _pooled(slot.texts, other)
     children, done, other_done = [], 0, 0
     for i, j, below in matching:
         _absorb(slot.children[i], other.children[j], below)
@@ -206,6 +215,17 @@ def _absorb(slot: Slot, other: Slot, matching: Matching) -> None:
     slot.children = children + slot.children[done:] + other.children[other_done:]
 
 
+def _pooled(texts: dict[str, Tally], other: Slot) -> dict[str, Tally]:
+    pooled = dict(other.texts)
+    for digest, tally in texts.items():
+        if more := pooled.get(digest):
+            witnesses = sorted({*tally.witnesses, *more.witnesses})[:MIN_WITNESSES]
+            pooled[digest] = Tally(tally.length, tally.pages + more.pages, tally.lead + more.lead, witnesses)
+        elif tally.lead > other.pages:
+            pooled[digest] = tally._replace(lead=tally.lead - other.pages)
+    return pooled
+
+
 def _identity(node: Node) -> Matching:
     return [(index, index, _identity(child)) for index, child in enumerate(node.children)]
 

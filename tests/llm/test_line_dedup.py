@@ -9,7 +9,7 @@ from tests.llm.support import CLASHING, frame, prose, with_clashing_columns
 from tests.support import assert_same_rows, connect
 from tillhouse.llm import queries
 from tillhouse.llm.line_dedup import remove_repeated_lines
-from tillhouse.llm.repeat_filter import suspected_repeats
+from tillhouse.llm.repeat_filter import BLOCK_WORDS, suspected_repeats, twice_seen
 
 
 def by_hand(rows):
@@ -55,6 +55,14 @@ def test_the_filters_miss_no_repeat_and_pass_few_others(spark):
     assert sum(count == 1 for count in suspects.values()) < 0.02 * len(counts)
 
 
+def test_the_twice_seen_filter_grows_with_the_repeats_and_not_with_all_hashes(spark):
+    def stored_words(repeats):
+        hashes = spark.range(200_000, numPartitions=3).selectExpr(f"xxhash64(id % {200_000 - repeats}) AS hash")
+        return twice_seen(hashes, 40 * BLOCK_WORDS).selectExpr("sum(size(bits))").first()[0]
+
+    assert stored_words(1_000) < BLOCK_WORDS < stored_words(10_000) <= 5 * BLOCK_WORDS
+
+
 def test_the_query_equals_its_sql(spark, corpus_dir):
     with connect(corpus_dir) as connection:
         expected = connection.execute(queries.DEDUPLICATED_LINES_SQL).fetchall()

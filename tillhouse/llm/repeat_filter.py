@@ -3,7 +3,8 @@
 A hash enters the twice-seen filter when the once-seen filter already holds it, so no repeat is ever missed.
 All bits of a hash lie in one 64-bit word, so the filters can be cut anywhere. Each slice of them is built by one
 task from packed arrays of bare hashes, and no process needs to hold a whole filter. The twice-seen filter is then
-a table of short blocks. It is broadcast if its size allows; otherwise the rows go to their blocks.
+a table of short blocks, each folded to fit what it holds, so its size follows the distinct repeats and not all
+hashes. It is broadcast if that size allows; otherwise the rows go to their blocks.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from tillhouse.llm.tables import shuffle_partitions, stored_side
 
 BITS_PER_HASH = 12
 BLOCK_WORDS = 1 << 10
+# Folding sets at most this share of a block's bits, at which about one hash in two hundred passes by mistake.
+MAX_FILL = 0.25
 
 # A hash's four lowest groups of six bits pick its bits in a word; the rest of it picks the word.
 _BIT_SHIFTS = (0, 6, 12, 18)
@@ -32,16 +35,16 @@ _MAX_SLICE_BLOCKS = 512
 def suspected_repeats(rows: DataFrame, bits_per_hash: float = BITS_PER_HASH) -> DataFrame:
     """The ``rows`` whose 64-bit ``hash`` occurs at least twice, and a few others. ``rows`` is scanned twice."""
     words = BLOCK_WORDS * max(1, math.ceil(rows.count() * bits_per_hash / 64 / BLOCK_WORDS))
-    twice = stored_side(_twice_seen(rows.select("hash"), words), F.lit(8 * BLOCK_WORDS))
+    twice = stored_side(twice_seen(rows.select("hash"), words), 8 * F.size("bits"))
     word = F.shiftrightunsigned("hash", _WORD_SHIFT) % words
     mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in _BIT_SHIFTS))
     placed = rows.withColumn("_block", F.floor(word / BLOCK_WORDS))
-    held = F.get(twice["bits"], (word % BLOCK_WORDS).cast("int")).bitwiseAND(mask) == mask
+    held = F.get(twice["bits"], (word % F.size(twice["bits"])).cast("int")).bitwiseAND(mask) == mask
     return placed.join(twice, (placed["_block"] == twice["block"]) & held, "left_semi").drop("_block")
 
 
-def _twice_seen(hashes: DataFrame, words: int) -> DataFrame:
-    """The non-empty blocks of the twice-seen filter."""
+def twice_seen(hashes: DataFrame, words: int) -> DataFrame:
+    """Each non-empty ``block`` of a twice-seen filter of that many 64-bit words, with its folded ``bits``."""
     slice_blocks = min(math.ceil(words / BLOCK_WORDS / shuffle_partitions(hashes)), _MAX_SLICE_BLOCKS)
     slice_words = slice_blocks * BLOCK_WORDS
 
@@ -65,13 +68,21 @@ def _twice_seen(hashes: DataFrame, words: int) -> DataFrame:
             np.bitwise_or.at(once, word, mask)
         blocks = twice.reshape(slice_blocks, BLOCK_WORDS)
         filled = np.flatnonzero(blocks.any(axis=1))
-        bits = lists_of(blocks[filled].ravel(), np.full(len(filled), BLOCK_WORDS))
+        bits = pa.array([_folded(block) for block in blocks[filled]], pa.list_(pa.int64()))
         return pa.table({"block": parts["slice"][0].as_py() * slice_blocks + filled, "bits": bits})
 
     dealt = hashes.mapInArrow(deal, "slice long, hashes array<long>, repeated array<boolean>")
     return dealt.groupBy("slice").applyInArrow(fill, "block long, bits array<long>")
 
 
+def _folded(block: np.ndarray) -> np.ndarray:
+    """Lay the halves of a sparse block over each other. Word ``i`` is then found at ``i`` modulo the new length."""
+    bits_set = np.bitwise_count(block.view(np.uint64)).sum()
+    while len(block) > 1 and bits_set <= MAX_FILL * 64 * len(block) / 2:
+        block = np.bitwise_or(*np.split(block, 2))
+    return block
+
+
 def _word(hashes: np.ndarray, words: int) -> np.ndarray:
     return (hashes.view(np.uint64) >> _WORD_SHIFT).astype(np.int64) % words
 

@@ -61,6 +61,8 @@ def test_the_nearest_recognised_licence_file_governs(shuffling_spark):
     found = scan_licenses(files.selectExpr("*", "1 AS license", "2 AS directory"))
     expected = [(path, *outcome) for path, _, *outcome in tree]
     assert_same_rows(found.select("path", "license", "source_path", "origin"), expected)
+    doubtful = [(f"app/vendor/lib/{name}", "app/vendor/lib/LICENSE") for name in ("LICENSE", "a.c")]
+    assert_same_rows(found.select("path", "unrecognised_path").where("unrecognised_path IS NOT NULL"), doubtful)
 
 
 def test_no_files_give_no_rows(spark):

@@ -36,7 +36,8 @@ def scan_licenses(
 
     Columns: ``doc_id``, ``path``, ``license``, ``category``, ``similarity``, the ``source_path`` that states the
     licence, ``all_licenses`` stated there, and the ``origin``: ``header``, ``license_file``, ``inherited``, or
-    ``none`` with nulls in the other five.
+    ``none`` with nulls in the other five. If a file states nothing and the nearest licence file matches no template,
+    ``unrecognised_path`` names that file: its terms may override what is inherited from further up.
 
     Lines and paragraphs about licensing, anywhere in a text, and whole licence files are compared with the
     ``templates`` by TF-IDF cosine. Of a file's matches a grant beats a bare reservation of rights, then the higher
@@ -66,7 +67,8 @@ def scan_licenses(
     source_path = F.when(F.col("match").isNull(), F.col("grant.path")).otherwise(F.col("path"))
     found = (match[name].alias(name) for name in ("license", "category", "similarity"))
     provenance = source_path.alias("source_path"), match["all_licenses"].alias("all_licenses")
-    return inherited.select("doc_id", "path", *found, *provenance, origin.alias("origin"))
+    unrecognised = F.when(F.col("match").isNull(), F.col("unrecognised_path")).alias("unrecognised_path")
+    return inherited.select("doc_id", "path", *found, *provenance, origin.alias("origin"), unrecognised)
 
 
 def _notices(text: Column, is_license_file: Column) -> Column:
@@ -130,12 +132,19 @@ def _directory() -> Column:
 
 
 def _nearest_grants(stated: DataFrame) -> DataFrame:
-    """For each ``directory``, the ``grant`` of the deepest recognised licence file in it or above it."""
-    license_files = stated.where("governs AND match IS NOT NULL")
-    grant = F.min(F.struct("match", "path")).alias("grant")
-    grants = license_files.groupBy(F.col("directory").alias("ancestor")).agg(grant)
+    """For each ``directory``, the ``grant`` of the deepest recognised licence file in it or above it.
+
+    Where an unrecognised one lies deeper still, that is the ``unrecognised_path``.
+    """
+    grant = F.min(F.when(F.col("match").isNotNull(), F.struct("match", "path"))).alias("grant")
+    license_files = stated.where("governs").groupBy(F.col("directory").alias("ancestor"))
+    grants = license_files.agg(grant, F.min("path").alias("first_path"))
     depths = F.explode(F.sequence(F.lit(1), F.size(F.split("directory", "/")))).alias("depth")
     levels = stated.select("directory").dropna().distinct().select("directory", depths)
     ancestors = levels.withColumn("ancestor", F.expr("substring_index(directory, '/', depth)"))
     granted = lookup(ancestors, grants, "ancestor", "inner")
-    return granted.groupBy("directory").agg(F.max_by("grant", "depth").alias("grant"))
+    recognised = F.col("grant").isNotNull()
+    return granted.groupBy("directory").agg(
+        F.max_by("grant", F.when(recognised, F.col("depth"))).alias("grant"),
+        F.max_by(F.when(~recognised, F.col("first_path")), "depth").alias("unrecognised_path"),
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from random import Random
 
 import numpy as np
@@ -51,6 +52,19 @@ def test_edited_copies_are_found_where_they_stand(spark):
     assert texts[0][leaks[0].start : leaks[0].end] == QUESTION.rstrip(".,")
 
 
+def test_accents_width_and_invisible_characters_hide_no_copy(spark):
+    # The question and its disguises are made up for this test.
+    question = prose("accents", 30, "bá dé kí ló mú ñá rè sî tö vü").rstrip(".,")
+    decomposed = unicodedata.normalize("NFD", question)
+    plain = decomposed.encode("ascii", "ignore").decode()
+    full_width = plain.translate({point: point + 0xFEE0 for point in range(ord("a"), ord("z") + 1)})
+    copies = [decomposed, plain, full_width, "​".join(question), "­".join(question.upper())]
+    texts = [f"﻿{prose(n, 100)} {copy} {prose(-n, 100)}" for n, copy in enumerate(copies)]
+    leaks = find_leaks(frame(spark, enumerate([*texts, "​́"])), frame(spark, [(1, question)], ITEM))
+    found = [(leak.similarity, texts[leak.doc_id][leak.start : leak.end]) for leak in sorted(leaks.collect())]
+    assert found == [(1, copy) for copy in copies]
+
+
 def test_odd_rows_and_an_item_that_leaks_everywhere(shuffling_spark):
     unspaced = "".join(map(chr, range(0x4E00, 0x4E20)))
     items = [(1, QUESTION), (1, QUESTION), (2, QUESTION), (None, OTHER_QUESTION)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,10 @@ from tillhouse.llm.batches import offsets_of, utf8_texts
 
 # Unicode has no letters or digits from here on, so lookup tables stop here and clip what lies beyond.
 TABLE_SIZE = 0x34000
+# Stands in a lookup table for a character that neither belongs to a word nor ends it.
+IGNORED = 1
+# Combining accents; the soft hyphen, zero-width spaces and joiners, direction marks and the byte order mark.
+_IGNORABLE = [*range(0x300, 0x370), 0xAD, *range(0x200B, 0x2010), 0x2060, 0xFEFF]
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -42,6 +47,17 @@ def folding_table(keep_digits: bool) -> np.ndarray:
     return symbols.view(np.uint32) * kept
 
 
+def plain_spelling_table() -> np.ndarray:
+    """A ``folding_table`` with digits that also maps accented, full-width and styled characters to plain ones."""
+    folding, without_accents = folding_table(keep_digits=True), dict.fromkeys(_IGNORABLE)
+    for character in filter(unicodedata.decomposition, map(chr, np.flatnonzero(folding).tolist())):
+        plain = unicodedata.normalize("NFKD", character).translate(without_accents)
+        if len(plain) == 1:
+            folding[ord(character)] = folding[ord(plain)]
+    folding[_IGNORABLE] = IGNORED
+    return folding
+
+
 def word_bounds(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of true values starts and ends. The last value must be false."""
     edges = np.flatnonzero(np.diff(inside, prepend=False))

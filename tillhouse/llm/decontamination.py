@@ -7,7 +7,8 @@
 3. Documents are scanned for seeds, and the passages around them are joined to the items on those seeds.
 4. Smith-Waterman alignment scores each distinct pair of a passage and an item.
 
-Words are runs of letters and digits, compared without case; each Chinese or Japanese character is a word.
+Words are runs of letters and digits, compared without case, accents, width and invisible characters; each Chinese
+or Japanese character is a word.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.alignment import MATCH, align
 from tillhouse.llm.batches import Batches, enumerate_groups, lists_of, map_texts, opens_run
-from tillhouse.llm.characters import characters_of, extended, folding_table, word_hashes
+from tillhouse.llm.characters import IGNORED, characters_of, extended, plain_spelling_table, word_hashes
 from tillhouse.llm.tables import same_document, shuffle_partitions, stored_side, text_hash, texts_of
 from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize, scratch_space
@@ -121,9 +122,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, evidence: Evidence
 
 def _word_surprisals(texts: DataFrame) -> np.ndarray:
     """Minus the logarithm of each word's frequency in all texts, in a table of fixed size that words hash into."""
+    folding = plain_spelling_table()
 
     def count(batches: Batches) -> Batches:
-        folding, counts = folding_table(keep_digits=True), np.zeros(1 << _FREQUENCY_BITS, np.int64)
+        counts = np.zeros(1 << _FREQUENCY_BITS, np.int64)
         for batch in batches:
             np.add.at(counts, _frequency_bucket(_words(batch["text"], folding).hashes), 1)
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
@@ -137,10 +139,9 @@ def _word_surprisals(texts: DataFrame) -> np.ndarray:
 
 def _item_windows(items: DataFrame, surprisals: np.ndarray, seed_chance: float) -> DataFrame:
     """Each ``window`` of each ``item``, with the hashes of its ``words`` and of the ``seeds`` that start in it."""
-    shared = items.sparkSession.sparkContext.broadcast(surprisals)
+    shared, folding = items.sparkSession.sparkContext.broadcast(surprisals), plain_spelling_table()
 
     def task(batches: Batches) -> Batches:
-        folding = folding_table(keep_digits=True)
         for batch in batches:
             words = _words(batch["text"], folding)
             seeds, is_seed = _shortest_rare_ngrams(words, shared.value, seed_chance)
@@ -204,10 +205,9 @@ def _probe(bitmap: np.ndarray, grams: np.ndarray) -> np.ndarray:
 
 def _passages_at_seeds(texts: DataFrame, bitmap: np.ndarray, reach: int) -> DataFrame:
     """The passages around possible seeds, with their ``words`` and where these start and end in the text."""
-    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
+    shared, folding = texts.sparkSession.sparkContext.broadcast(bitmap), plain_spelling_table()
 
     def task(batches: Batches) -> Batches:
-        folding = folding_table(keep_digits=True)
         for batch in batches:
             words = _words(batch["text"], folding)
             positions, seeds = _seed_hits(words, shared.value)
@@ -275,14 +275,19 @@ def _aligned(pairs: DataFrame, evidence: Evidence) -> DataFrame:
 def _words(texts: pa.Array, folding: np.ndarray) -> _Words:
     points, text_offsets = characters_of(texts)
     letters = folding.take(points, mode="clip")
+    counted = letters != IGNORED
+    letters = letters[counted]
     inside = letters != 0
     joinable = inside & ((letters < _UNSPACED_SCRIPTS.start) | (letters >= _UNSPACED_SCRIPTS.stop))
     continues = joinable & np.roll(joinable, 1)
     starts, ends = np.flatnonzero(inside & ~continues), np.flatnonzero(inside & ~np.roll(continues, -1)) + 1
+    hashes = word_hashes(letters, starts, ends)
+    if len(letters) < len(points):
+        starts, ends = np.flatnonzero(counted)[[starts, ends]]
     offsets = np.searchsorted(starts, text_offsets)
     text = np.repeat(np.arange(len(texts)), np.diff(offsets))
     origin = text_offsets[text]
-    return _Words(word_hashes(letters, starts, ends), offsets, text, starts - origin, ends - origin)
+    return _Words(hashes, offsets, text, starts - origin, ends - origin)
 
 
 def _frequency_bucket(hashes: np.ndarray) -> np.ndarray:

@@ -28,6 +28,7 @@ STRUCTURED = [
     ("", "078-05-1120", "ssn"),
     ("from ", "203.0.113.77", "ipv4"),
     ("", "2001:db8::8a2e:370:7334", "ipv6"),
+    ("", "00:00:5E:00:53:af", "mac"),
     ('TOKEN = "', "9233a8ecf7c5b09fe5949719", "secret"),
     ("db_password=", "Hunter2-again", "secret"),
     ("api_key: ", "k3Y" * 20_000, "secret"),
@@ -41,6 +42,8 @@ TEXTS = {
     **{value: f"\U0001f950 {before}{value}, and so on" for before, value, _ in STRUCTURED},
     "respelled": "ADA.L9@MAIL3.EXAMPLE.COM 202-555-0143 4111111111111111",
     "people": "Mary Okafor met Mr. Tendai Okafor. Okafor thanked Mary, not Maryland.",
+    "full names": "Mary J. Okafor, Prof. Dr. K.L. Okafor, Peter van der Berg, Mary Jane Ruiz Soto; MARY OKAFOR",
+    "titled": "Mr. Luca Okafor and Ms. Noor Okafor Dr. Amara Okafor",
     "scripts": "Ольга Зайцева и Иван Зайцев; Νίκος Αλεξίδης",
     "streets": "From 221 Old Mill Road to 7 Elm St. and back to 221 Old Mill Road, or meet at 1999 Oak Avenue.",
     "long": f"{prose(1, 80_000)} 203.0.113.77",
@@ -98,6 +101,21 @@ def test_names_keep_gender_script_and_coreference(replaced):
     assert feminine.endswith("ова") and masculine.endswith("ов") and re.fullmatch("[Ά-ώ]+ς [Ά-ώ]+ς", " ".join(greek))
 
 
+def test_initials_particles_middle_names_and_capitals_hide_no_name(replaced):
+    given, family = surrogates(replaced["people"])[:2]
+    expected = (
+        rf"{given} J\. {family}, Prof\. Dr\. K\.L\. {family}, \w+ van der \w+, {given} \w+ \w+ \w+; "
+        f"{given.upper()} {family.upper()}"
+    )
+    assert re.fullmatch(expected, replaced["full names"].text)
+    assert not re.search("(?i)Mary|Okafor|Peter|Berg|Jane|Ruiz|Soto", replaced["full names"].text)
+
+
+def test_a_title_outweighs_the_ending_of_an_unlisted_name(replaced):
+    kinds = [entity.kind for entity in replaced["titled"].entities]
+    assert kinds == ["male_name", "surname", "female_name", "surname", "female_name", "surname"]
+
+
 def test_street_addresses_keep_their_type_and_the_length_of_their_number(replaced):
     expected = r"From ([1-9]\d\d \w+ Road) to [1-9] \w+ St\. and back to \1, or meet at [1-9]\d{3} \w+ Avenue\."
     assert re.fullmatch(expected, replaced["streets"].text)

@@ -23,10 +23,11 @@ _ATTEMPTS_PER_PASS = 4
 def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     """For every row: ``doc_id``, the new ``text``, and the ``entities`` in it (``kind``, ``start``, ``end``).
 
-    Names, street, e-mail and IP addresses, phone, card, account and social security numbers, keys and passwords are
-    replaced. Throughout the corpus all mentions of an entity get one surrogate, whatever their layout, and so does
-    a person's given name or surname where it stands alone in a document that names the person. Different entities
-    get different surrogates, and no surrogate is itself an entity of the corpus. Positions count characters from 0.
+    Names, street, e-mail, IP and hardware addresses, phone, card, account and social security numbers, keys and
+    passwords are replaced. Throughout the corpus all mentions of an entity get one surrogate, whatever their layout,
+    and so does a part of a name where it stands alone or in capitals in a document that names the person. Different
+    entities get different surrogates, and no surrogate is itself an entity of the corpus. Positions count characters
+    from 0.
 
     Surrogates depend on ``secret``; keep it, and the query plans that contain it, from readers of the result.
     A text without personal data, also a null or empty one, comes back unchanged. Ids may be null or repeated.

@@ -7,17 +7,21 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.llm.tables import bound
+
 
 class Kind(NamedTuple):
     """A mention is a ``prefix`` that stays, followed by the ``value`` that is replaced.
 
-    If the kind is ``grouped``, blanks and punctuation in the value are layout and not part of its identity.
+    If the kind is ``grouped``, blanks and punctuation in the value are layout and not part of its identity. If it
+    is ``caseless``, neither are its capitals.
     """
 
     name: str
     prefix: str
     value: str
     grouped: bool = False
+    caseless: bool = False
 
 
 class Script(NamedTuple):
@@ -34,6 +38,8 @@ class Script(NamedTuple):
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX_GROUP = "[0-9a-fA-F]{1,4}"
+_IPV6 = f"(?:{_HEX_GROUP}:){{7}}{_HEX_GROUP}|(?:{_HEX_GROUP}:){{2,6}}(?::{_HEX_GROUP}){{1,5}}"
+_EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
 _ASSIGNMENT = (
     r"""(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)["']? {0,3}"""
     r"""(?:= {0,3}+["']?+|: {0,3}+(?:["']|(?=[^\s"']{0,64}\d)))"""
@@ -46,13 +52,14 @@ KINDS = (
     Kind("secret", _ASSIGNMENT, r"""[^\s"']{5,}[\p{L}\p{N}]"""),
     Kind("private_key", r"BEGIN [A-Z ]{0,16}PRIVATE KEY-----\s{1,80}+", r"[\p{Alnum}+/\s]{39,}\p{Alnum}"),
     Kind("web_token", "eyJ", r"[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"),
-    Kind("email", "", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
+    Kind("email", "", _EMAIL, caseless=True),
     Kind("access_key", "AKIA|ASIA|gh[pousr]_|xox[abp]-|sk[-_](?:live_|test_)?", r"\p{Alnum}[\w-]{14,}\p{Alnum}"),
     Kind("iban", "", r"[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?", grouped=True),
     Kind("card", "", r"\d{16}|[2-6]\d{3}(?:[ -]\d{4}){3}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}", grouped=True),
     Kind("ssn", "", r"\d{3}-\d{2}-\d{4}", grouped=True),
     Kind("ipv4", r"(?<!\d\.)", rf"(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
-    Kind("ipv6", "", f"(?:{_HEX_GROUP}:){{7}}{_HEX_GROUP}|(?:{_HEX_GROUP}:){{2,6}}(?::{_HEX_GROUP}){{1,5}}"),
+    Kind("ipv6", "", _IPV6, caseless=True),
+    Kind("mac", "", r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}", caseless=True),
     Kind("phone", r"(?:\+\d{1,3}[ .-]?)?", r"(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}", grouped=True),
     Kind("phone", r"\+\d{1,3}[ .-]|\+\d", r"\d(?:[ .-]?\d){6,11}", grouped=True),
     Kind("street", _BEFORE_HOUSE_NUMBER, rf"[1-9]\d{{0,4}} (?:[A-Z]\p{{Ll}}{{1,30}} ){{1,3}}(?:{_STREET_TYPE})"),
@@ -95,14 +102,18 @@ SCRIPTS = (
 )
 
 _FEMALE_TITLE = r"(?:Mrs|Ms|Miss|Frau|Mme|Sra)\.? "
-_TITLE = rf"{_FEMALE_TITLE}|(?:Mr|Dr|Prof|Herr|Sr)\.? "
+_MALE_TITLE = r"(?:Mr|Herr|Sr)\.? "
+_TITLE = rf"{_FEMALE_TITLE}|{_MALE_TITLE}|(?:Dr|Prof)\.? "
 _FEMALE_NAMES = [name for script in SCRIPTS for name in script.female.split()]
 _MALE_NAMES = [name for script in SCRIPTS for name in script.male.split()]
 _FEMININE_ENDING = "(?:[оеё]ва|ина|ская|ου|[ηήαά])$"
-_NAME = r"(?:O'|Mc)?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
+_NAME = f"(?!{_TITLE})" + r"(?:O['’]|Ma?c)?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
+_PARTICLE = "bin|da|de|del|den|der|di|du|la|le|van|von"
+# What may stand before the last surname: further names, initials and particles. The latter two are not replaced.
+_BEFORE_SURNAME = rf"(?:{_NAME} ){{0,2}}(?:\p{{Lu}}\. ?){{0,3}}(?:(?:{_PARTICLE}) ){{0,2}}"
 _START, _END = r"(?<![\p{Ll}\p{Lu}\p{N}])", r"(?![\p{Ll}\p{Lu}\p{N}])"
 _GIVEN_NAME = "|".join(_FEMALE_NAMES + _MALE_NAMES)
-_PERSON = rf"(?=\p{{Lu}}){_START}(?:(?:{_TITLE})(?:{_NAME} )?|(?:{_GIVEN_NAME}) ){_NAME}{_END}"
+_PERSON = rf"(?=\p{{Lu}}){_START}(?:(?:{_TITLE})(?:{_NAME} )?|(?:{_GIVEN_NAME}) ){_BEFORE_SURNAME}{_NAME}{_END}"
 _STRUCTURED = "|".join(f"(?:{kind.prefix})(?:{kind.value})" for kind in KINDS)
 
 
@@ -113,19 +124,13 @@ def may_mention(text: Column) -> Column:
 
 
 def people_in(text: Column) -> Column:
-    """The parts (``name``, ``kind``) of the personal names that follow a title or begin with a known given name."""
+    """The parts (``name``, ``kind``) of the personal names that follow a title or begin with a known given name.
+
+    Each part is listed as it stands and in capitals.
+    """
 
     def parts(person: Column) -> Column:
-        words = F.split(F.regexp_replace(person, f"^(?:{_TITLE})", ""), " ")
-        given, last = F.try_element_at(words, F.lit(-2)), F.element_at(words, -1)
-        seems_female = person.rlike(f"^{_FEMALE_TITLE}") | given.endswith("a")
-        female = given.isin(_FEMALE_NAMES) | ~given.isin(_MALE_NAMES) & seems_female
-        surname_kind = F.when(last.rlike(_FEMININE_ENDING), FEMALE_SURNAME).otherwise(SURNAME)
-        named = F.array(
-            F.struct(given.alias("name"), F.when(female, FEMALE).otherwise(MALE).alias("kind")),
-            F.struct(last.alias("name"), surname_kind.alias("kind")),
-        )
-        return F.filter(named, lambda part: part["name"].isNotNull() & ~given.eqNullSafe(last))
+        return bound(F.regexp_extract_all(person, F.lit(_NAME), 0), lambda words: _name_parts(person, words))
 
     persons = F.array_distinct(F.regexp_extract_all(text, F.lit(_PERSON), 0))
     return F.array_distinct(F.flatten(F.transform(persons, parts)))
@@ -156,7 +161,38 @@ def is_grouped(kind: Column) -> Column:
     return kind.isin([each.name for each in KINDS if each.grouped])
 
 
+def is_caseless(kind: Column) -> Column:
+    """Whether values of this kind are compared in lower case."""
+    return kind.isin([each.name for each in KINDS if each.caseless])
+
+
 def identity_of(kind: Column, value: Column) -> Column:
     """What all spellings of one entity have in common."""
-    plain = F.when(kind.isin("email", "ipv6"), F.lower(value)).otherwise(value)
-    return F.when(is_grouped(kind), F.regexp_replace(value, "[^0-9A-Z]", "")).otherwise(plain)
+    return (
+        F.when(is_grouped(kind), F.regexp_replace(value, "[^0-9A-Z]", ""))
+        .when(is_caseless(kind), F.lower(value))
+        .when(kind.isin(*NAME_KINDS), F.initcap(value))
+        .otherwise(value)
+    )
+
+
+def _name_parts(person: Column, words: Column) -> Column:
+    """The first of several words is a given name, and so is a listed one before the last; the others are surnames.
+
+    The lists decide a given name's gender, then the title, then its ending. A word said twice is no name.
+    """
+    last = F.size(words) - 1
+
+    def spellings(word: Column, place: Column) -> Column:
+        seems_female = person.rlike(f"^{_FEMALE_TITLE}") | word.endswith("a") & ~person.rlike(f"^{_MALE_TITLE}")
+        given = (
+            F.when(word.isin(_FEMALE_NAMES), FEMALE)
+            .when(word.isin(_MALE_NAMES), MALE)
+            .when(place == 0, F.when(seems_female, FEMALE).otherwise(MALE))
+        )
+        surname = F.when(word.rlike(_FEMININE_ENDING), FEMALE_SURNAME).otherwise(SURNAME)
+        kind = F.coalesce(F.when(place < last, given), surname).alias("kind")
+        return F.array(F.struct(word.alias("name"), kind), F.struct(F.upper(word).alias("name"), kind))
+
+    is_name = (last == 0) | (F.size(F.array_distinct(words)) > 1)
+    return F.flatten(F.transform(F.filter(words, lambda _: is_name), spellings))

@@ -8,7 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.llm.pii_entities import FEMALE, FEMALE_SURNAME, MALE, NAME_KINDS, SCRIPTS, SURNAME, Script, is_grouped
+from tillhouse.llm.pii_entities import (
+    FEMALE,
+    FEMALE_SURNAME,
+    MALE,
+    NAME_KINDS,
+    SCRIPTS,
+    SURNAME,
+    Script,
+    is_caseless,
+    is_grouped,
+)
 from tillhouse.llm.tables import bound
 
 # After this many collisions a name is made up instead of listed, and after this many a value grows by a digit per
@@ -78,7 +88,12 @@ def spelled_like(value: Column, kind: Column, surrogate: Column) -> Column:
     pieces = F.regexp_extract_all(value, F.lit("[^0-9A-Z]*[0-9A-Z]"), 0)
     regrouped = F.concat_ws("", F.transform(pieces, poured), F.substr(surrogate, F.size(pieces) + 1))
     recased = F.concat_ws("", F.transform(F.split(surrogate, ""), cased))
-    return F.when(is_grouped(kind), regrouped).when(kind.isin("email", "ipv6"), recased).otherwise(surrogate)
+    return (
+        F.when(is_grouped(kind), regrouped)
+        .when(is_caseless(kind), recased)
+        .when(kind.isin(*NAME_KINDS) & (value == F.upper(value)), F.upper(surrogate))
+        .otherwise(surrogate)
+    )
 
 
 def _draw(size: Column | int, seed: Column, place: Column) -> Column:

@@ -12,6 +12,7 @@ from tests.support import assert_same_rows
 from tillhouse.llm import queries
 from tillhouse.llm.graph_search import nearest_neighbours
 from tillhouse.llm.neighbour_graph import build_graph
+from tillhouse.llm.recall import search_to_recall
 from tillhouse.llm.tables import read_table
 
 VECTOR = "vec_id long, embedding array<float>"
@@ -41,6 +42,22 @@ def test_rows_and_strangers_find_their_neighbours_beside_a_hot_vector(shuffling_
     assert {(300, rank, 3 * rank - 3) for rank in range(1, 6)} <= found
 
 
+def test_a_beam_that_misses_neighbours_is_reported_and_widened(spark, caplog):
+    random = np.random.default_rng(2)
+    rows = list(enumerate(random.normal(size=(1500, 48)).tolist()))
+    asked = [(-n, random.normal(size=48).tolist()) for n in range(1, 61)]
+    graph, strangers = build_graph(frame(spark, rows, VECTOR), degree=8), frame(spark, asked, VECTOR)
+    exact = {(query_id, vec_id) for query_id, _, vec_id, _ in by_hand(rows, asked)}
+
+    narrow = search_to_recall(graph, strangers, beam_width=32, max_beam_width=32)
+    assert narrow.recall < 0.9 and "higher degree" in caplog.text
+    widened = search_to_recall(graph, strangers, min_recall=0.9, beam_width=32)
+    assert widened.recall >= 0.9 and 32 < widened.beam_width < len(rows)
+    for search in (narrow, widened):
+        found = set(search.neighbours.select("query_id", "vec_id").collect())
+        assert search.recall == pytest.approx(len(found & exact) / len(exact))
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1, 0]), (2, [2, 0]), (3, [1, 0]), (4, [-1e38, 1e-38]), (5, [0, 1e-40])]
     unusable = [*enumerate([None, [0, 0], [1, None], [1, math.nan], [math.inf, 1], []], start=6), (None, [1, 1])]

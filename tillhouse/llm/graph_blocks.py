@@ -30,11 +30,7 @@ def without_neighbours(vectors: DataFrame, dimensions: int) -> DataFrame:
 
     def encode(batches: Batches) -> Batches:
         for batch in batches:
-            values, sizes = flat_lists(batch["vector"])
-            matrix = np.zeros((len(batch), max(dimensions, sizes.max())))
-            matrix[enumerate_groups(sizes)] = values
-            matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-            codes = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True))[:, :dimensions].astype(np.float16)
+            codes = unit_rows(batch["vector"], dimensions).astype(np.float16)
             yield batch.drop_columns("vector").append_column("code", pa.array([row.tobytes() for row in codes]))
 
     bound_batches(vectors.sparkSession)
@@ -43,6 +39,15 @@ def without_neighbours(vectors: DataFrame, dimensions: int) -> DataFrame:
     return coded.withColumns(empty)
 
 
+def unit_rows(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    """Non-zero vectors scaled to length one, and then cut or filled up with zeros to ``dimensions``."""
+    values, sizes = flat_lists(vectors)
+    matrix = np.zeros((len(vectors), sizes.max(initial=dimensions)))
+    matrix[enumerate_groups(sizes)] = values
+    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+    return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True))[:, :dimensions]
+
+
 def decode(codes: pa.Array) -> np.ndarray:
     """The codes as rows of length one, or of zeros."""
     matrix = np.frombuffer(b"".join(codes.to_pylist()), np.float16).reshape(len(codes), -1).astype(np.float32)

@@ -29,8 +29,8 @@ from tillhouse.operators.joins import lookup
 from tillhouse.storage.scratch import materialize, scratch_space
 
 BEAM_WIDTH = 256
-# A walk goes on for as long as new nodes reach these first places of its beam.
-FRONT_PLACES = 32
+# A walk goes on for as long as new nodes reach the front of its beam: these first places, or this share if more.
+FRONT_PLACES, FRONT_SHARE = 32, 1 / 8
 ENTRY_POINTS = 8
 _NODES_PER_STEP = 8192
 # A walk asks a block about some of its nodes, the ``members``.
@@ -49,7 +49,7 @@ def nearest_neighbours(
     """
     if not 0 < k <= graph.max_results:
         raise ValueError(f"k must lie between 1 and {graph.max_results}, the graph's max_results")
-    front = max(FRONT_PLACES, 2 * (k + 1))
+    front = max(FRONT_PLACES, int(FRONT_SHARE * beam_width), 2 * (k + 1))
     width = max(beam_width, front)
     asked = materialize(usable_vectors(queries).selectExpr("vec_id AS query_id", "vector", "xxhash64(vector) AS node"))
 
@@ -65,7 +65,11 @@ def nearest_neighbours(
         found = materialize(ended.select(F.col("node").alias("query"), F.explode("neighbours").alias("node")))
 
     candidates = lookup(found, graph.nodes, "node", "inner").selectExpr("query AS node", "vector AS other", "vec_ids")
-    scored = lookup(asked, candidates, "node", "inner").withColumn("score", _cosine("vector", "other"))
+    return best_rows(lookup(asked, candidates, "node", "inner").withColumn("score", _cosine("vector", "other")), k)
+
+
+def best_rows(scored: DataFrame, k: int) -> DataFrame:
+    """From nodes (``vec_ids``) with their ``score`` for a ``query_id``, the ``k`` best rows other than the query."""
     rows = scored.select("query_id", F.explode("vec_ids").alias("vec_id"), "score").where("vec_id <> query_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return rows.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

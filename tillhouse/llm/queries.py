@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import attention, decontamination, language, line_dedup, packing, pii, quality, simhash, tokens
-from tillhouse.llm.graph_search import nearest_neighbours
 from tillhouse.llm.html_extraction import extract_main_text
 from tillhouse.llm.neighbour_graph import build_graph
+from tillhouse.llm.recall import search_to_recall
 from tillhouse.llm.tables import read_table, texts_of
 
 SURROGATE_SECRET_SETTING = "spark.tillhouse.llm.surrogateSecret"
@@ -29,9 +29,9 @@ FROM judged GROUP BY doc_id
 
 
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """For every fiftieth embedding, the five nearest of all others."""
+    """For every fiftieth embedding, the five nearest of all others, from a graph search of measured recall."""
     embeddings = read_table(spark, folder, "embeddings")
-    return nearest_neighbours(build_graph(embeddings), embeddings.where("vec_id % 50 = 0"), k=5)
+    return search_to_recall(build_graph(embeddings), embeddings.where("vec_id % 50 = 0"), k=5).neighbours
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

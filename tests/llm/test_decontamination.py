@@ -10,7 +10,7 @@ import numpy as np
 from tests.llm.support import frame, prose, with_clashing_columns
 from tests.support import assert_same_rows
 from tillhouse.llm import queries
-from tillhouse.llm.alignment import align
+from tillhouse.llm.alignment import align, align_all
 from tillhouse.llm.decontamination import contamination_report, drop_contaminated, find_leaks
 from tillhouse.llm.tables import read_table
 
@@ -34,6 +34,16 @@ def test_alignment_equals_the_textbook_recurrence():
         assert score == score_by_hand(item, passage) == score_by_hand(item, passage[start:end])
 
 
+def test_items_aligned_together_get_their_own_alignments():
+    random = np.random.default_rng(2)
+    for _ in range(30):
+        opening, passage = random.integers(8, size=10), random.integers(5, size=20)
+        items = [np.append(opening[: random.integers(11)], random.integers(8, size=n % 5)) for n in range(20)]
+        found = align_all(items, passage)
+        assert found == [align(item, passage) for item in items]
+        assert [alignment.score for alignment in found] == [score_by_hand(item, passage) for item in items]
+
+
 def test_edited_copies_are_found_where_they_stand(spark):
     words, random = QUESTION.split(), Random(2)
     copies = [
@@ -88,6 +98,24 @@ def test_long_items_are_found_in_part_and_shared_instructions_are_no_copy(spark)
     assert_same_rows(leaks.select("doc_id", "item_id"), [(0, 0), (1, 0), (2, 0), (4, 7)])
 
 
+def test_a_passage_or_a_problem_that_many_items_share_is_found(spark):
+    # The passage, the problem and their edited copies are made up for this test.
+    passage, problem, instruction = prose("passage", 100), prose("problem", 40).split(), prose("instruction", 20)
+
+    def variant(words, name, every):
+        return " ".join(f"{name}x{place}" if place % every == 0 else word for place, word in enumerate(words))
+
+    items = [(n, f"{passage} {prose((n, 'question'), 10)}") for n in range(17)]
+    items += [(n, variant(problem, n, 6)) for n in range(100, 140)]
+    items += [(n, f"{instruction} {prose((n, 'task'), 30)}") for n in range(200, 220)]
+    quotes = [passage, " ".join(passage.split()[30:50]), variant(problem, "edited", 6)]
+    quotes += [f"{instruction} {variant(prose((207, 'task'), 30).split(), 'edited', 2)}", instruction]
+    texts = [f"{prose(n, 200)} {quote} {prose(-n, 200)}" for n, quote in enumerate(quotes)]
+    leaks = find_leaks(frame(spark, enumerate(texts)), frame(spark, items, ITEM))
+    copied = enumerate([range(17), range(17), range(100, 140), [207]])
+    assert_same_rows(leaks.select("doc_id", "item_id"), [(doc_id, n) for doc_id, ids in copied for n in ids])
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     docs = with_clashing_columns(frame(spark, [(1, QUESTION), (2, None)]))
     assert_same_rows(drop_contaminated(docs, frame(spark, [], ITEM)), docs)

@@ -7,6 +7,8 @@ from typing import NamedTuple
 import numpy as np
 
 MATCH, MISMATCH, GAP = 2, -1, -1
+# Stands for any word that the passage lacks. Words have 32 bits, so it equals none.
+_ABSENT = 1 << 32
 
 
 class Alignment(NamedTuple):
@@ -18,21 +20,41 @@ class Alignment(NamedTuple):
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> Alignment:
-    """Of several equally good alignments, the one that ends first in the item and then in the passage.
+    """Of several equally good alignments, the one that ends first in the item and then in the passage."""
+    return align_all([item], passage)[0]
+
+
+def align_all(items: list[np.ndarray], passage: np.ndarray) -> list[Alignment]:
+    """``align`` for each item. Equal spans, and the words with which several spans begin, are aligned only once.
 
     Each cell holds ``score * width + start``, so one maximum carries an alignment's start along with its score.
     With a linear gap cost, all gaps within a row come out of one running maximum.
     """
+    present = set(passage.tolist())
+    spans = [_matchable_span(item, present) for item in items]
     width = len(passage) + 1
     fresh = np.arange(width)
     gaps = fresh * GAP * width
-    row, best = fresh, Alignment(0, 0, 0)
-    for word in item:
-        cells = np.maximum(fresh, row + GAP * width)
-        cells[1:] = np.maximum(cells[1:], row[:-1] + np.where(passage == word, MATCH * width, MISMATCH * width))
-        row = np.maximum.accumulate(cells - gaps) + gaps
-        end = int((row // width).argmax())
-        score, start = divmod(int(row[end]), width)
-        if score > best.score:
-            best = Alignment(score, start, end)
-    return best
+    states, previous, found = [(fresh, Alignment(0, 0, 0))], (), {}
+    for span in sorted(set(spans)):
+        done = next((place for place, (a, b) in enumerate(zip(previous, span)) if a != b), len(previous))
+        del states[done + 1 :]
+        row, best = states[done]
+        for word in span[done:]:
+            cells = np.maximum(fresh, row + GAP * width)
+            cells[1:] = np.maximum(cells[1:], row[:-1] + np.where(passage == word, MATCH * width, MISMATCH * width))
+            row = np.maximum.accumulate(cells - gaps) + gaps
+            end = int((row // width).argmax())
+            score, start = divmod(int(row[end]), width)
+            if score > best.score:
+                best = Alignment(score, start, end)
+            states.append((row, best))
+        previous, found[span] = span, best
+    return [found[span] for span in spans]
+
+
+def _matchable_span(item: np.ndarray, present: set[int]) -> tuple[int, ...]:
+    """All that an alignment depends on: the item from the first to the last of its words that are ``present``."""
+    words = [word if word in present else _ABSENT for word in item.tolist()]
+    places = [place for place, word in enumerate(words) if word != _ABSENT]
+    return tuple(words[places[0] : places[-1] + 1]) if places else ()

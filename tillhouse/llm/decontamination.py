@@ -3,9 +3,9 @@
 1. Word frequencies are counted over all documents.
 2. From every word of an item, the shortest n-gram that is unlikely to arise by chance becomes a *seed*. Rarity is
    judged from the words' frequencies and not from the n-gram's own, so an item does not hide by leaking often.
-   Phrases that many items share, such as their instructions, are no seeds for an item that has rarer ones.
 3. Documents are scanned for seeds, and the passages around them are joined to the items on those seeds.
-4. Smith-Waterman alignment scores each distinct pair of a passage and an item.
+4. Smith-Waterman alignment scores each distinct pair of a passage and an item, however many items share the seed.
+5. Alignments that are too weak, or that cover a mere instruction, are no copies; see ``Evidence``.
 
 Words are runs of letters and digits, compared without case, accents, width and invisible characters; each Chinese
 or Japanese character is a word.
@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.alignment import MATCH, align
-from tillhouse.llm.batches import Batches, enumerate_groups, lists_of, map_texts, opens_run
+from tillhouse.llm.alignment import MATCH, align_all
+from tillhouse.llm.batches import Batches, enumerate_groups, lists_of, map_texts, opens_run, runs
 from tillhouse.llm.characters import IGNORED, characters_of, extended, plain_spelling_table, word_hashes
 from tillhouse.llm.tables import same_document, shuffle_partitions, stored_side, text_hash, texts_of
 from tillhouse.operators.joins import lookup
@@ -30,8 +30,8 @@ from tillhouse.storage.scratch import materialize, scratch_space
 SEED_CHANCE = 1e-8
 # An n-gram of this many words is a seed whatever its words.
 LONGEST_SEED = 6
-# A seed may occur in this many times as many items as the rarest seed of its item.
-MAX_SEED_SHARING = 16
+# A seed is common if it occurs in more than this many times as many items as the rarest seed of its window.
+COMMON_SEED_SHARING = 16
 # A longer item is aligned in overlapping windows of this many words, which bounds every passage and alignment.
 WINDOW_WORDS, _WINDOW_STEP = 128, 96
 
@@ -47,11 +47,17 @@ class Evidence(NamedTuple):
 
     It needs ``share`` of the item's words, but at least ``min_words`` or all of a shorter item, and
     ``enough_words`` suffice for any item.
+
+    The words of an item's common seeds are its instruction if they are at most ``instruction_share`` of it, or of
+    the window of a long item. If they are more, they are its substance, like a reading passage with many questions.
+    An alignment with an instruction also needs one of the item's other seeds, or must be longer than the instruction
+    by ``min_words`` or by ``share`` of the other words. With an ``instruction_share`` of 0, nothing is an instruction.
     """
 
     share: float = 0.4
     min_words: int = 8
     enough_words: int = 13
+    instruction_share: float = 0.5
 
 
 class _Words(NamedTuple):
@@ -78,7 +84,7 @@ def find_leaks(
     named = benchmark.select("item_id", F.col("text").cast("string")).withColumn("item", F.xxhash64("text"))
     with scratch_space() as keep:
         windows = keep(_item_windows(named.select("item", "text").distinct(), _word_surprisals(texts), seed_chance))
-        seeds = stored_side(_distinctive_seeds(windows))
+        seeds = stored_side(_marked_seeds(windows))
         # A copy with as many insertions as matches still lies within this distance of any of its seeds.
         reach = 2 * (windows.agg(F.max(F.size("words"))).first()[0] or 0)
         found = _passages_at_seeds(texts, _seed_bitmap(seeds), reach)
@@ -86,8 +92,9 @@ def find_leaks(
         passages = keep(places.select("passage", "words", "seeds").dropDuplicates(["passage"]))
 
         hits = passages.select("passage", F.explode("seeds").alias("seed")).join(seeds, "seed")
-        pairs = lookup(hits.select("passage", "window").distinct(), passages.drop("seeds"), "passage", "inner")
-        pairs = lookup(pairs, windows.selectExpr("window", "item", "words AS item_words"), "window", "inner")
+        pairs = hits.groupBy("passage", "window").agg(F.bool_and("common").alias("only_common"))
+        pairs = lookup(pairs, passages.drop("seeds"), "passage", "inner")
+        pairs = lookup(pairs, _with_common_words(windows, seeds), "window", "inner")
         copies = lookup(places.drop("words", "seeds"), keep(_aligned(pairs, evidence)), "passage", "inner")
 
         copy = F.expr("struct(-similarity AS rank, starts[first] AS start, ends[last] AS end)")
@@ -138,13 +145,16 @@ def _word_surprisals(texts: DataFrame) -> np.ndarray:
 
 
 def _item_windows(items: DataFrame, surprisals: np.ndarray, seed_chance: float) -> DataFrame:
-    """Each ``window`` of each ``item``, with the hashes of its ``words`` and of the ``seeds`` that start in it."""
+    """Each ``window`` of each ``item``, with the hashes of its ``words`` and of the ``seeds`` that start in it.
+
+    Seed ``i`` starts at word ``i`` and has ``seed_sizes[i]`` words.
+    """
     shared, folding = items.sparkSession.sparkContext.broadcast(surprisals), plain_spelling_table()
 
     def task(batches: Batches) -> Batches:
         for batch in batches:
             words = _words(batch["text"], folding)
-            seeds, is_seed = _shortest_rare_ngrams(words, shared.value, seed_chance)
+            seeds, seed_sizes, is_seed = _shortest_rare_ngrams(words, shared.value, seed_chance)
             sizes = np.diff(words.offsets)
             excess = np.maximum(sizes - WINDOW_WORDS, 0)
             text, number = enumerate_groups(-(-excess // _WINDOW_STEP) + 1)
@@ -152,20 +162,22 @@ def _item_windows(items: DataFrame, surprisals: np.ndarray, seed_chance: float)
             window, place = enumerate_groups(lengths)
             members = (words.offsets[text] + np.minimum(number * _WINDOW_STEP, excess[text]))[window] + place
             seeded = is_seed[members]
+            seed_counts = np.bincount(window[seeded], minlength=len(text))
             yield pa.record_batch(
                 {
                     "item": batch["item"].take(text),
                     "window": np.asarray(batch["item"])[text] + number,
                     "words": lists_of(_compact(words.hashes[members]), lengths),
-                    "seeds": lists_of(seeds[members[seeded]], np.bincount(window[seeded], minlength=len(text))),
+                    "seeds": lists_of(seeds[members[seeded]], seed_counts),
+                    "seed_sizes": lists_of(seed_sizes[members[seeded]].astype(np.int32), seed_counts),
                 }
             )
 
-    return map_texts(items, task, "item long, window long, words array<int>, seeds array<long>")
+    return map_texts(items, task, "item long, window long, words array<int>, seeds array<long>, seed_sizes array<int>")
 
 
-def _shortest_rare_ngrams(words: _Words, surprisals: np.ndarray, chance: float) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, the hash of the shortest rare n-gram from there on, and whether its text is long enough."""
+def _shortest_rare_ngrams(words: _Words, surprisals: np.ndarray, chance: float) -> tuple[np.ndarray, ...]:
+    """For each word, the hash and length of the shortest rare n-gram from there on, and whether it fits its text."""
     position = np.arange(len(words.hashes))
     surprise = np.cumsum(np.append(0.0, surprisals[_frequency_bucket(words.hashes)]))
     lengths = np.clip(np.searchsorted(surprise, surprise[:-1] - np.log(chance)) - position, 2, LONGEST_SEED)
@@ -174,14 +186,26 @@ def _shortest_rare_ngrams(words: _Words, surprisals: np.ndarray, chance: float)
     for length in range(2, LONGEST_SEED + 1):
         grams, chosen = extended(grams, words.hashes), position[fits & (lengths == length)]
         seeds[chosen] = grams[chosen]
-    return seeds.view(np.int64), fits
+    return seeds.view(np.int64), lengths, fits
 
 
-def _distinctive_seeds(windows: DataFrame) -> DataFrame:
-    seeds = windows.select("item", "window", F.explode(F.array_distinct("seeds")).alias("seed"))
+def _marked_seeds(windows: DataFrame) -> DataFrame:
+    """Every ``seed`` of every ``window``, its ``first`` and ``last`` word there, and whether it is ``common``."""
+    seeds = windows.selectExpr("*", "posexplode(seeds) AS (first, seed)").selectExpr(
+        "item", "window", "seed", "first", "least(first + seed_sizes[first], size(words)) - 1 AS last"
+    )
     counted = lookup(seeds, seeds.groupBy("seed").agg(F.count_distinct("item").alias("items")), "seed", "inner")
-    compared = counted.withColumn("fewest", F.min("items").over(Window.partitionBy("window")))
-    return compared.where(F.col("items") <= MAX_SEED_SHARING * F.col("fewest")).select("window", "seed")
+    common = F.col("items") > COMMON_SEED_SHARING * F.min("items").over(Window.partitionBy("window"))
+    return counted.select("window", "seed", "first", "last", common.alias("common"))
+
+
+def _with_common_words(windows: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each window's ``item_words``, how many are ``common_words``, and a ``family`` of windows that share those."""
+    covered = seeds.where("common").selectExpr("window", "seed", "explode(sequence(first, last)) AS place")
+    totals = covered.groupBy("window").agg(F.size(F.collect_set("place")).alias("n"), F.min("seed").alias("seed"))
+    return lookup(windows, totals, "window").selectExpr(
+        "window", "item", "words AS item_words", "coalesce(n, 0) AS common_words", "coalesce(seed, window) AS family"
+    )
 
 
 def _seed_bitmap(seeds: DataFrame) -> np.ndarray:
@@ -258,17 +282,24 @@ def _aligned(pairs: DataFrame, evidence: Evidence) -> DataFrame:
 
     def task(batches: Batches) -> Batches:
         for batch in batches:
-            both = zip(batch["item_words"], batch["words"])
-            found = np.array([align(np.asarray(item.values), np.asarray(words.values)) for item, words in both])
-            columns = [batch["passage"], batch["item"], batch["item_words"].value_lengths(), *found.T.astype(np.int32)]
-            yield pa.record_batch(columns, ["passage", "item", "size", "score", "first", "end"])
+            found = []
+            for run in runs(np.asarray(batch["passage"])):
+                items = [np.asarray(item.values) for item in batch["item_words"][run]]
+                found += align_all(items, np.asarray(batch["words"][run.start].values))
+            measures = [batch["item_words"].value_lengths(), *np.array(found, np.int32).T]
+            kept = batch.select(["passage", "item", "only_common", "common_words"])
+            yield pa.record_batch([*kept.columns, *measures], [*kept.column_names, "size", "score", "first", "end"])
 
     # Alignment is costly for its bytes, so it gets all partitions however few the pairs are.
-    spread = pairs.repartition(shuffle_partitions(pairs), "passage", "window")
-    aligned = spread.mapInArrow(task, "passage long, item long, size int, score int, first int, end int")
+    spread = pairs.repartition(shuffle_partitions(pairs), "passage", "family").sortWithinPartitions("passage", "family")
+    schema = "passage long, item long, only_common boolean, common_words int, size int, score int, first int, end int"
+    aligned = spread.mapInArrow(task, schema)
     size, matched = F.col("size"), F.col("score") / MATCH
     needed = F.least(F.greatest(evidence.share * size, F.lit(evidence.min_words)), F.lit(evidence.enough_words), size)
-    copies = aligned.where(matched >= needed).withColumn("similarity", matched / size)
+    common, length = F.col("common_words"), F.col("end") - F.col("first")
+    goes_beyond = length - common >= F.least(evidence.share * (size - common), F.lit(evidence.min_words))
+    mere_instruction = F.col("only_common") & (common <= evidence.instruction_share * size) & ~goes_beyond
+    copies = aligned.where((matched >= needed) & ~mere_instruction).withColumn("similarity", matched / size)
     return copies.selectExpr("passage", "item", "similarity", "first", "end - 1 AS last")
 
 

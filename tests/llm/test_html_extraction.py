@@ -16,7 +16,7 @@ from tillhouse.llm import queries
 from tillhouse.llm.dom import parse
 from tillhouse.llm.html_extraction import extract_main_text, induce_wrappers
 from tillhouse.llm.tables import read_table
-from tillhouse.llm.wrapper import MAX_SLOTS, from_json, main_blocks, merged, simple_tree_matching, to_json, wrapper_of
+from tillhouse.llm.wrapper import finished, from_json, main_blocks, merged, simple_tree_matching, to_json, wrapper_of
 
 PAGE = "page_id long, url string, html string"
 SCRAPS = "< > </ <p> </p> <div> </div> <a </a> <li> <h1> <nav> <!-- = ' & x".split()
@@ -103,8 +103,17 @@ def test_an_article_stays_content_when_nearly_all_pages_are_copies_of_it():
 
 def test_a_wrapper_stays_bounded_and_pages_stay_whole():
     pages = ["".join(f"<p class={prose((n, k), 3).replace(' ', '')}>{n} {k}" for k in range(400)) for n in range(5)]
-    assert len(reduce(merged, (wrapper_of(parse(page)) for page in pages)).walk()) <= MAX_SLOTS
-    assert extracted(pages[0], pages[1:]) == [f"0 {k}" for k in range(400)]
+    wrapper = finished(reduce(merged, (wrapper_of(parse(page)) for page in pages)))
+    assert len(wrapper.walk()) <= 1000
+    assert extracted(pages[0], pages[1:]) == main_blocks(parse(pages[0]), wrapper) == [f"0 {k}" for k in range(400)]
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_layout_is_learned_beside_more_than_a_thousand_other_slots(spark, order):
+    tables = [f"<table>{f'<tr><th>key<td>{n}' * 500}</table>" for n in range(2)]
+    rows = [(n, f"//daily.example/{n}", html) for n, html in enumerate([*tables, *map(unmarked_page, range(2, 10))])]
+    texts = extract_main_text(frame(spark, rows[::order], PAGE).coalesce(1)).where("page_id >= 2")
+    assert_same_rows(texts.drop("url"), [(n, "\n\n".join(article(n))) for n in range(2, 10)])
 
 
 def test_all_pages_of_a_host_shape_its_wrapper_and_odd_rows_pass(shuffling_spark):

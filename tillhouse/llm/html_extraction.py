@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import Batches, bound_batches, utf8_texts
 from tillhouse.llm.dom import Node, parse
 from tillhouse.llm.tables import stored_side
-from tillhouse.llm.wrapper import Slot, from_json, main_blocks, merged, to_json, wrapper_of
+from tillhouse.llm.wrapper import Slot, finished, from_json, main_blocks, merged, to_json, wrapper_of
 
 _WRAPPER_SCHEMA = "host string, wrapper string"
 _HOSTS_IN_MEMORY = 256
@@ -33,10 +33,16 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         parts = (zip(_hosts(batch), map(from_json, batch["wrapper"].to_pylist())) for batch in batches)
         return _reduce(pair for part in parts for pair in part)
 
+    def finish_wrappers(batches: Batches) -> Batches:
+        for batch in align_wrappers(batches):
+            whole = map(from_json, batch["wrapper"].to_pylist())
+            yield _as_batch(dict(zip(_hosts(batch), map(finished, whole))))
+
     wrappers = _with_host(pages).select("host", "html").dropna().mapInArrow(align_pages, _WRAPPER_SCHEMA)
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_SALTS))], ["host"]):
+    salt = F.pmod(F.xxhash64("wrapper"), F.lit(_SALTS))
+    for keys, task in ((["host", salt], align_wrappers), (["host"], finish_wrappers)):
         grouped = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
-        wrappers = grouped.mapInArrow(align_wrappers, _WRAPPER_SCHEMA)
+        wrappers = grouped.mapInArrow(task, _WRAPPER_SCHEMA)
     return wrappers
 
 
@@ -80,7 +86,7 @@ def _trees(batch: pa.RecordBatch) -> Iterator[Node]:
 
 
 def _reduce(parts: Iterable[tuple[str, Slot]]) -> Batches:
-    """Merge wrappers by host in bounded memory. If the parts are sorted by host, each host comes out once."""
+    """Merge wrappers by host, a few hosts at a time. If the parts are sorted by host, each host comes out once."""
     held: dict[str, Slot] = {}
     for host, wrapper in parts:
         if host not in held and len(held) == _HOSTS_IN_MEMORY:

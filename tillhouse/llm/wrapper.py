@@ -6,9 +6,9 @@ a wrapper of one page, and two wrappers merge into one, so a host's wrapper can
 
 from __future__ import annotations
 
-import heapq
 import json
 import zlib
+from collections import Counter
 from typing import NamedTuple
 
 from tillhouse.llm.dom import Node
@@ -17,8 +17,6 @@ from tillhouse.llm.dom import Node
 # A large host always has a few pages that deviate, such as error pages.
 TEMPLATE_SHARE = 0.9
 MIN_WITNESSES = 4
-# A wrapper forgets its rarest slots beyond this many. A node without a slot is judged from its own page.
-MAX_SLOTS = 1000
 # The article lies in a child that holds at least this share of its parent's varying text.
 DOMINANT_SHARE = 0.6
 MAX_LINK_SHARE = 0.6
@@ -112,15 +110,23 @@ def wrapper_of(page: Node) -> Slot:
 
 
 def merged(wrapper: Slot | None, other: Slot) -> Slot:
-    """The wrapper of both sets of pages. Its arguments are used up."""
-    if wrapper is not None:
-        _absorb(wrapper, other, simple_tree_matching(wrapper, other)[1])
-    slots = (wrapper or other).walk()
-    if len(slots) > MAX_SLOTS:
-        kept = set(heapq.nlargest(MAX_SLOTS, slots, key=lambda slot: slot.pages))
-        for slot in kept:
-            slot.children = [child for child in slot.children if child in kept]
-    return slots[0]
+    """The wrapper of both sets of pages, with every slot of either. Its arguments are used up."""
+    if wrapper is None:
+        return other
+    _absorb(wrapper, other, simple_tree_matching(wrapper, other)[1])
+    return wrapper
+
+
+def finished(wrapper: Slot) -> Slot:
+    """The wrapper of all of a host's pages, without the slots that only one node of one page can be aligned with.
+
+    Such a slot says nothing that its node does not say itself. The argument is used up.
+    """
+    labels = Counter(child.label for child in wrapper.children)
+    # Slots of equal label compete for nodes by what lies below them, so they stay whole.
+    kept = (child for child in wrapper.children if child.pages > 1 or labels[child.label] > 1)
+    wrapper.children = [child if labels[child.label] > 1 else finished(child) for child in kept]
+    return wrapper
 
 
 def to_json(wrapper: Slot) -> str:

@@ -6,6 +6,7 @@ import re
 from functools import reduce
 from html import unescape
 from itertools import batched
+from random import Random
 
 import pytest
 from hypothesis import given, settings, strategies
@@ -26,6 +27,19 @@ def extracted(html, site=()):
     return main_blocks(parse(html), reduce(merged, (wrapper_of(parse(page)) for page in [html, *site])))
 
 
+def matching_by_hand(left, right):
+    row = [(0, [])] * (len(right.children) + 1)
+    for i, a in enumerate(left.children):
+        above, row = row, [(0, [])]
+        for j, b in enumerate(right.children):
+            choices = [above[j + 1], row[j]]
+            if a.label == b.label:
+                size, below = matching_by_hand(a, b)
+                choices.append((above[j][0] + size, [*above[j][1], (i, j, below)]))
+            row.append(max(choices, key=lambda choice: choice[0]))
+    return row[-1][0] + 1, row[-1][1]
+
+
 def article(number):
     return [f"Title {number}", *(prose((number, place), 30) for place in range(1 + number % 4))]
 
@@ -78,6 +92,33 @@ def test_tree_matching_keeps_order_and_parentage():
     assert simple_tree_matching(left, right) == (5, [(0, 1, [(1, 0, [])]), (1, 3, [(0, 0, [])])])
 
 
+def test_an_inserted_sibling_shifts_nothing_in_a_nested_page():
+    def page(number, inserted=""):
+        parts = "".join(f"<p class={name}>{prose((number, name), 20)}" for name in "abcdefghijk")
+        column = f"<div class=col>{inserted}{parts}<p class=z>Thanks for reading</div>"
+        return f"<div class=row>{column * 3}</div>" * 10
+
+    longer = page(0, "<h2>Update</h2>")
+    assert simple_tree_matching(parse(longer), parse(page(1))) == matching_by_hand(parse(longer), parse(page(1)))
+    column = ["Update", *(prose((0, name), 20) for name in "abcdefghijk")]
+    assert extracted(longer, map(page, range(1, 6))) == column * 30
+
+
+def test_tree_matching_equals_the_textbook_recurrence_at_any_size():
+    random = Random(3)
+
+    def markup(children, depth):
+        tags = random.choices(["div", "section", "ul"], k=children)
+        return "".join(f"<{tag}>{markup(random.randrange(depth), depth - 1)}</{tag}>" for tag in tags) or "x"
+
+    for children, depth in [*[(n % 9, 5) for n in range(200)], (600, 3)]:
+        left, right = parse(markup(children, depth)), parse(markup(children + random.randrange(3), depth))
+        assert simple_tree_matching(left, right) == matching_by_hand(left, right)
+    rows = "<tr><th>a<td>b" * 5000
+    plain, captioned = parse(f"<table>{rows}"), parse(f"<table><caption>c</caption>{rows}")
+    assert simple_tree_matching(plain, captioned)[0] == len(plain.walk())
+
+
 def test_constant_texts_are_template_only_once_different_pages_show_them():
     assert extracted(unmarked_page(0), map(unmarked_page, range(1, 5))) == article(0)
     copy = "<article><h1>Title</h1><p>Body</article>"

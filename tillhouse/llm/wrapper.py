@@ -1,7 +1,7 @@
 """A wrapper is the tree that results from aligning many pages of one host, with what each of its slots held.
 
-Alignment is simple tree matching (Yang, "Identifying syntactic differences between two programs", 1991). A page is
-a wrapper of one page, and two wrappers merge into one, so a host's wrapper can be reduced from any number of parts.
+Alignment is simple tree matching. A page is a wrapper of one page, and two wrappers merge into one, so a host's
+wrapper can be reduced from any number of parts.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections import Counter
 from typing import NamedTuple
 
 from tillhouse.llm.dom import Node
+from tillhouse.llm.tree_matching import Matching, simple_tree_matching
 
 # A text is template if a slot held it on this share of its pages, and this many of those had different articles.
 # A large host always has a few pages that deviate, such as error pages.
@@ -21,7 +22,6 @@ MIN_WITNESSES = 4
 DOMINANT_SHARE = 0.6
 MAX_LINK_SHARE = 0.6
 
-_MATCHING_CELLS = 100_000
 _ARTICLES = frozenset(["article", "main"])
 _CONTAINERS = frozenset("article center div form main section table td tr".split())
 _PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
@@ -62,37 +62,6 @@ class Slot:
         return [self, *(slot for child in self.children for slot in child.walk())]
 
 
-# Pairs of aligned children, by their positions, each with the alignment of their own children.
-Matching = list[tuple[int, int, "Matching"]]
-
-
-def simple_tree_matching(left: Slot | Node, right: Slot | Node, cells: int = _MATCHING_CELLS) -> tuple[int, Matching]:
-    """The largest matching of equally labelled nodes that keeps order and parentage, and its size.
-
-    The pairs of children share their parents' budget of table ``cells``. Where that does not suffice, as for
-    long tables, children are aligned by position, so no page takes time in the square of its size.
-    """
-    if not (left.children and right.children):
-        return 1, []
-    if len(left.children) * len(right.children) > cells:
-        pairs = [(index, a, b) for index, (a, b) in enumerate(zip(left.children, right.children)) if a.label == b.label]
-        found = [(index, *simple_tree_matching(a, b, cells // len(pairs))) for index, a, b in pairs]
-        return 1 + sum(size for _, size, _ in found), [(index, index, below) for index, _, below in found]
-
-    candidates = sum(a.label == b.label for a in left.children for b in right.children)
-    row: list[tuple[int, Matching]] = [(0, [])] * (len(right.children) + 1)
-    for i, a in enumerate(left.children):
-        above, row = row, [(0, [])]
-        for j, b in enumerate(right.children):
-            best = above[j + 1] if above[j + 1][0] >= row[j][0] else row[j]
-            if a.label == b.label:
-                size, below = simple_tree_matching(a, b, cells // candidates)
-                if above[j][0] + size > best[0]:
-                    best = above[j][0] + size, [*above[j][1], (i, j, below)]
-            row.append(best)
-    return row[-1][0] + 1, row[-1][1]
-
-
 def wrapper_of(page: Node) -> Slot:
     """The wrapper of a single page. Its longest title, paragraph and block of any kind stand for its article."""
     plain = [(node.tag, block.text) for node in _outside_furniture(page) for block in node.blocks]

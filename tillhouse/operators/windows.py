@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillhouse.functions.rows import with_columns_once
-from tillhouse.functions.sql import Sql, listed, named
+from tillhouse.functions.sql import Sql, all_filled, listed, named
 from tillhouse.operators.skew import as_tuple, find_skew, sample
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -116,6 +116,16 @@ def following(value: Sql) -> Measure:
     return _neighbour("lead", "min_by", value)
 
 
+def first_of(value: Sql) -> Measure:
+    """Whether no earlier row of the group has this value; in a cut group, null stands for true in its slice."""
+    return Measure(
+        local=lambda rows: f"{_Window([*rows.partition, value], rows.order).apply('row_number()')} = 1",
+        summary="count(*)",
+        carry=lambda count: count,
+        combine=lambda local, carry: f"IF({local} AND {carry} IS NOT NULL, NULL, {local})",
+    )
+
+
 def with_window(
     rows: DataFrame,
     measures: Mapping[str, Measure],
@@ -124,6 +134,7 @@ def with_window(
     order: Sequence[Sql] = (),
     key: Sequence[str],
     parents: DataFrame | None = None,
+    keep_childless: bool = False,
 ) -> DataFrame:
     """Add one column per measure, computed over each ``group`` in ``order``.
 
@@ -132,12 +143,14 @@ def with_window(
     ``rows`` is computed twice; see ``materialize_if_large``.
 
     ``parents`` has at most one row per group, whose columns are attached to the group's rows. That left
-    join reuses the window's partitioning, so the rows are shuffled only once for both.
+    join reuses the window's partitioning, so the rows are shuffled only once for both. With ``keep_childless``, a
+    parent without rows gets one, which is null in all other columns.
     """
+    how = "full" if keep_childless else "left"
     order = [*order, *(name for name in key if name not in group)]
     cuts = _choose_cuts(rows, key, group, order)
     if not cuts:
-        measured = _with_local_values(rows, measures, _Window(group, order), parents)
+        measured = _with_local_values(rows, measures, _Window(group, order), parents, how)
         return measured.withColumns({name: F.expr(measure.combine(name, "NULL")) for name, measure in measures.items()})
 
     sliced = _with_slice(rows.selectExpr("*", _sort_key(group, order)), cuts)
@@ -146,18 +159,21 @@ def with_window(
     if parents is not None:
         slices = rows.sparkSession.range(1).select(F.posexplode(_constant(cuts, sliced)["group"]))
         slices = F.broadcast(slices.selectExpr("pos + 1 AS _slice", "col AS _group"))
-        per_slice = parents.join(slices, F.expr(f"{as_tuple(group)} = _group"), "left")
+        is_own_slice = f"{as_tuple(group)} = _group AND {all_filled(group) or 'true'}"
+        per_slice = parents.join(slices, F.expr(is_own_slice), "left")
         parents = per_slice.fillna(_UNCUT, ["_slice"]).drop("_group")
-    measured = _with_local_values(sliced, measures, _Window([*group, "_slice"], order), parents)
+    measured = _with_local_values(sliced, measures, _Window([*group, "_slice"], order), parents, how)
+    if keep_childless:
+        measured = measured.where(f"{_SORT_KEY} IS NOT NULL OR _slice = {_UNCUT}")
     combined = {name: F.expr(measure.combine(name, f"_carry_{name}")) for name, measure in measures.items()}
     return measured.join(carries, "_slice", "left").withColumns(combined).drop(_SORT_KEY, *carries.columns)
 
 
 def _with_local_values(
-    rows: DataFrame, measures: Mapping[str, Measure], window: _Window, parents: DataFrame | None
+    rows: DataFrame, measures: Mapping[str, Measure], window: _Window, parents: DataFrame | None, how: str
 ) -> DataFrame:
     measured = rows.selectExpr("*", *named({name: measure.local(window) for name, measure in measures.items()}))
-    return measured if parents is None else measured.join(parents, list(window.partition), "left")
+    return measured if parents is None else measured.join(parents, list(window.partition), how)
 
 
 def _choose_cuts(rows: DataFrame, key: Sequence[str], group: Sequence[str], order: Sequence[Sql]) -> list[str]:

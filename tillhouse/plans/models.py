@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame
 from tillhouse.entities import ENTITIES, Entity
 from tillhouse.plans import gold, silver
 
+SALES = "sales"
+"""An input that is no table of the warehouse: ``silver.sales`` of the ``SALES_TABLES``, joined once per rebuild."""
+
+SALES_TABLES = ("bronze_items", "bronze_orders", "bronze_customers", "bronze_products")
+
 
 @dataclass(frozen=True)
 class Model:
@@ -23,19 +28,22 @@ class Model:
     def name(self) -> str:
         return self.compute.__name__
 
+    @property
+    def tables(self) -> set[str]:
+        """The tables behind the inputs."""
+        return {table for name in self.inputs for table in (SALES_TABLES if name == SALES else [name])}
 
-_SALES = ("bronze_items", "bronze_orders", "bronze_customers", "bronze_products")
 
 BRONZE = {entity.bronze_table: entity for entity in ENTITIES}
 MODELS = (
     Model("silver", silver.silver_customers, ("bronze_customers", "bronze_orders")),
     Model("silver", silver.silver_orders, ("bronze_orders", "bronze_customers", "bronze_stores")),
-    Model("silver", silver.silver_items, _SALES),
+    Model("silver", silver.silver_items, (SALES,)),
     Model("silver", silver.silver_products, ("bronze_products", "bronze_items", "bronze_supplies")),
     Model("silver", silver.silver_stores, ("bronze_stores", "bronze_orders")),
     Model("silver", silver.silver_supplies, ("bronze_supplies", "bronze_products")),
-    Model("silver", silver.silver_customers_products, _SALES),
-    Model("silver", silver.silver_customer_order_items, _SALES),
+    Model("silver", silver.silver_customers_products, (SALES,)),
+    Model("silver", silver.silver_customer_order_items, (SALES, "bronze_orders", "bronze_customers")),
     Model("gold", gold.dim_customers, ("silver_customers",)),
     Model("gold", gold.dim_dates, ("silver_orders", "silver_stores")),
     Model("gold", gold.dim_product_types, ("silver_products",)),
@@ -57,7 +65,7 @@ def with_inputs(names: Collection[str]) -> set[str]:
     needed = set(names)
     for model in reversed(MODELS):
         if model.name in needed:
-            needed.update(model.inputs)
+            needed.update(model.tables)
     return needed
 
 

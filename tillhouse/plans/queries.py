@@ -234,8 +234,7 @@ def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sold items with their order, customer and product, numbered within the order."""
-    items, *parents = current_tables(spark, data_dir, ITEMS, ORDERS, CUSTOMERS, PRODUCTS)
-    return _publish("silver_items", silver.silver_items(materialize_if_large(items), *parents))
+    return _publish("silver_items", silver.silver_items(_sales(spark, data_dir)))
 
 
 def silver_supplies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,15 +244,15 @@ def silver_supplies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_customers_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer bought of each product."""
-    sales = current_tables(spark, data_dir, ITEMS, ORDERS, CUSTOMERS, PRODUCTS)
-    return _publish("silver_customers_products", silver.silver_customers_products(*sales))
+    return _publish("silver_customers_products", _silver_customers_products(spark, data_dir))
 
 
 def silver_customer_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer with all orders and items in detail."""
-    items, orders, *parents = current_tables(spark, data_dir, ITEMS, ORDERS, CUSTOMERS, PRODUCTS)
-    read_twice = materialize_if_large(orders.select("order_id", "customer_id", "ordered_at"))
-    return _publish("silver_customer_order_items", silver.silver_customer_order_items(items, read_twice, *parents))
+    items, orders, customers, products = current_tables(spark, data_dir, ITEMS, ORDERS, CUSTOMERS, PRODUCTS)
+    items, orders = map(materialize_if_large, (items, orders))
+    sales = silver.sales(items, orders, customers, products)
+    return _publish("silver_customer_order_items", silver.silver_customer_order_items(sales, orders, customers))
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,15 +297,26 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item facts, with customer, date key, position in the order and revenue."""
-    items, *parents = current_tables(spark, data_dir, ITEMS, ORDERS, PRODUCTS)
-    details = silver.item_details(materialize_if_large(items), *parents)
+    items, products = current_tables(spark, data_dir, ITEMS, PRODUCTS)
+    items = materialize_if_large(items)
+    details = silver.item_details(items, current_rows(spark, data_dir, ORDERS), products)
     return _publish("fact_order_items", gold.fact_order_items(details))
 
 
 def fact_customer_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts per customer and product, with order counts and amounts."""
-    sales = current_tables(spark, data_dir, ITEMS, ORDERS, CUSTOMERS, PRODUCTS)
-    return _publish("fact_customer_products", gold.fact_customer_products(silver.silver_customers_products(*sales)))
+    return _publish("fact_customer_products", gold.fact_customer_products(_silver_customers_products(spark, data_dir)))
+
+
+def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    items, products = current_tables(spark, data_dir, ITEMS, PRODUCTS)
+    items = materialize_if_large(items)
+    return silver.sales(items, *current_tables(spark, data_dir, ORDERS, CUSTOMERS), products)
+
+
+def _silver_customers_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    sales = _sales(spark, data_dir).drop("item_id", "item_number_in_order", "ordered_at", "product_description")
+    return silver.silver_customers_products(materialize_if_large(sales))
 
 
 def _silver_supplies(spark: SparkSession, data_dir: str) -> DataFrame:

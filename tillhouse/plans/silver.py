@@ -1,6 +1,7 @@
 """The silver layer: bronze rows enriched with their neighbours, totals, sequences and ranks.
 
-Every function takes bronze tables, which hold each key once. Totals are aggregated before they are joined.
+Every function takes bronze tables, which hold each key once, or the ``sales`` joined from them. Totals are
+aggregated before they are joined.
 Joins on a repeating column and all windows go through ``tillhouse.operators``, so a dominant customer,
 order or product is spread over many tasks.
 """
@@ -13,13 +14,14 @@ from pyspark.sql import functions as F
 from tillhouse.entities import ITEMS, ORDERS, PRODUCTS, SUPPLIES
 from tillhouse.functions import money
 from tillhouse.operators import windows
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.skew import materialize_if_large
+from tillhouse.operators.skew import materialize_if_large, will_be_broadcast
 from tillhouse.operators.windows import with_window
-from tillhouse.plans.parents import with_customer, with_order, with_product, with_store
+from tillhouse.plans.parents import with_customer, with_product, with_store
 
 HIGH_VALUE_THRESHOLD = 5000
 
+_PLACE_IN_ORDER = {"item_number_in_order": windows.position(), "items_in_order": windows.group_count()}
+
 
 def customer_segment(amount: Column, threshold: int = HIGH_VALUE_THRESHOLD) -> Column:
     """Label a customer by lifetime purchases. One whose orders add up to nothing counts as having none."""
@@ -105,14 +107,32 @@ def silver_orders(orders: DataFrame, customers: DataFrame, stores: DataFrame) ->
 
 def item_details(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Number each item within its order and attach the columns of its order and its product."""
-    measures = {"item_number_in_order": windows.position(), "items_in_order": windows.group_count()}
-    numbered = with_window(items, measures, group=["order_id"], key=ITEMS.key, parents=orders)
+    numbered = with_window(items, _PLACE_IN_ORDER, group=["order_id"], key=ITEMS.key, parents=orders)
     return with_product(numbered, products.withColumnRenamed("price", "item_price"), "left", source=items)
 
 
-def silver_items(items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def sales(items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Every item, numbered, with its order, customer and product, and one row for each order without items.
+
+    Three silver tables are cut from these rows. Stored once, they spare each of them its own shuffles of the items.
+    """
+    orders = orders.selectExpr("order_id", "customer_id", "ordered_at", "true AS is_known_order")
+    buyers = with_customer(orders, customers.selectExpr("*", "true AS is_known_customer"), "left")
+    catalogue = products.selectExpr("* EXCEPT (price)", "price AS item_price", "true AS is_known_product")
+    measures = {**_PLACE_IN_ORDER, "is_first_of_product": windows.first_of("product_sku")}
+
+    def in_orders(rows: DataFrame) -> DataFrame:
+        return with_window(rows, measures, group=["order_id"], key=ITEMS.key, parents=buyers, keep_childless=True)
+
+    # The shuffle by order comes last either way: an order's items then lie together, and its columns compress well.
+    if will_be_broadcast(catalogue):
+        return with_product(in_orders(items), catalogue, "left", source=items)
+    return in_orders(with_product(items, catalogue, "left"))
+
+
+def silver_items(sales: DataFrame) -> DataFrame:
     """Every sold item with its order, customer and product; unknown ones leave nulls."""
-    return item_details(items, with_customer(orders, customers, "left"), products).selectExpr(
+    return sales.where("item_id IS NOT NULL").selectExpr(
         "item_id",
         "order_id",
         "customer_id",
@@ -142,39 +162,44 @@ def silver_supplies(supplies: DataFrame, products: DataFrame) -> DataFrame:
     return _as_total(described, "total_supply_cost_for_product")
 
 
-def silver_customers_products(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame
-) -> DataFrame:
+def silver_customers_products(sales: DataFrame) -> DataFrame:
     """What each customer bought of each product. Unknown customers and products are totalled under null.
 
-    The average is taken per item, so it is the product's price and not the size of an order. Orders are
-    joined last: the rows are then partitioned by order, and counting distinct orders needs no extra shuffle.
+    The average is taken per item, so it is the product's price and not the size of an order. An order counts
+    through its first item of the product. Only items that cannot tell whether they are the first, those of unknown
+    products or of very large orders, are grouped by order. So ``sales`` is read twice.
     """
-    buyers = with_customer(orders, customers.selectExpr("*", "customer_id AS known_customer"), "left")
-    priced = with_product(items, products.selectExpr("*", "product_sku AS known_product"), "left")
-    pair = ["known_customer", "customer_name", "known_product", "product_name"]
+    pair = ["customer_id", "customer_name", "product_sku", "product_name"]
+    bought = sales.where("items_in_order IS NOT NULL").selectExpr(
+        "IF(is_known_customer, customer_id, NULL) AS customer_id",
+        "customer_name",
+        "IF(is_known_product, product_sku, NULL) AS product_sku",
+        "product_name",
+        "IF(is_known_order, order_id, NULL) AS order_id",
+        "IF(is_known_product, is_first_of_product, NULL) AS is_first",
+        "item_price AS amount",
+        "bigint(item_price IS NOT NULL) AS priced_items",
+    )
     per_order = (
-        with_order(priced, buyers.selectExpr("*", "true AS is_known_order"), "left", source=items)
-        .groupBy("order_id", "is_known_order", *pair)
-        .agg(F.sum("price").alias("amount"), F.count("price").alias("priced_items"))
+        bought.where("is_first IS NULL")
+        .groupBy(*pair, "order_id")
+        .agg(F.sum("amount").alias("amount"), F.sum("priced_items").alias("priced_items"))
+        .withColumn("is_first", F.lit(True))
     )
-    totals = per_order.groupBy(*pair).agg(
-        F.count("is_known_order").alias("total_orders_for_product"),
+    settled = bought.where("is_first IS NOT NULL").unionByName(per_order)
+    return settled.groupBy(*pair).agg(
+        F.expr("count_if(is_first AND order_id IS NOT NULL) AS total_orders_for_product"),
         F.sum("amount").alias("total_purchase_amount_for_product"),
         money.mean(F.sum("amount"), F.sum("priced_items")).alias("avg_order_amount_for_product"),
     )
-    return totals.withColumnsRenamed({"known_customer": "customer_id", "known_product": "product_sku"})
 
 
-def silver_customer_order_items(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame
-) -> DataFrame:
+def silver_customer_order_items(sales: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Every customer with all orders and items; one without orders, or an order without items, gets one row.
 
     ``order_id`` is the item's, so it is null for an order without items.
     """
-    sold = with_order(items, with_customer(orders, customers, "inner"), "right")
-    details = lookup(sold, products, "product_sku").selectExpr(
+    details = sales.where("is_known_customer").selectExpr(
         "item_id AS order_item_id",
         "IF(item_id IS NULL, NULL, order_id) AS order_id",
         "customer_id",
@@ -182,7 +207,7 @@ def silver_customer_order_items(
         "customer_name",
         "ordered_at",
         "product_name",
-        "price AS product_price",
+        "item_price AS product_price",
         "product_description",
     )
     without_orders = customers.join(orders.select("customer_id").distinct(), "customer_id", "left_anti")

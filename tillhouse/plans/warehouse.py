@@ -16,8 +16,10 @@ from pyspark.sql.types import StructType
 
 from tillhouse.entities import ENTITIES, Entity
 from tillhouse.functions.rows import literal_rows, union_all
+from tillhouse.operators.skew import is_small
+from tillhouse.plans import silver
 from tillhouse.plans.bronze import BronzeTable, MergeMode
-from tillhouse.plans.models import BRONZE, LAYER_OF, MODELS, Model, entities_behind, with_inputs
+from tillhouse.plans.models import BRONZE, LAYER_OF, MODELS, SALES, SALES_TABLES, Model, entities_behind, with_inputs
 from tillhouse.quality.star_schema import GOLD_KEYS, among, run_tests
 from tillhouse.session import in_parallel
 from tillhouse.sources import csv_files
@@ -207,13 +209,21 @@ class Warehouse:
 
     def _replace_layer(self, layer: str, needed: set[str], read: Callable[[str], DataFrame]) -> None:
         models = [model for model in MODELS if model.layer == layer and model.name in needed]
-        inputs = {name: read(name) for name in {name for model in models for name in model.inputs}}
+        inputs = {name: read(name) for name in {name for model in models for name in model.tables}}
 
         def replace(model: Model) -> None:
             self.table(model.name).replace(model.compute(*(inputs[name] for name in model.inputs)))
             log.info("replaced %s", model.name)
 
-        in_parallel(self.spark, replace, models)
+        def replace_together(group: list[Model]) -> None:
+            with scratch_space() as keep:
+                if any(SALES in model.inputs for model in group):
+                    sales = silver.sales(*(inputs[name] for name in SALES_TABLES))
+                    inputs[SALES] = sales if is_small(sales) else keep(sales)
+                in_parallel(self.spark, replace, group)
+
+        of_sales = [model for model in models if SALES in model.inputs]
+        in_parallel(self.spark, replace_together, [of_sales, *([model] for model in models if model not in of_sales)])
 
     def _run_load(self, raw: Mapping[Entity, DataFrame], load_no: int) -> None:
         def merge(entity: Entity) -> None:

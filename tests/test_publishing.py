@@ -14,6 +14,8 @@ from tillhouse.plans.warehouse import Warehouse
 from tillhouse.storage import files
 from tillhouse.storage.files import Folder
 from tillhouse.storage.published import PublishedTable
+from tillhouse.storage.scratch import materialize
+from tillhouse.storage.table import Table
 
 
 def plain_count(folder):
@@ -69,3 +71,11 @@ def test_a_plain_reader_finds_gold_as_of_each_publication(spark, tmp_path, loads
     states = {1: folder_with("earlier", loads[:-1]), 2: folder_with("all", loads)}
     expected = [(number, *figures) for number, folder in states.items() for figures in gold_figures(folder)]
     assert_same_rows(warehouse_publish_tables(spark, states[2]), expected)
+
+
+def test_random_ids_are_stored_in_little_more_than_half_their_length(spark, tmp_path):
+    ids = spark.range(50_000, numPartitions=1).selectExpr("md5(string(id)) AS id")
+    tables = PublishedTable(spark, str(tmp_path / "published")), Table(spark, str(tmp_path / "versioned"))
+    for stored in (*(table.replace(ids) for table in tables), materialize(ids, **files.PARQUET_OPTIONS)):
+        assert stored.select("_metadata.file_size").first()[0] < 0.65 * 32 * 50_000
+    assert plain_count(tables[0].path) == 50_000

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql import Sql, listed
-from tillhouse.storage.files import parquet_rows
+from tillhouse.storage.files import PARQUET_OPTIONS, parquet_rows
 from tillhouse.storage.scratch import materialize
 
 MIN_TASK_ROWS_SETTING = "spark.tillhouse.skew.minTaskRows"
@@ -94,7 +94,7 @@ def will_be_broadcast(rows: DataFrame) -> bool:
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """Store rows that are costly to compute, if they are large enough to be sampled and then read again."""
-    return rows if is_small(rows) else materialize(rows)
+    return rows if is_small(rows) else materialize(rows, **PARQUET_OPTIONS)
 
 
 def as_tuple(values: Sequence[Sql]) -> Sql:

@@ -25,6 +25,7 @@ from tillhouse.session import in_parallel
 from tillhouse.sources import csv_files
 from tillhouse.sources.csv_files import CsvFile
 from tillhouse.sources.deliveries import load_numbers, read_raw
+from tillhouse.storage.files import PARQUET_OPTIONS
 from tillhouse.storage.published import PublishedTable
 from tillhouse.storage.scratch import scratch_space
 from tillhouse.storage.table import Table
@@ -98,7 +99,7 @@ class Warehouse:
         """Replace each file's raw table with its good rows, and set the bad lines aside."""
 
         def load(file: CsvFile) -> None:
-            with scratch_space() as keep:
+            with scratch_space(**PARQUET_OPTIONS) as keep:
                 checked = keep(csv_files.check_lines(file))
                 self.rejected_lines(file.entity).replace(csv_files.bad_lines(checked))
                 self.raw(file.entity).replace(csv_files.good_rows(checked))
@@ -216,7 +217,7 @@ class Warehouse:
             log.info("replaced %s", model.name)
 
         def replace_together(group: list[Model]) -> None:
-            with scratch_space() as keep:
+            with scratch_space(**PARQUET_OPTIONS) as keep:
                 if any(SALES in model.inputs for model in group):
                     sales = silver.sales(*(inputs[name] for name in SALES_TABLES))
                     inputs[SALES] = sales if is_small(sales) else keep(sales)

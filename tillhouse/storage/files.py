@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 # A run is one process of this library. It removes only what it has written itself.
 RUN_ID = uuid.uuid4().hex[:16]
 
+# Spark's default codec only finds repeats, so it stores random text, such as ids, at full length.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
+
 
 def new_name() -> str:
     """A name for a file or folder that no other has, and by which this run knows it as its own."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.storage.files import Folder, made_in_this_run, new_name
+from tillhouse.storage.files import PARQUET_OPTIONS, Folder, made_in_this_run, new_name
 
 
 class PublishedTable:
@@ -37,7 +37,7 @@ class PublishedTable:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""
         draft, superseded = (f"_{self._name}-{new_name()}" for _ in range(2))
-        rows.write.parquet(self._parent.path_of(draft))
+        rows.write.options(**PARQUET_OPTIONS).parquet(self._parent.path_of(draft))
         # Readers skip names that begin with an underscore. This one tells which run wrote the folder.
         self._parent.create_text(f"{draft}/_{new_name()}", "")
         if self.exists():

@@ -44,30 +44,30 @@ def new_workspace(spark: SparkSession) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **write_options: object) -> DataFrame:
     """Compute ``rows`` once and return a scan of the result, which lasts until the application ends."""
-    folder, name, stored = _write(rows)
+    folder, name, stored = _write(rows, **write_options)
     folder.remove_at_exit(name)
     return stored
 
 
 @contextmanager
-def scratch_space() -> Iterator[Materialize]:
+def scratch_space(**write_options: object) -> Iterator[Materialize]:
     """A ``materialize`` whose files go when the block ends, as a long-running stream needs."""
     with ExitStack() as cleanup:
 
         def keep(rows: DataFrame) -> DataFrame:
-            folder, name, stored = _write(rows)
+            folder, name, stored = _write(rows, **write_options)
             cleanup.callback(folder.remove, name)
             return stored
 
         yield keep
 
 
-def _write(rows: DataFrame) -> tuple[Folder, str, DataFrame]:
+def _write(rows: DataFrame, **options: object) -> tuple[Folder, str, DataFrame]:
     spark = rows.sparkSession
     folder, name = Folder(spark, shared_folder(spark)), f"scratch-{uuid.uuid4().hex}"
-    rows.write.parquet(folder.path_of(name))
+    rows.write.options(**options).parquet(folder.path_of(name))
     return folder, name, spark.read.schema(rows.schema).parquet(folder.path_of(name))
 
 

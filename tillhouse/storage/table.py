@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.rows import literal_rows
-from tillhouse.storage.files import Folder, made_in_this_run, new_name
+from tillhouse.storage.files import PARQUET_OPTIONS, Folder, made_in_this_run, new_name
 
 # A part is rewritten once the parts after it are this many times its size. Each row is then rewritten
 # a logarithmic number of times, and the number of parts stays logarithmic too.
@@ -150,7 +150,7 @@ class Table:
 
     def _write(self, rows: DataFrame, first_write: int, last_write: int) -> Part:
         name = f"parts/{new_name()}"
-        rows.write.options(**self._WRITE_OPTIONS).parquet(self._folder.path_of(name))
+        rows.write.options(**PARQUET_OPTIONS, **self._WRITE_OPTIONS).parquet(self._folder.path_of(name))
         return Part(name, self._folder.bytes_in(name), first_write, last_write)
 
     def _commit(self, base: Version, parts: Sequence[Part], schema: StructType, position: Position) -> None:

@@ -96,6 +96,7 @@ class Work(NamedTuple):
 
     read_rows: int
     shuffled_rows: int
+    shuffled_bytes: int
     plans: str
 
 
@@ -121,6 +122,7 @@ def work_of(spark: SparkSession, jobs: Callable[[], object]) -> Work:
     return Work(
         sum(task["Input Metrics"]["Records Read"] for task in tasks),
         sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
         "".join(event["physicalPlanDescription"] for event in events if event["Event"].endswith("SQLExecutionStart")),
     )
 

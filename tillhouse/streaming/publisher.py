@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.rows import union_all
 from tillhouse.functions.sql import all_filled
+from tillhouse.operators.key_filter import maybe_repeated
 from tillhouse.plans.bronze import MERGE_NO, BronzeTable
 from tillhouse.sources.topics import RECORD_SCHEMA
 from tillhouse.storage.table import Table
@@ -81,6 +82,8 @@ def topic_files(root: str) -> str:
 
 def require_primary_key(rows: DataFrame, key: Sequence[str]) -> None:
     """Fail unless each row has a key of its own, by which a copy can find it."""
-    offender = rows.groupBy(*key).count().where(f"count > 1 OR NOT ({all_filled(key)})").first()
+    filled = all_filled(key)
+    suspects = maybe_repeated(rows.where(filled), key).union(rows.where(f"NOT ({filled})"))
+    offender = suspects.groupBy(*key).count().where(f"count > 1 OR NOT ({filled})").first()
     if offender:
         raise ValueError(f"cannot publish rows whose key is null or repeated, such as {offender.asDict()}")

@@ -72,3 +72,15 @@ def test_checksums_notice_values_that_change_places(spark):
     new = [("same", "x", None), ("moved", None, "x"), ("cut", "a", "bc"), ("empty", None, None), (None, "x", "y")]
     sides = (literal_rows(spark, rows, "id string, a string, b string") for rows in (old, new))
     assert count_differences(*sides, ["id"]) == (5, 5, 5)
+
+
+def test_a_merge_and_its_compaction_shuffle_only_recurring_keys(session, lines, tmp_path):
+    bronze = BronzeTable(session, str(tmp_path), ITEMS)
+
+    def merge():
+        bronze.merge(lines.union(lines.where("line_no < 10")))
+        bronze.merge(corrections(lines))
+        bronze.compact(fully=True)
+
+    assert work_of(session, merge).shuffled_bytes < ID_BYTES / 2
+    assert_same_rows(bronze.rows().groupBy("order_id").count(), [("old", ROWS - 50), ("new", 100)])

@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tillhouse.entities import LOADED_AT, TIME, Entity
 from tillhouse.functions import epoch, times
-from tillhouse.operators.newest import newest_per_key
+from tillhouse.operators.newest import newest_of_stored, newest_per_key
 from tillhouse.sources.deliveries import LINE_FIELDS, LINE_ORDER, keyed_lines, load_numbers
 from tillhouse.storage.keyed import KeyedTable
 from tillhouse.storage.scratch import Materialize, scratch_space
@@ -56,16 +56,20 @@ class BronzeTable(KeyedTable):
         return self.read().selectExpr(*self.entity.columns)
 
     def merge(self, lines: DataFrame, mode: MergeMode = MergeMode.ALL, last_load: int | None = None) -> None:
-        """Merge raw lines, which outrank everything stored. Among them, the last line of a key counts."""
+        """Merge raw lines, which outrank everything stored. Among them, the last line of a key counts.
+
+        The lines may be read more than once.
+        """
         if mode is MergeMode.WATERMARK:
             self._require_watermark(lines)
         self.compact()
         incoming = self._stamped(lines)
-        with scratch_space() as keep:
-            if mode is MergeMode.WATERMARK and self.exists():
-                incoming = self._after_watermark(incoming)
-            elif mode is MergeMode.CHANGED and self.exists():
-                incoming = self._new_or_changed(incoming, keep)
+        if mode is MergeMode.WATERMARK and self.exists():
+            self.upsert(self._after_watermark(incoming), last_load)
+        elif mode is MergeMode.CHANGED and self.exists():
+            with scratch_space() as keep:
+                self._append_unique(self._new_or_changed(incoming, keep), last_load)
+        else:
             self.upsert(incoming, last_load)
 
     def merge_load(self, lines: DataFrame, load_no: int, mode: MergeMode = MergeMode.ALL) -> None:
@@ -100,6 +104,10 @@ class BronzeTable(KeyedTable):
         is_rewrite = _IS_REWRITE if _IS_REWRITE in written.columns else "false"
         return tuple(written.selectExpr(f"count_if(NOT {is_rewrite})", f"count_if({is_rewrite})").first())
 
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        """Among additions and corrections few keys recur, so most lines are stored without being shuffled."""
+        return super()._fold(rows) if self.entity.whole_list else newest_of_stored(rows, self.key, self._order)
+
     def _pending(self, lines: DataFrame) -> DataFrame:
         last_load = self.position
         return lines if last_load is None else lines.where(f"load_no > {last_load}")

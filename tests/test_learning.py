@@ -196,6 +196,14 @@ def test_a_planted_taste_is_completed_first(spark):
     assert_same_rows(best, [(n, 1, n // 30 * 6 + n % 6) for n in range(70)])
 
 
+def test_purchase_vectors_hold_only_what_was_bought(spark):
+    owned = spark.range(30).selectExpr("id % 10 AS customer_id", "id % 7 AS product_sku", "1 + id % 2 AS units")
+    popularity = spark.range(7).selectExpr("id AS product_sku", "4 AS buyers", "0.4D AS share")
+    vectors = [row.features for row in recommend._purchase_vectors(owned, popularity).collect()]
+    assert all(len(vector.values) <= 3 for vector in vectors)
+    assert [vector.norm(2) for vector in vectors] == pytest.approx([1] * 10)
+
+
 def test_a_single_customer_gets_a_cluster_and_a_score(spark):
     orders = spark.sql("SELECT 'a' AS customer_id, TIMESTAMP_NTZ '2024-01-01' AS ordered_at, 1.0 AS order_total")
     customers = orders.select("customer_id")

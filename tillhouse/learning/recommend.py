@@ -6,8 +6,9 @@ import math
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.sales import dated
@@ -79,7 +80,8 @@ def _purchase_vectors(owned: DataFrame, popularity: DataFrame) -> DataFrame:
     """Each customer's purchases, hashed into ``features`` of length one.
 
     A product weighs more the more often it was bought, and if neither everybody nor nobody else buys it. Weights
-    are whole numbers, so that their sums do not depend on the order in which they are added.
+    are whole numbers, so that their sums do not depend on the order in which they are added. The vectors are
+    sparse, so that a distance to a centre costs one step per purchase and not one per dimension.
     """
     weights = lookup(owned, popularity, "product_sku", "inner").selectExpr(
         "customer_id",
@@ -91,8 +93,9 @@ def _purchase_vectors(owned: DataFrame, popularity: DataFrame) -> DataFrame:
         F.expr("map_from_entries(collect_list(struct(dimension, weight))) AS weights"),
         F.expr("sqrt(sum(CAST(weight AS decimal(18)) * weight)) AS length"),
     )
-    dense = f"transform(sequence(0, {_DIMENSIONS - 1}), at -> zeroifnull(try_element_at(weights, at)) / length)"
-    return sparse.select("customer_id", array_to_vector(F.expr(dense)).alias("features"))
+    scaled = F.expr("transform_values(weights, (_, weight) -> weight / length)")
+    to_vector = F.udf(Vectors.sparse, VectorUDT(), useArrow=False)
+    return sparse.select("customer_id", to_vector(F.lit(_DIMENSIONS), scaled).alias("features"))
 
 
 def _tastes(vectors: DataFrame, customer_count: int) -> DataFrame:
@@ -106,11 +109,16 @@ def _tastes(vectors: DataFrame, customer_count: int) -> DataFrame:
         return vectors.selectExpr("customer_id", "0 AS taste")
     laid_out = vectors.repartition(math.ceil(customer_count / _CUSTOMERS_PER_PARTITION), "customer_id")
 
-    def grouped(groups: int, first_number: int) -> DataFrame:
-        model = KMeans(k=groups, seed=1, maxIter=15, initSteps=3).fit(laid_out.sortWithinPartitions("customer_id"))
-        return model.transform(vectors).selectExpr("customer_id", f"prediction + {first_number} AS taste")
+    def grouped(groups: int, first_number: int, features: Column) -> DataFrame:
+        points = laid_out.sortWithinPartitions("customer_id").withColumn("features", features)
+        model = KMeans(k=groups, seed=1, maxIter=15, initSteps=3).fit(points)
+        placed = model.transform(vectors.withColumn("features", features))
+        return placed.selectExpr("customer_id", f"prediction + {first_number} AS taste")
 
-    return grouped(narrow, 0).union(grouped(math.ceil(math.sqrt(narrow)), narrow))
+    # A customer who shares no product with any of the few broad centres is equally far from all, and rounding picks
+    # one. Sparse vectors round differently, so they would move such customers, and with 32 centres at most save little.
+    dense = array_to_vector(vector_to_array("features"))
+    return grouped(narrow, 0, F.col("features")).union(grouped(math.ceil(math.sqrt(narrow)), narrow, dense))
 
 
 def _charts(owned: DataFrame, tastes: DataFrame, popularity: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from tillhouse.operators.compare import count_differences, count_unmatched
 from tillhouse.operators.newest import newest_of_stored, newest_per_key
 from tillhouse.operators.skew import MIN_TASK_ROWS_SETTING
 from tillhouse.plans.bronze import BronzeTable
+from tillhouse.quality.star_schema import ModelColumn, run_tests
 from tillhouse.storage.scratch import materialize
 from tillhouse.streaming.publisher import Publisher, require_primary_key
 from tillhouse.streaming.replicator import Replicator
@@ -84,3 +85,11 @@ def test_a_merge_and_its_compaction_shuffle_only_recurring_keys(session, lines,
 
     assert work_of(session, merge).shuffled_bytes < ID_BYTES / 2
     assert_same_rows(bronze.rows().groupBy("order_id").count(), [("old", ROWS - 50), ("new", 100)])
+
+
+def test_a_uniqueness_test_shuffles_only_suspect_keys(session, lines):
+    faults = lines.where("line_no < 5").selectExpr("IF(line_no < 3, id, NULL)")
+    table, outcomes = materialize(lines.select("id").union(faults)), []
+    report = run_tests(lambda _: table, {ModelColumn("items", "id"): []}).select("test", "failures")
+    assert work_of(session, lambda: outcomes.extend(report.collect())).shuffled_bytes < ID_BYTES / 2
+    assert_same_rows(outcomes, [("not_null", 2), ("unique", 3)])

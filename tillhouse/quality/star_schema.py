@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.rows import union_all
 from tillhouse.functions.sql import Sql, listed
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.key_filter import maybe_repeated
 from tillhouse.operators.skew import materialize_if_large
 from tillhouse.plans.parents import with_customer, with_order, with_product, with_store
 
@@ -61,7 +62,7 @@ def run_tests(read: Callable[[str], DataFrame], keys: Keys = GOLD_KEYS) -> DataF
     """Run every test on the tables that ``read`` returns by name; one row per test, failed or not.
 
     ``failures`` counts null keys, key values that occur more than once, or rows that point nowhere.
-    No joins are needed: each table is scanned once, and one aggregation counts how often every value
+    The tables are not joined with each other: one aggregation counts how often every value
     occurs as a key and as each of its pointers. Equal values are combined before the shuffle.
     """
     roles = range(1 + max(len(pointers) for pointers in keys.values()))
@@ -123,13 +124,22 @@ def _broken_pointers(rows: DataFrame, model: str, key: str, columns: Sequence[st
 
 
 def _tagged_values(read: Callable[[str], DataFrame], keys: Keys) -> DataFrame:
-    """Every tested value with the number of its key and its role: 0 for the key, from 1 for its pointers."""
+    """Every tested value with the number of its key and its role: 0 for the key, from 1 for its pointers.
+
+    A key that nothing points at can fail only by null or repeated values, so most of its others are left out.
+    """
     tags_by_model: dict[str, list[Sql]] = {}
+    suspects = []
     for key_no, (key, pointers) in enumerate(keys.items()):
+        if not pointers:
+            values = read(key.model).selectExpr(f"{key_no} AS key_no", "0 AS role", f"string({key.name}) AS value")
+            suspects += [values.where("value IS NULL"), maybe_repeated(values.where("value IS NOT NULL"), ["value"])]
+            continue
         for role, column in enumerate([key, *pointers]):
             tag = f"struct({key_no} AS key_no, {role} AS role, string({column.name}) AS value)"
             tags_by_model.setdefault(column.model, []).append(tag)
-    return union_all(read(model).selectExpr(f"inline(array({listed(tags)}))") for model, tags in tags_by_model.items())
+    tagged = (read(model).selectExpr(f"inline(array({listed(tags)}))") for model, tags in tags_by_model.items())
+    return union_all([*tagged, *suspects])
 
 
 def _outcome(column: ModelColumn, test: str, failures: Sql, condition: Sql) -> Sql:

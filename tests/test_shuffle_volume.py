@@ -12,7 +12,9 @@ from tillhouse.operators.compare import count_differences, count_unmatched
 from tillhouse.operators.newest import newest_of_stored, newest_per_key
 from tillhouse.operators.skew import MIN_TASK_ROWS_SETTING
 from tillhouse.plans.bronze import BronzeTable
+from tillhouse.plans.warehouse import Warehouse
 from tillhouse.quality.star_schema import ModelColumn, run_tests
+from tillhouse.sources.csv_files import CsvFile
 from tillhouse.storage.scratch import materialize
 from tillhouse.streaming.publisher import Publisher, require_primary_key
 from tillhouse.streaming.replicator import Replicator
@@ -93,3 +95,15 @@ def test_a_uniqueness_test_shuffles_only_suspect_keys(session, lines):
     report = run_tests(lambda _: table, {ModelColumn("items", "id"): []}).select("test", "failures")
     assert work_of(session, lambda: outcomes.extend(report.collect())).shuffled_bytes < ID_BYTES / 2
     assert_same_rows(outcomes, [("not_null", 2), ("unique", 3)])
+
+
+def test_loading_and_comparing_a_file_shuffles_only_repeated_lines_and_differences(session, lines, tmp_path):
+    warehouse, exported = Warehouse(session, str(tmp_path)), lines.select(*ITEMS.raw_columns)
+    text = lines.selectExpr("line_no", "concat_ws(',', id, order_id, IF(line_no = 99, 'cola', sku)) AS line")
+
+    def reseed():
+        warehouse.load_csv([CsvFile(ITEMS, ITEMS.raw_columns, text.union(text.where("line_no < 10")))])
+        loaded = warehouse.raw(ITEMS).read()
+        assert (loaded.count(), count_unmatched(exported, loaded)) == (ROWS, 2)
+
+    assert work_of(session, reseed).shuffled_bytes < ID_BYTES / 2

@@ -13,7 +13,7 @@ from tillhouse.analytics.sales import store_report
 from tillhouse.entities import CUSTOMERS, ENTITIES, ITEMS, ORDERS, PRODUCTS, STORES, SUPPLIES, Entity
 from tillhouse.functions.rows import literal_rows
 from tillhouse.operators.compare import compare, count_unmatched
-from tillhouse.operators.newest import newest_per_key
+from tillhouse.operators.newest import newest_of_stored, newest_per_key
 from tillhouse.operators.skew import materialize_if_large
 from tillhouse.plans import gold, silver
 from tillhouse.plans.bronze import MergeMode
@@ -81,7 +81,7 @@ def csv_export_and_reseed(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def reseed(entity: Entity) -> tuple:
         lines = read_raw(spark, data_dir, entity).dropna(subset=entity.raw_key)
-        exported = newest_per_key(lines, entity.raw_key, LINE_ORDER).select(*entity.raw_columns)
+        exported = newest_of_stored(lines, entity.raw_key, LINE_ORDER).select(*entity.raw_columns)
         export_csv(exported, f"{folder}/{entity.file_name}")
         warehouse.load_csv([read_text_file(spark, folder, entity, multiline=True)])
         loaded = warehouse.raw(entity).read().drop("line_no")

@@ -17,6 +17,7 @@ from tillhouse.entities import ENTITIES, TEXT, Entity
 from tillhouse.functions.rows import with_columns_once
 from tillhouse.functions.sql import Sql, listed, literal, named
 from tillhouse.functions.text_forms import from_text
+from tillhouse.operators.key_filter import reduce_repeats
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -104,7 +105,8 @@ def check_lines(file: CsvFile) -> DataFrame:
 
 def good_rows(checked: DataFrame) -> DataFrame:
     """The typed rows of the good lines, each line once."""
-    return checked.where("reason IS NULL").selectExpr("line_no", "row.*").distinct()
+    rows = checked.where("reason IS NULL").selectExpr("line_no", "row.*")
+    return reduce_repeats(rows, ["line_no"], lambda suspects: suspects.distinct())
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from tests import samples
 from tests.support import assert_matches_sql, session_with, work_of
 from tillhouse.operators.skew import MIN_TASK_ROWS_SETTING
+from tillhouse.plans import queries
 from tillhouse.plans.warehouse import Warehouse
 
 OF_SALES = ["silver_items", "silver_customers_products", "silver_customer_order_items"]
@@ -45,3 +46,22 @@ def test_huge_empty_and_unknown_orders_count_once(spark, tmp_path, threshold):
     warehouse.build(data_dir, OF_SALES)
     for name in OF_SALES:
         assert_matches_sql(warehouse.read(name), data_dir, name)
+
+
+def test_a_small_catalogue_that_is_delivered_often_costs_no_shuffle_of_the_items(spark, tmp_path):
+    items = [(f"item {n}", str(n // 2), str(n % 500), 1, n) for n in range(20_000)]
+    data_dir = samples.write_tables(tmp_path, {"raw_items": items})
+    spark.range(16 * 500, numPartitions=16).selectExpr(
+        "string(id % 500) AS sku",
+        "md5(string(id)) AS name",
+        "'drink' AS type",
+        "'hot' AS description",
+        "CAST(id AS decimal(18,2)) AS price",
+        "int(id div 500) AS load_no",
+        "id AS line_no",
+    ).write.parquet(f"{data_dir}/raw_products.parquet", mode="overwrite")
+    session, results = session_with(spark, {MIN_TASK_ROWS_SETTING: 2000, BROADCAST_SETTING: "50k"}), []
+    work = work_of(session, lambda: results.append(queries.silver_items(session, data_dir)))
+    # The hashes of the item ids, and the items by order.
+    assert work.shuffled_rows < 2.5 * 20_000
+    assert_matches_sql(results[0], data_dir, "silver_items")

@@ -25,7 +25,7 @@ from tillhouse.quality.profile import profile
 from tillhouse.session import in_parallel
 from tillhouse.sources.csv_export import export_csv
 from tillhouse.sources.csv_files import read_line_table, read_text_file
-from tillhouse.sources.deliveries import LINE_ORDER, current_rows, current_tables, load_numbers, read_raw
+from tillhouse.sources.deliveries import LINE_ORDER, current_rows, current_tables, load_numbers, read_raw, stored_tables
 from tillhouse.storage.scratch import new_workspace
 
 
@@ -249,8 +249,7 @@ def silver_customers_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_customer_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer with all orders and items in detail."""
-    items, orders, customers, products = current_tables(spark, data_dir, ITEMS, ORDERS, CUSTOMERS, PRODUCTS)
-    items, orders = map(materialize_if_large, (items, orders))
+    items, orders, customers, products = stored_tables(spark, data_dir, ITEMS, ORDERS, CUSTOMERS, PRODUCTS)
     sales = silver.sales(items, orders, customers, products)
     return _publish("silver_customer_order_items", silver.silver_customer_order_items(sales, orders, customers))
 
@@ -297,8 +296,7 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item facts, with customer, date key, position in the order and revenue."""
-    items, products = current_tables(spark, data_dir, ITEMS, PRODUCTS)
-    items = materialize_if_large(items)
+    items, products = stored_tables(spark, data_dir, ITEMS, PRODUCTS)
     details = silver.item_details(items, current_rows(spark, data_dir, ORDERS), products)
     return _publish("fact_order_items", gold.fact_order_items(details))
 
@@ -309,8 +307,7 @@ def fact_customer_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    items, products = current_tables(spark, data_dir, ITEMS, PRODUCTS)
-    items = materialize_if_large(items)
+    items, products = stored_tables(spark, data_dir, ITEMS, PRODUCTS)
     return silver.sales(items, *current_tables(spark, data_dir, ORDERS, CUSTOMERS), products)
 
 

@@ -13,6 +13,9 @@ from tillhouse.entities import Entity
 from tillhouse.functions.rows import union_all
 from tillhouse.functions.sql import all_filled, named
 from tillhouse.operators.newest import newest_per_key
+from tillhouse.operators.skew import is_small, will_be_broadcast
+from tillhouse.storage.files import PARQUET_OPTIONS
+from tillhouse.storage.scratch import materialize
 
 LINE_FIELDS = (StructField("load_no", IntegerType()), StructField("line_no", LongType()))
 LINE_ORDER = ("load_no", "line_no")
@@ -43,6 +46,17 @@ def current_tables(spark: SparkSession, data_dir: str, *entities: Entity) -> lis
     return [current_rows(spark, data_dir, entity) for entity in entities]
 
 
+def stored_tables(spark: SparkSession, data_dir: str, *entities: Entity) -> list[DataFrame]:
+    """``current_tables``, with the large ones stored.
+
+    They are then cheap to read again, and Spark plans joins by their own size instead of that of all deliveries.
+    """
+    return [
+        rows if is_small(rows) and will_be_broadcast(rows) else materialize(rows, **PARQUET_OPTIONS)
+        for rows in current_tables(spark, data_dir, *entities)
+    ]
+
+
 def load_numbers(*tables: DataFrame) -> list[int]:
     """The deliveries that occur in any of the tables, oldest first."""
     loads = union_all(lines.selectExpr("load_no") for lines in tables).distinct()
